@@ -78,25 +78,22 @@ class Resume:
         return joined.where(offset >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
 
 
-def partition_nodes(offsets: DataFrame) -> DataFrame:
-    """The node that holds each partition's `next_offset`."""
-    data = F.col("next_offset").cast("string")
-    return offsets.select(_own_path().alias("node_path"), data.alias("node_data"))
+def tree_changes(nodes: DataFrame, offsets: DataFrame, overwrite: Column) -> DataFrame:
+    """The nodes to write in order to store each partition's `next_offset`.
 
-
-def missing_parents(partitions: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The root and topic nodes that `partitions` need and `nodes` lacks."""
-    return _missing(partitions, nodes, F.lit(ROOT_PATH), topic_path(F.col("topic")))
-
-
-def missing_nodes(partitions: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes on the way to each of `partitions`, its own included, that `nodes` lacks."""
-    return _missing(partitions, nodes, F.lit(ROOT_PATH), topic_path(F.col("topic")), _own_path())
-
-
-def _missing(partitions: DataFrame, nodes: DataFrame, *paths: Column) -> DataFrame:
-    needed = partitions.select(F.explode(F.array(*paths)).alias("node_path")).distinct()
-    return needed.join(nodes, "node_path", "left_anti").withColumn("node_data", F.lit(INITIAL_DATA))
+    Missing nodes are created, those above a partition too. A partition's existing node changes only
+    where `overwrite` holds, a condition on its `node_data` and the `next_offset`.
+    """
+    paths = F.array(_own_path(), topic_path(F.col("topic")), F.lit(ROOT_PATH))
+    offset = F.col("next_offset")
+    return (
+        offsets.select(offset, F.posexplode(paths).alias("height", "node_path"))
+        .select("node_path", F.when(F.col("height") == 0, offset).alias("next_offset"))
+        .distinct()
+        .join(nodes.withColumn("existed", F.lit(True)), "node_path", "left")
+        .where(F.col("existed").isNull() | (offset.isNotNull() & overwrite))
+        .select("node_path", F.coalesce(offset.cast("string"), F.lit(INITIAL_DATA)).alias("node_data"))
+    )
 
 
 def check_offsets(nodes: DataFrame, listing: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -124,7 +121,9 @@ def check_offsets(nodes: DataFrame, listing: DataFrame, bounds: DataFrame) -> Da
 def corrected_tree(nodes: DataFrame, checked: DataFrame) -> DataFrame:
     """The tree with the findings of `check_offsets` applied; other nodes stay as they are."""
     findings = checked.where(~F.col("status").isin("ok", "empty"))
-    changes = partition_nodes(findings.withColumn("next_offset", F.col("corrected_offset")))
+    changes = findings.select(
+        _own_path().alias("node_path"), F.col("corrected_offset").cast("string").alias("node_data")
+    )
     untouched = nodes.join(changes, "node_path", "left_anti")
     return untouched.unionByName(changes.where(F.col("node_data").isNotNull()))
 

@@ -22,7 +22,9 @@ class Lookup:
     ) -> None:
         self._table = table
         self._keys = list(keys)
-        self._fits = _size_in_bytes(table) <= max_bytes
+        size = _size_in_bytes(table)
+        self._fits = size <= max_bytes
+        self.is_empty = size == 0
 
     def join(self, rows: DataFrame, spread: Column | None, how: str = "inner") -> DataFrame:
         """`rows` joined to the table.

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,6 +58,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run a Spark action while the block runs others. The block ends when both have."""
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        result = thread.submit(inheritable_thread_target(spark)(action))
+        yield result
+        result.result()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

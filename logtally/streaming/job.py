@@ -16,7 +16,9 @@ from logtally.sinks.batch_table import BatchTable, Merge
 from logtally.sources.log import MessageLog
 from logtally.streaming.memory import SeenOffsets
 
+# How often running queries are looked at, and how often one that is to be stopped.
 _WATCH_SECONDS = 0.2
+_STOP_SECONDS = 0.01
 
 
 class StreamJob(ABC):
@@ -75,11 +77,24 @@ def run_jobs(
         queries = []
         for job in jobs:
             queries.append(job.start(follow))
-            running.callback(queries[-1].stop)
+            running.callback(_stop_between_batches, queries[-1])
         while queries and not (until and until()):
             queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch at hand finish, so that stopping leaves no work to be done again."""
+
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    done = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
+        time.sleep(_STOP_SECONDS)
+    query.stop()
+
+
 def after(seconds: float) -> Callable[[], bool]:
     """An `until` that holds once that many seconds have passed."""
     deadline = time.monotonic() + seconds

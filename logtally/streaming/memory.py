@@ -15,7 +15,8 @@ from logtally.filesystem import Folder
 from logtally.functions.clock import MINUTE, interval_no
 from logtally.keys import PARTITION
 from logtally.operators.offset_sets import bit_of, block_of, offset_blocks
-from logtally.session import cached
+from logtally.operators.spreading import Lookup
+from logtally.session import alongside, cached
 from logtally.sinks.folders import cluster_for_writing
 from logtally.sources.tables import empty_table
 
@@ -66,19 +67,30 @@ class SeenOffsets:
 
         A batch that is done again ignores what it recorded itself, so it gets the same messages.
         """
+        with cached(rows.distinct()) as messages:
+            blocks = offset_blocks(self._with_period(messages), by=["period"])
+            new = self._without_repeats(messages, blocks, batch_id) if batch_id else messages
+            record = blocks.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            with alongside(rows.sparkSession, lambda: self._table.append(record)):
+                yield new
+
+    def _without_repeats(self, messages: DataFrame, blocks: DataFrame, batch_id: int) -> DataFrame:
+        """Masks are compared first, so the texts meet only the few blocks that hold a repeat."""
         offset, block = F.col("msg_offset"), [*PARTITION, "block"]
-        seen = (
-            self._table.read_periods_of(self._with_period(rows))
-            .where(F.col("batch_id") < batch_id)
+        earlier = self._table.read_periods_of(blocks).where(F.col("batch_id") < batch_id)
+        repeated = (
+            earlier.withColumnRenamed("mask", "seen")
+            .join(blocks, [*block, "period"])
+            .where(F.col("seen").bitwiseAND(F.col("mask")) != 0)
             .groupBy(*block)
-            .agg(F.bit_or("mask").alias("mask"))
+            .agg(F.bit_or("seen").alias("seen"))
         )
-        marked = rows.distinct().withColumn("block", block_of(offset)).join(seen, block, "left")
-        is_new = F.coalesce("mask", F.lit(0)).bitwiseAND(bit_of(offset)) == 0
-        with cached(marked.where(is_new).select(*rows.columns)) as messages:
-            yield messages
-            taken = offset_blocks(self._with_period(messages), by=["period"])
-            self._table.append(taken.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        repeats = Lookup(repeated, block)
+        if repeats.is_empty:
+            return messages
+        marked = repeats.join(messages.withColumn("block", block_of(offset)), None, "left")
+        is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(bit_of(offset)) == 0
+        return marked.where(is_new).select(*messages.columns)
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", interval_no(F.col("appended_at"), self._PERIOD_SECONDS))
