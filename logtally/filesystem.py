@@ -29,11 +29,16 @@ class Folder:
         return system.isFile(path)
 
     def names(self) -> list[str]:
-        """The names of the direct children in order; none if the folder is missing."""
+        """The names of the visible children in order; none if the folder is missing."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # One call into the JVM for all names; a call for each would dwarf the listing itself.
+        apache = self._spark._jvm.org.apache
+        children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listing = apache.commons.lang3.StringUtils.join(children, "\n")
+        names = [child.rpartition("/")[2] for child in listing.splitlines()]
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self) -> None:
         system, path = self._resolve()

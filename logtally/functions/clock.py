@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lengths of time, in seconds.
 MINUTE = 60
 DAY = 24 * 60 * MINUTE
+
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -12,7 +14,12 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
 def duration(seconds: Column | int) -> Column:
+    """A number of seconds as an interval that can be added to a time."""
     return F.expr("INTERVAL 1 SECOND") * seconds
 
 
@@ -24,8 +31,14 @@ def batch_start(time: Column | str, seconds: int) -> Column:
     return F.window(time, f"{seconds} seconds")["start"].alias("batch_start")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """The exact number of microseconds from `start` to `end`."""
+    return F.call_function("div", end - start, _microsecond())
+
+
 def epoch_micros(time: Column) -> Column:
-    return ((time - _epoch()).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    """The microseconds since 1970."""
+    return micros_between(_epoch(), time)
 
 
 def floor_divide(number: Column, divisor: Column | int) -> Column:
@@ -35,9 +48,7 @@ def floor_divide(number: Column, divisor: Column | int) -> Column:
 
 def interval_no(time: Column, seconds: Column | int) -> Column:
     """The number of the clock-aligned interval that holds `time`, counted from 1970."""
-    whole_seconds = (time - _epoch()).cast("bigint")
-    cut_upwards = (_epoch() + duration(whole_seconds) > time).cast("int")
-    return floor_divide(whole_seconds - cut_upwards, seconds)
+    return floor_divide(epoch_micros(time), F.lit(seconds).cast("bigint") * MICROS_PER_SECOND)
 
 
 def interval_start(number: Column, seconds: Column | int) -> Column:
@@ -47,4 +58,4 @@ def interval_start(number: Column, seconds: Column | int) -> Column:
 
 def as_utc(instant: Column) -> Column:
     """A `timestamp` as the `timestamp_ntz` that a clock in UTC shows at that instant."""
-    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return _epoch() + _microsecond() * F.unix_micros(instant)

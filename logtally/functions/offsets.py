@@ -21,13 +21,20 @@ def _is(text: Column, pattern: str) -> Column:
 
 
 def topic_path(topic: Column) -> Column:
+    """The path of the node below which a topic's partitions lie."""
     return F.concat(F.lit(f"{ROOT_PATH}/"), topic)
 
 
 def partition_path(topic: Column, partition_no: Column) -> Column:
+    """The path of the node that holds a partition's next offset."""
     return F.concat(topic_path(topic), F.lit("/"), partition_no.cast("string"))
 
 
+def parent_path(path: Column) -> Column:
+    """The path up to its last slash, or null for a node at the top."""
+    return F.nullif(F.regexp_extract(path, r"(?s)\A(.*)/", 1), F.lit(""))
+
+
 def parse_offset(text: Column) -> Column:
     """The offset that a node holds, or null if it holds anything else."""
     return F.when(_is(text, _OFFSET), text.try_cast("bigint"))
@@ -44,6 +51,7 @@ def render_record(topic: Column, partition_no: Column, next_offset: Column) -> C
 
 
 def is_record(text: Column) -> Column:
+    """Whether a text is exactly one record as `render_record` writes it."""
     return _is(text, f"{_TOPIC},{_PARTITION},{_OFFSET}")
 
 

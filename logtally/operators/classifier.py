@@ -1,95 +1,96 @@
-"""Multinomial naive Bayes over words, with the model kept as two tables of any size."""
+"""Multinomial naive Bayes over words, with the model kept as tables.
 
+MLlib's classifier holds a weight for every label and word in one matrix, so it needs a capped or
+hashed vocabulary. As a table the vocabulary can be of any size and stays exact.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.aggregates import best_of
 from logtally.functions.text import non_empty_words
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 from logtally.sinks.folders import write_table
 
-_LOG_UNIT = 1e-9
-
-
-def _log(value: Column) -> Column:
-    """A logarithm in whole units. Its sums don't depend on order, so equal texts score equally."""
-    return F.floor(F.log(value) / _LOG_UNIT)
+# Logarithms are summed in whole units. Such sums don't depend on the order of their terms, so equal
+# texts always score equally.
+_UNITS_PER_LOG = 10**9
+# Labels are scored side by side, a column each, up to this many in one pass over the texts.
+_LABELS_PER_PASS = 32
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The counts that make up the model.
+    """The counts that make up the model; smoothing adds one to each.
 
-    `words` has the occurrences `n` of each `word` under each `label`, and `labels` the numbers of
-    `texts` and word `occurrences` of each label. Smoothing adds one to every count.
+    `counts` has, for each `label` and `word`, the occurrences `n` and the number of training
+    `texts` that begin with the word. The latter add up to the label's number of texts.
     """
 
-    words: DataFrame
-    labels: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, text: str, label: str) -> "NaiveBayes":
+        """Learn the column `label` from the words of the column `text`."""
         places = F.posexplode(non_empty_words(F.col(text))).alias("place", "word")
-        counts = materialize(
+        return cls(
             rows.select(F.col(label).alias("label"), places)
             .groupBy("label", "word")
             .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("texts"))
         )
-        labels = counts.groupBy("label").agg(
-            F.sum("texts").alias("texts"), F.sum("n").alias("occurrences")
-        )
-        return cls(counts.drop("texts"), labels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
-        return cls(spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/labels"))
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> "NaiveBayes":
         """Write the model to a new folder and return it as saved."""
-        words = write_table(self.words, f"{path}/words")
-        return NaiveBayes(words, write_table(self.labels, f"{path}/labels"))
+        return NaiveBayes(write_table(self.counts, path))
 
     def predict(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """The `predicted` label for each of `rows`, which `keys` tell apart.
 
-        The labels that share a word with a text compete for it. A text of unknown words only gets
-        the most common label.
+        Words that training never saw are ignored, ties go to the lower label, and a model without
+        labels predicts null.
         """
-        words = rows.select(*keys, F.explode_outer(non_empty_words(F.col(text))).alias("word"))
-        evidence = (
-            Lookup(self._weights(), ["word"])
-            .join(words, spread=F.struct(*keys), how="left")
-            .groupBy(*keys, "label", "prior", "word_cost")
-            .agg(F.sum("weight").alias("weight"), F.count_if("leads").alias("led"))
-        )
-        known_words = F.sum("led").over(Window.partitionBy(*keys))
-        score = F.col("prior") + F.col("weight") - known_words * F.col("word_cost")
-        scored = evidence.withColumn("score", score)
-        best_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("score"), "label")
-        most_common = self.labels.agg(best_of("label", "texts")).scalar()
-        return (
-            scored.withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") == 1)
-            .select(*keys, F.coalesce("label", most_common).alias("predicted"))
-        )
-
-    def _weights(self) -> DataFrame:
-        """Per word and label all that scoring needs; each word `leads` under exactly one label."""
-        firsts = self.words.groupBy("word").agg(F.min("label").alias("first"))
-        vocabulary = firsts.agg(F.count("*")).scalar()
-        return materialize(
-            self.words.join(firsts, "word")
-            .join(self.labels, "label")
-            .select(
-                "word",
-                "label",
-                (F.col("label") == F.col("first")).alias("leads"),
-                _log(F.col("n") + 1).alias("weight"),
-                _log(F.col("texts")).alias("prior"),
-                _log(F.col("occurrences") + vocabulary).alias("word_cost"),
-            )
+        labels = (
+            self.counts.groupBy("label")
+            .agg(F.sum("texts").alias("texts"), F.sum("n").alias("occurrences"))
+            .collect()
         )
+        if not labels:
+            return rows.select(*keys, F.lit(None).cast("string").alias("predicted"))
+        words = rows.select(*keys, F.explode_outer(non_empty_words(F.col(text))).alias("word"))
+        passes = [self._best(words, keys, some) for some in batched(labels, _LABELS_PER_PASS)]
+        winners = reduce(DataFrame.unionByName, passes)
+        if len(passes) > 1:
+            winners = winners.groupBy(*keys).agg(F.min("best").alias("best"))
+        return winners.select(*keys, F.col("best.label").alias("predicted"))
+
+    def _best(self, words: DataFrame, keys: Sequence[str], labels: Sequence[Row]) -> DataFrame:
+        """Per text the `best` of `labels`: a struct of its cost, the negated score, and itself."""
+        columns = {f"label_{index}": label for index, label in enumerate(labels)}
+        log_count = F.floor(F.log1p("n") * _UNITS_PER_LOG)
+        log_counts = [
+            F.max(F.when(F.col("label") == label.label, log_count).otherwise(0)).alias(column)
+            for column, label in columns.items()
+        ]
+        weights = materialize(self.counts.groupBy("word").agg(*log_counts))
+        vocabulary = weights.count()
+        costs = []
+        for column, label in columns.items():
+            word_costs = F.sum(_log(label.occurrences + vocabulary) - F.col(column))
+            cost = F.zeroifnull(word_costs) - _log(label.texts)
+            costs.append(F.struct(cost.alias("cost"), F.lit(label.label).alias("label")))
+        weighted = Lookup(weights, ["word"]).join(words, spread=F.struct(*keys), how="left")
+        return weighted.groupBy(*keys).agg(F.array_min(F.array(*costs)).alias("best"))
+
+
+def _log(value: int) -> int:
+    return math.floor(math.log(value) * _UNITS_PER_LOG)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from logtally.functions.offsets import is_record, record_fields, record_problem
 from logtally.keys import PARTITION, READER
 from logtally.operators.offset_ranges import count_in_ranges
-from logtally.operators.ordered import fitted_slices, highest, with_preceding
+from logtally.operators.ordered import fitted_slices, with_previous
+from logtally.session import materialize
 
 
 def valid_commits(records: DataFrame) -> DataFrame:
@@ -57,9 +58,8 @@ def last_writes(records: DataFrame) -> DataFrame:
 def _with_previous(records: DataFrame, keys: list[str], *columns: str) -> DataFrame:
     """The distinct valid commits, each with `columns` of the key's commit before as `previous`."""
     commits = valid_commits(records).select("commit_id", *READER, "next_offset").distinct()
-    previous = highest(F.struct("commit_id", *columns))
     slices = fitted_slices(records, "commit_id")
-    return with_preceding(commits, keys, F.col("commit_id"), slices, previous=previous)
+    return with_previous(materialize(commits), keys, "commit_id", slices, *columns)
 
 
 def rewinds(records: DataFrame, log: DataFrame) -> DataFrame:

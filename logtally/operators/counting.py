@@ -20,6 +20,11 @@ def count_words(
     return words.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
+def word_ones(rows: DataFrame, text: str, splitter: Splitter = split_words) -> DataFrame:
+    """Each occurrence as a count (`word`, `n`) of one, for a stream that adds counts up."""
+    return rows.select(F.explode(splitter(F.col(text))).alias("word"), F.lit(1).alias("n"))
+
+
 def numbered_words(
     rows: DataFrame, text: str, keep: Sequence[str], splitter: Splitter = split_words
 ) -> DataFrame:
@@ -34,6 +39,7 @@ def explode_both(rows: DataFrame, first: Column, second: Column, keep: Sequence[
     joined = arrays.select(
         *keep, F.size("_first").alias("_size"), F.concat("_first", "_second").alias("_both")
     )
+    # With an inner explode Spark would filter out empty arrays first, and so compute them twice.
     entries = joined.select(*keep, "_size", F.posexplode_outer("_both").alias("_index", "word"))
     return entries.where(F.col("_index").isNotNull()).select(
         *keep, "word", (F.col("_index") < F.col("_size")).alias("in_first")

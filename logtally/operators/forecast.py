@@ -42,7 +42,8 @@ def forecast_volumes(volumes: DataFrame, first: int, horizon: int, history: int)
     # Counts of independent arrivals vary at least as much as their mean.
     noise = F.greatest(residual, mean)
     trust = F.greatest(1 - F.try_divide(_SIGNIFICANCE**2 * noise, explained), F.lit(0.0))
-    ahead = lines.withColumn("interval_no", F.explode(F.sequence(F.lit(first), F.lit(first + horizon - 1))))
+    coming = F.sequence(F.lit(first), F.lit(first + horizon - 1))
+    ahead = lines.withColumn("interval_no", F.explode(coming))
     forecast = F.greatest(mean + _DAMPING * trust * slope * centred, F.lit(0.0))
     return ahead.select("topic", interval, forecast.alias("forecast"))
 

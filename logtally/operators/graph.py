@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.spreading import Lookup
 from logtally.session import cached, materialize
 
+# A node's outgoing edges are split into parts of about this many, which go to different tasks.
+_EDGES_PER_PART = 2**14
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` to the lowest node of its `component`; that node itself gets no row.
@@ -46,24 +50,58 @@ def _only_stars(edges: DataFrame) -> bool:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations from an even start.
 
-    `edges` gives the `share` of its score that each `source` passes to a `target`. Every node must
-    be the target of some edge, if only with a share of 0. What is not passed along edges is spread
-    evenly over all nodes, so the scores always sum to 1.
+    `edges` has the columns `source`, `target` and `weight`; a row with a null source only declares
+    its target. What a node doesn't pass along edges is spread evenly over all nodes, so the scores
+    always sum to 1. The edges are partitioned once, and only the scores move between iterations.
     """
-    with cached(materialize(edges)) as edges:
-        inflow = edges.groupBy(F.col("target").alias("node")).agg(F.lit(0.0).alias("inflow"))
-        scores = _with_even_rest(inflow)
+    edges = materialize(edges)
+    nodes = materialize(_nodes(edges))
+    node_count = max(nodes.count(), 1)
+    blank = nodes.select("node", "parts", F.lit(0.0).alias("inflow"))
+    scores = blank.withColumn("score", F.lit(1 / node_count))
+    with cached(_partitioned_shares(edges, nodes)) as shares:
         for _ in range(iterations):
-            passed = edges.join(scores.withColumnRenamed("node", "source"), "source", "left")
-            amount = F.coalesce(F.col("score") * F.col("share"), F.lit(0.0))
-            inflow = passed.groupBy(F.col("target").alias("node")).agg(
-                (damping * F.sum(amount)).alias("inflow")
+            inflows = materialize(
+                _passed_on(scores, shares)
+                .unionByName(blank, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.max("parts").alias("parts"), (damping * F.sum("inflow")).alias("inflow"))
             )
-            scores = _with_even_rest(inflow)
-    return scores
-
-
-def _with_even_rest(inflow: DataFrame) -> DataFrame:
-    inflow = materialize(inflow)
-    rest = inflow.agg(F.try_divide(1 - F.sum("inflow"), F.count("*"))).first()[0]
-    return inflow.select("node", (F.col("inflow") + F.lit(rest)).alias("score"))
+            rest = 1 - (inflows.agg(F.sum("inflow")).first()[0] or 0)
+            scores = inflows.withColumn("score", F.col("inflow") + rest / node_count)
+    return scores.select("node", "score")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Every node with the weight of its outgoing edges and the number of `parts` they fill."""
+    ends = F.stack(F.lit(2), "source", "weight", "target", F.lit(None))
+    return (
+        edges.select(ends.alias("node", "weight"))
+        .where(F.col("node").isNotNull())
+        .groupBy("node")
+        .agg(
+            F.sum("weight").alias("out_weight"),
+            F.ceil(F.count("weight") / _EDGES_PER_PART).cast("int").alias("parts"),
+        )
+    )
+
+
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    sources = nodes.where(F.col("parts") > 0).withColumnRenamed("node", "source")
+    part = F.pmod(F.hash("target"), "parts") + 1
+    share = F.col("weight") / F.col("out_weight")
+    return (
+        Lookup(sources, ["source"])
+        .join(edges, spread=F.col("target"))
+        .select("source", part.alias("part"), "target", share.alias("share"))
+        .repartition("source", "part")
+    )
+
+
+def _passed_on(scores: DataFrame, shares: DataFrame) -> DataFrame:
+    """One row per edge with the `inflow` that it carries to its target `node`."""
+    parts = F.explode(F.sequence(F.lit(1), "parts")).alias("part")
+    senders = scores.where(F.col("parts") > 0).select(F.col("node").alias("source"), parts, "score")
+    return shares.join(senders.hint("shuffle_hash"), ["source", "part"]).select(
+        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
+    )

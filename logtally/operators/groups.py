@@ -3,7 +3,7 @@
 `offsets` is always a table of each reader's `next_offset`, such as `committed_offsets` gives.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.offsets import resets_to_earliest, split_topics
@@ -11,10 +11,18 @@ from logtally.keys import PARTITION, READER
 from logtally.operators.counting import count_words
 from logtally.operators.graph import connected_components
 from logtally.operators.log import distinct_messages, partition_bounds, partition_sizes
-from logtally.operators.offset_ranges import with_backlog_age
+from logtally.operators.offset_ranges import Backlog
 from logtally.operators.offset_sets import block_of, count_messages
+from logtally.operators.offset_tree import starts_for
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
+from logtally.settings import LOG_BATCH_SECONDS
+
+
+def batch_seconds() -> Column:
+    """A group's batch interval, or the default where it has no usable one."""
+    own = F.col("batch_seconds")
+    return F.when(own >= 1, own).otherwise(LOG_BATCH_SECONDS).cast("bigint")
 
 
 def topic_mentions(groups: DataFrame) -> DataFrame:
@@ -63,10 +71,34 @@ def positions(groups: DataFrame, offsets: DataFrame, bounds: DataFrame) -> DataF
     return _readers(groups, bounds).join(offsets, READER, "left").fillna({"next_offset": 0})
 
 
+def own_offsets(
+    groups: DataFrame, listing: DataFrame, offsets: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Each reader's `next_offset` for a store of its own, on leaving the shared tree `nodes`.
+
+    Its `origin` is the reader's `commit`, else the `shared` node, else `new` with 0. `shift` is how
+    many offsets a restart from the shared node would have skipped or, if negative, repeated.
+    """
+    readers = _readers(groups, starts_for(listing, nodes)).join(offsets, READER, "left")
+    own, shared = F.col("next_offset"), F.col("start_offset")
+    origin = (
+        F.when(own.isNotNull(), "commit")
+        .when(F.col("origin") == "stored", "shared")
+        .otherwise("new")
+    )
+    return readers.select(
+        *READER,
+        F.coalesce(own, shared).alias("next_offset"),
+        origin.alias("origin"),
+        F.zeroifnull(shared - own).alias("shift"),
+    )
+
+
 def lag(offsets: DataFrame, log: DataFrame) -> DataFrame:
     """How far each reader is behind: in offsets, in messages and by its oldest unread message."""
-    behind = with_backlog_age(materialize(offsets), "next_offset", log)
-    return behind.join(partition_bounds(log), PARTITION, "left").select(
+    backlog = Backlog(log)
+    behind = backlog.with_size_and_age(materialize(offsets), "next_offset")
+    return behind.join(backlog.ends(), PARTITION, "left").select(
         *READER,
         "next_offset",
         "end_offset",

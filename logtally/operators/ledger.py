@@ -6,10 +6,12 @@ The ledger may repeat rows. A range counts as done only if it reported `finished
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_divide
+from logtally.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_divide, micros_between
 from logtally.functions.text import split_words
 from logtally.keys import MESSAGE, PARTITION, READER
 from logtally.operators.counting import count_words
+from logtally.operators.groups import batch_seconds
+from logtally.operators.log import distinct_messages
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges
 from logtally.operators.ordered import (
     COUNTER_SLICES,
@@ -19,11 +21,12 @@ from logtally.operators.ordered import (
     highest,
     total,
     with_preceding,
+    with_previous,
 )
-from logtally.operators.pacing import batch_seconds
+from logtally.session import materialize
 
-# Delays crowd into the first minute, so they are sliced finer than times: about every 65 ms.
-_DELAY_SLICES = (16,)
+# Delays crowd into the first minute, so they are sliced finer than times: about every second.
+_DELAY_SLICE_BITS = 20
 
 
 def _is_done() -> Column:
@@ -36,22 +39,19 @@ def _has_failed() -> Column:
 
 def continuity_faults(ranges: DataFrame) -> DataFrame:
     """The ranges that are inverted or don't begin where the reader's previous one ended."""
-    start, until, previous = F.col("from_offset"), F.col("until_offset"), F.col("previous_until")
-    row = F.struct("batch_no", until, _has_failed().alias("failed"))
-    paired = with_preceding(
-        ranges.drop("batch_time").distinct(),
-        READER,
-        F.col("batch_no"),
-        COUNTER_SLICES,
-        previous=highest(row),
-    ).withColumn("previous_until", F.col("previous.until_offset"))
-    inverted = start > until
+    start, until = F.col("from_offset"), F.col("until_offset")
+    planned = ranges.select(*READER, "batch_no", start, until, _has_failed().alias("failed"))
+    paired = with_previous(
+        planned.distinct(), READER, "batch_no", COUNTER_SLICES, "until_offset", "failed"
+    )
+    previous, inverted = F.col("previous.until_offset"), start > until
+    fault = F.when(inverted, "inverted").when(start > previous, "gap").otherwise("overlap")
     return paired.where(inverted | (start != previous)).select(
         *READER,
         "batch_no",
-        F.when(inverted, "inverted").when(start > previous, "gap").otherwise("overlap").alias("fault"),
+        fault.alias("fault"),
         start,
-        previous,
+        previous.alias("previous_until"),
         F.abs(start - F.when(inverted, until).otherwise(previous)).alias("width"),
         F.coalesce("previous.failed", F.lit(False)).alias("after_failure"),
     )
@@ -60,36 +60,42 @@ def continuity_faults(ranges: DataFrame) -> DataFrame:
 def outages(ranges: DataFrame, groups: DataFrame) -> DataFrame:
     """The pauses between a group's batches in which at least one batch was due."""
     resumed, stopped = F.col("resumed_at"), F.col("stopped_at")
-    times = ranges.select("group_name", F.col("batch_time").alias("resumed_at")).distinct()
     pauses = with_preceding(
-        times, ["group_name"], epoch_micros(resumed), MICROSECOND_SLICES, stopped_at=highest(resumed)
+        ranges.select("group_name", F.col("batch_time").alias("resumed_at")).distinct(),
+        ["group_name"],
+        epoch_micros(resumed),
+        MICROSECOND_SLICES,
+        stopped_at=highest(resumed),
     )
-    length = epoch_micros(resumed) - epoch_micros(stopped)
-    missed = floor_divide(length, batch_seconds() * MICROS_PER_SECOND) - 1
+    intervals = floor_divide(micros_between(stopped, resumed), batch_seconds() * MICROS_PER_SECOND)
     return (
         pauses.join(groups, "group_name", "left")
-        .select("group_name", stopped, resumed, missed.alias("missed_batches"))
+        .select("group_name", stopped, resumed, (intervals - 1).alias("missed_batches"))
         .where(F.col("missed_batches") > 0)
     )
 
 
 def compact(ranges: DataFrame) -> DataFrame:
-    """Join each reader's done ranges that overlap or touch into unbroken stretches."""
-    start, reach = F.col("from_offset"), F.col("reach")
-    done = ranges.where(_is_done()).select(*READER, "batch_no", start, "until_offset").distinct()
-    spans = _summarize(done.withColumn("range_count", F.lit(1)), start)
-    reached = with_preceding(spans, READER, start, OFFSET_SLICES, reach=highest(F.col("until_offset")))
+    """Join each reader's done ranges that overlap or touch into unbroken stretches.
+
+    A range opens a stretch if it starts beyond the `reach` of all ranges that start before it.
+    Every other range belongs to the stretch that was opened last.
+    """
+    start, until, reach = F.col("from_offset"), F.col("until_offset"), F.col("reach")
+    done = ranges.where(_is_done()).select(*READER, start, until, "batch_no").distinct()
+    singles = done.withColumns({"range_count": F.lit(1), "last_batch_no": F.col("batch_no")})
+    spans = materialize(_join_spans(singles, start))
+    reached = with_preceding(spans, READER, start, OFFSET_SLICES, reach=highest(until))
     opens = F.when(reach.isNull() | (start > reach), start)
     labelled = with_preceding(reached, READER, start, OFFSET_SLICES, opened=highest(opens))
-    stretches = _summarize(labelled, F.coalesce(opens, "opened"))
-    return stretches.withColumnRenamed("batch_no", "last_batch_no")
+    return _join_spans(labelled, F.coalesce(opens, "opened"))
 
 
-def _summarize(spans: DataFrame, start: Column) -> DataFrame:
+def _join_spans(spans: DataFrame, start: Column) -> DataFrame:
     return spans.groupBy(*READER, start.alias("from_offset")).agg(
         F.max("until_offset").alias("until_offset"),
         F.sum("range_count").alias("range_count"),
-        F.max("batch_no").alias("batch_no"),
+        F.max("last_batch_no").alias("last_batch_no"),
     )
 
 
@@ -105,16 +111,16 @@ def coverage(ranges: DataFrame) -> DataFrame:
         F.min("from_offset").alias("from_offset"),
         F.greatest(F.min("from_offset"), F.max("until_offset")).alias("until_offset"),
     )
-    points = (
+    offset, step = F.col("offset"), F.col("step")
+    points = materialize(
         _steps(done.distinct(), 1)
         .unionByName(_steps(due, 0))
-        .groupBy(*READER, "offset")
-        .agg(F.sum("step").alias("step"), F.bool_or(F.col("step") == 0).alias("is_bound"))
-        .where((F.col("step") != 0) | F.col("is_bound"))
+        .groupBy(*READER, offset)
+        .agg(F.sum(step).alias("step"), F.bool_or(step == 0).alias("is_bound"))
+        .where((step != 0) | F.col("is_bound"))
     )
-    offset = F.col("offset")
     stretches = with_preceding(
-        points, READER, offset, OFFSET_SLICES, from_offset=highest(offset), reads=total(F.col("step"))
+        points, READER, offset, OFFSET_SLICES, from_offset=highest(offset), reads=total(step)
     )
     return stretches.select(
         *READER,
@@ -138,6 +144,35 @@ def recovery_offsets(ranges: DataFrame) -> DataFrame:
     return last.join(coverage(ranges).groupBy(*READER).agg(safe.alias("safe_offset")), READER)
 
 
+def commit_mismatches(ranges: DataFrame, commits: DataFrame) -> DataFrame:
+    """The non-empty ranges on whose outcome the ledger and the `valid_commits` disagree.
+
+    Work that was done but whose end was never committed is `uncommitted`: a restart right after it
+    would have repeated it. Work whose end was committed although no range ever finished there is
+    `unfinished`: a restart skipped it.
+    """
+    end = [*READER, "until_offset"]
+    attempts = (
+        ranges.where(F.col("from_offset") < F.col("until_offset"))
+        .groupBy(*end)
+        .agg(
+            F.min("from_offset").alias("from_offset"),
+            F.max("batch_no").alias("last_batch_no"),
+            F.bool_and(_has_failed()).alias("failed"),
+        )
+    )
+    committed = commits.groupBy(*READER, F.col("next_offset").alias("until_offset")).agg(
+        F.min("commit_id").alias("commit_id")
+    )
+    failed = F.col("failed")
+    fault = F.when(failed, "unfinished").otherwise("uncommitted").alias("fault")
+    return (
+        attempts.join(committed, end, "left")
+        .where(failed == F.col("commit_id").isNotNull())
+        .select(*READER, "from_offset", "until_offset", "last_batch_no", "commit_id", fault)
+    )
+
+
 def deliveries(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """Of the messages `due` to each reader, those `lost`, `read_once` and `read_again`."""
     reads = F.col("reads")
@@ -153,9 +188,10 @@ def deliveries(ranges: DataFrame, log: DataFrame) -> DataFrame:
 def word_drift(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The occurrences that each group `missed` or counted in `extra` reads, and the correction."""
     reads = F.col("reads")
-    wrong = join_ranges(coverage(ranges).where(reads != 1), log.select(*MESSAGE, "msg_value"))
+    misread = join_ranges(coverage(ranges).where(reads != 1), log)
     return (
-        wrong.select("group_name", reads, F.explode(split_words(F.col("msg_value"))).alias("word"))
+        distinct_messages(misread, "group_name", reads, "msg_value")
+        .withColumn("word", F.explode(split_words(F.col("msg_value"))))
         .groupBy("group_name", "word")
         .agg(
             F.count_if(reads == 0).alias("missed"),
@@ -167,9 +203,10 @@ def word_drift(ranges: DataFrame, log: DataFrame) -> DataFrame:
 
 def count_failed_words(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The word counts that each batch's failed or silent ranges should have produced."""
-    failed = ranges.where(_has_failed()).select(*READER, "batch_no", "from_offset", "until_offset")
-    messages = join_ranges(failed.distinct(), log.select(*MESSAGE, "msg_value"))
-    return count_words(messages, "msg_value", by=["group_name", "batch_no"])
+    batch = ["group_name", "batch_no"]
+    failed = ranges.where(_has_failed()).select(*batch, *PARTITION, "from_offset", "until_offset")
+    messages = distinct_messages(join_ranges(failed.distinct(), log), *batch, "msg_value")
+    return count_words(messages, "msg_value", by=batch)
 
 
 def read_delays(ranges: DataFrame, log: DataFrame) -> DataFrame:
@@ -177,38 +214,43 @@ def read_delays(ranges: DataFrame, log: DataFrame) -> DataFrame:
     done = (
         ranges.where(_is_done())
         .groupBy(*READER, "from_offset", "until_offset")
-        .agg(F.min("batch_time").alias("batch_time"))
+        .agg(epoch_micros(F.min("batch_time")).alias("taken"))
     )
+    appends = log.select(*MESSAGE, epoch_micros(F.col("appended_at")).alias("appended"))
     delays = (
-        join_ranges(done, log.select(*MESSAGE, "appended_at"))
-        .groupBy("group_name", *MESSAGE, "appended_at")
-        .agg((epoch_micros(F.min("batch_time")) - epoch_micros(F.col("appended_at"))).alias("delay"))
+        join_ranges(done, appends)
+        .groupBy("group_name", *MESSAGE)
+        .agg(F.min(F.col("taken") - F.col("appended")).alias("delay"))
     )
     percentiles = exact_percentiles(
-        delays, ["group_name"], "delay", _DELAY_SLICES, median_us=50, p99_us=99, max_us=100
+        delays, ["group_name"], "delay", _DELAY_SLICE_BITS, median_us=50, p99_us=99, max_us=100
     )
     return percentiles.withColumnRenamed("count", "messages")
 
 
 def lag_history(ranges: DataFrame, log: DataFrame) -> DataFrame:
-    """Per batch, how far its ranges ended behind the log as it stood when they were planned."""
-    appends = log.groupBy(*PARTITION, F.col("appended_at").alias("batch_time")).agg(
-        (F.max("msg_offset") + 1).alias("end_offset")
-    )
-    planned = ranges.select(*READER, "batch_no", "batch_time", "until_offset").distinct()
-    events = with_preceding(
-        planned.unionByName(appends, allowMissingColumns=True),
-        PARTITION,
-        epoch_micros(F.col("batch_time")),
-        MICROSECOND_SLICES,
-        log_end=highest(F.col("end_offset")),
+    """Per batch, how far its ranges ended behind the log as it stood when they were planned.
+
+    Appends and ranges are put on one time line per partition, on which a running maximum carries
+    the end of the log to the ranges.
+    """
+    time = F.col("batch_time")
+    appends = log.select(*PARTITION, F.col("appended_at").alias("batch_time"), "msg_offset")
+    events = materialize(
+        ranges.unionByName(appends, allowMissingColumns=True)
+        .groupBy(*READER, "batch_no", time, "until_offset")
+        .agg((F.max("msg_offset") + 1).alias("end_offset"))
+        .withColumn("micros", epoch_micros(time))
+    )
+    located = with_preceding(
+        events, PARTITION, F.col("micros"), MICROSECOND_SLICES, log_end=highest(F.col("end_offset"))
     )
     lag = F.greatest(F.col("log_end") - F.col("until_offset"), F.lit(0))
     return (
-        events.where(F.col("group_name").isNotNull())
+        located.where(F.col("group_name").isNotNull())
         .groupBy("group_name", "batch_no")
         .agg(
-            F.max("batch_time").alias("batch_time"),
+            F.max(time).alias("batch_time"),
             F.count("*").alias("partition_count"),
             F.count_if(lag > 0).alias("lagging"),
             F.sum(lag).alias("total_lag"),

@@ -76,7 +76,10 @@ def with_commit_record(ranges: DataFrame) -> DataFrame:
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
-    """The ranges between two neighbouring messages of a partition in which offsets are missing."""
+    """The ranges between two neighbouring messages of a partition in which offsets are missing.
+
+    A gap ends at each message whose predecessor is absent, and begins after the message before it.
+    """
     block, mask, offset = F.col("block"), F.col("mask"), F.col("until_offset")
     blocks = with_preceding(
         offset_blocks(log),
@@ -87,8 +90,10 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
     run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     in_block = last_offset_in(block, mask.bitwiseAND(F.bitwise_not(bits_from(offset))))
+    unbroken = (F.bit_count(mask) == BLOCK_SIZE) & (F.col("before_block") == block * BLOCK_SIZE - 1)
     return (
-        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+        blocks.where(~unbroken)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
         .where(F.bit_get(run_starts, F.col("bit")) == 1)
         .withColumn("until_offset", block * BLOCK_SIZE + F.col("bit"))
         .select(*PARTITION, (F.coalesce(in_block, "before_block") + 1).alias("from_offset"), offset)
@@ -127,7 +132,7 @@ def seek_offsets(log: DataFrame, seconds: int) -> DataFrame:
 
 def topic_balance(log: DataFrame, listing: DataFrame) -> DataFrame:
     """Per topic its size, its busiest partition and key, and how far that partition stands out."""
-    value_bytes = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes")
+    value_bytes = F.zeroifnull(F.octet_length("msg_value")).alias("value_bytes")
     cells = materialize(
         distinct_messages(log, "msg_key", value_bytes)
         .groupBy(*PARTITION, "msg_key")

@@ -8,99 +8,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.keys import PARTITION
-from logtally.operators.offset_sets import BLOCK_BITS, bit_of, bits_from, block_of
-from logtally.operators.ordered import COUNTER_SLICES, descending, lowest, total, with_preceding
-from logtally.operators.spreading import Lookup, at_least_tasks
+from logtally.operators.offset_sets import (
+    BLOCK,
+    BLOCK_BITS,
+    bits_from,
+    block_of,
+    last_offset_in,
+    offset_blocks,
+)
+from logtally.operators.ordered import COUNTER_SLICES, lowest, total, with_following
+from logtally.operators.spreading import Lookup, deal_out
 from logtally.session import materialize
 
-_BLOCK = [*PARTITION, "block"]
 # Wide ranges are narrowed through cells of these sizes, in bits; each holds 4096 of the next.
 _CELL_BITS = (54, 42, 30, 18)
+_CELL = [*PARTITION, "_cell"]
 
 
-def with_backlog(marks: DataFrame, offset: str, log: DataFrame) -> DataFrame:
-    """Add `backlog`, the number of the partition's messages at or after the column `offset`.
+class Backlog:
+    """Says what a log holds at or after given offsets, however many of them are asked for.
 
-    `oldest_after_block` is the earliest append time beyond the offset's own block. The cost is one
-    pass over the log however many marks there are. `marks` is read more than once.
+    The log is reduced once to its `offset_blocks`. An answer is then the rest of the offset's own
+    block plus a running total over the later blocks, so no message is paired with an offset.
     """
-    marks = marks.withColumn("block", block_of(F.col(offset)))
-    bits = log.select(
-        *PARTITION,
-        block_of(F.col("msg_offset")).alias("block"),
-        bit_of(F.col("msg_offset")).alias("bit"),
-        "appended_at",
-    )
-    blocks = (
-        bits.unionByName(marks.select(*_BLOCK, F.lit(0).alias("bit")), allowMissingColumns=True)
-        .groupBy(*_BLOCK)
-        .agg(F.bit_or("bit").alias("mask"), F.min("appended_at").alias("oldest_in_block"))
-    )
-    index = with_preceding(
-        blocks,
-        PARTITION,
-        descending(F.col("block")),
-        COUNTER_SLICES,
-        after_block=total(F.bit_count("mask")),
-        oldest_after_block=lowest(F.col("oldest_in_block")),
-    )
-    in_block = F.bit_count(F.col("mask").bitwiseAND(bits_from(F.col(offset))))
-    return (
-        marks.join(index, _BLOCK)
-        .withColumn("backlog", F.col("after_block") + in_block)
-        .drop("block", "mask", "oldest_in_block", "after_block")
-    )
 
-
-def with_backlog_age(marks: DataFrame, offset: str, log: DataFrame) -> DataFrame:
-    """Add `backlog` and `oldest_at`, the earliest append time among those messages."""
-    distinct_marks = marks.select(*PARTITION, offset, block_of(F.col(offset)).alias("block"))
-    in_block = (
-        log.withColumn("block", block_of(F.col("msg_offset")))
-        .join(distinct_marks.distinct(), _BLOCK)
-        .where(F.col("msg_offset") >= F.col(offset))
-        .groupBy(*PARTITION, offset)
-        .agg(F.min("appended_at").alias("oldest_at"))
-    )
-    return (
-        with_backlog(marks, offset, log)
-        .join(in_block, [*PARTITION, offset], "left")
-        .withColumn("oldest_at", F.least("oldest_at", "oldest_after_block"))
-        .drop("oldest_after_block")
-    )
+    def __init__(self, log: DataFrame) -> None:
+        self._log = log
+        self._blocks = materialize(offset_blocks(log, oldest_in_block=F.min("appended_at")))
+
+    def ends(self) -> DataFrame:
+        """Each partition's `end_offset`, the one after its last message."""
+        last = last_offset_in(F.max("block"), F.max_by("mask", "block"))
+        return self._blocks.groupBy(*PARTITION).agg((last + 1).alias("end_offset"))
+
+    def with_size(self, marks: DataFrame, offset: str) -> DataFrame:
+        """Add `backlog`, the number of the partition's messages at or after the column `offset`."""
+        return self._located(marks, offset).select(*marks.columns, "backlog")
+
+    def with_size_and_age(self, marks: DataFrame, offset: str) -> DataFrame:
+        """Add `backlog` and `oldest_at`, the earliest append time among those messages."""
+        asked = marks.select(*PARTITION, offset, block_of(F.col(offset)).alias("block")).distinct()
+        in_own_block = (
+            Lookup(asked, BLOCK)
+            .join(self._log.withColumn("block", block_of(F.col("msg_offset"))), spread=None)
+            .where(F.col("msg_offset") >= F.col(offset))
+            .groupBy(*PARTITION, offset)
+            .agg(F.min("appended_at").alias("oldest_in_own_block"))
+        )
+        oldest = F.least("oldest_in_own_block", "oldest_after_block").alias("oldest_at")
+        located = self._located(marks, offset).join(in_own_block, [*PARTITION, offset], "left")
+        return located.select(*marks.columns, "backlog", oldest)
+
+    def _located(self, marks: DataFrame, offset: str) -> DataFrame:
+        marks = marks.withColumn("block", block_of(F.col(offset)))
+        # An offset in a hole or past the end gets an empty block, which carries the totals to it.
+        blocks = (
+            self._blocks.unionByName(marks.select(*BLOCK), allowMissingColumns=True)
+            .groupBy(*BLOCK)
+            .agg(
+                F.zeroifnull(F.bit_or("mask")).alias("mask"),
+                F.min("oldest_in_block").alias("oldest_in_block"),
+            )
+        )
+        totals = with_following(
+            blocks,
+            PARTITION,
+            F.col("block"),
+            COUNTER_SLICES,
+            after_block=total(F.bit_count("mask")),
+            oldest_after_block=lowest(F.col("oldest_in_block")),
+        )
+        in_own_block = F.bit_count(F.col("mask").bitwiseAND(bits_from(F.col(offset))))
+        return marks.join(totals, BLOCK).withColumn("backlog", in_own_block + F.col("after_block"))
 
 
 def count_in_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the number of `messages` in each of the distinct `ranges`, whatever their width."""
+    """Add the number of `messages` in each of the distinct `ranges`, whatever their width.
+
+    That is the backlog at a range's start less the backlog at its end.
+    """
     ranges = materialize(ranges)
     until = F.greatest("from_offset", "until_offset")
-    ends = ranges.select("*", F.posexplode(F.array("from_offset", until)).alias("side", "end"))
-    signed = F.when(F.col("side") == 0, F.col("backlog")).otherwise(-F.col("backlog"))
-    backlogs = with_backlog(ends, "end", log)
-    return backlogs.groupBy(*ranges.columns).agg(F.sum(signed).alias("messages"))
+    signed_ends = F.stack(F.lit(2), "from_offset", F.lit(1), until, F.lit(-1))
+    ends = Backlog(log).with_size(ranges.select("*", signed_ends.alias("end", "sign")), "end")
+    messages = F.sum(F.col("sign") * F.col("backlog"))
+    return ends.groupBy(*ranges.columns).agg(messages.alias("messages"))
 
 
 def join_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per distinct range and message in it, with the columns of both.
+    """One row per range and row of the log in it, with the columns of both. Repeated rows stay.
 
     Ranges are cut into blocks for an equi-join. Wide ones are first cut into coarse cells, of which
     the empty ones are dropped, so the work follows the messages and not the offsets spanned.
     """
-    ranges = materialize(ranges.where(F.col("from_offset") < F.col("until_offset")))
-    widest = ranges.agg(F.max(F.col("until_offset") - F.col("from_offset"))).first()[0] or 0
-    pieces = ranges.withColumns({"_first": F.col("from_offset"), "_last": F.col("until_offset") - 1})
-    cell = [*PARTITION, "_cell"]
+    start, until = F.col("from_offset"), F.col("until_offset")
+    ranges = materialize(ranges.where(start < until))
+    widest = ranges.agg(F.max(until.cast("decimal(20,0)") - start)).first()[0] or 0
+    pieces = ranges.withColumns({"_first": start, "_last": until - 1})
     for bits in _CELL_BITS:
-        if widest >> bits:
-            occupied = _with_cell(log, bits).select(*cell).distinct()
-            narrowed = _cut(pieces, bits).join(occupied, cell, "left_semi")
-            pieces = at_least_tasks(materialize(narrowed))
+        if widest >= 2**bits:
+            occupied = _with_cell(log, bits).select(*_CELL).distinct()
+            pieces = deal_out(materialize(_cut(pieces, bits).join(occupied, _CELL, "left_semi")))
     return (
-        Lookup(_cut(pieces, BLOCK_BITS), cell)
+        Lookup(_cut(pieces, BLOCK_BITS), _CELL)
         .join(_with_cell(log, BLOCK_BITS), spread=None)
         .where(F.col("msg_offset").between(F.col("_first"), F.col("_last")))
         .drop("_cell", "_first", "_last")
-        .distinct()
     )
 
 
@@ -109,6 +122,7 @@ def _with_cell(log: DataFrame, bits: int) -> DataFrame:
 
 
 def _cut(pieces: DataFrame, bits: int) -> DataFrame:
+    """One row per piece and cell of 2**bits offsets that it touches, narrowed to that cell."""
     cells = F.sequence(F.shiftright("_first", bits), F.shiftright("_last", bits))
     start = F.shiftleft("_cell", bits)
     return pieces.withColumn("_cell", F.explode(cells)).withColumns(

@@ -14,9 +14,11 @@ from logtally.keys import PARTITION
 
 BLOCK_BITS = 6
 BLOCK_SIZE = 2**BLOCK_BITS
+BLOCK = [*PARTITION, "block"]
 
 
 def block_of(offset: Column) -> Column:
+    """The number of the block that holds `offset`."""
     return F.shiftright(offset, BLOCK_BITS)
 
 

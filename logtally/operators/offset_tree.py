@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.offsets import (
     INITIAL_DATA,
     ROOT_PATH,
+    parent_path,
     parse_offset,
     parse_partition_name,
     partition_path,
@@ -19,6 +20,9 @@ from logtally.keys import PARTITION
 from logtally.operators.offset_sets import block_of
 from logtally.operators.spreading import Lookup
 
+_TOPIC = rf"\A{ROOT_PATH}/[^/]+\z"
+_TOPIC_CHILD = rf"\A{ROOT_PATH}/([^/]+)/([^/]+)\z"
+
 
 def _own_path() -> Column:
     return partition_path(F.col("topic"), F.col("partition_no"))
@@ -26,17 +30,44 @@ def _own_path() -> Column:
 
 def list_offsets(nodes: DataFrame) -> DataFrame:
     """The children of the topic nodes; one is `usable` if its name and its data are numbers."""
-    child = rf"\A{ROOT_PATH}/([^/]+)/([^/]+)\z"
-    parsed = nodes.where(F.col("node_path").rlike(child)).select(
+    parsed = nodes.where(F.col("node_path").rlike(_TOPIC_CHILD)).select(
         "node_path",
-        F.regexp_extract("node_path", child, 1).alias("topic"),
-        parse_partition_name(F.regexp_extract("node_path", child, 2)).alias("partition_no"),
+        F.regexp_extract("node_path", _TOPIC_CHILD, 1).alias("topic"),
+        parse_partition_name(F.regexp_extract("node_path", _TOPIC_CHILD, 2)).alias("partition_no"),
         parse_offset(F.col("node_data")).alias("next_offset"),
     )
     usable = F.col("partition_no").isNotNull() & F.col("next_offset").isNotNull()
     return parsed.withColumn("usable", usable)
 
 
+def audit_tree(nodes: DataFrame) -> DataFrame:
+    """Every node with its `kind`, parent and number of `children`, and whether it is `orphaned`.
+
+    The kinds are `root`, `topic`, `partition` and, for whatever no consumer would write, `stray`. A
+    node is orphaned if its parent is missing, which a dump taken during a deletion can show.
+    """
+    path = F.col("node_path")
+    child_name = F.regexp_extract(path, _TOPIC_CHILD, 2)
+    kind = (
+        F.when(path == ROOT_PATH, "root")
+        .when(path.rlike(_TOPIC), "topic")
+        .when(parse_partition_name(child_name).isNotNull(), "partition")
+        .otherwise("stray")
+    )
+    placed = nodes.select(path, kind.alias("kind"), parent_path(path).alias("parent_path"))
+    families = placed.groupBy(F.col("parent_path").alias("node_path")).count()
+    missing = families.join(nodes, "node_path", "left_anti").select(
+        path.alias("parent_path"), F.lit(True).alias("orphaned")
+    )
+    return (
+        Lookup(missing, ["parent_path"])
+        .join(placed, spread=path, how="left")
+        .join(families.withColumnRenamed("count", "children"), "node_path", "left")
+        .fillna({"children": 0, "orphaned": False})
+        .select(*placed.columns, "children", "orphaned")
+    )
+
+
 def stored_starts(nodes: DataFrame) -> DataFrame:
     """The `start_offset` of every partition that has a node, whatever its topic is called.
 
@@ -86,13 +117,14 @@ def tree_changes(nodes: DataFrame, offsets: DataFrame, overwrite: Column) -> Dat
     """
     paths = F.array(_own_path(), topic_path(F.col("topic")), F.lit(ROOT_PATH))
     offset = F.col("next_offset")
+    data = F.coalesce(offset.cast("string"), F.lit(INITIAL_DATA))
     return (
         offsets.select(offset, F.posexplode(paths).alias("height", "node_path"))
         .select("node_path", F.when(F.col("height") == 0, offset).alias("next_offset"))
         .distinct()
         .join(nodes.withColumn("existed", F.lit(True)), "node_path", "left")
         .where(F.col("existed").isNull() | (offset.isNotNull() & overwrite))
-        .select("node_path", F.coalesce(offset.cast("string"), F.lit(INITIAL_DATA)).alias("node_data"))
+        .select("node_path", data.alias("node_data"))
     )
 
 

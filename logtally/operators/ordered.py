@@ -1,21 +1,28 @@
-"""Running totals and "the row before" for keys too large for one task.
+"""Running totals, "the row before" and exact percentiles for keys too large for one task.
 
 A plain window sorts all rows of a key in one task, and one log partition or consumer group may hold
 a third of a table. Here each key is cut into consecutive slices. A window runs inside each slice, a
 second one runs over one summary row per slice, and the two results are combined.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.operators.spreading import Lookup
+from logtally.session import materialize
+
 # Slice widths, in bits of the position, for the kinds of position that the library orders by.
 OFFSET_SLICES = (16,)
 COUNTER_SLICES = (12,)
 MICROSECOND_SLICES = (26,)
 
+_FITTED_SLICES_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -33,11 +40,11 @@ class Fold:
 
 def total(value: Column) -> Fold:
     """The sum, 0 of no rows."""
-    return Fold(value, F.sum, lambda a, b: a + b, lambda result: F.coalesce(result, F.lit(0)))
+    return Fold(value, F.sum, operator.add, F.zeroifnull)
 
 
 def highest(value: Column) -> Fold:
-    """The maximum, null of no rows. Of a struct that begins with the position: the row before."""
+    """The maximum, null of no rows."""
     return Fold(value, F.max, F.greatest)
 
 
@@ -46,45 +53,50 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def descending(position: Column) -> Column:
-    """A position that orders the other way, so that folds cover the following rows."""
-    return F.bitwise_not(position)
-
-
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    slices: Sequence[int],
-    **folds: Fold,
+    rows: DataFrame, keys: Sequence[str], position: Column, slices: Sequence[int], **folds: Fold
 ) -> DataFrame:
     """Add a column per fold, computed over the key's rows with a strictly lower `position`.
 
     `position` is a whole number and `keys` are never null. Each entry of `slices` adds a level
-    whose slices span 2**entry units of the level below. The widths only affect speed.
+    whose slices span 2**entry units of the level below; the widths only affect speed. `rows` is
+    read twice, so save it first if it is costly.
     """
-    place = f"_place{len(slices)}"
+    place, slice_no = f"_place{len(slices)}", f"_slice{len(slices)}"
     rows = rows.withColumn(place, position.cast("bigint"))
     if not slices:
         return _within(rows, keys, place, folds).drop(place)
 
-    slice_no = f"_slice{len(slices)}"
-    carried = {name: f"_{name}" for name in folds}
     rows = rows.withColumn(slice_no, F.shiftright(place, slices[0]))
     summaries = rows.groupBy(*keys, slice_no).agg(
         *(fold.finish(fold.aggregate(fold.value)).alias(name) for name, fold in folds.items())
     )
-    of_summaries = {carried[name]: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-    earlier = with_preceding(summaries, keys, F.col(slice_no), slices[1:], **of_summaries)
-    combined = {name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in folds.items()}
+    carried = {f"_{name}": replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    earlier_slices = with_preceding(summaries, keys, F.col(slice_no), slices[1:], **carried)
+    combined = {name: fold.combine(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
     return (
         _within(rows, [*keys, slice_no], place, folds)
-        .join(earlier.drop(*folds), [*keys, slice_no])
+        .join(earlier_slices.drop(*folds), [*keys, slice_no])
         .withColumns(combined)
-        .drop(place, slice_no, *carried.values())
+        .drop(place, slice_no, *carried)
     )
 
 
+def with_following(
+    rows: DataFrame, keys: Sequence[str], position: Column, slices: Sequence[int], **folds: Fold
+) -> DataFrame:
+    """`with_preceding` over the key's rows with a strictly higher `position`."""
+    return with_preceding(rows, keys, F.bitwise_not(position), slices, **folds)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], position: str, slices: Sequence[int], *columns: str
+) -> DataFrame:
+    """Add `previous`, a struct with `columns` of the key's row just before; null for the first."""
+    row = F.struct(position, *columns)
+    return with_preceding(rows, keys, F.col(position), slices, previous=highest(row))
+
+
 def _within(
     rows: DataFrame, keys: Sequence[str], place: str, folds: Mapping[str, Fold]
 ) -> DataFrame:
@@ -99,20 +111,41 @@ def fitted_slices(rows: DataFrame, position: str) -> tuple[int]:
 
     The bulk of the rows, outliers aside, is cut into several slices per core.
     """
-    bulk = rows.agg(F.percentile_approx(position, [0.01, 0.99], 1000)).first()[0] or [0, 0]
-    slice_count = 16 * rows.sparkSession.sparkContext.defaultParallelism
-    return (((bulk[1] - bulk[0]) // slice_count).bit_length(),)
+    low, high = rows.agg(F.percentile_approx(position, [0.01, 0.99], 1000)).first()[0] or (0, 0)
+    slice_count = _FITTED_SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return (((high - low) // slice_count).bit_length(),)
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, slices: Sequence[int], **percents: int
+    rows: DataFrame, keys: Sequence[str], value: str, slice_bits: int, **percents: int
 ) -> DataFrame:
-    """Per key `count` and, for each percent p, the value at place ceiling(p * count / 100)."""
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
-    counts = histogram.groupBy(*keys).agg(F.sum("ties").alias("count"))
-    ranked = with_preceding(histogram, keys, F.col(value), slices, below=total(F.col("ties")))
-    picks = [
-        F.max(F.when(F.col("below") * 100 < F.col("count") * percent, F.col(value))).alias(name)
+    """Per key its `count` and, for each percent p, the value at place ceiling(p * count / 100).
+
+    A first pass counts the values in slices of 2**slice_bits. Only the slices that hold a wanted
+    place are then put in order, with equal values as one row.
+    """
+    sliced = materialize(rows.select(*keys, value, F.shiftright(value, slice_bits).alias("slice")))
+    size, below, count = F.col("size"), F.col("below"), F.col("count")
+    holds = {
+        name: (below * 100 < count * percent) & (count * percent <= (below + size) * 100)
         for name, percent in percents.items()
-    ]
-    return ranked.join(counts, list(keys)).groupBy(*keys).agg(F.max("count").alias("count"), *picks)
+    }
+    in_key, in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "slice")
+    wanted_slices = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.count("*").alias("size"))
+        .withColumn("below", F.sum(size).over(in_key.orderBy("slice")) - size)
+        .withColumn("count", F.sum(size).over(in_key))
+        .where(reduce(operator.or_, holds.values()))
+        .drop("size")
+    )
+    picks = [F.max(F.when(place, F.col(value))).alias(name) for name, place in holds.items()]
+    return (
+        Lookup(materialize(wanted_slices), [*keys, "slice"])
+        .join(sliced, spread=F.col(value))
+        .groupBy(*keys, "slice", "below", "count", value)
+        .agg(F.count("*").alias("size"))
+        .withColumn("below", below + F.sum(size).over(in_slice.orderBy(value)) - size)
+        .groupBy(*keys, "count")
+        .agg(*picks)
+    )

@@ -5,25 +5,18 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import floor_divide, interval_no, interval_start
 from logtally.keys import MESSAGE, PARTITION, READER
-from logtally.operators.groups import subscriptions
+from logtally.operators.groups import batch_seconds, subscriptions
 from logtally.operators.log import partition_bounds
 from logtally.operators.offset_sets import block_of, count_messages
 from logtally.operators.offset_tree import starts_for
 from logtally.operators.spreading import Lookup, expand
 from logtally.session import materialize
-from logtally.settings import LOG_BATCH_SECONDS
 
 # A cap of 0 stands for none, so that groups without one can be matched by equality.
 _NO_CAP = 0
 _PACE = ["seconds", "cap"]
 
 
-def batch_seconds() -> Column:
-    """A group's batch interval, or the default where it has no usable one."""
-    own = F.col("batch_seconds")
-    return F.when(own >= 1, own).otherwise(LOG_BATCH_SECONDS).cast("bigint")
-
-
 def _batches_for(messages: Column, cap: Column | int) -> Column:
     return floor_divide(messages + cap - 1, cap)
 
@@ -84,7 +77,8 @@ def _with_queue(arrivals: DataFrame) -> DataFrame:
     excess = F.col("excess")
     carried = (excess - F.min(excess).over(in_order)).cast("bigint")
     uncapped = cap == _NO_CAP
-    return arrivals.withColumn("excess", F.sum(arrived).over(in_order) - arrived - capacity).withColumns(
+    arrived_before = F.sum(arrived).over(in_order) - arrived
+    return arrivals.withColumn("excess", arrived_before - capacity).withColumns(
         {
             "queued": arrived + F.when(uncapped, 0).otherwise(carried),
             "limit": F.when(uncapped, arrived).otherwise(cap),

@@ -1,20 +1,19 @@
 """Summaries whose size doesn't depend on the vocabulary, and the estimates they give."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import epoch_micros
+from logtally.functions.clock import micros_between
 from logtally.functions.text import split_words
 from logtally.operators.log import distinct_messages
 
-# 2**14 registers give a standard error of 0.8% in at most 16 kB.
-_REGISTER_BITS = 14
-# The rank error of a quantile is the reciprocal of this.
-_QUANTILE_ACCURACY = 1000
-# Whole numbers beyond this lose digits in a double.
-_EXACT_IN_DOUBLE = 2**53
+# 2**12 registers give a standard error of 1.6% in at most 4 kB.
+_REGISTER_BITS = 12
+# A KLL sketch of this size is right to 0.3 percentage points of rank with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 1000
 
 
 def vocabulary_sizes(messages: DataFrame) -> DataFrame:
@@ -23,14 +22,18 @@ def vocabulary_sizes(messages: DataFrame) -> DataFrame:
     The row with a null topic covers the whole log and is the union of the topics' sketches.
     """
     word = F.col("word")
-    words = messages.select("topic", F.explode_outer(split_words(F.col("msg_value"))).alias("word"))
-    # The sketch skips empty strings, so it is given the words' hashes.
-    hashed = F.when(word.isNotNull(), F.xxhash64(word))
-    topics = words.groupBy("topic").agg(
-        F.count(word).alias("n"), F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch")
+    # Spark sorts the input of sketches once a task has many groups. That is cheap for words whose
+    # messages are in order already. Hashes keep the rows small, and the empty word in the sketch.
+    hashes = (
+        messages.sortWithinPartitions("topic")
+        .select("topic", F.explode_outer(split_words(F.col("msg_value"))).alias("word"))
+        .select("topic", F.when(word.isNotNull(), F.xxhash64(word)).alias("hash"))
+    )
+    topics = hashes.groupBy("topic").agg(
+        F.count("hash").alias("n"), F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch")
     )
     whole = topics.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.hll_union_agg("sketch").alias("sketch")
+        F.zeroifnull(F.sum("n")).alias("n"), F.hll_union_agg("sketch").alias("sketch")
     )
     return topics.unionByName(whole, allowMissingColumns=True).select(
         "topic",
@@ -39,35 +42,36 @@ def vocabulary_sizes(messages: DataFrame) -> DataFrame:
     )
 
 
-def append_delay_quantiles(log: DataFrame, percents: tuple[int, ...]) -> DataFrame:
-    """Per topic and percent, a delay from sender to log whose rank is right to 0.1 points."""
-    delay = (epoch_micros(F.col("appended_at")) - epoch_micros(F.col("created_at"))).alias("delay")
-    timed = log.where(F.col("created_at").isNotNull())
-    fractions = [percent / 100 for percent in percents]
-    topics = distinct_messages(timed, delay).groupBy("topic").agg(
-        F.count("*").alias("messages"),
-        F.lit(list(percents)).alias("pct"),
-        F.percentile_approx("delay", fractions, _QUANTILE_ACCURACY).alias("delay_us"),
+def append_delay_quantiles(log: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per topic and percent (`pct`), one of the delays from sender to log at about that rank."""
+    delay = micros_between(F.col("created_at"), F.col("appended_at")).alias("delay")
+    topics = (
+        distinct_messages(log.where(F.col("created_at").isNotNull()), delay)
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("messages"),
+            F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
-    quantiles = topics.select("topic", "messages", F.inline(F.arrays_zip("pct", "delay_us")))
-    # The summary holds doubles. Delays of centuries, from unset clocks, get their digits back here.
-    huge = timed.select("topic", delay).where(F.abs("delay") > _EXACT_IN_DOUBLE)
-    blurred = F.col("delay").cast("double").cast("bigint").alias("delay_us")
-    exact = huge.groupBy("topic", blurred).agg(F.min("delay").alias("exact"))
-    return quantiles.join(exact, ["topic", "delay_us"], "left").select(
-        "topic", "pct", "messages", F.coalesce("exact", "delay_us").alias("delay_us")
+    ranks = F.lit([percent / 100 for percent in percents])
+    quantiles = F.arrays_zip(
+        F.lit(list(percents)).alias("pct"),
+        F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("delay_us"),
     )
+    rows = topics.select("topic", "messages", F.inline(quantiles))
+    return rows.select("topic", "pct", "messages", "delay_us")
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """A count-min sketch (Cormode and Muthukrishnan, 2005) as a table of at most depth * width rows.
+    """A count-min sketch (Cormode and Muthukrishnan, 2005): a table of at most depth * width rows.
 
-    An estimate is never too low. It exceeds the truth by more than e / width of all occurrences with
-    a probability of at most e ** -depth.
+    An estimate is never too low. It exceeds the truth by more than k / width of all occurrences
+    with a probability of at most k ** -depth; for the default shape, by more than a ten-thousandth
+    for one word in 280.
     """
 
-    depth: int = 5
+    depth: int = 3
     width: int = 2**16
 
     def summarize(self, messages: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ class CountMin:
         """An `estimate` for each distinct `word`."""
         # The sketch's size is fixed by its shape, so it is always safe to broadcast.
         probes = words.select("word", self._cells()).join(F.broadcast(sketch), "cell", "left")
-        return probes.groupBy("word").agg(F.min(F.coalesce("n", F.lit(0))).alias("estimate"))
+        return probes.groupBy("word").agg(F.min(F.zeroifnull("n")).alias("estimate"))
 
     def _cells(self) -> Column:
         cells = [
@@ -101,17 +105,26 @@ class HeavyWords:
 
     @property
     def counters(self) -> int:
+        """The most words that a summary holds."""
         return 4 * self.rarity
 
     def update(self, summary: DataFrame, counts: DataFrame) -> DataFrame:
-        """The summary after a further batch of word counts."""
+        """The summary after a further batch of word counts.
+
+        The highest counts are kept, each lowered by the highest one that is not.
+        """
         word, n = F.col("word"), F.col("n")
         total = counts.unionByName(summary.where(word.isNull())).agg(F.sum(n).alias("n"))
-        merged = counts.unionByName(summary.where(word.isNotNull()))
-        best = merged.groupBy(word).agg(F.sum(n).alias("n")).orderBy(n.desc()).limit(self.counters + 1)
+        best = (
+            counts.unionByName(summary.where(word.isNotNull()))
+            .groupBy(word)
+            .agg(F.sum(n).alias("n"))
+            .orderBy(n.desc())
+            .limit(self.counters + 1)
+        )
         whole = Window.partitionBy()
-        overflow = F.when(F.count(n).over(whole) > self.counters, F.min(n).over(whole)).otherwise(0)
-        kept = best.select(word, (n - overflow).alias("n")).where(n > 0)
+        cut = F.when(F.count(n).over(whole) > self.counters, F.min(n).over(whole)).otherwise(0)
+        kept = best.select(word, (n - cut).alias("n")).where(n > 0)
         return kept.unionByName(total, allowMissingColumns=True)
 
     def report(self, summary: DataFrame) -> DataFrame:

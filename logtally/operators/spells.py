@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import batch_start, duration
 from logtally.functions.text import split_words
 
+SPELLS = "word string, first_seen timestamp_ntz, last_seen timestamp_ntz, total bigint"
+
 
 def spell_pieces(messages: DataFrame, idle_seconds: int) -> DataFrame:
     """Each word's occurrences per clock interval of `idle_seconds`, which no spell can break in."""

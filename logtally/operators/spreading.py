@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.logtally.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _SALTS_PER_CORE = 4
 _EXPAND_STEP = 2**16
 
@@ -13,17 +14,17 @@ _EXPAND_STEP = 2**16
 class Lookup:
     """A table to be joined to many rows, of which one key may hold a large share.
 
-    The table is measured once. Within `max_bytes` it is broadcast and the rows stay where they are.
-    Beyond that the rows are salted, and each key's entries are copied to the salts it really uses.
+    The table is measured once. If it is within the session's `spark.logtally.maxBroadcastBytes`,
+    it is broadcast and the rows stay where they are. Beyond that the rows are salted, and each
+    key's entries are copied to the salts that it really uses.
     """
 
-    def __init__(
-        self, table: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
-    ) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._table = table
         self._keys = list(keys)
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         size = _size_in_bytes(table)
-        self._fits = size <= max_bytes
+        self._fits = size <= int(limit)
         self.is_empty = size == 0
 
     def join(self, rows: DataFrame, spread: Column | None, how: str = "inner") -> DataFrame:
@@ -50,19 +51,17 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Give every core an equal number of rows, ahead of a step that makes much of each."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def expand(rows: DataFrame, name: str, count: Column) -> DataFrame:
     """Repeat each row `count` times, numbered from 0 in `name`; long runs go to many tasks."""
     runs = (
         rows.withColumn("_last", count.cast("bigint") - 1)
         .where(F.col("_last") >= 0)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(_EXPAND_STEP))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
     numbers = F.sequence("_first", F.least("_last", F.col("_first") + (_EXPAND_STEP - 1)))
-    return runs.withColumn(name, F.explode(numbers)).drop("_first", "_last")
-
-
-def at_least_tasks(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a scan out to `tasks` tasks, one per core by default, if it would use fewer."""
-    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+    return deal_out(runs).withColumn(name, F.explode(numbers)).drop("_first", "_last")

@@ -7,6 +7,7 @@ from logtally.functions.aggregates import best_of
 from logtally.functions.text import non_empty_words
 from logtally.operators.counting import count_words, leaders, reduce_by_word
 from logtally.operators.graph import page_rank
+from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
 
@@ -34,7 +35,8 @@ def key_words(messages: DataFrame, limit: int) -> DataFrame:
     counts = count_words(messages, "msg_value", by=["topic"], splitter=non_empty_words)
     totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
     score = F.col("n").cast("double") * F.col("n") / F.col("total")
-    return leaders(counts.join(totals, "word").withColumn("score", score), ["topic"], "score", limit)
+    scored = counts.join(totals, "word").withColumn("score", score)
+    return leaders(scored, ["topic"], "score", limit)
 
 
 def _count_neighbours(messages: DataFrame) -> DataFrame:
@@ -49,22 +51,15 @@ def _count_neighbours(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_follow_share(pairs: DataFrame) -> DataFrame:
-    totals = pairs.groupBy("first_word").agg(F.sum("n").alias("total"))
-    share = (F.col("n") / F.col("total")).alias("follow_share")
-    return pairs.join(totals, "first_word").select(*pairs.columns, share)
-
-
 def neighbour_pairs(messages: DataFrame) -> DataFrame:
     """Each pair of neighbouring words, with its share of all that follows the first."""
-    return _with_follow_share(_count_neighbours(messages))
+    pairs = materialize(_count_neighbours(messages).where(F.col("first_word").isNotNull()))
+    totals = materialize(pairs.groupBy("first_word").agg(F.sum("n").alias("total")))
+    joined = Lookup(totals, ["first_word"]).join(pairs, spread=F.col("second_word"))
+    return joined.select(*pairs.columns, (F.col("n") / F.col("total")).alias("follow_share"))
 
 
 def rank_words(messages: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The PageRank of each word in the graph of which word follows which."""
-    pairs = materialize(_count_neighbours(messages))
-    links = _with_follow_share(pairs).drop("n")
-    # A word that only ever opens messages enters the graph through a link without weight.
-    openers = pairs.where(F.col("first_word").isNull()).select("second_word", "second_word", F.lit(0.0))
-    edges = links.union(openers).toDF("source", "target", "share")
+    edges = _count_neighbours(messages).toDF("source", "target", "weight")
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "word")

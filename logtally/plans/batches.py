@@ -46,8 +46,9 @@ def running_count_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the running totals of just the words that each five-second batch changes."""
-    changes = history.running_totals(history.only_words(_counts(spark, data_dir, LOG_BATCH_SECONDS)))
-    return write_table(changes, output or work_folder(spark, "running_count_changes"))
+    counts = history.only_words(_counts(spark, data_dir, LOG_BATCH_SECONDS))
+    output = output or work_folder(spark, "running_count_changes")
+    return write_table(history.running_totals(counts), output)
 
 
 def running_count_snapshots(

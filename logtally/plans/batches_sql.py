@@ -5,14 +5,14 @@ from logtally.plans.shared_sql import LOG_WORDS, MESSAGES, batch_counts, batch_o
 BATCH_RECORD_COUNTS_SQL = f"""
 WITH {MESSAGES}
 SELECT *,
-    coalesce(date_diff('second', lag(batch_start) OVER (ORDER BY batch_start), batch_start) // 5 - 1, 0)
-        AS empty_before
+    coalesce(date_diff('second', lag(batch_start) OVER w, batch_start) // 5 - 1, 0) AS empty_before
 FROM (
     SELECT {batch_of("appended_at", 5)} AS batch_start, count(*) AS messages,
         count(*) - count(msg_value) AS null_values,
         count(DISTINCT (topic, partition_no)) AS active_partitions
     FROM messages GROUP BY batch_start
 )
+WINDOW w AS (ORDER BY batch_start)
 """
 
 BATCH_OFFSET_RANGES_SQL = f"""

@@ -32,6 +32,16 @@ def group_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.start_offsets(settings, listing, _committed(spark, data_dir), messages)
 
 
+def split_offset_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a store keyed by group in place of the shared one, in which groups move each other."""
+    settings, listing, nodes = read_tables(
+        spark, data_dir, "consumer_groups", "topic_partitions", "offset_nodes"
+    )
+    offsets = materialize(groups.own_offsets(settings, listing, _committed(spark, data_dir), nodes))
+    group_offset_store(spark, output or work_folder(spark, "split_offset_store")).upsert(offsets)
+    return offsets
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's last commit is behind the end of each partition."""
     return groups.lag(_committed(spark, data_dir), read_table(spark, data_dir, "log_messages"))

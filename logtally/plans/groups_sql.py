@@ -27,6 +27,22 @@ SELECT group_name, topic, partition_no,
 FROM readers
 """
 
+SPLIT_OFFSET_STORE_SQL = f"""
+WITH {SUBSCRIPTIONS}, {COMMITS},
+readers AS (
+    SELECT group_name, topic, partition_no, next_offset AS own,
+        CASE WHEN regexp_full_match(node_data, '[0-9]{{1,18}}') THEN node_data::BIGINT END AS shared
+    FROM subscriptions JOIN topic_partitions USING (topic)
+    LEFT JOIN latest USING (group_name, topic, partition_no)
+    LEFT JOIN offset_nodes ON node_path = '/offsets/' || topic || '/' || partition_no
+)
+SELECT group_name, topic, partition_no, coalesce(own, shared, 0) AS next_offset,
+    CASE WHEN own IS NOT NULL THEN 'commit' WHEN shared IS NOT NULL THEN 'shared' ELSE 'new' END
+        AS origin,
+    coalesce(shared, 0) - coalesce(own, shared, 0) AS shift
+FROM readers
+"""
+
 CONSUMER_LAG_SQL = f"""
 WITH {COMMITS}, {MESSAGES}
 SELECT group_name, topic, partition_no, next_offset, max(msg_offset) + 1 AS end_offset,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import ledger
+from logtally.operators.commits import valid_commits
 from logtally.session import materialize, work_folder
 from logtally.sinks.batch_table import SnapshotTable
 from logtally.sinks.folders import write_table
@@ -40,6 +41,12 @@ def ledger_recovery_offsets(
     return offsets
 
 
+def commit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges that were finished but never committed, or committed but never finished."""
+    ranges, records = read_tables(spark, data_dir, "batch_ranges", "offset_commits")
+    return ledger.commit_mismatches(ranges, valid_commits(records))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each group lost, processed once or processed more than once."""
     return ledger.deliveries(*_ranges_and_log(spark, data_dir))

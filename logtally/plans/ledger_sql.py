@@ -1,6 +1,6 @@
 """The results of `ledger`, stated in DuckDB's SQL."""
 
-from logtally.plans.shared_sql import LOG_WORDS, MESSAGES
+from logtally.plans.shared_sql import COMMITS, LOG_WORDS, MESSAGES
 
 _RANGES = "ranges AS (SELECT DISTINCT * FROM batch_ranges)"
 
@@ -56,7 +56,8 @@ paired AS (
     FROM ranges WINDOW w AS (PARTITION BY group_name, topic, partition_no ORDER BY batch_no)
 )
 SELECT group_name, topic, partition_no, batch_no,
-    CASE WHEN from_offset > until_offset THEN 'inverted' WHEN from_offset > previous_until THEN 'gap'
+    CASE WHEN from_offset > until_offset THEN 'inverted'
+        WHEN from_offset > previous_until THEN 'gap'
         WHEN from_offset < previous_until THEN 'overlap' END AS fault,
     from_offset, previous_until,
     abs(from_offset - CASE WHEN fault = 'inverted' THEN until_offset ELSE previous_until END)
@@ -87,6 +88,22 @@ SELECT group_name, topic, partition_no, last_offset,
 FROM spans LEFT JOIN stretches USING (group_name, topic, partition_no, from_offset)
 """
 
+COMMIT_MISMATCHES_SQL = f"""
+WITH {COMMITS},
+ends AS (
+    SELECT r.group_name, r.topic, r.partition_no, min(from_offset) AS from_offset, until_offset,
+        max(batch_no) AS last_batch_no, min(commit_id) AS commit_id,
+        count(*) FILTER (finished) > 0 AS done
+    FROM batch_ranges r LEFT JOIN commits c ON c.group_name = r.group_name AND c.topic = r.topic
+        AND c.partition_no = r.partition_no AND next_offset = until_offset
+    WHERE r.from_offset < until_offset GROUP BY ALL
+)
+SELECT * EXCLUDE (done),
+    CASE WHEN done AND commit_id IS NULL THEN 'uncommitted'
+        WHEN NOT done AND commit_id IS NOT NULL THEN 'unfinished' END AS fault
+FROM ends WHERE fault IS NOT NULL
+"""
+
 DELIVERY_AUDIT_SQL = f"""
 WITH {MESSAGES}, {_DUE}
 SELECT group_name, topic, partition_no, count(msg_offset) AS due,
@@ -129,6 +146,7 @@ lags AS (
     GROUP BY group_name, batch_no, batch_time, r.topic, r.partition_no, until_offset
 )
 SELECT group_name, batch_no, max(batch_time) AS batch_time, count(*) AS partition_count,
-    count(*) FILTER (behind > 0) AS lagging, sum(behind)::BIGINT AS total_lag, max(behind) AS max_lag
+    count(*) FILTER (behind > 0) AS lagging, sum(behind)::BIGINT AS total_lag,
+    max(behind) AS max_lag
 FROM lags GROUP BY group_name, batch_no
 """

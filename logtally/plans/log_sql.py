@@ -60,7 +60,8 @@ senders AS (
     QUALIFY row_number() OVER (PARTITION BY topic ORDER BY sent DESC, msg_key) = 1
 )
 SELECT topic, partition_count, messages, value_bytes, partition_no AS busiest_partition,
-    n * partition_count / messages AS skew, msg_key AS top_key, coalesce(sent, 0) AS top_key_messages
+    n * partition_count / messages AS skew, msg_key AS top_key,
+    coalesce(sent, 0) AS top_key_messages
 FROM sizes JOIN widths USING (topic) JOIN busiest USING (topic) LEFT JOIN senders USING (topic)
 """
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from logtally.keys import MESSAGE
 from logtally.operators.classifier import NaiveBayes
 from logtally.operators.log import distinct_messages
+from logtally.operators.themes import theme_mix
 from logtally.session import work_folder
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_table, read_texts
 
 _HOLD_OUT_EVERY = 5
 
@@ -26,3 +27,8 @@ def topic_family_classifier(
     model = NaiveBayes.fit(messages.where(~held_out), "msg_value", "family")
     saved = model.save(output or work_folder(spark, "topic_family_classifier"))
     return saved.predict(messages.where(held_out), "msg_value", [*MESSAGE, "family"])
+
+
+def file_themes(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
+    """Each text file's mix of the themes that the files' words reveal, with their key words."""
+    return theme_mix(read_texts(spark, data_dir, "text_files"), "file_text", "file_path", themes)

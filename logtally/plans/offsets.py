@@ -7,21 +7,20 @@ from logtally.operators import commits, offset_tree
 from logtally.operators.log import partition_bounds
 from logtally.session import materialize, work_folder
 from logtally.sinks.folders import write_table
-from logtally.sinks.offset_store import OffsetStore, commit_quarantine
+from logtally.sinks.offset_store import commit_quarantine, copy_of_store
 from logtally.sources.tables import read_table, read_tables
 
 
-def copy_of_store(spark: SparkSession, data_dir: str, output: str) -> OffsetStore:
-    """The store `offsets` in the folder `output`; a new one starts from the dumped nodes."""
-    store = OffsetStore(spark, f"{output}/offsets")
-    return store if store.exists() else store.load(read_table(spark, data_dir, "offset_nodes"))
-
-
 def stored_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's tree as a table of offsets, with the nodes that can't be used marked."""
     return offset_tree.list_offsets(read_table(spark, data_dir, "offset_nodes"))
 
 
+def offset_tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the store's tree with its children, to find stray and orphaned ones."""
+    return offset_tree.audit_tree(read_table(spark, data_dir, "offset_nodes"))
+
+
 def bootstrap_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every partition's start. Unknown ones are entered with 0 in a copy of the store."""
     store = copy_of_store(spark, data_dir, output or work_folder(spark, "bootstrap_offsets"))

@@ -19,6 +19,22 @@ stored AS (
 
 STORED_OFFSETS_SQL = f"WITH {_STORED} SELECT * FROM stored"
 
+OFFSET_TREE_AUDIT_SQL = """
+WITH placed AS (
+    SELECT node_path,
+        CASE WHEN node_path = '/offsets' THEN 'root'
+            WHEN regexp_full_match(node_path, '/offsets/[^/]+') THEN 'topic'
+            WHEN regexp_full_match(node_path, '/offsets/[^/]+/(0|[1-9][0-9]{0,8})') THEN 'partition'
+            ELSE 'stray' END AS kind,
+        nullif(array_to_string(array_pop_back(string_split(node_path, '/')), '/'), '')
+            AS parent_path
+    FROM offset_nodes
+)
+SELECT *, (SELECT count(*) FROM placed c WHERE c.parent_path = p.node_path) AS children,
+    coalesce(parent_path NOT IN (SELECT node_path FROM offset_nodes), false) AS orphaned
+FROM placed p
+"""
+
 BOOTSTRAP_OFFSETS_SQL = """
 SELECT topic, partition_no,
     CASE WHEN regexp_full_match(node_data, '[0-9]{1,18}') THEN node_data::BIGINT ELSE 0 END

@@ -59,7 +59,9 @@ UNREAD_WORDS = f"""{MESSAGES}, {STARTS},
 unread AS (
     SELECT * FROM messages JOIN starts USING (topic, partition_no) WHERE msg_offset >= start_offset
 ),
-unread_words AS (SELECT * EXCLUDE (msg_value), unnest({words_of("msg_value")}) AS word FROM unread)"""
+unread_words AS (
+    SELECT * EXCLUDE (msg_value), unnest({words_of("msg_value")}) AS word FROM unread
+)"""
 
 FILE_LINES = f"""
 file_texts AS (

@@ -1,22 +1,22 @@
 """The streaming jobs, run over the tables of a data folder until nothing is left to read.
 
-Each returns what its job wrote. Given the same `output` again, a job goes on from its checkpoint and
-reads only the files that were added to the tables since.
+Each returns what its job wrote. Given the same `output` again, a job goes on from its checkpoint
+and reads only the files that were added to the tables since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logtally.functions.text import split_words
+from logtally.operators.counting import word_ones
+from logtally.operators.files import lines_of_files
 from logtally.operators.groups import subscriptions
-from logtally.plans.offsets import copy_of_store
-from logtally.plans.texts import file_lines
+from logtally.operators.history import only_words
 from logtally.session import work_folder
-from logtally.sources.log import FileLog
-from logtally.sources.tables import read_table, stream_table
+from logtally.sinks.offset_store import copy_of_store
+from logtally.sources.log import FileLog, WireLog
+from logtally.sources.tables import read_table, read_texts, stream_table
 from logtally.streaming.consumer import DirectWordCount
 from logtally.streaming.lines import LineWordCount, WallClockWordCount
-from logtally.streaming.per_batch import EventTimeWordCount, SubscribedWordCount
+from logtally.streaming.per_batch import BatchWordCount, EventTimeWordCount, SubscribedWordCount
 from logtally.streaming.revisions import (
     ExpiringWordCount,
     LatestValueWordCount,
@@ -36,8 +36,7 @@ def running_line_word_count(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Totals over all received lines, with the complete state emitted after every batch."""
-    lines = stream_table(spark, data_dir, "socket_lines")
-    words = lines.select(F.explode(split_words(F.col("line_text"))).alias("word"), F.lit(1).alias("n"))
+    words = word_ones(stream_table(spark, data_dir, "socket_lines"), "line_text")
     output = output or work_folder(spark, "running_line_word_count")
     return RunningTotals(words, output, complete=True).run().totals.read()
 
@@ -76,6 +75,13 @@ def running_word_count(spark: SparkSession, data_dir: str, output: str | None =
     return RunningWordCount(FileLog.in_folder(spark, data_dir), store, output).run().totals()
 
 
+def wire_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The words of each five seconds of raw records, which are decoded as they are read."""
+    output = output or work_folder(spark, "wire_word_count")
+    job = BatchWordCount(WireLog.in_folder(spark, data_dir), output)
+    return only_words(job.run().counts.read())
+
+
 def event_time_word_count(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -117,7 +123,7 @@ def backfill_then_stream_word_count(
 ) -> DataFrame:
     """One running total that starts from the text files and goes on over the lines and the log."""
     job = CombinedWordCount(
-        file_lines(spark, data_dir),
+        lines_of_files(read_texts(spark, data_dir, "text_files")),
         stream_table(spark, data_dir, "socket_lines"),
         FileLog.in_folder(spark, data_dir),
         output or work_folder(spark, "backfill_then_stream_word_count"),
@@ -130,4 +136,5 @@ def latest_group_offsets(
 ) -> DataFrame:
     """Each group's current offsets, kept up to date from the stream of commits."""
     output = output or work_folder(spark, "latest_group_offsets")
-    return GroupOffsets(stream_table(spark, data_dir, "offset_commits"), output).run().offsets.read()
+    job = GroupOffsets(stream_table(spark, data_dir, "offset_commits"), output)
+    return job.run().offsets.read()

@@ -1,29 +1,15 @@
 """Batch counts over files, lines, text columns and the output of earlier counts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.pairs import render_pair
+from logtally.batch import merge_saved_lines
+from logtally.functions.pairs import INT32_DIGITS, render_pair
 from logtally.functions.text import Splitter, letter_runs
 from logtally.operators import counting, files
-from logtally.operators.spreading import at_least_tasks
-from logtally.session import materialize, work_folder
-from logtally.sinks.folders import write_pairs, write_table
-from logtally.sources.tables import read_table
-from logtally.sources.text_files import read_lines, read_pairs
-
-logger = logging.getLogger(__name__)
-
-
-def count_text_files(spark: SparkSession, source: str | list[str], output: str) -> DataFrame:
-    """Count the words of the text files at `source` into the new text folder `output`.
-
-    Returns the pairs that the folder holds. Fails, changing nothing, if the folder exists.
-    """
-    write_pairs(counting.count_words(read_lines(spark, source), "line_text"), output)
-    return read_pairs(spark, output)
+from logtally.session import work_folder
+from logtally.sinks.folders import write_table
+from logtally.sources.tables import read_table, read_texts
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +25,13 @@ def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The most frequent words of the text files, with their share of all words."""
-    counts = counting.count_words(file_lines(spark, data_dir), "line_text")
-    return counting.leaders_with_share(counts, limit)
+    lines = files.lines_of_files(read_texts(spark, data_dir, "text_files"))
+    return counting.leaders_with_share(counting.count_words(lines, "line_text"), limit)
 
 
 def column_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the documents per language, counted by lines and by whole values."""
-    documents = at_least_tasks(read_table(spark, data_dir, "documents").select("lang", "text"))
+    documents = read_texts(spark, data_dir, "documents")
     return counting.count_by_line_and_value(documents, "text", by=["lang"])
 
 
@@ -53,7 +39,7 @@ def folded_word_count(
     spark: SparkSession, data_dir: str, splitter: Splitter = letter_runs
 ) -> DataFrame:
     """The words of the text files in lower case, cut by `splitter` instead of at spaces."""
-    texts = at_least_tasks(read_table(spark, data_dir, "text_files").select("file_text"))
+    texts = read_texts(spark, data_dir, "text_files")
     counts = counting.count_folded_words(texts, "file_text", splitter)
     return counts.withColumnRenamed("holders", "file_count")
 
@@ -70,11 +56,6 @@ def parse_saved_pairs(spark: SparkSession, data_dir: str, output: str | None = N
 
 def merge_saved_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add up the folders of earlier counts into the new text folder `output`."""
-    sums = materialize(files.sum_runs(files.parse_pairs(read_table(spark, data_dir, "saved_pairs"))))
-    word = F.col("word")
-    merged = sums.where(word.isNotNull()).drop("lines")
-    write_pairs(merged, output or work_folder(spark, "merge_saved_counts"))
-    damaged = sums.where(word.isNull()).first()
-    if damaged:
-        logger.warning("Ignored %d lines that are not (word,count) pairs.", damaged.lines)
-    return merged.withColumn("pair_text", render_pair(word, F.col("n")))
+    output = output or work_folder(spark, "merge_saved_counts")
+    merged = merge_saved_lines(read_table(spark, data_dir, "saved_pairs"), output, INT32_DIGITS)
+    return merged.withColumn("pair_text", render_pair(F.col("word"), F.col("n")))

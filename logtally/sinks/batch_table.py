@@ -1,8 +1,9 @@
 """Parquet tables that a job feeds batch by batch, where any batch may be done again.
 
-A write never touches existing files. It goes to a new folder `FIRST-LAST/ATTEMPT`, named after the
-batches that it covers, and counts from the moment Spark marks it complete. Readers take the last
-complete attempt, so a failed write is invisible and a repeated one replaces its predecessor.
+Plain Parquet has no transactions: an overwrite that fails half-way leaves neither the old rows nor
+the new. So a write here never touches existing files. It goes to a new folder `FIRST-LAST/ATTEMPT`,
+named after the batches that it covers, and counts from the moment Spark marks it complete. Readers
+take the last complete attempt: a failed write is invisible, and a repeated one replaces the first.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,12 +23,6 @@ Merge = Callable[[DataFrame], DataFrame]
 FAN_IN = 16
 
 
-class _Part(NamedTuple):
-    first: int
-    last: int
-    path: str
-
-
 class BatchTable:
     """The rows of all batches written so far.
 
@@ -44,24 +39,29 @@ class BatchTable:
         self._merge = merge
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Save the rows of a batch in place of any earlier attempt; returns them as saved."""
+        """Save the table's columns of `rows` in place of any earlier attempt; returns the copy."""
         if self._merge:
             self._compact(batch_id)
         return self._save(batch_id, batch_id, rows)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or the table as batch `before` found it, or only the keys in `matching`."""
-        return self._merged(self._parts(before), matching)
+        """The table, or the table as batch `before` found it, or only the keys in `matching`.
+
+        Later writes don't show in the returned DataFrame.
+        """
+        return self._merged(_parts(self._root, before), matching)
 
     def has(self, batch_id: int) -> bool:
-        return self._complete_attempt(self._folder(batch_id, batch_id)) is not None
+        """Whether a write of the batch was completed."""
+        return _complete_attempt(_span_folder(self._root, batch_id, batch_id)) is not None
 
     def next_batch_id(self) -> int:
-        parts = self._parts()
+        """The batch after the last one written."""
+        parts = _parts(self._root)
         return parts[-1].last + 1 if parts else 0
 
     def _save(self, first: int, last: int, rows: DataFrame) -> DataFrame:
-        folder = self._folder(first, last)
+        folder = _span_folder(self._root, first, last)
         attempt = max(map(int, folder.names()), default=0) + 1
         path = (folder / f"{attempt:04d}").path
         writer = rows.to(StructType.fromDDL(self._schema)).write
@@ -74,11 +74,11 @@ class BatchTable:
         while batch_id and batch_id % (span * FAN_IN) == 0:
             span *= FAN_IN
         if span > 1:
-            parts = [part for part in self._parts(batch_id) if part.first >= batch_id - span]
+            parts = [part for part in _parts(self._root, batch_id) if part.first >= batch_id - span]
             if len(parts) > 1:
                 self._save(batch_id - span, batch_id - 1, self._merged(parts))
 
-    def _merged(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _merged(self, parts: Sequence["_Part"], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan([part.path for part in parts])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -89,31 +89,9 @@ class BatchTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The widest complete folders that cover each batch once, oldest first."""
-        spans = [tuple(map(int, name.split("-"))) for name in self._root.names()]
-        parts: list[_Part] = []
-        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
-            covered = parts and last <= parts[-1].last
-            if covered or (before is not None and last >= before):
-                continue
-            if path := self._complete_attempt(self._folder(first, last)):
-                parts.append(_Part(first, last, path))
-        return parts
-
-    def _folder(self, first: int, last: int) -> Folder:
-        return self._root / f"{first:010d}-{last:010d}"
-
-    @staticmethod
-    def _complete_attempt(folder: Folder) -> str | None:
-        for name in reversed(folder.names()):
-            if (folder / name / "_SUCCESS").exists():
-                return (folder / name).path
-        return None
-
 
 class SnapshotTable(BatchTable):
-    """State of bounded size that every batch writes anew; only the latest version is read."""
+    """A table that every batch writes anew; only the latest version is read."""
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         return self._save(0, batch_id, rows)
@@ -139,10 +117,11 @@ class KeyedTable:
         return saved.drop("version")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now; later writes don't show in the returned DataFrame."""
+        """The current row of each key; the arguments are those of `BatchTable.read`."""
         return self._versions.read(before, matching).drop("version")
 
     def next_batch_id(self) -> int:
+        """The batch after the last one written."""
         return self._versions.next_batch_id()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -159,3 +138,50 @@ def summing(*keys: str) -> Merge:
         return rows.groupBy(*keys).agg(*sums)
 
     return merge
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that neither a reader nor a repeat of its last batch needs."""
+    root = Folder(spark, path)
+    current = _parts(root)
+    if not current:
+        return []
+    latest = current[-1].last
+    needed = {(part.first, part.last) for part in [*current, *_parts(root, before=latest)]}
+    old = [(first, last) for first, last in _spans(root) if last < latest]
+    return [_span_folder(root, *span).path for span in old if span not in needed]
+
+
+class _Part(NamedTuple):
+    first: int
+    last: int
+    path: str
+
+
+def _parts(root: Folder, before: int | None = None) -> list[_Part]:
+    """The widest complete folders that cover each batch once, oldest first."""
+    parts: list[_Part] = []
+    for first, last in _spans(root):
+        covered = parts and last <= parts[-1].last
+        if covered or (before is not None and last >= before):
+            continue
+        if path := _complete_attempt(_span_folder(root, first, last)):
+            parts.append(_Part(first, last, path))
+    return parts
+
+
+def _spans(root: Folder) -> list[tuple[int, int]]:
+    """The first and last batch of each folder, in order and with wider ones first."""
+    spans = [tuple(map(int, name.split("-"))) for name in root.names()]
+    return sorted(spans, key=lambda span: (span[0], -span[1]))
+
+
+def _span_folder(root: Folder, first: int, last: int) -> Folder:
+    return root / f"{first:010d}-{last:010d}"
+
+
+def _complete_attempt(folder: Folder) -> str | None:
+    for name in reversed(folder.names()):
+        if (folder / name / "_SUCCESS").exists():
+            return (folder / name).path
+    return None

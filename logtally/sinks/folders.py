@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.filesystem import Folder
 from logtally.functions.pairs import render_pair
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse an output folder that exists, before any work is spent on what should go there."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"The output folder {path} exists already.")
+
+
 def write_pairs(counts: DataFrame, path: str) -> None:
     """Save counts (`word`, `n`) as a folder of text files with one `(word,n)` line each."""
     counts.select(render_pair(F.col("word"), F.col("n"))).write.mode("errorifexists").text(path)

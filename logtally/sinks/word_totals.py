@@ -22,7 +22,8 @@ class WordState:
     def load(self, saved: DataFrame) -> None:
         """Take over the saved totals, restoring those that wrapped."""
         total = unwrap_int32(F.col("total"))
-        self._table.write(0, saved.withColumns({"old_total": total, "added": F.lit(0), "total": total}))
+        columns = {"old_total": total, "added": F.lit(0), "total": total}
+        self._table.write(0, saved.withColumns(columns))
 
     def add(self, batch_no: int, counts: DataFrame) -> None:
         """Add a batch of counts, numbered from 1. Adding the same batch again changes nothing."""
@@ -32,6 +33,7 @@ class WordState:
         self._table.write(batch_no, counts.select("word", n.alias("added"), n.alias("total")))
 
     def read(self) -> DataFrame:
+        """One row per word; `old_total` is null for words that the saved state lacked."""
         return self._table.read()
 
 

@@ -4,14 +4,14 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import as_utc
 from logtally.functions.text import decode_utf8
-from logtally.keys import PARTITION
+from logtally.keys import MESSAGE, PARTITION
 from logtally.settings import MAX_RATE
 from logtally.sources.tables import SCHEMAS, stream_parquet, table_path
 
@@ -22,7 +22,10 @@ _KAFKA_EARLIEST = -2
 
 def parse_topics(topic_list: str) -> list[str]:
     """The distinct non-empty names between commas, untrimmed."""
-    return [topic for topic in dict.fromkeys(topic_list.split(",")) if topic]
+    topics = [topic for topic in dict.fromkeys(topic_list.split(",")) if topic]
+    if not topics:
+        raise ValueError(f"Expected at least one topic, got {topic_list!r}.")
+    return topics
 
 
 class MessageLog(ABC):
@@ -58,31 +61,48 @@ class FileLog(MessageLog):
     topics: Sequence[str] | None = None
     max_files: int | None = None
     repeats: ClassVar[bool] = True
+    table: ClassVar[str] = "log_messages"
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> "FileLog":
-        """The table `log_messages` of a data folder."""
-        return cls(spark, table_path(data_dir, "log_messages"))
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+        """All topics of a data folder's log."""
+        return cls(spark, table_path(data_dir, cls.table))
 
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
-        rows = stream_parquet(self.spark, self.path, SCHEMAS["log_messages"], self.max_files)
+        rows = stream_parquet(self.spark, self.path, SCHEMAS[self.table], self.max_files)
         return self._subscribed(rows)
 
     def partitions(self) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS["log_messages"]).parquet(self.path)
+        rows = self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
         return self._subscribed(rows).select(*PARTITION).distinct()
 
     def _subscribed(self, rows: DataFrame) -> DataFrame:
         return rows if self.topics is None else rows.where(F.col("topic").isin(list(self.topics)))
 
 
+class WireLog(FileLog):
+    """A `FileLog` of records whose keys and values are still bytes; they are decoded as UTF-8."""
+
+    table = "wire_records"
+
+    def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
+        records = super().stream(interval, starts)
+        return records.select(
+            *MESSAGE,
+            decode_utf8(F.col("key_bytes")).alias("msg_key"),
+            decode_utf8(F.col("value_bytes")).alias("msg_value"),
+            F.lit(None).cast("timestamp_ntz").alias("created_at"),
+            "appended_at",
+        )
+
+
 @dataclass(frozen=True)
 class KafkaLog(MessageLog):
     """Topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
     `listing` holds every partition of the topics. The connector can only seek if it is told all of
     them, so without a listing a resumed job reads from the oldest message and discards up to its
-    start. `max_rate` is in messages per partition and second, and None lifts it. `threads` is the
+    start. `max_rate` is in messages per partition and second, and 0 lifts it. `threads` is the
     least number of reading tasks per topic.
     """
 
@@ -92,7 +112,7 @@ class KafkaLog(MessageLog):
     listing: DataFrame | None = None
     group: str | None = None
     reset_policy: str = "smallest"
-    max_rate: int | None = MAX_RATE
+    max_rate: int = MAX_RATE
     threads: int | None = None
     repeats: ClassVar[bool] = False
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.filesystem import Folder, escape_glob
+from logtally.operators.spreading import deal_out
 
 SCHEMAS = {
     "log_messages": (
@@ -36,6 +37,8 @@ SCHEMAS = {
 
 # A batch of this size per core fits in the cache, and a failure costs little work.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default a stream skips files that are a week older than the newest, such as restored ones.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,6 +50,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of long texts, ready to be cut up on all cores.
+
+    A single file may be one row group, which only one task can read, so its rows are dealt out. A
+    folder of files is left where it is.
+    """
+    rows = read_table(spark, data_dir, name)
+    return deal_out(rows) if Folder(spark, table_path(data_dir, name)).is_file() else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -70,11 +83,12 @@ def stream_parquet(
     return reader.parquet(streamable(spark, path))
 
 
-def file_intake(spark: SparkSession, max_files: int | None) -> dict[str, int]:
+def file_intake(spark: SparkSession, max_files: int | None) -> dict[str, int | str]:
     """Reader options that cap a batch: by files if asked, else by what the cluster can hold."""
     if max_files:
-        return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return {"maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": max_files}
+    max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": max_bytes}
 
 
 def streamable(spark: SparkSession, path: str) -> str:

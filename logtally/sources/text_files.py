@@ -1,5 +1,7 @@
 """Text files on any Hadoop path, as lines or as whole files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(pair_word(line).alias("word"), pair_count(line).alias("n"))
 
 
+def read_runs(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The lines (`line_text`) in several folders, each with its folder as `run_id`."""
+    folder = F.regexp_extract("_metadata.file_path", "(.*)/", 1)
+    lines = spark.read.text(list(folders))
+    return lines.select(folder.alias("run_id"), decode_utf8(F.col("value")).alias("line_text"))
+
+
 def stream_whole_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The files that arrive below `path`, each once, as rows shaped like the table `text_files`."""
     files = (

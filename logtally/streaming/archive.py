@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.filesystem import Folder
 from logtally.keys import MESSAGE
 from logtally.settings import LOG_BATCH_SECONDS
+from logtally.sinks.period_table import PeriodTable
 from logtally.sources.log import MessageLog
-from logtally.filesystem import Folder
 from logtally.streaming.job import LogJob
-from logtally.streaming.memory import PeriodTable
 
 
 class MessageArchive(LogJob):
@@ -18,7 +18,7 @@ class MessageArchive(LogJob):
     messages its earlier attempt got into the table.
     """
 
-    columns = ("msg_key", "msg_value", "appended_at")
+    columns = ("msg_key", "msg_value")
 
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log, folder, interval)

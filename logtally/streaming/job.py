@@ -4,18 +4,20 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.keys import MESSAGE
-from logtally.session import cached
 from logtally.settings import LOG_BATCH_SECONDS
 from logtally.sinks.batch_table import BatchTable, Merge
 from logtally.sources.log import MessageLog
 from logtally.streaming.memory import SeenOffsets
 
+# Asked again and again while a job runs; the job stops once it returns true.
+StopCondition = Callable[[], bool]
+
 # How often running queries are looked at, and how often one that is to be stopped.
 _WATCH_SECONDS = 0.2
 _STOP_SECONDS = 0.01
@@ -47,60 +49,30 @@ class StreamJob(ABC):
 
     def start(self, follow: bool = False) -> StreamingQuery:
         """Read what is there and end or, with `follow`, look for more every `interval` seconds."""
-        trigger = {"processingTime": f"{self.interval} seconds"} if follow else {"availableNow": True}
-        return (
+        writer = (
             self.source()
             .writeStream.foreachBatch(self.on_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(**trigger)
-            .start()
         )
+        if follow:
+            return writer.trigger(processingTime=f"{self.interval} seconds").start()
+        return writer.trigger(availableNow=True).start()
 
-    def run(self, follow: bool = False, until: Callable[[], bool] | None = None) -> Self:
+    def run(self, follow: bool = False, until: StopCondition | None = None) -> Self:
         """Start, wait for the end, a failure or `until` to hold, and leave nothing running."""
         run_jobs([self], follow, until)
         return self
 
     def path(self, name: str) -> str:
+        """A path inside the job's folder."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
+        """A table inside the job's folder."""
         return BatchTable(self.spark, self.path(name), schema, merge)
 
 
-def run_jobs(
-    jobs: Sequence[StreamJob], follow: bool = False, until: Callable[[], bool] | None = None
-) -> None:
-    """Run jobs side by side until all have ended, one fails or `until` holds; then stop them."""
-    with ExitStack() as running:
-        queries = []
-        for job in jobs:
-            queries.append(job.start(follow))
-            running.callback(_stop_between_batches, queries[-1])
-        while queries and not (until and until()):
-            queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
-
-
-def _stop_between_batches(query: StreamingQuery) -> None:
-    """Let the batch at hand finish, so that stopping leaves no work to be done again."""
-
-    def last_batch() -> int | None:
-        progress = query.lastProgress
-        return progress.batchId if progress else None
-
-    done = last_batch()
-    while query.isActive and query.status["isTriggerActive"] and last_batch() == done:
-        time.sleep(_STOP_SECONDS)
-    query.stop()
-
-
-def after(seconds: float) -> Callable[[], bool]:
-    """An `until` that holds once that many seconds have passed."""
-    deadline = time.monotonic() + seconds
-    return lambda: time.monotonic() >= deadline
-
-
 class LogJob(StreamJob):
     """A job whose `process` gets every message of a log in exactly one batch.
 
@@ -108,8 +80,8 @@ class LogJob(StreamJob):
     for coming late.
     """
 
-    # What the job needs of a message besides its partition and offset; the rest is never read.
-    columns: ClassVar[tuple[str, ...]] = ("msg_value", "appended_at")
+    # What the job needs of a message besides its place and append time; the rest is never read.
+    columns: Sequence[str] = ("msg_value",)
 
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log.spark, folder, interval)
@@ -118,12 +90,49 @@ class LogJob(StreamJob):
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Handle the new messages of a batch. They are cached, so reading them again is cheap."""
+        """Handle the new messages of a batch."""
 
     def source(self) -> DataFrame:
-        return self.log.stream(self.interval).select(*MESSAGE, *self.columns)
+        return self._needed(self.log.stream(self.interval))
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = self._seen.first_deliveries(rows, batch_id) if self.log.repeats else cached(rows)
-        with batch as messages:
-            self.process(messages, batch_id)
+        if self.log.repeats:
+            with self._seen.first_deliveries(rows, batch_id) as messages:
+                self.process(messages, batch_id)
+        else:
+            self.process(rows, batch_id)
+
+    def _needed(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*MESSAGE, "appended_at", *self.columns)
+
+
+def run_jobs(
+    jobs: Sequence[StreamJob], follow: bool = False, until: StopCondition | None = None
+) -> None:
+    """Run jobs side by side until all have ended, one fails or `until` holds; then stop them."""
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(follow))
+            running.callback(_stop_between_batches, queries[-1])
+        while queries and not (until and until()):
+            queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
+
+
+def after(seconds: float) -> StopCondition:
+    """An `until` that holds once that many seconds have passed."""
+    deadline = time.monotonic() + seconds
+    return lambda: time.monotonic() >= deadline
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch at hand finish, so that stopping leaves no work to be done again."""
+    done = _last_batch_id(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_batch_id(query) == done:
+        time.sleep(_STOP_SECONDS)
+    query.stop()
+
+
+def _last_batch_id(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import as_utc
 from logtally.operators.counting import count_words
-from logtally.operators.history import count_per_batch, only_words
+from logtally.operators.history import BATCH_COUNTS, count_per_batch, only_words
 from logtally.session import cached
 from logtally.settings import LINE_BATCH_SECONDS, SHORT_PREVIEW
 from logtally.sinks.batch_table import summing
 from logtally.sinks.console import show_leaders
-from logtally.streaming.job import StreamJob, run_jobs
-
-BATCH_COUNTS = "batch_start timestamp_ntz, word string, n bigint"
+from logtally.streaming.job import StreamJob
 
 
 class LineWordCount(StreamJob):
@@ -62,7 +60,9 @@ class WallClockWordCount(StreamJob):
         self._preview = preview
         self._empty_in_a_row = 0
         self.counts = self.table("counts", "batch_no bigint, word string, n bigint")
-        self.batches = self.table("batches", "batch_no bigint, batch_time timestamp_ntz, texts bigint")
+        self.batches = self.table(
+            "batches", "batch_no bigint, batch_time timestamp_ntz, texts bigint"
+        )
 
     def source(self) -> DataFrame:
         heartbeat = self.spark.readStream.format("rate-micro-batch").options(
@@ -84,8 +84,7 @@ class WallClockWordCount(StreamJob):
 
     def run_until_quiet(self, empty_batches: int) -> Self:
         """Follow the source until that many batches in a row have been empty."""
-        run_jobs([self], follow=True, until=lambda: self._empty_in_a_row >= empty_batches)
-        return self
+        return self.run(follow=True, until=lambda: self._empty_in_a_row >= empty_batches)
 
     def report(self) -> DataFrame:
         """The counts of every batch; a batch without words has one row, with a null word."""

@@ -1,8 +1,9 @@
 """What a job remembers of earlier batches in order to recognise repeats.
 
-A watermark would bound such state by dropping late rows. Here nothing is dropped or forgotten.
-Instead, as a repeat carries the time of its original, the memory is laid out by that time, and a
-batch reads only the periods that it touches.
+A watermark would bound such state by dropping late rows, and `dropDuplicates` without one keeps a
+state row per message for ever. Here nothing is dropped, and a message costs one bit. As a repeat
+carries the time of its original, the bits are laid out by that time, and a batch reads only the
+periods that it touches.
 """
 
 from collections.abc import Iterator
@@ -11,86 +12,53 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.filesystem import Folder
 from logtally.functions.clock import MINUTE, interval_no
-from logtally.keys import PARTITION
-from logtally.operators.offset_sets import bit_of, block_of, offset_blocks
+from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
 from logtally.operators.spreading import Lookup
 from logtally.session import alongside, cached
-from logtally.sinks.folders import cluster_for_writing
-from logtally.sources.tables import empty_table
+from logtally.sinks.period_table import PeriodTable
 
-
-class PeriodTable:
-    """A plain Parquet table that only grows, with a folder for each value of the column `period`."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: str = "period") -> None:
-        self._spark = spark
-        self._root = Folder(spark, path)
-        self._schema = schema
-        self._period = period
-
-    def append(self, rows: DataFrame) -> None:
-        writer = cluster_for_writing(rows, self._period).write.mode("append")
-        writer.partitionBy(self._period).parquet(self._root.path)
-
-    def read(self) -> DataFrame:
-        return self._scan([self._root])
-
-    def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The part of the table in the periods that occur in `rows`; no other folder is listed."""
-        if not self._root.exists():
-            return self._scan([])
-        periods = rows.select(F.col(self._period).cast("string")).distinct().collect()
-        return self._scan([self._root / f"{self._period}={period}" for (period,) in periods])
-
-    def _scan(self, folders: list[Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
-        return reader.parquet(*paths)
+_PERIOD_SECONDS = 10 * MINUTE
+_SCHEMA = (
+    "topic string, partition_no int, block bigint, mask bigint, batch_id bigint, period bigint"
+)
 
 
 class SeenOffsets:
-    """The offsets that a job has taken so far, at one bit per message."""
-
-    _PERIOD_SECONDS = 10 * MINUTE
+    """The offsets that a job has taken so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "topic string, partition_no int, block bigint, mask bigint, batch_id bigint, period bigint"
-        self._table = PeriodTable(spark, path, schema)
+        self._spark = spark
+        self._table = PeriodTable(spark, path, _SCHEMA)
 
     @contextmanager
     def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The messages among `rows` that no earlier batch had, cached for the length of the block.
+        """The messages among `rows` that no earlier batch had. They are recorded during the block.
 
         A batch that is done again ignores what it recorded itself, so it gets the same messages.
         """
-        with cached(rows.distinct()) as messages:
-            blocks = offset_blocks(self._with_period(messages), by=["period"])
-            new = self._without_repeats(messages, blocks, batch_id) if batch_id else messages
-            record = blocks.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            with alongside(rows.sparkSession, lambda: self._table.append(record)):
-                yield new
+        period = interval_no(F.col("appended_at"), _PERIOD_SECONDS)
+        blocks = offset_blocks(rows.withColumn("period", period), by=["period"])
+        record = blocks.withColumn("batch_id", F.lit(batch_id))
+        with cached(blocks), alongside(self._spark, lambda: self._table.append(record)):
+            messages = rows.distinct()
+            yield self._without_repeats(messages, blocks, batch_id) if batch_id else messages
 
     def _without_repeats(self, messages: DataFrame, blocks: DataFrame, batch_id: int) -> DataFrame:
         """Masks are compared first, so the texts meet only the few blocks that hold a repeat."""
-        offset, block = F.col("msg_offset"), [*PARTITION, "block"]
-        earlier = self._table.read_periods_of(blocks).where(F.col("batch_id") < batch_id)
-        repeated = (
-            earlier.withColumnRenamed("mask", "seen")
-            .join(blocks, [*block, "period"])
+        repeats = Lookup(
+            self._table.read_periods_of(blocks)
+            .where(F.col("batch_id") < batch_id)
+            .withColumnRenamed("mask", "seen")
+            .join(blocks, [*BLOCK, "period"])
             .where(F.col("seen").bitwiseAND(F.col("mask")) != 0)
-            .groupBy(*block)
-            .agg(F.bit_or("seen").alias("seen"))
+            .groupBy(*BLOCK)
+            .agg(F.bit_or("seen").alias("seen")),
+            BLOCK,
         )
-        repeats = Lookup(repeated, block)
         if repeats.is_empty:
             return messages
+        offset = F.col("msg_offset")
         marked = repeats.join(messages.withColumn("block", block_of(offset)), None, "left")
-        is_new = F.coalesce("seen", F.lit(0)).bitwiseAND(bit_of(offset)) == 0
+        is_new = F.zeroifnull("seen").bitwiseAND(bit_of(offset)) == 0
         return marked.where(is_new).select(*messages.columns)
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", interval_no(F.col("appended_at"), self._PERIOD_SECONDS))

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, duration
-from logtally.operators.history import count_per_batch, only_words
+from logtally.operators.history import BATCH_COUNTS, count_per_batch, only_words
 from logtally.operators.log import merge_ranges_per_batch, ranges_per_batch
-from logtally.operators.spreading import Lookup, at_least_tasks
+from logtally.operators.spreading import Lookup
+from logtally.session import cached
 from logtally.settings import LOG_BATCH_SECONDS, SHORT_PREVIEW, SUBSCRIPTION_BATCH_SECONDS
 from logtally.sinks.batch_table import summing
 from logtally.sinks.console import show_leaders
 from logtally.sources.log import MessageLog
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming.job import LogJob
-from logtally.streaming.lines import BATCH_COUNTS
 
 
 class BatchWordCount(LogJob):
@@ -56,7 +56,6 @@ class SubscribedWordCount(LogJob):
     """Counts, per interval, the words of the topics of each group in `subscriptions`.
 
     The log is read and counted once, by topic. Only the counts are copied to the subscribers.
-    `threads` is the least number of tasks that work on a batch.
     """
 
     def __init__(
@@ -65,21 +64,17 @@ class SubscribedWordCount(LogJob):
         subscriptions: DataFrame,
         folder: str,
         interval: int = SUBSCRIPTION_BATCH_SECONDS,
-        threads: int | None = None,
         preview: int = SHORT_PREVIEW,
     ) -> None:
         super().__init__(log, folder, interval)
-        self._subscribers = Lookup(subscriptions.select("group_name", "topic").distinct(), ["topic"])
-        self._threads = threads
+        members = subscriptions.select("group_name", "topic").distinct()
+        self._subscribers = Lookup(members, ["topic"])
         self._preview = preview
         self._add_up = summing("group_name", "batch_start", "word")
         self.counts = self.table("counts", f"group_name string, {BATCH_COUNTS}", self._add_up)
 
-    def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        super().on_batch(at_least_tasks(rows, self._threads) if self._threads else rows, batch_id)
-
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        by_topic = count_per_batch(messages, "msg_value", "appended_at", self.interval, ("topic",))
+        by_topic = count_per_batch(messages, "msg_value", "appended_at", self.interval, ["topic"])
         by_group = self._subscribers.join(only_words(by_topic), spread=F.col("word")).drop("topic")
         saved = self.counts.write(batch_id, self._add_up(by_group))
         show_leaders(saved, f"Batch {batch_id}", self._preview)
@@ -88,11 +83,12 @@ class SubscribedWordCount(LogJob):
 class EventTimeWordCount(LogJob):
     """Counts words per interval of the sender's clock, and sets aside messages that don't fit it.
 
-    A message is judged against its own append time. A watermark follows the fastest clock, so with
-    one a single sender that runs ahead would make everybody else late.
+    A message is judged against its own append time, from which it may differ by `tolerance`
+    seconds. A watermark follows the fastest clock, so with one a single sender that runs ahead
+    would make everybody else late.
     """
 
-    columns = ("msg_key", "msg_value", "created_at", "appended_at")
+    columns = ("msg_key", "msg_value", "created_at")
 
     def __init__(
         self, log: MessageLog, folder: str, interval: int = MINUTE, tolerance: int = 2 * MINUTE
@@ -100,18 +96,21 @@ class EventTimeWordCount(LogJob):
         super().__init__(log, folder, interval)
         self._tolerance = tolerance
         self.counts = self.table(
-            "counts", "window_start timestamp_ntz, word string, n bigint", summing("window_start", "word")
+            "counts",
+            "window_start timestamp_ntz, word string, n bigint",
+            summing("window_start", "word"),
         )
         self.set_aside = self.table("set_aside", f"{SCHEMAS['log_messages']}, reason string")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        delay, reason = F.col("appended_at") - F.col("created_at"), F.col("reason")
-        judged = messages.withColumn(
-            "reason",
+        delay = F.col("appended_at") - F.col("created_at")
+        reason = (
             F.when(delay.isNull(), "without time")
             .when(delay > duration(self._tolerance), "late")
-            .when(delay < duration(-self._tolerance), "ahead"),
+            .when(delay < duration(-self._tolerance), "ahead")
         )
-        counts = count_per_batch(judged.where(reason.isNull()), "msg_value", "created_at", self.interval)
-        self.counts.write(batch_id, only_words(counts).withColumnRenamed("batch_start", "window_start"))
-        self.set_aside.write(batch_id, judged.where(reason.isNotNull()))
+        with cached(messages.withColumn("reason", reason)) as judged:
+            timely = judged.where(F.col("reason").isNull())
+            counts = only_words(count_per_batch(timely, "msg_value", "created_at", self.interval))
+            self.counts.write(batch_id, counts.withColumnRenamed("batch_start", "window_start"))
+            self.set_aside.write(batch_id, judged.where(F.col("reason").isNotNull()))

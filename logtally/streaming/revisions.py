@@ -7,31 +7,35 @@ from logtally.functions.clock import DAY, MINUTE, duration, epoch_micros, interv
 from logtally.functions.text import split_words
 from logtally.keys import MESSAGE, PARTITION
 from logtally.operators.counting import explode_both
-from logtally.operators.spells import join_spells, spell_pieces
-from logtally.session import cached
+from logtally.operators.spells import SPELLS, join_spells, spell_pieces
+from logtally.session import alongside, cached
 from logtally.settings import LOG_BATCH_SECONDS
 from logtally.sinks.batch_table import KeyedTable, SnapshotTable, summing
+from logtally.sinks.period_table import PeriodTable
 from logtally.sources.log import MessageLog
 from logtally.streaming.job import LogJob, StreamJob
-from logtally.streaming.memory import PeriodTable
+
+_SENDER = [*PARTITION, "msg_key"]
 
 
 class ExpiringWordCount(LogJob):
-    """Running totals in bounded state: a word idle for over `idle` seconds moves to `expired`.
+    """Running totals in bounded `state`: a word idle for over `idle` seconds moves to `expired`.
 
     Time is the latest append time seen. A message from before that time still counts: it becomes a
     spell of its own, which `spells` joins to the ones it touches.
     """
 
-    _SPELLS = "word string, first_seen timestamp_ntz, last_seen timestamp_ntz, total bigint"
-
     def __init__(
-        self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS, idle: int = 5 * MINUTE
+        self,
+        log: MessageLog,
+        folder: str,
+        interval: int = LOG_BATCH_SECONDS,
+        idle: int = 5 * MINUTE,
     ) -> None:
         super().__init__(log, folder, interval)
         self._idle = idle
-        self.state = SnapshotTable(self.spark, self.path("state"), self._SPELLS)
-        self.expired = self.table("expired", self._SPELLS)
+        self.state = SnapshotTable(self.spark, self.path("state"), SPELLS)
+        self.expired = self.table("expired", SPELLS)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         pieces = spell_pieces(messages, self._idle).unionByName(self.state.read(before=batch_id))
@@ -43,8 +47,9 @@ class ExpiringWordCount(LogJob):
 
     def spells(self) -> DataFrame:
         """Every spell of every word, expired or still open."""
-        upto = self.state.next_batch_id()
-        pieces = self.expired.read(before=upto).unionByName(self.state.read(before=upto))
+        # The state is written last, so it says which batches are complete in both tables.
+        complete = self.state.next_batch_id()
+        pieces = self.expired.read(before=complete).unionByName(self.state.read(before=complete))
         return join_spells(pieces, self._idle)
 
 
@@ -55,44 +60,61 @@ class ResendFreeWordCount(LogJob):
     copies. `totals` holds each word's `total` and what the surplus copies would add (`resent`).
     """
 
-    columns = ("msg_key", "msg_value", "created_at", "appended_at")
+    columns = ("msg_key", "msg_value", "created_at")
 
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log, folder, interval)
-        self.totals = self.table("totals", "word string, total bigint, resent bigint", summing("word"))
-        self._contents = PeriodTable(
-            self.spark, self.path("contents"), "digest binary, batch_id bigint, period bigint"
+        self.totals = self.table(
+            "totals", "word string, total bigint, resent bigint", summing("word")
+        )
+        self._digests = PeriodTable(
+            self.spark, self.path("digests"), "digest binary, batch_id bigint, period bigint"
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        contents = self._distinct_contents(messages)
-        timed = F.col("period").isNotNull()
-        earlier = self._contents.read_periods_of(contents).where(F.col("batch_id") < batch_id)
-        known = earlier.join(contents, "digest", "left_semi").groupBy("digest").agg(F.lit(0).alias("first"))
-        with cached(contents.join(known, "digest", "left").fillna({"first": 1})) as marked:
-            first = F.col("first")
-            words = marked.withColumn("word", F.explode(split_words(F.col("msg_value"))))
-            totals = words.groupBy("word").agg(
-                F.sum(first).alias("total"), F.sum(F.col("copies") - first).alias("resent")
+        with cached(_distinct_contents(messages)) as contents:
+            marked = self._mark_new(contents, batch_id)
+            first = F.col("is_new").cast("int")
+            totals = (
+                marked.withColumn("word", F.explode(split_words(F.col("msg_value"))))
+                .groupBy("word")
+                .agg(F.sum(first).alias("total"), F.sum(F.col("copies") - first).alias("resent"))
             )
-            self.totals.write(batch_id, totals)
-            batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-            self._contents.append(marked.where(timed & (first == 1)).select("digest", batch, "period"))
-
-    @staticmethod
-    def _distinct_contents(messages: DataFrame) -> DataFrame:
-        """One row per set of `copies`, with the SHA-256 `digest` by which later batches know it."""
-        created = F.col("created_at")
-        own_offset = F.when(created.isNull(), F.col("msg_offset")).alias("own_offset")
-        fields = [*PARTITION, "msg_key", "msg_value"]
-        sets = messages.groupBy(*fields, created, own_offset).agg(F.count("*").alias("copies"))
-        identity = F.to_json(F.struct(*fields, "own_offset", epoch_micros(created).alias("micros")))
-        return sets.select(
-            F.unhex(F.sha2(identity, 256)).alias("digest"),
+            timed = contents.where(F.col("period").isNotNull())
+            record = timed.withColumn("batch_id", F.lit(batch_id))
+            with alongside(self.spark, lambda: self._digests.append(record)):
+                self.totals.write(batch_id, totals)
+
+    def _mark_new(self, contents: DataFrame, batch_id: int) -> DataFrame:
+        """Add `is_new`, whether no earlier batch had the same content."""
+        known = (
+            self._digests.read_periods_of(contents)
+            .where(F.col("batch_id") < batch_id)
+            .join(contents, "digest", "left_semi")
+            .groupBy("digest")
+            .agg(F.lit(False).alias("is_new"))
+        )
+        return contents.join(known, "digest", "left").fillna({"is_new": True})
+
+
+def _distinct_contents(messages: DataFrame) -> DataFrame:
+    """One row per set of `copies`, with the SHA-256 `digest` by which later batches know it.
+
+    Copies share the sender's time, so digests are kept and looked up by its day, the `period`.
+    """
+    created = F.col("created_at")
+    own_offset = F.when(created.isNull(), F.col("msg_offset")).alias("own_offset")
+    content = F.struct(*_SENDER, "msg_value", "own_offset", epoch_micros(created).alias("micros"))
+    return (
+        messages.groupBy(*_SENDER, "msg_value", created, own_offset)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
             interval_no(created, DAY).alias("period"),
             "msg_value",
             "copies",
         )
+    )
 
 
 class LatestValueWordCount(StreamJob):
@@ -102,8 +124,6 @@ class LatestValueWordCount(StreamJob):
     deleted key keeps its offset in `values`, or an older message would bring it back.
     """
 
-    _KEY = [*PARTITION, "msg_key"]
-
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log.spark, folder, interval)
         self._log = log
@@ -111,28 +131,34 @@ class LatestValueWordCount(StreamJob):
             self.spark,
             self.path("values"),
             "topic string, partition_no int, msg_key string, msg_offset bigint, msg_value string",
-            self._KEY,
+            _SENDER,
+        )
+        self._counts = self.table(
+            "counts", "topic string, word string, n bigint", summing("topic", "word")
         )
-        self._counts = self.table("counts", "topic string, word string, n bigint", summing("topic", "word"))
 
     def source(self) -> DataFrame:
         messages = self._log.stream(self.interval).select(*MESSAGE, "msg_key", "msg_value")
         return messages.where(F.col("msg_key").isNotNull())
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        newest = rows.groupBy(*self._KEY).agg(
+        newest = rows.groupBy(*_SENDER).agg(
             F.max("msg_offset").alias("msg_offset"),
             F.max_by("msg_value", "msg_offset").alias("msg_value"),
         )
-        old = self.values.read(before=batch_id, matching=newest.select(*self._KEY))
-        paired = newest.join(old.toDF(*self._KEY, "old_offset", "old_value"), self._KEY, "left")
+        old = self.values.read(before=batch_id, matching=newest.select(*_SENDER))
+        paired = newest.join(old.toDF(*_SENDER, "old_offset", "old_value"), _SENDER, "left")
         is_newer = F.col("old_offset").isNull() | (F.col("msg_offset") > F.col("old_offset"))
         with cached(paired.where(is_newer)) as changes:
             self.values.write(batch_id, changes)
             added, removed = split_words(F.col("msg_value")), split_words(F.col("old_value"))
-            words = explode_both(changes, added, removed, ["topic"])
-            change = F.sum(F.when(F.col("in_first"), 1).otherwise(-1)).alias("n")
-            self._counts.write(batch_id, words.groupBy("topic", "word").agg(change).where("n != 0"))
+            differences = (
+                explode_both(changes, added, removed, ["topic"])
+                .groupBy("topic", "word")
+                .agg(F.sum(F.when(F.col("in_first"), 1).otherwise(-1)).alias("n"))
+            )
+            self._counts.write(batch_id, differences.where(F.col("n") != 0))
 
     def counts(self) -> DataFrame:
+        """The occurrences `n` of each word in each topic's current values."""
         return self._counts.read().where(F.col("n") > 0)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from logtally.sinks.console import show_leaders
 from logtally.sinks.offset_store import OffsetStore
 from logtally.sources.log import MessageLog
 from logtally.streaming.consumer import Commit, Consumer
-from logtally.streaming.job import LogJob, StreamJob, run_jobs
+from logtally.streaming.job import LogJob, StopCondition, StreamJob, run_jobs
 
 _TOTALS = "word string, total bigint"
 # State that never expires belongs on disk, and a batch should upload only what it changed.
@@ -35,6 +35,7 @@ class RunningTotals(StreamJob):
 
     Each batch emits the words that it changed or, with `complete`, every word. The state is
     hashed by word into `partitions`, one per core by default; the first start fixes that number.
+    Any other aggregate of a word's counts can be kept in place of their sum by giving it as `keep`.
     """
 
     def __init__(
@@ -45,10 +46,12 @@ class RunningTotals(StreamJob):
         complete: bool = False,
         partitions: int | None = None,
         preview: int = SHORT_PREVIEW,
+        keep: Callable[[str], Column] = F.sum,
     ) -> None:
         super().__init__(counts.sparkSession, folder, interval)
         self.output_mode = "complete" if complete else "update"
         self._counts = counts
+        self._keep = keep
         self._partitions = partitions or self.spark.sparkContext.defaultParallelism
         self._preview = preview
         if complete:
@@ -57,7 +60,7 @@ class RunningTotals(StreamJob):
             self.totals = KeyedTable(self.spark, self.path("totals"), _TOTALS, ["word"])
 
     def source(self) -> DataFrame:
-        return self._counts.groupBy("word").agg(F.sum("n").alias("total"))
+        return self._counts.groupBy("word").agg(self._keep("n").alias("total"))
 
     def start(self, follow: bool = False) -> StreamingQuery:
         partitions = {"spark.sql.shuffle.partitions": str(self._partitions)}
@@ -113,7 +116,7 @@ class RunningWordCount:
             self.intake.follow_counts(), f"{folder}/state", interval, complete, partitions, preview
         )
 
-    def run(self, follow: bool = False, until: Callable[[], bool] | None = None) -> Self:
+    def run(self, follow: bool = False, until: StopCondition | None = None) -> Self:
         """Count what is there and end or, with `follow`, go on until `until` holds."""
         if follow:
             run_jobs([self.intake, self.state], follow, until)
@@ -128,7 +131,7 @@ class RunningWordCount:
 
 
 class HeavyWordCount(LogJob):
-    """Tracks the most frequent words; all it carries between batches is a `summary` of fixed size."""
+    """Tracks the most frequent words; of the words it carries only a `summary` of fixed size."""
 
     def __init__(
         self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS, rarity: int = 1000
@@ -142,5 +145,5 @@ class HeavyWordCount(LogJob):
         self.summary.write(batch_id, self._sketch.update(earlier, counts))
 
     def heavy_words(self) -> DataFrame:
-        """The words that make up at least 1 / `rarity` of all so far, and perhaps some close to it."""
+        """The words that make up at least 1 / `rarity` of all so far, and some that come close."""
         return self._sketch.report(self.summary.read())
