@@ -33,11 +33,7 @@ class Folder:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        # One call into the JVM for all names; a call for each would dwarf the listing itself.
-        apache = self._spark._jvm.org.apache
-        children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = apache.commons.lang3.StringUtils.join(children, "\n")
-        names = [child.rpartition("/")[2] for child in listing.splitlines()]
+        names = [child.getPath().getName() for child in system.listStatus(path)]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self) -> None:
