@@ -133,7 +133,7 @@ def add_commands(commands) -> None:
         "--reset",
         choices=("smallest", "largest"),
         default="smallest",
-        help="whether a new group on Kafka starts at the oldest message (the default) or the newest",
+        help="where a new group on Kafka starts: at the oldest message (the default) or the newest",
     )
     _add_stream_options(parser, settings.SUBSCRIPTION_BATCH_SECONDS, settings.SHORT_PREVIEW)
     _add_log_options(parser)
@@ -238,7 +238,7 @@ def _save(result: DataFrame, args: Namespace) -> None:
 
 @contextmanager
 def _stop_requests(seconds: int | None) -> Iterator[StopCondition]:
-    """A condition that holds after Ctrl-C, SIGTERM or `seconds`, so that a job can end its batch."""
+    """A condition that holds after Ctrl-C, SIGTERM or `seconds`, so a job can end its batch."""
     signalled = threading.Event()
     timed_out = after(seconds or float("inf"))
     earlier = {

@@ -35,8 +35,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+BATCH_BYTES_SETTING = "spark.logtally.maxBatchBytes"
 # A batch of this size per core fits in the cache, and a failure costs little work.
-BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 # By default a stream skips files that are a week older than the newest, such as restored ones.
 _ANY_FILE_AGE = "36500d"
 
@@ -84,10 +85,14 @@ def stream_parquet(
 
 
 def file_intake(spark: SparkSession, max_files: int | None) -> dict[str, int | str]:
-    """Reader options that cap a batch: by files if asked, else by what the cluster can hold."""
+    """Reader options that cap a batch: by files if asked, else by `spark.logtally.maxBatchBytes`.
+
+    Without that setting the cap grows with the cluster.
+    """
     if max_files:
         return {"maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": max_files}
-    max_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    max_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
     return {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": max_bytes}
 
 
