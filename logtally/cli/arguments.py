@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ def add_command(commands, name: str, run: Command) -> argparse.ArgumentParser:
     """Add the command `name`, which the docstring of `run` describes."""
     parser = commands.add_parser(
         name,
-        help=first_line(run),
+        help=_first_line(run),
         description=inspect.getdoc(run),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -21,9 +21,15 @@ def add_command(commands, name: str, run: Command) -> argparse.ArgumentParser:
     return parser
 
 
-def first_line(function: Callable) -> str:
-    """The summary line of a function's docstring."""
-    return inspect.getdoc(function).splitlines()[0]
+def add_choice(parser: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
+    """Add an argument that picks one of `choices`, which the help lists with their docstrings."""
+    parser.add_argument(name, choices=choices, metavar=name, help="one of those listed below")
+    entries = [f"  {choice}\n      {_first_line(member)}" for choice, member in choices.items()]
+    parser.epilog = "\n".join([f"choices of {name}:", *entries])
+
+
+def _first_line(documented: Callable) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
 
 
 def positive(text: str) -> int:

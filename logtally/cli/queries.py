@@ -5,7 +5,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from logtally.cli.arguments import add_command, first_line, positive
+from logtally.cli.arguments import add_choice, add_command, positive
 from logtally.plans.catalog import all_queries
 from logtally.settings import SHORT_PREVIEW
 from logtally.sinks.folders import require_new, write_table
@@ -27,12 +27,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
-    queries = all_queries()
     parser = add_command(commands, "query", run_query)
-    parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    add_choice(parser, "name", all_queries())
     parser.add_argument("data_dir", help="the folder that holds the tables, each as NAME.parquet")
     parser.add_argument("--output", help="where a query that writes keeps its tables")
     parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     parser.add_argument("--rows", type=positive, default=SHORT_PREVIEW, help="the most rows shown")
-    entries = [f"  {name}\n      {first_line(query)}" for name, query in queries.items()]
-    parser.epilog = "\n".join(["queries:", *entries])

@@ -7,25 +7,46 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from logtally import settings
-from logtally.cli.arguments import add_command, not_negative, positive
+from logtally.cli.arguments import add_choice, add_command, not_negative, positive
 from logtally.operators.counting import word_ones
 from logtally.session import overridden, shared_folder
 from logtally.sinks.folders import require_new, write_table
 from logtally.sinks.offset_store import OffsetStore
 from logtally.sources.lines import open_lines
 from logtally.sources.log import FileLog, KafkaLog, MessageLog, WireLog, parse_topics
-from logtally.sources.tables import SCHEMAS
+from logtally.sources.tables import SCHEMAS, stream_parquet
 from logtally.sources.text_files import stream_whole_files
 from logtally.streaming.archive import MessageArchive
 from logtally.streaming.consumer import Commit, DirectWordCount
 from logtally.streaming.job import StopCondition, StreamJob, after
 from logtally.streaming.lines import LineWordCount, WallClockWordCount
-from logtally.streaming.per_batch import SubscribedWordCount
-from logtally.streaming.running import RunningTotals, RunningWordCount
-from logtally.streaming.tables import IncrementalFileCount
+from logtally.streaming.per_batch import (
+    BatchLedger,
+    BatchWordCount,
+    EventTimeWordCount,
+    SubscribedWordCount,
+)
+from logtally.streaming.revisions import (
+    ExpiringWordCount,
+    LatestValueWordCount,
+    ResendFreeWordCount,
+)
+from logtally.streaming.running import HeavyWordCount, RunningTotals, RunningWordCount
+from logtally.streaming.tables import GroupOffsets, IncrementalFileCount
+
+_LOG_JOBS = {
+    "archive": MessageArchive,
+    "batch-counts": BatchWordCount,
+    "batch-ranges": BatchLedger,
+    "event-time": EventTimeWordCount,
+    "expiring": ExpiringWordCount,
+    "heavy-words": HeavyWordCount,
+    "latest-value": LatestValueWordCount,
+    "resend-free": ResendFreeWordCount,
+}
 
 _KAFKA = "kafka://"
 _ALL_TOPICS = "*"
@@ -40,7 +61,6 @@ def count_lines(spark: SparkSession, args: Namespace) -> None:
     lines = open_lines(spark, args.source, args.max_files)
     job = LineWordCount(lines, args.folder, args.interval, args.preview)
     _run(spark, job, args)
-    _save(job.counts.read(), args)
 
 
 def watch_lines(spark: SparkSession, args: Namespace) -> None:
@@ -48,7 +68,6 @@ def watch_lines(spark: SparkSession, args: Namespace) -> None:
     lines = open_lines(spark, args.source, args.max_files).select("line_text")
     job = WallClockWordCount(lines, args.folder, args.interval, args.preview)
     _run(spark, job, args)
-    _save(job.report(), args)
 
 
 def total_lines(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +75,6 @@ def total_lines(spark: SparkSession, args: Namespace) -> None:
     words = word_ones(open_lines(spark, args.source, args.max_files), "line_text")
     job = RunningTotals(words, args.folder, args.interval, **_state_options(args))
     _run(spark, job, args)
-    _save(job.totals.read(), args)
 
 
 def count_topics(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +93,6 @@ def count_topics(spark: SparkSession, args: Namespace) -> None:
     job = SubscribedWordCount(log, members, folder, args.interval, args.preview)
     with overridden(spark, {"spark.sql.files.minPartitionNum": str(args.threads * len(topics))}):
         _run(spark, job, args)
-    _save(job.counts.read(), args)
 
 
 def count_log(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +100,6 @@ def count_log(spark: SparkSession, args: Namespace) -> None:
     log, store = _open_log(spark, args, _topics(args)), OffsetStore(spark, args.store)
     job = DirectWordCount(log, store, args.folder, args.interval, args.commit, args.preview)
     _run(spark, job, args)
-    _save(job.counts.read(), args)
 
 
 def total_log(spark: SparkSession, args: Namespace) -> None:
@@ -93,14 +109,19 @@ def total_log(spark: SparkSession, args: Namespace) -> None:
         log, store, args.folder, args.interval, args.commit, **_state_options(args)
     )
     _run(spark, job, args)
-    _save(job.totals(), args)
 
 
-def archive_log(spark: SparkSession, args: Namespace) -> None:
-    """Deliver every message of a log exactly once to the table FOLDER/messages, laid out by day."""
-    job = MessageArchive(_open_log(spark, args, _topics(args)), args.folder, args.interval)
+def follow_log(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the jobs over a log that need no offset store."""
+    interval = {"interval": args.interval} if args.interval else {}
+    job = _LOG_JOBS[args.job](_open_log(spark, args, _topics(args)), args.folder, **interval)
     _run(spark, job, args)
-    _save(job.messages.read(), args)
+
+
+def follow_commits(spark: SparkSession, args: Namespace) -> None:
+    """Keep each consumer group's current offsets up to date from a stream of commit records."""
+    records = stream_parquet(spark, args.source, SCHEMAS["offset_commits"], args.max_files)
+    _run(spark, GroupOffsets(records, args.folder, args.interval), args)
 
 
 def count_new_files(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +129,6 @@ def count_new_files(spark: SparkSession, args: Namespace) -> None:
     files = stream_whole_files(spark, args.input, args.max_files)
     job = IncrementalFileCount(files, args.folder, args.interval)
     _run(spark, job, args)
-    _save(job.counts.read(), args)
 
 
 def add_commands(commands) -> None:
@@ -143,13 +163,19 @@ def add_commands(commands) -> None:
     _add_consumer_arguments(parser, settings.SHORT_PREVIEW)
     _add_state_options(parser)
 
-    parser = add_command(commands, "archive-log", archive_log)
+    parser = add_command(commands, "follow-log", follow_log)
+    add_choice(parser, "job", _LOG_JOBS)
     parser.add_argument("source", help=_LOG_HELP)
     parser.add_argument("topics", help=_TOPICS_HELP)
     parser.add_argument("folder", help=_FOLDER_HELP)
-    _add_stream_options(parser, settings.LOG_BATCH_SECONDS)
+    _add_stream_options(parser, interval=None)
     _add_log_options(parser)
 
+    parser = add_command(commands, "follow-commits", follow_commits)
+    parser.add_argument("source", help="a Parquet file or folder of commit records")
+    parser.add_argument("folder", help=_FOLDER_HELP)
+    _add_stream_options(parser, settings.LOG_BATCH_SECONDS)
+
 
 def _add_line_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("source", help=_LINES_HELP)
@@ -173,9 +199,10 @@ def _add_consumer_arguments(parser: ArgumentParser, preview: int) -> None:
     _add_log_options(parser)
 
 
-def _add_stream_options(parser: ArgumentParser, interval: int, preview: int | None = None) -> None:
+def _add_stream_options(parser: ArgumentParser, interval: int | None, preview: int = 0) -> None:
     add = parser.add_argument_group("running").add_argument
-    add("--interval", type=positive, default=interval, help="seconds per batch (%(default)s)")
+    default = interval or "the job's own"
+    add("--interval", type=positive, default=interval, help=f"seconds per batch ({default})")
     add("--once", action="store_true", help="read what is there and end, instead of following")
     add("--stop-after", type=positive, metavar="SECONDS", help="stop cleanly after this long")
     add("--max-files", type=positive, help="the most files in one batch")
@@ -229,11 +256,8 @@ def _run(spark: SparkSession, job: StreamJob | RunningWordCount, args: Namespace
         require_new(spark, args.save)
     with _stop_requests(args.stop_after) as requested:
         job.run(follow=not args.once, until=requested)
-
-
-def _save(result: DataFrame, args: Namespace) -> None:
     if args.save:
-        write_table(result, args.save)
+        write_table(job.result(), args.save)
 
 
 @contextmanager

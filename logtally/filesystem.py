@@ -33,7 +33,13 @@ class Folder:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = [child.getPath().getName() for child in system.listStatus(path)]
+        # The listing is fetched as one text; a call for each child would dwarf the listing itself.
+        apache = self._spark._jvm.org.apache
+        children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        if not children:
+            return []
+        listing = "," + apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
+        names = listing.split(f",{children[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self) -> None:

@@ -81,14 +81,14 @@ class NaiveBayes:
             F.max(F.when(F.col("label") == label.label, log_count).otherwise(0)).alias(column)
             for column, label in columns.items()
         ]
-        weights = materialize(self.counts.groupBy("word").agg(*log_counts))
-        vocabulary = weights.count()
+        weights = Lookup(materialize(self.counts.groupBy("word").agg(*log_counts)), ["word"])
+        vocabulary = weights.row_count
         costs = []
         for column, label in columns.items():
             word_costs = F.sum(_log(label.occurrences + vocabulary) - F.col(column))
             cost = F.zeroifnull(word_costs) - _log(label.texts)
             costs.append(F.struct(cost.alias("cost"), F.lit(label.label).alias("label")))
-        weighted = Lookup(weights, ["word"]).join(words, spread=F.struct(*keys), how="left")
+        weighted = weights.join(words, spread=F.struct(*keys), how="left")
         return weighted.groupBy(*keys).agg(F.array_min(F.array(*costs)).alias("best"))
 
 

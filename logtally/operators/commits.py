@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.offsets import is_record, record_fields, record_problem
 from logtally.keys import PARTITION, READER
 from logtally.operators.offset_ranges import count_in_ranges
-from logtally.operators.ordered import fitted_slices, with_previous
+from logtally.operators.ordered import with_even_slices, with_previous
 from logtally.session import materialize
 
 
@@ -58,8 +58,8 @@ def last_writes(records: DataFrame) -> DataFrame:
 def _with_previous(records: DataFrame, keys: list[str], *columns: str) -> DataFrame:
     """The distinct valid commits, each with `columns` of the key's commit before as `previous`."""
     commits = valid_commits(records).select("commit_id", *READER, "next_offset").distinct()
-    slices = fitted_slices(records, "commit_id")
-    return with_previous(materialize(commits), keys, "commit_id", slices, *columns)
+    sliced = with_even_slices(materialize(commits), "commit_id", "slice")
+    return with_previous(sliced, keys, "commit_id", ["slice"], *columns)
 
 
 def rewinds(records: DataFrame, log: DataFrame) -> DataFrame:

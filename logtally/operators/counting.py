@@ -20,9 +20,11 @@ def count_words(
     return words.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def word_ones(rows: DataFrame, text: str, splitter: Splitter = split_words) -> DataFrame:
+def word_ones(
+    rows: DataFrame, text: str, keep: Sequence[str] = (), splitter: Splitter = split_words
+) -> DataFrame:
     """Each occurrence as a count (`word`, `n`) of one, for a stream that adds counts up."""
-    return rows.select(F.explode(splitter(F.col(text))).alias("word"), F.lit(1).alias("n"))
+    return rows.select(*keep, F.explode(splitter(F.col(text))).alias("word"), F.lit(1).alias("n"))
 
 
 def numbered_words(

@@ -1,6 +1,6 @@
 """Iterative graph algorithms. Each pass is saved, so losing an executor costs one pass at most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logtally.operators.spreading import Lookup
@@ -56,18 +56,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(_nodes(edges))
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
     blank = nodes.select("node", "parts", F.lit(0.0).alias("inflow"))
     scores = blank.withColumn("score", F.lit(1 / node_count))
     with cached(_partitioned_shares(edges, nodes)) as shares:
         for _ in range(iterations):
+            passed_on = Observation()
             inflows = materialize(
                 _passed_on(scores, shares)
                 .unionByName(blank, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.max("parts").alias("parts"), (damping * F.sum("inflow")).alias("inflow"))
+                .observe(passed_on, F.sum("inflow").alias("total"))
             )
-            rest = 1 - (inflows.agg(F.sum("inflow")).first()[0] or 0)
+            rest = 1 - passed_on.get["total"]
             scores = inflows.withColumn("score", F.col("inflow") + rest / node_count)
     return scores.select("node", "score")
 

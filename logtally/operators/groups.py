@@ -10,8 +10,8 @@ from logtally.functions.offsets import resets_to_earliest, split_topics
 from logtally.keys import PARTITION, READER
 from logtally.operators.counting import count_words
 from logtally.operators.graph import connected_components
-from logtally.operators.log import distinct_messages, partition_bounds, partition_sizes
-from logtally.operators.offset_ranges import Backlog
+from logtally.operators.log import partition_bounds, partition_sizes
+from logtally.operators.offset_ranges import Backlog, messages_in_ranges
 from logtally.operators.offset_sets import block_of, count_messages
 from logtally.operators.offset_tree import starts_for
 from logtally.operators.spreading import Lookup
@@ -127,26 +127,21 @@ def count_unread_words(readers: DataFrame, log: DataFrame) -> DataFrame:
     The positions cut every partition into stretches. Each stretch is counted once and its counts go
     to the groups that read it, so no text is copied or split once per group.
     """
+    readers = readers.withColumn("next_offset", F.greatest("next_offset", "first_offset"))
     readers = readers.where(F.col("next_offset") < F.col("end_offset"))
-    following = F.lead("next_offset").over(Window.partitionBy(*PARTITION).orderBy("next_offset"))
+    following = F.lead("stretch").over(Window.partitionBy(*PARTITION).orderBy("stretch"))
     stretches = (
-        readers.select(*PARTITION, "next_offset", "end_offset")
+        readers.select(*PARTITION, F.col("next_offset").alias("stretch"), "end_offset")
         .distinct()
-        .select(
-            *PARTITION,
-            F.col("next_offset").alias("from_offset"),
-            F.coalesce(following, "end_offset").alias("until_offset"),
-        )
+        .withColumn("from_offset", F.col("stretch"))
+        .withColumn("until_offset", F.coalesce(following, "end_offset"))
     )
-    offset = F.col("msg_offset")
-    placed = Lookup(stretches, PARTITION).join(log, spread=block_of(offset))
-    unread = placed.where((offset >= F.col("from_offset")) & (offset < F.col("until_offset")))
-    messages = distinct_messages(unread, "from_offset", "msg_value")
-    counts = count_words(messages, "msg_value", by=[*PARTITION, "from_offset"])
+    messages = messages_in_ranges(stretches, log, "stretch", "msg_value")
+    counts = count_words(messages, "msg_value", by=[*PARTITION, "stretch"])
     return (
         Lookup(readers.select(*READER, "next_offset"), PARTITION)
         .join(counts, spread=F.col("word"))
-        .where(F.col("from_offset") >= F.col("next_offset"))
+        .where(F.col("stretch") >= F.col("next_offset"))
         .groupBy("group_name", "word")
         .agg(F.sum("n").alias("n"))
     )

@@ -11,8 +11,7 @@ from logtally.functions.text import split_words
 from logtally.keys import MESSAGE, PARTITION, READER
 from logtally.operators.counting import count_words
 from logtally.operators.groups import batch_seconds
-from logtally.operators.log import distinct_messages
-from logtally.operators.offset_ranges import count_in_ranges, join_ranges
+from logtally.operators.offset_ranges import count_in_ranges, join_ranges, messages_in_ranges
 from logtally.operators.ordered import (
     COUNTER_SLICES,
     MICROSECOND_SLICES,
@@ -20,6 +19,7 @@ from logtally.operators.ordered import (
     exact_percentiles,
     highest,
     total,
+    with_even_slices,
     with_preceding,
     with_previous,
 )
@@ -188,9 +188,9 @@ def deliveries(ranges: DataFrame, log: DataFrame) -> DataFrame:
 def word_drift(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The occurrences that each group `missed` or counted in `extra` reads, and the correction."""
     reads = F.col("reads")
-    misread = join_ranges(coverage(ranges).where(reads != 1), log)
+    misread = coverage(ranges).where(reads != 1)
     return (
-        distinct_messages(misread, "group_name", reads, "msg_value")
+        messages_in_ranges(misread, log, "group_name", "reads", "msg_value")
         .withColumn("word", F.explode(split_words(F.col("msg_value"))))
         .groupBy("group_name", "word")
         .agg(
@@ -205,21 +205,18 @@ def count_failed_words(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The word counts that each batch's failed or silent ranges should have produced."""
     batch = ["group_name", "batch_no"]
     failed = ranges.where(_has_failed()).select(*batch, *PARTITION, "from_offset", "until_offset")
-    messages = distinct_messages(join_ranges(failed.distinct(), log), *batch, "msg_value")
+    messages = messages_in_ranges(failed.distinct(), log, *batch, "msg_value")
     return count_words(messages, "msg_value", by=batch)
 
 
 def read_delays(ranges: DataFrame, log: DataFrame) -> DataFrame:
     """Per group, exact percentiles of the wait from a message's append to its first done batch."""
-    done = (
-        ranges.where(_is_done())
-        .groupBy(*READER, "from_offset", "until_offset")
-        .agg(epoch_micros(F.min("batch_time")).alias("taken"))
-    )
+    taken = epoch_micros(F.col("batch_time")).alias("taken")
+    done = ranges.where(_is_done()).select(*READER, "from_offset", "until_offset", taken)
     appends = log.select(*MESSAGE, epoch_micros(F.col("appended_at")).alias("appended"))
     delays = (
-        join_ranges(done, appends)
-        .groupBy("group_name", *MESSAGE)
+        join_ranges(done, appends, least="taken")
+        .groupBy("group_name", *MESSAGE, "cell")
         .agg(F.min(F.col("taken") - F.col("appended")).alias("delay"))
     )
     percentiles = exact_percentiles(
@@ -242,8 +239,9 @@ def lag_history(ranges: DataFrame, log: DataFrame) -> DataFrame:
         .agg((F.max("msg_offset") + 1).alias("end_offset"))
         .withColumn("micros", epoch_micros(time))
     )
+    sliced = with_even_slices(events, "micros", "slice")
     located = with_preceding(
-        events, PARTITION, F.col("micros"), MICROSECOND_SLICES, log_end=highest(F.col("end_offset"))
+        sliced, PARTITION, F.col("micros"), ["slice"], log_end=highest(F.col("end_offset"))
     )
     lag = F.greatest(F.col("log_end") - F.col("until_offset"), F.lit(0))
     return (

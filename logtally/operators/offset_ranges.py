@@ -7,7 +7,7 @@ may repeat rows. Ranges may overlap, be empty or inverted, or span holes of any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.keys import PARTITION
+from logtally.keys import MESSAGE, PARTITION
 from logtally.operators.offset_sets import (
     BLOCK,
     BLOCK_BITS,
@@ -20,9 +20,11 @@ from logtally.operators.ordered import COUNTER_SLICES, lowest, total, with_follo
 from logtally.operators.spreading import Lookup, deal_out
 from logtally.session import materialize
 
-# Wide ranges are narrowed through cells of these sizes, in bits; each holds 4096 of the next.
-_CELL_BITS = (54, 42, 30, 18)
-_CELL = [*PARTITION, "_cell"]
+# The largest cell that serves as a join key, in bits of the offset; it must not overload a task.
+_MAX_CELL_BITS = 18
+# Very wide ranges are narrowed through coarser cells, each of which holds 2**12 of the next.
+_NARROWING_BITS = 12
+_CELL = [*PARTITION, "cell"]
 
 
 class Backlog:
@@ -95,36 +97,54 @@ def count_in_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
     return ends.groupBy(*ranges.columns).agg(messages.alias("messages"))
 
 
-def join_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
+def messages_in_ranges(ranges: DataFrame, log: DataFrame, *columns: str) -> DataFrame:
+    """The distinct messages that lie in a range, with the given `columns` of either table."""
+    return join_ranges(ranges, log).select(*MESSAGE, "cell", *columns).distinct().drop("cell")
+
+
+def join_ranges(ranges: DataFrame, log: DataFrame, least: str | None = None) -> DataFrame:
     """One row per range and row of the log in it, with the columns of both. Repeated rows stay.
 
-    Ranges are cut into blocks for an equi-join. Wide ones are first cut into coarse cells, of which
-    the empty ones are dropped, so the work follows the messages and not the offsets spanned.
+    The offsets are cut into cells as wide as a typical range, and the ranges into a piece per cell,
+    which makes this an equi-join. Grouping the result by its `cell` too reuses the join's shuffle.
+    Of pieces that differ only in the column `least`, just the one with its lowest value is joined.
     """
-    start, until = F.col("from_offset"), F.col("until_offset")
+    start, until, offset = F.col("from_offset"), F.col("until_offset"), F.col("msg_offset")
     ranges = materialize(ranges.where(start < until))
-    widest = ranges.agg(F.max(until.cast("decimal(20,0)") - start)).first()[0] or 0
-    pieces = ranges.withColumns({"_first": start, "_last": until - 1})
-    for bits in _CELL_BITS:
-        if widest >= 2**bits:
-            occupied = _with_cell(log, bits).select(*_CELL).distinct()
-            pieces = deal_out(materialize(_cut(pieces, bits).join(occupied, _CELL, "left_semi")))
+    magnitude = F.log2(until.cast("decimal(20,0)") - start)
+    typical, widest = ranges.agg(F.avg(magnitude), F.max(magnitude)).first()
+    bits = min(max(int(typical or 0), BLOCK_BITS), _MAX_CELL_BITS)
+    for coarse in reversed(range(bits + _NARROWING_BITS, int(widest or 0), _NARROWING_BITS)):
+        ranges = _without_empty_cells(ranges, log, coarse)
+    pieces = _cut(ranges, bits)
+    if least:
+        pieces = pieces.groupBy(*pieces.drop(least).columns).agg(F.min(least).alias(least))
     return (
-        Lookup(_cut(pieces, BLOCK_BITS), _CELL)
-        .join(_with_cell(log, BLOCK_BITS), spread=None)
-        .where(F.col("msg_offset").between(F.col("_first"), F.col("_last")))
-        .drop("_cell", "_first", "_last")
+        Lookup(pieces, _CELL)
+        .join(_with_cell(log, bits), spread=None)
+        .where((start <= offset) & (offset < until))
+        .drop("from_offset", "until_offset")
     )
 
 
-def _with_cell(log: DataFrame, bits: int) -> DataFrame:
-    return log.withColumn("_cell", F.shiftright("msg_offset", bits))
+def _without_empty_cells(ranges: DataFrame, log: DataFrame, bits: int) -> DataFrame:
+    """Leave out the holes, so that the work follows the messages and not the offsets spanned."""
+    occupied = _with_cell(log, bits).select(*_CELL).distinct()
+    return deal_out(materialize(_cut(ranges, bits).join(occupied, _CELL, "left_semi")))
 
 
-def _cut(pieces: DataFrame, bits: int) -> DataFrame:
-    """One row per piece and cell of 2**bits offsets that it touches, narrowed to that cell."""
-    cells = F.sequence(F.shiftright("_first", bits), F.shiftright("_last", bits))
-    start = F.shiftleft("_cell", bits)
-    return pieces.withColumn("_cell", F.explode(cells)).withColumns(
-        {"_first": F.greatest("_first", start), "_last": F.least("_last", start + (2**bits - 1))}
+def _with_cell(log: DataFrame, bits: int) -> DataFrame:
+    return log.withColumn("cell", F.shiftright("msg_offset", bits))
+
+
+def _cut(ranges: DataFrame, bits: int) -> DataFrame:
+    """One row per range and `cell` of 2**bits offsets that it touches, narrowed to that cell."""
+    first, last = F.col("from_offset"), F.col("until_offset") - 1
+    cells = F.sequence(F.shiftright(first, bits), F.shiftright(last, bits))
+    start = F.shiftleft("cell", bits)
+    return ranges.withColumn("cell", F.explode(cells)).withColumns(
+        {
+            "from_offset": F.greatest(first, start),
+            "until_offset": F.least(last, start + (2**bits - 1)) + 1,
+        }
     )

@@ -5,23 +5,28 @@ a third of a table. Here each key is cut into consecutive slices. A window runs
 second one runs over one summary row per slice, and the two results are combined.
 """
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
+Slices = Sequence[int | str]
+
 # Slice widths, in bits of the position, for the kinds of position that the library orders by.
 OFFSET_SLICES = (16,)
 COUNTER_SLICES = (12,)
-MICROSECOND_SLICES = (26,)
+MICROSECOND_SLICES = (24,)
 
-_FITTED_SLICES_PER_CORE = 16
+_EVEN_SLICES_PER_CORE = 4
+_MOST_EVEN_SLICES = 2**14
 
 
 @dataclass(frozen=True)
@@ -54,20 +59,24 @@ def lowest(value: Column) -> Fold:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], position: Column, slices: Sequence[int], **folds: Fold
+    rows: DataFrame, keys: Sequence[str], position: Column, slices: Slices, **folds: Fold
 ) -> DataFrame:
     """Add a column per fold, computed over the key's rows with a strictly lower `position`.
 
     `position` is a whole number and `keys` are never null. Each entry of `slices` adds a level
-    whose slices span 2**entry units of the level below; the widths only affect speed. `rows` is
-    read twice, so save it first if it is costly.
+    whose slices span 2**entry units of the level below. The first may instead name a column that
+    `with_even_slices` added. Slices only affect speed. `rows` is read twice, so save it first if it
+    is costly.
     """
     place, slice_no = f"_place{len(slices)}", f"_slice{len(slices)}"
     rows = rows.withColumn(place, position.cast("bigint"))
     if not slices:
         return _within(rows, keys, place, folds).drop(place)
 
-    rows = rows.withColumn(slice_no, F.shiftright(place, slices[0]))
+    if isinstance(slices[0], str):
+        rows = rows.withColumnRenamed(slices[0], slice_no)
+    else:
+        rows = rows.withColumn(slice_no, F.shiftright(place, slices[0]))
     summaries = rows.groupBy(*keys, slice_no).agg(
         *(fold.finish(fold.aggregate(fold.value)).alias(name) for name, fold in folds.items())
     )
@@ -83,14 +92,14 @@ def with_preceding(
 
 
 def with_following(
-    rows: DataFrame, keys: Sequence[str], position: Column, slices: Sequence[int], **folds: Fold
+    rows: DataFrame, keys: Sequence[str], position: Column, slices: Slices, **folds: Fold
 ) -> DataFrame:
     """`with_preceding` over the key's rows with a strictly higher `position`."""
     return with_preceding(rows, keys, F.bitwise_not(position), slices, **folds)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: str, slices: Sequence[int], *columns: str
+    rows: DataFrame, keys: Sequence[str], position: str, slices: Slices, *columns: str
 ) -> DataFrame:
     """Add `previous`, a struct with `columns` of the key's row just before; null for the first."""
     row = F.struct(position, *columns)
@@ -106,14 +115,16 @@ def _within(
     )
 
 
-def fitted_slices(rows: DataFrame, position: str) -> tuple[int]:
-    """A slice width for a position of unknown density, at the price of a pass over its column.
+def with_even_slices(rows: DataFrame, position: str, name: str) -> DataFrame:
+    """Add the column `name`, which cuts the rows by `position` into slices of about equal size.
 
-    The bulk of the rows, outliers aside, is cut into several slices per core.
+    This is for positions whose density is unknown, and costs a pass over their column.
     """
-    low, high = rows.agg(F.percentile_approx(position, [0.01, 0.99], 1000)).first()[0] or (0, 0)
-    slice_count = _FITTED_SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return (((high - low) // slice_count).bit_length(),)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = min(_EVEN_SLICES_PER_CORE * cores, _MOST_EVEN_SLICES)
+    bounds = rows.approxQuantile(position, [step / count for step in range(1, count)], 0.5 / count)
+    splits = sorted({-math.inf, *(bounds or [0.0]), math.inf})
+    return Bucketizer(splits=splits, inputCol=position, outputCol=name).transform(rows)
 
 
 def exact_percentiles(

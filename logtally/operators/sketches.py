@@ -10,8 +10,8 @@ from logtally.functions.clock import micros_between
 from logtally.functions.text import split_words
 from logtally.operators.log import distinct_messages
 
-# 2**12 registers give a standard error of 1.6% in at most 4 kB.
-_REGISTER_BITS = 12
+# 2**13 registers give a standard error of 1.2% in at most 8 kB.
+_REGISTER_BITS = 13
 # A KLL sketch of this size is right to 0.3 percentage points of rank with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 1000
 

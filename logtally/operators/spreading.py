@@ -1,5 +1,6 @@
 """Ways to keep work spread over the cluster where a plain join or explode would not."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,14 @@ class Lookup:
         self._table = table
         self._keys = list(keys)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        size = _size_in_bytes(table)
+        self.row_count, size = _rows_and_bytes(table)
         self._fits = size <= int(limit)
-        self.is_empty = size == 0
+
+    def by(self, keys: Sequence[str]) -> "Lookup":
+        """The same table under other keys, without measuring it again."""
+        rekeyed = copy.copy(self)
+        rekeyed._keys = list(keys)
+        return rekeyed
 
     def join(self, rows: DataFrame, spread: Column | None, how: str = "inner") -> DataFrame:
         """`rows` joined to the table.
@@ -44,11 +50,11 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
     """The size of a flat table in memory: eight bytes a field, and the texts on top."""
     texts = [name for name, kind in table.dtypes if kind == "string"]
     row_size = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+    return table.agg(F.count("*"), F.zeroifnull(F.sum(row_size))).first()
 
 
 def deal_out(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import letter_runs
 from logtally.operators.counting import leaders
 from logtally.operators.spreading import Lookup
-from logtally.session import cached, materialize
+from logtally.session import materialize
 
 # Words are hashed for clustering, which bounds the centres at this many numbers each.
 _FEATURES = 2**15
@@ -35,8 +35,8 @@ def theme_mix(rows: DataFrame, text: str, key: str, themes: int) -> DataFrame:
     text without words has one row, with a null theme.
     """
     texts = rows.select(key, letter_runs(F.lower(text)).alias("words"))
-    with cached(texts):
-        clustered = materialize(_with_theme(texts, themes))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES)
+    clustered = _with_theme(materialize(hashing.transform(texts)), themes)
     profiles = materialize(_profiles(clustered))
     occurrences = clustered.select(key, F.explode("words").alias("word"))
     own_words = profiles.where(F.col("weight") > 0).select("word", "theme", "weight")
@@ -63,7 +63,6 @@ def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
     padded = texts.withColumn("padding", F.lit(1e-6))
     min_texts = max(text_count // (_RAREST * themes), 2)
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES),
         IDF(inputCol="counts", outputCol="weighted", minDocFreq=min_texts),
         VectorAssembler(inputCols=["weighted", "padding"], outputCol="features"),
         KMeans(k=themes, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=_SEED),
@@ -75,7 +74,7 @@ def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
 
 def _profiles(clustered: DataFrame) -> DataFrame:
     """Per theme and word the `excess` over its expected count, and the `weight` of one use."""
-    counts = (
+    counts = materialize(
         clustered.select("theme", F.explode("words").alias("word"))
         .groupBy("theme", "word")
         .agg(F.count("*").alias("n"))

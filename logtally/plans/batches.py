@@ -23,7 +23,7 @@ def _counts(spark: SparkSession, data_dir: str, seconds: int) -> DataFrame:
 
 def _ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     folder = output or work_folder(spark, "batch_ledger")
-    return BatchLedger(FileLog.in_folder(spark, data_dir), folder).run().ranges.read()
+    return BatchLedger(FileLog.in_folder(spark, data_dir), folder).run().result()
 
 
 def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

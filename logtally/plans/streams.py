@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.operators.counting import word_ones
 from logtally.operators.files import lines_of_files
 from logtally.operators.groups import subscriptions
-from logtally.operators.history import only_words
 from logtally.session import work_folder
 from logtally.sinks.offset_store import copy_of_store
 from logtally.sources.log import FileLog, WireLog
 from logtally.sources.tables import read_table, read_texts, stream_table
 from logtally.streaming.consumer import DirectWordCount
-from logtally.streaming.lines import LineWordCount, WallClockWordCount
+from logtally.streaming.lines import CombinedWordCount, LineWordCount, WallClockWordCount
 from logtally.streaming.per_batch import BatchWordCount, EventTimeWordCount, SubscribedWordCount
 from logtally.streaming.revisions import (
     ExpiringWordCount,
@@ -23,13 +22,13 @@ from logtally.streaming.revisions import (
     ResendFreeWordCount,
 )
 from logtally.streaming.running import HeavyWordCount, RunningTotals, RunningWordCount
-from logtally.streaming.tables import CombinedWordCount, GroupOffsets
+from logtally.streaming.tables import GroupOffsets
 
 
 def socket_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words of each second of received lines."""
     output = output or work_folder(spark, "socket_word_count")
-    return LineWordCount(stream_table(spark, data_dir, "socket_lines"), output).run().counts.read()
+    return LineWordCount(stream_table(spark, data_dir, "socket_lines"), output).run().result()
 
 
 def running_line_word_count(
@@ -38,17 +37,16 @@ def running_line_word_count(
     """Totals over all received lines, with the complete state emitted after every batch."""
     words = word_ones(stream_table(spark, data_dir, "socket_lines"), "line_text")
     output = output or work_folder(spark, "running_line_word_count")
-    return RunningTotals(words, output, complete=True).run().totals.read()
+    return RunningTotals(words, output, complete=True).run().result()
 
 
 def wall_clock_word_count(
     spark: SparkSession, data_dir: str, output: str | None = None, quiet_batches: int = 2
 ) -> DataFrame:
-    """Lines and message values as they are delivered, counted each second until both fall quiet."""
-    lines = stream_table(spark, data_dir, "socket_lines").select("line_text")
-    values = stream_table(spark, data_dir, "log_messages").select("msg_value")
-    job = WallClockWordCount(lines.union(values), output or work_folder(spark, "wall_clock"))
-    return job.run_until_quiet(quiet_batches).report()
+    """Lines and messages as they arrive, counted every second until both have fallen quiet."""
+    lines, log = stream_table(spark, data_dir, "socket_lines"), FileLog.in_folder(spark, data_dir)
+    job = WallClockWordCount(lines, output or work_folder(spark, "wall_clock_word_count"), log=log)
+    return job.run_until_quiet(quiet_batches).result()
 
 
 def subscribed_word_count(
@@ -58,28 +56,27 @@ def subscribed_word_count(
     topics = subscriptions(read_table(spark, data_dir, "consumer_groups"))
     output = output or work_folder(spark, "subscribed_word_count")
     job = SubscribedWordCount(FileLog.in_folder(spark, data_dir), topics, output)
-    return job.run().counts.read()
+    return job.run().result()
 
 
 def direct_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words of each five seconds of the log from the stored offsets on, which then move up."""
     output = output or work_folder(spark, "direct_word_count")
     store = copy_of_store(spark, data_dir, output)
-    return DirectWordCount(FileLog.in_folder(spark, data_dir), store, output).run().counts.read()
+    return DirectWordCount(FileLog.in_folder(spark, data_dir), store, output).run().result()
 
 
 def running_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each word's total over the log from the stored offsets on, which then move up."""
     output = output or work_folder(spark, "running_word_count")
     store = copy_of_store(spark, data_dir, output)
-    return RunningWordCount(FileLog.in_folder(spark, data_dir), store, output).run().totals()
+    return RunningWordCount(FileLog.in_folder(spark, data_dir), store, output).run().result()
 
 
 def wire_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words of each five seconds of raw records, which are decoded as they are read."""
     output = output or work_folder(spark, "wire_word_count")
-    job = BatchWordCount(WireLog.in_folder(spark, data_dir), output)
-    return only_words(job.run().counts.read())
+    return BatchWordCount(WireLog.in_folder(spark, data_dir), output).run().result()
 
 
 def event_time_word_count(
@@ -87,13 +84,13 @@ def event_time_word_count(
 ) -> DataFrame:
     """The words of each minute of the senders' clocks, without the messages set aside."""
     output = output or work_folder(spark, "event_time_word_count")
-    return EventTimeWordCount(FileLog.in_folder(spark, data_dir), output).run().counts.read()
+    return EventTimeWordCount(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def expiring_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each word's total for every spell in which it was never idle for over five minutes."""
     output = output or work_folder(spark, "expiring_word_count")
-    return ExpiringWordCount(FileLog.in_folder(spark, data_dir), output).run().spells()
+    return ExpiringWordCount(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def resend_free_word_count(
@@ -101,7 +98,7 @@ def resend_free_word_count(
 ) -> DataFrame:
     """Word totals that senders' retries don't inflate, beside what the retries would add."""
     output = output or work_folder(spark, "resend_free_word_count")
-    return ResendFreeWordCount(FileLog.in_folder(spark, data_dir), output).run().totals.read()
+    return ResendFreeWordCount(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def latest_value_word_count(
@@ -109,13 +106,13 @@ def latest_value_word_count(
 ) -> DataFrame:
     """Per topic, the words of the current value of each key."""
     output = output or work_folder(spark, "latest_value_word_count")
-    return LatestValueWordCount(FileLog.in_folder(spark, data_dir), output).run().counts()
+    return LatestValueWordCount(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words that make up a thousandth of the log or more, tracked in state of fixed size."""
     output = output or work_folder(spark, "approx_heavy_words")
-    return HeavyWordCount(FileLog.in_folder(spark, data_dir), output).run().heavy_words()
+    return HeavyWordCount(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def backfill_then_stream_word_count(
@@ -128,7 +125,7 @@ def backfill_then_stream_word_count(
         FileLog.in_folder(spark, data_dir),
         output or work_folder(spark, "backfill_then_stream_word_count"),
     )
-    return job.run().totals.read()
+    return job.run().result()
 
 
 def latest_group_offsets(
@@ -136,5 +133,4 @@ def latest_group_offsets(
 ) -> DataFrame:
     """Each group's current offsets, kept up to date from the stream of commits."""
     output = output or work_folder(spark, "latest_group_offsets")
-    job = GroupOffsets(stream_table(spark, data_dir, "offset_commits"), output)
-    return job.run().offsets.read()
+    return GroupOffsets(stream_table(spark, data_dir, "offset_commits"), output).run().result()

@@ -23,8 +23,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing uses yet, below the folder that all executors share."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, below the folder that all executors share.
+
+    An application's paths lie in one folder, named after it, which may go once it has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/logtally-{application}/{name}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:

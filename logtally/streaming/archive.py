@@ -37,3 +37,6 @@ class MessageArchive(LogJob):
             dated = dated.join(self.messages.read_periods_of(dated), MESSAGE, "left_anti")
         begun.create()
         self.messages.append(dated)
+
+    def result(self) -> DataFrame:
+        return self.messages.read()

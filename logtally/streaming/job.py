@@ -47,6 +47,10 @@ class StreamJob(ABC):
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Handle a batch in such a way that handling it again does no harm."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has produced so far; later batches don't show in the returned DataFrame."""
+
     def start(self, follow: bool = False) -> StreamingQuery:
         """Read what is there and end or, with `follow`, look for more every `interval` seconds."""
         writer = (

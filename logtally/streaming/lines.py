@@ -1,18 +1,23 @@
-"""Word counts over a stream of lines."""
+"""Word counts over a stream of lines, alone or together with a log."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.clock import as_utc
-from logtally.operators.counting import count_words
+from logtally.keys import MESSAGE
+from logtally.operators.counting import count_words, word_ones
 from logtally.operators.history import BATCH_COUNTS, count_per_batch, only_words
-from logtally.session import cached
-from logtally.settings import LINE_BATCH_SECONDS, SHORT_PREVIEW
+from logtally.settings import LINE_BATCH_SECONDS, LOG_BATCH_SECONDS, SHORT_PREVIEW
 from logtally.sinks.batch_table import summing
 from logtally.sinks.console import show_leaders
+from logtally.sources.log import MessageLog
 from logtally.streaming.job import StreamJob
+from logtally.streaming.memory import SeenOffsets
 
 
 class LineWordCount(StreamJob):
@@ -40,28 +45,105 @@ class LineWordCount(StreamJob):
         counts = only_words(count_per_batch(rows, "line_text", "received_at", self.interval))
         show_leaders(self.counts.write(batch_id, counts), f"Batch {batch_id}", self._preview)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
 
-class WallClockWordCount(StreamJob):
+
+class MixedTextJob(StreamJob):
+    """A job that reads lines and, if there is one, a log as one stream under one checkpoint."""
+
+    def __init__(
+        self, lines: DataFrame, log: MessageLog | None, folder: str, interval: int
+    ) -> None:
+        super().__init__(lines.sparkSession, folder, interval)
+        self._lines = lines
+        self._log = log
+        self._seen = SeenOffsets(self.spark, self.path("seen"))
+
+    def source(self) -> DataFrame:
+        lines = _as_texts(self._lines, "line_text", "socket")
+        if self._log is None:
+            return lines
+        messages = self._log.stream(self.interval)
+        values = _as_texts(messages, "msg_value", "log", *MESSAGE, "appended_at")
+        return values.unionByName(lines, allowMissingColumns=True)
+
+    @contextmanager
+    def new_texts(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The `text` and `origin` of a batch's lines and of its messages that are not repeats."""
+        if not (self._log and self._log.repeats):
+            yield rows.select("text", "origin")
+            return
+        from_log = F.col("origin") == "log"
+        with self._seen.first_deliveries(rows.where(from_log), batch_id) as messages:
+            yield messages.unionByName(rows.where(~from_log)).select("text", "origin")
+
+
+class CombinedWordCount(MixedTextJob):
+    """One table of `totals` that starts from a batch of lines and goes on over lines and a log.
+
+    The backfill is the table's first batch, so a restart finds it and doesn't add it again.
+    """
+
+    _ORIGINS = ("file", "socket", "log")
+
+    def __init__(
+        self,
+        backfill: DataFrame,
+        lines: DataFrame,
+        log: MessageLog,
+        folder: str,
+        interval: int = LOG_BATCH_SECONDS,
+    ) -> None:
+        super().__init__(lines, log, folder, interval)
+        self._backfill = _as_texts(backfill, "line_text", "file")
+        self.totals = self.table(
+            "totals",
+            "word string, file_n bigint, socket_n bigint, log_n bigint, total bigint",
+            summing("word"),
+        )
+
+    def start(self, follow: bool = False) -> StreamingQuery:
+        if not self.totals.next_batch_id():
+            self.totals.write(0, self._count(self._backfill))
+        return super().start(follow)
+
+    def on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with self.new_texts(rows, batch_id) as texts:
+            self.totals.write(batch_id + 1, self._count(texts))
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def _count(self, texts: DataFrame) -> DataFrame:
+        origin = F.col("origin")
+        counts = [F.count_if(origin == name).alias(f"{name}_n") for name in self._ORIGINS]
+        words = word_ones(texts, "text", keep=["origin"])
+        return words.groupBy("word").agg(*counts, F.count("*").alias("total"))
+
+
+class WallClockWordCount(MixedTextJob):
     """Counts whatever has arrived each time the job's own clock strikes, even if that is nothing.
 
     Spark skips triggers without input, which makes a silent source look like a dead job. So the
     texts are merged with a heartbeat of one row per trigger, and every trigger becomes a batch.
+    `batches` has the time of each and the rows that `arrived` in it, repeats included.
     """
 
     def __init__(
         self,
-        texts: DataFrame,
+        lines: DataFrame,
         folder: str,
         interval: int = LINE_BATCH_SECONDS,
         preview: int = SHORT_PREVIEW,
+        log: MessageLog | None = None,
     ) -> None:
-        super().__init__(texts.sparkSession, folder, interval)
-        self._texts = texts.toDF("text")
+        super().__init__(lines, log, folder, interval)
         self._preview = preview
         self._empty_in_a_row = 0
         self.counts = self.table("counts", "batch_no bigint, word string, n bigint")
         self.batches = self.table(
-            "batches", "batch_no bigint, batch_time timestamp_ntz, texts bigint"
+            "batches", "batch_no bigint, batch_time timestamp_ntz, arrived bigint"
         )
 
     def source(self) -> DataFrame:
@@ -69,23 +151,31 @@ class WallClockWordCount(StreamJob):
             rowsPerBatch=1, numPartitions=1
         )
         beats = heartbeat.load().select(as_utc(F.current_timestamp()).alias("batch_time"))
-        return self._texts.unionByName(beats, allowMissingColumns=True)
+        return super().source().unionByName(beats, allowMissingColumns=True)
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows.withColumn("batch_no", F.lit(batch_id))) as batch:
-            counts = self.counts.write(batch_id, count_words(batch, "text", by=["batch_no"]))
-            summary = batch.groupBy("batch_no").agg(
-                F.max("batch_time").alias("batch_time"),
-                F.count_if(F.col("batch_time").isNull()).alias("texts"),
-            )
-            _, batch_time, texts = self.batches.write(batch_id, summary).first()
-        show_leaders(counts, f"Batch {batch_id} at {batch_time}: {texts} texts", self._preview)
-        self._empty_in_a_row = 0 if texts else self._empty_in_a_row + 1
+        batch_no = F.lit(batch_id).alias("batch_no")
+        summary = rows.agg(
+            batch_no, F.max("batch_time").alias("batch_time"), F.count("origin").alias("arrived")
+        )
+        _, batch_time, arrived = self.batches.write(batch_id, summary).first()
+        title = f"Batch {batch_id} at {batch_time}: {arrived} arrived"
+        if arrived:
+            with self.new_texts(rows, batch_id) as texts:
+                counts = count_words(texts, "text").select(batch_no, "word", "n")
+                show_leaders(self.counts.write(batch_id, counts), title, self._preview)
+        elif self._preview:
+            print(title)
+        self._empty_in_a_row = 0 if arrived else self._empty_in_a_row + 1
 
     def run_until_quiet(self, empty_batches: int) -> Self:
         """Follow the source until that many batches in a row have been empty."""
         return self.run(follow=True, until=lambda: self._empty_in_a_row >= empty_batches)
 
-    def report(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The counts of every batch; a batch without words has one row, with a null word."""
         return self.batches.read().join(self.counts.read(), "batch_no", "left").fillna({"n": 0})
+
+
+def _as_texts(rows: DataFrame, text: str, origin: str, *keep: str) -> DataFrame:
+    return rows.select(*keep, F.col(text).alias("text"), F.lit(origin).alias("origin"))

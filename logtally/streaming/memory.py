@@ -56,7 +56,7 @@ class SeenOffsets:
             .agg(F.bit_or("seen").alias("seen")),
             BLOCK,
         )
-        if repeats.is_empty:
+        if not repeats.row_count:
             return messages
         offset = F.col("msg_offset")
         marked = repeats.join(messages.withColumn("block", block_of(offset)), None, "left")

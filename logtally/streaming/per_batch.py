@@ -31,6 +31,9 @@ class BatchWordCount(LogJob):
         counts = count_per_batch(messages, "msg_value", "appended_at", self.interval)
         self.counts.write(batch_id, counts)
 
+    def result(self) -> DataFrame:
+        return only_words(self.counts.read())
+
 
 class BatchLedger(LogJob):
     """Keeps the table `ranges`: one row per interval and partition with its offsets and size."""
@@ -51,6 +54,9 @@ class BatchLedger(LogJob):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         self.ranges.write(batch_id, ranges_per_batch(messages, self.interval))
 
+    def result(self) -> DataFrame:
+        return self.ranges.read()
+
 
 class SubscribedWordCount(LogJob):
     """Counts, per interval, the words of the topics of each group in `subscriptions`.
@@ -79,6 +85,9 @@ class SubscribedWordCount(LogJob):
         saved = self.counts.write(batch_id, self._add_up(by_group))
         show_leaders(saved, f"Batch {batch_id}", self._preview)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
 
 class EventTimeWordCount(LogJob):
     """Counts words per interval of the sender's clock, and sets aside messages that don't fit it.
@@ -114,3 +123,6 @@ class EventTimeWordCount(LogJob):
             counts = only_words(count_per_batch(timely, "msg_value", "created_at", self.interval))
             self.counts.write(batch_id, counts.withColumnRenamed("batch_start", "window_start"))
             self.set_aside.write(batch_id, judged.where(F.col("reason").isNotNull()))
+
+    def result(self) -> DataFrame:
+        return self.counts.read()

@@ -22,7 +22,7 @@ class ExpiringWordCount(LogJob):
     """Running totals in bounded `state`: a word idle for over `idle` seconds moves to `expired`.
 
     Time is the latest append time seen. A message from before that time still counts: it becomes a
-    spell of its own, which `spells` joins to the ones it touches.
+    spell of its own, which `result` joins to the ones it touches.
     """
 
     def __init__(
@@ -45,7 +45,7 @@ class ExpiringWordCount(LogJob):
             self.expired.write(batch_id, spells.where(is_idle))
             self.state.write(batch_id, spells.where(~is_idle))
 
-    def spells(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every spell of every word, expired or still open."""
         # The state is written last, so it says which batches are complete in both tables.
         complete = self.state.next_batch_id()
@@ -85,6 +85,9 @@ class ResendFreeWordCount(LogJob):
             with alongside(self.spark, lambda: self._digests.append(record)):
                 self.totals.write(batch_id, totals)
 
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
     def _mark_new(self, contents: DataFrame, batch_id: int) -> DataFrame:
         """Add `is_new`, whether no earlier batch had the same content."""
         known = (
@@ -159,6 +162,6 @@ class LatestValueWordCount(StreamJob):
             )
             self._counts.write(batch_id, differences.where(F.col("n") != 0))
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The occurrences `n` of each word in each topic's current values."""
         return self._counts.read().where(F.col("n") > 0)

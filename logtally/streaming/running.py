@@ -71,6 +71,9 @@ class RunningTotals(StreamJob):
         saved = self.totals.write(batch_id, rows)
         show_leaders(saved, f"Totals after batch {batch_id}", self._preview, by="total")
 
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
 
 class CountFeed(Consumer):
     """A consumer that publishes each batch's word counts, once, for another stream to follow."""
@@ -125,9 +128,9 @@ class RunningWordCount:
         self.state.run()
         return self
 
-    def totals(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The totals as they are now; later batches don't show in the returned DataFrame."""
-        return self.state.totals.read()
+        return self.state.result()
 
 
 class HeavyWordCount(LogJob):
@@ -144,6 +147,6 @@ class HeavyWordCount(LogJob):
         earlier, counts = self.summary.read(before=batch_id), count_words(messages, "msg_value")
         self.summary.write(batch_id, self._sketch.update(earlier, counts))
 
-    def heavy_words(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The words that make up at least 1 / `rarity` of all so far, and some that come close."""
         return self._sketch.report(self.summary.read())

@@ -1,18 +1,12 @@
-"""Jobs that keep one keyed table current from sources other than a single log."""
+"""Jobs that keep one keyed table current from a stream of commits or of whole files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logtally.keys import MESSAGE
 from logtally.operators.commits import latest_commits, merge_latest_commits
-from logtally.operators.counting import count_words
 from logtally.operators.files import file_word_stats, merge_file_word_stats
 from logtally.session import cached
 from logtally.settings import LOG_BATCH_SECONDS
-from logtally.sinks.batch_table import summing
-from logtally.sources.log import MessageLog
 from logtally.streaming.job import StreamJob
-from logtally.streaming.memory import SeenOffsets
 
 
 class GroupOffsets(StreamJob):
@@ -34,6 +28,9 @@ class GroupOffsets(StreamJob):
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.offsets.write(batch_id, latest_commits(rows))
 
+    def result(self) -> DataFrame:
+        return self.offsets.read()
+
 
 class IncrementalFileCount(StreamJob):
     """Keeps the word `counts` of a growing set of files, and the paths that it has `counted`.
@@ -62,51 +59,5 @@ class IncrementalFileCount(StreamJob):
             self.counts.write(batch_id, file_word_stats(new))
             self.counted.write(batch_id, new)
 
-
-class CombinedWordCount(StreamJob):
-    """One table of `totals` that starts from a batch of lines and goes on over lines and a log.
-
-    The backfill is the table's first batch, so a restart finds it and doesn't add it again.
-    """
-
-    _ORIGINS = ("file", "socket", "log")
-
-    def __init__(
-        self,
-        backfill: DataFrame,
-        lines: DataFrame,
-        log: MessageLog,
-        folder: str,
-        interval: int = LOG_BATCH_SECONDS,
-    ) -> None:
-        super().__init__(log.spark, folder, interval)
-        self._backfill = backfill
-        self._lines = lines
-        self._log = log
-        self._seen = SeenOffsets(self.spark, self.path("seen"))
-        self.totals = self.table(
-            "totals",
-            "word string, file_n bigint, socket_n bigint, log_n bigint, total bigint",
-            summing("word"),
-        )
-
-    def source(self) -> DataFrame:
-        if not self.totals.has(0):
-            self.totals.write(0, self._count(self._backfill.select("line_text", F.lit("file"))))
-        messages = self._log.stream(self.interval).select(*MESSAGE, "appended_at", "msg_value")
-        return messages.unionByName(self._lines.select("line_text"), allowMissingColumns=True)
-
-    def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        from_log = F.col("topic").isNotNull()
-        with cached(rows), self._seen.first_deliveries(rows.where(from_log), batch_id) as messages:
-            lines = rows.where(~from_log).select("line_text", F.lit("socket"))
-            texts = lines.union(messages.select("msg_value", F.lit("log")))
-            self.totals.write(batch_id + 1, self._count(texts))
-
-    def _count(self, texts: DataFrame) -> DataFrame:
-        counts = count_words(texts.toDF("text", "origin"), "text", by=["origin"])
-        by_origin = [
-            F.sum(F.when(F.col("origin") == origin, F.col("n")).otherwise(0)).alias(f"{origin}_n")
-            for origin in self._ORIGINS
-        ]
-        return counts.groupBy("word").agg(*by_origin, F.sum("n").alias("total"))
+    def result(self) -> DataFrame:
+        return self.counts.read()
