@@ -1,10 +1,14 @@
 """Themes of a set of texts, found from their words alone.
 
-Texts are clustered by the direction of their TF-IDF vectors (spherical k-means), and each cluster
-is a theme. The words that a theme uses more often than all texts do are its own, and a text's mix
-is how its use of such words divides among the themes.
+Texts are clustered by the direction of their TF-IDF vectors (spherical k-means). Asked for just one
+cluster per theme, k-means easily splits one theme and lumps two others, so it is asked for more and
+the closest are joined. The words that a theme uses more often than all texts do are its own, and a
+text's mix is how its use of such words divides among the themes.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
@@ -20,7 +24,8 @@ from logtally.session import materialize
 _FEATURES = 2**15
 # Clustering ignores words that are too rare to be in one in this many texts of an average theme.
 _RAREST = 6
-_ITERATIONS = 10
+_CLUSTERS_PER_THEME = 3
+_ITERATIONS = 5
 _SEED = 1
 _KEY_WORDS = 8
 # A word is a theme's own as far as its count there is above the expected one by more than this many
@@ -34,7 +39,8 @@ def theme_mix(rows: DataFrame, text: str, key: str, themes: int) -> DataFrame:
     `key` tells the texts apart, and the shares of a text sum to 1. At most `themes` are found. A
     text without words has one row, with a null theme.
     """
-    texts = rows.select(key, letter_runs(F.lower(text)).alias("words"))
+    words = rows.select(key, letter_runs(F.lower(text)).alias("words"))
+    texts = words.withColumn("has_words", F.size("words") > 0)
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES)
     clustered = _with_theme(materialize(hashing.transform(texts)), themes)
     profiles = materialize(_profiles(clustered))
@@ -55,23 +61,49 @@ def theme_mix(rows: DataFrame, text: str, key: str, themes: int) -> DataFrame:
 
 
 def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
-    has_words = F.size("words") > 0
+    has_words = F.col("has_words")
     text_count = texts.where(has_words).count()
     if not text_count:
         return texts.withColumn("theme", F.lit(None).cast("int"))
     # A vector of zeros has no direction, so each gets one tiny entry besides its words.
     padded = texts.withColumn("padding", F.lit(1e-6))
     min_texts = max(text_count // (_RAREST * themes), 2)
+    clustering = KMeans(
+        k=_CLUSTERS_PER_THEME * themes,
+        distanceMeasure="cosine",
+        initSteps=1,
+        maxIter=_ITERATIONS,
+        seed=_SEED,
+    )
     stages = [
         IDF(inputCol="counts", outputCol="weighted", minDocFreq=min_texts),
         VectorAssembler(inputCols=["weighted", "padding"], outputCol="features"),
-        KMeans(k=themes, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=_SEED),
+        clustering,
     ]
     model = Pipeline(stages=stages).fit(padded.where(has_words))
-    theme = F.when(has_words, F.col("prediction")).alias("theme")
+    clusters = model.stages[-1]
+    theme_of = _join_clusters(clusters.clusterCenters(), clusters.summary.clusterSizes, themes)
+    theme = F.when(has_words, F.lit(theme_of)[F.col("prediction")]).alias("theme")
     return model.transform(padded).select(*texts.columns, theme)
 
 
+def _join_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], themes: int) -> list[int]:
+    """The theme of each cluster. Each step joins the two whose texts lose least similarity by it."""
+    sums = np.array(centres) * np.array(sizes[: len(centres)])[:, None]
+    theme_of = np.arange(len(sums))
+    while len(sums) > themes:
+        products = sums @ sums.T
+        lengths = np.sqrt(products.diagonal())
+        joined = np.sqrt(np.add.outer(lengths**2, lengths**2) + 2 * products)
+        loss = np.add.outer(lengths, lengths) - joined
+        loss[np.tril_indices_from(loss)] = np.inf
+        kept, gone = np.unravel_index(loss.argmin(), loss.shape)
+        sums[kept] += sums[gone]
+        sums = np.delete(sums, gone, axis=0)
+        theme_of = np.where(theme_of == gone, kept, theme_of - (theme_of > gone))
+    return theme_of.tolist()
+
+
 def _profiles(clustered: DataFrame) -> DataFrame:
     """Per theme and word the `excess` over its expected count, and the `weight` of one use."""
     counts = materialize(
