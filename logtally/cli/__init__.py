@@ -5,8 +5,10 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from logtally import __doc__ as summary
-from logtally.cli import batch, queries, stores, streams
+from logtally.cli import batch, lookups, queries, stores, streams
 from logtally.session import build_session
 
 
@@ -14,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. It refuses missing and surplus arguments."""
     parser = argparse.ArgumentParser(prog="logtally", description=summary)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for module in (batch, streams, stores, queries):
+    for module in (batch, streams, stores, queries, lookups):
         module.add_commands(commands)
     return parser
 
@@ -26,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("logtally").setLevel(logging.INFO)
     try:
         args.run(build_session(f"logtally {args.command}"), args)
-    except (FileExistsError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, ValueError) as refusal:
         print(f"logtally {args.command}: {refusal}", file=sys.stderr)
         return 1
     return 0

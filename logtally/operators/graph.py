@@ -8,6 +8,7 @@ from logtally.session import cached, materialize
 
 # A node's outgoing edges are split into parts of about this many, which go to different tasks.
 _EDGES_PER_PART = 2**14
+_EDGES_PER_TASK = 2**22
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,12 +57,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(_nodes(edges))
-    node_count = nodes.count()
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("out_degree")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
     blank = nodes.select("node", "parts", F.lit(0.0).alias("inflow"))
     scores = blank.withColumn("score", F.lit(1 / node_count))
-    with cached(_partitioned_shares(edges, nodes)) as shares:
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edge_count // _EDGES_PER_TASK)
+    with cached(_shares(edges, nodes).repartition(tasks, "source", "part")) as shares:
         for _ in range(iterations):
             passed_on = Observation()
             inflows = materialize(
@@ -83,14 +85,13 @@ def _nodes(edges: DataFrame) -> DataFrame:
         edges.select(ends.alias("node", "weight"))
         .where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(
-            F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("weight") / _EDGES_PER_PART).cast("int").alias("parts"),
-        )
+        .agg(F.sum("weight").alias("out_weight"), F.count("weight").alias("out_degree"))
+        .withColumn("parts", F.ceil(F.col("out_degree") / _EDGES_PER_PART).cast("int"))
     )
 
 
-def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with its `part` and the `share` of its source's score that it carries."""
     sources = nodes.where(F.col("parts") > 0).withColumnRenamed("node", "source")
     part = F.pmod(F.hash("target"), "parts") + 1
     share = F.col("weight") / F.col("out_weight")
@@ -98,7 +99,6 @@ def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         Lookup(sources, ["source"])
         .join(edges, spread=F.col("target"))
         .select("source", part.alias("part"), "target", share.alias("share"))
-        .repartition("source", "part")
     )
 
 

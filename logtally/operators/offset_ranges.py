@@ -13,7 +13,7 @@ from logtally.operators.offset_sets import (
     BLOCK_BITS,
     bits_from,
     block_of,
-    last_offset_in,
+    enclosing_ranges,
     offset_blocks,
 )
 from logtally.operators.ordered import COUNTER_SLICES, lowest, total, with_following
@@ -40,8 +40,8 @@ class Backlog:
 
     def ends(self) -> DataFrame:
         """Each partition's `end_offset`, the one after its last message."""
-        last = last_offset_in(F.max("block"), F.max_by("mask", "block"))
-        return self._blocks.groupBy(*PARTITION).agg((last + 1).alias("end_offset"))
+        ranges = enclosing_ranges(self._blocks)
+        return ranges.select(*PARTITION, F.col("until_offset").alias("end_offset"))
 
     def with_size(self, marks: DataFrame, offset: str) -> DataFrame:
         """Add `backlog`, the number of the partition's messages at or after the column `offset`."""

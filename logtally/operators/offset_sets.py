@@ -37,6 +37,11 @@ def bits_from(offset: Column) -> Column:
     return _shifted(-1, offset)
 
 
+def first_offset_in(block: Column, mask: Column) -> Column:
+    """The lowest offset in a mask, or null if it is empty."""
+    return F.when(mask != 0, block * BLOCK_SIZE + F.instr(F.reverse(F.bin(mask)), "1") - 1)
+
+
 def last_offset_in(block: Column, mask: Column) -> Column:
     """The highest offset in a mask, or null if it is empty."""
     return F.when(mask != 0, block * BLOCK_SIZE + F.length(F.bin(mask)) - 1)
@@ -54,3 +59,13 @@ def offset_blocks(log: DataFrame, by: Sequence[str] = (), **aggregates: Column)
 def count_messages(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of distinct `messages` for each value of `by`."""
     return offset_blocks(log, by).groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("messages"))
+
+
+def enclosing_ranges(blocks: DataFrame) -> DataFrame:
+    """Per partition the narrowest range that holds its `messages`, and their number."""
+    block, mask = F.col("block"), F.col("mask")
+    return blocks.groupBy(*PARTITION).agg(
+        F.min(first_offset_in(block, mask)).alias("from_offset"),
+        (F.max(last_offset_in(block, mask)) + 1).alias("until_offset"),
+        F.sum(F.bit_count(mask)).alias("messages"),
+    )

@@ -88,7 +88,7 @@ def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
 
 
 def _join_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], themes: int) -> list[int]:
-    """The theme of each cluster. Each step joins the two whose texts lose least similarity by it."""
+    """The theme of each cluster. Each step joins the two whose texts lose least similarity."""
     sums = np.array(centres) * np.array(sizes[: len(centres)])[:, None]
     theme_of = np.arange(len(sums))
     while len(sums) > themes:

@@ -1,6 +1,6 @@
 """What the words of a log say about its topics and about each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.aggregates import best_of
@@ -33,9 +33,10 @@ def profile_words(messages: DataFrame) -> DataFrame:
 def key_words(messages: DataFrame, limit: int) -> DataFrame:
     """Each topic's best words by their count, weighted by the topic's share of the word."""
     counts = count_words(messages, "msg_value", by=["topic"], splitter=non_empty_words)
-    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    # However frequent a word is, it has only one row per topic by now.
+    total = F.sum("n").over(Window.partitionBy("word"))
     score = F.col("n").cast("double") * F.col("n") / F.col("total")
-    scored = counts.join(totals, "word").withColumn("score", score)
+    scored = counts.withColumn("total", total).withColumn("score", score)
     return leaders(scored, ["topic"], "score", limit)
 
 

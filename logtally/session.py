@@ -55,8 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions read them."""
-    rows.persist()
+    """Keep `rows` cached while several actions read them, in partitions that suit their size."""
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overridden(rows.sparkSession, resizable):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -20,10 +20,12 @@ class PeriodTable:
         self._schema = schema
         self._period = period
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the table's columns of `rows`."""
-        clustered = cluster_for_writing(rows.to(StructType.fromDDL(self._schema)), self._period)
-        clustered.write.mode("append").partitionBy(self._period).parquet(self._root.path)
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add the table's columns of `rows`. To `gather` them gives fewer files, for a shuffle."""
+        rows = rows.to(StructType.fromDDL(self._schema))
+        if gather:
+            rows = cluster_for_writing(rows, self._period)
+        rows.write.mode("append").partitionBy(self._period).parquet(self._root.path)
 
     def read(self) -> DataFrame:
         """The whole table; no rows if nothing was ever added."""

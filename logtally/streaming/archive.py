@@ -36,7 +36,7 @@ class MessageArchive(LogJob):
         if begun.exists():
             dated = dated.join(self.messages.read_periods_of(dated), MESSAGE, "left_anti")
         begun.create()
-        self.messages.append(dated)
+        self.messages.append(dated, gather=False)
 
     def result(self) -> DataFrame:
         return self.messages.read()

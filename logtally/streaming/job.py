@@ -90,7 +90,7 @@ class LogJob(StreamJob):
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log.spark, folder, interval)
         self.log = log
-        self._seen = SeenOffsets(self.spark, self.path("seen"))
+        self._seen = SeenOffsets(log, self.path("seen"))
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:
@@ -100,11 +100,8 @@ class LogJob(StreamJob):
         return self._needed(self.log.stream(self.interval))
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.log.repeats:
-            with self._seen.first_deliveries(rows, batch_id) as messages:
-                self.process(messages, batch_id)
-        else:
-            self.process(rows, batch_id)
+        with self._seen.first_deliveries(rows, batch_id) as new:
+            self.process(new.messages, batch_id)
 
     def _needed(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE, "appended_at", *self.columns)

@@ -58,7 +58,6 @@ class MixedTextJob(StreamJob):
         super().__init__(lines.sparkSession, folder, interval)
         self._lines = lines
         self._log = log
-        self._seen = SeenOffsets(self.spark, self.path("seen"))
 
     def source(self) -> DataFrame:
         lines = _as_texts(self._lines, "line_text", "socket")
@@ -71,12 +70,12 @@ class MixedTextJob(StreamJob):
     @contextmanager
     def new_texts(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The `text` and `origin` of a batch's lines and of its messages that are not repeats."""
-        if not (self._log and self._log.repeats):
+        if self._log is None:
             yield rows.select("text", "origin")
             return
-        from_log = F.col("origin") == "log"
-        with self._seen.first_deliveries(rows.where(from_log), batch_id) as messages:
-            yield messages.unionByName(rows.where(~from_log)).select("text", "origin")
+        seen, from_log = SeenOffsets(self._log, self.path("seen")), F.col("origin") == "log"
+        with seen.first_deliveries(rows.where(from_log), batch_id) as new:
+            yield new.messages.unionByName(rows.where(~from_log)).select("text", "origin")
 
 
 class CombinedWordCount(MixedTextJob):

@@ -8,8 +8,9 @@ periods that it touches.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, interval_no
@@ -17,6 +18,7 @@ from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_block
 from logtally.operators.spreading import Lookup
 from logtally.session import alongside, cached
 from logtally.sinks.period_table import PeriodTable
+from logtally.sources.log import MessageLog
 
 _PERIOD_SECONDS = 10 * MINUTE
 _SCHEMA = (
@@ -24,28 +26,41 @@ _SCHEMA = (
 )
 
 
+class Delivery(NamedTuple):
+    """Distinct messages, and the `offset_blocks` of just those."""
+
+    messages: DataFrame
+    blocks: DataFrame
+
+
 class SeenOffsets:
-    """The offsets that a job has taken so far."""
+    """The offsets that a job has taken from a log so far."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._table = PeriodTable(spark, path, _SCHEMA)
+    def __init__(self, log: MessageLog, path: str) -> None:
+        self._log = log
+        self._table = PeriodTable(log.spark, path, _SCHEMA)
 
     @contextmanager
-    def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[Delivery]:
         """The messages among `rows` that no earlier batch had. They are recorded during the block.
 
-        A batch that is done again ignores what it recorded itself, so it gets the same messages.
+        A batch that is done again ignores what it recorded itself, so it gets the same messages. Of
+        a log that never repeats nothing is recorded; its rows are cached to be fetched only once.
         """
+        if not self._log.repeats:
+            with cached(rows):
+                yield Delivery(rows, offset_blocks(rows))
+            return
         period = interval_no(F.col("appended_at"), _PERIOD_SECONDS)
         blocks = offset_blocks(rows.withColumn("period", period), by=["period"])
         record = blocks.withColumn("batch_id", F.lit(batch_id))
-        with cached(blocks), alongside(self._spark, lambda: self._table.append(record)):
-            messages = rows.distinct()
-            yield self._without_repeats(messages, blocks, batch_id) if batch_id else messages
+        with cached(blocks), alongside(self._log.spark, lambda: self._table.append(record)):
+            delivery = Delivery(rows.distinct(), blocks)
+            yield self._without_repeats(delivery, batch_id) if batch_id else delivery
 
-    def _without_repeats(self, messages: DataFrame, blocks: DataFrame, batch_id: int) -> DataFrame:
+    def _without_repeats(self, delivery: Delivery, batch_id: int) -> Delivery:
         """Masks are compared first, so the texts meet only the few blocks that hold a repeat."""
+        messages, blocks = delivery
         repeats = Lookup(
             self._table.read_periods_of(blocks)
             .where(F.col("batch_id") < batch_id)
@@ -57,8 +72,12 @@ class SeenOffsets:
             BLOCK,
         )
         if not repeats.row_count:
-            return messages
+            return delivery
+
+        def unseen(masked: DataFrame) -> DataFrame:
+            mask = F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull("seen")))
+            return repeats.join(masked, None, "left").where(mask != 0).withColumn("mask", mask)
+
         offset = F.col("msg_offset")
-        marked = repeats.join(messages.withColumn("block", block_of(offset)), None, "left")
-        is_new = F.zeroifnull("seen").bitwiseAND(bit_of(offset)) == 0
-        return marked.where(is_new).select(*messages.columns)
+        singles = messages.withColumns({"block": block_of(offset), "mask": bit_of(offset)})
+        return Delivery(unseen(singles).select(*messages.columns), unseen(blocks))

@@ -11,7 +11,7 @@ from logtally.functions.clock import MINUTE, duration
 from logtally.operators.history import BATCH_COUNTS, count_per_batch, only_words
 from logtally.operators.log import merge_ranges_per_batch, ranges_per_batch
 from logtally.operators.spreading import Lookup
-from logtally.session import cached
+from logtally.session import alongside
 from logtally.settings import LOG_BATCH_SECONDS, SHORT_PREVIEW, SUBSCRIPTION_BATCH_SECONDS
 from logtally.sinks.batch_table import summing
 from logtally.sinks.console import show_leaders
@@ -21,7 +21,7 @@ from logtally.streaming.job import LogJob
 
 
 class BatchWordCount(LogJob):
-    """Keeps the table `counts` of `count_per_batch`, which every view over time starts from."""
+    """Counts the words of each interval. Every view over time starts from its table `counts`."""
 
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log, folder, interval)
@@ -118,11 +118,11 @@ class EventTimeWordCount(LogJob):
             .when(delay > duration(self._tolerance), "late")
             .when(delay < duration(-self._tolerance), "ahead")
         )
-        with cached(messages.withColumn("reason", reason)) as judged:
-            timely = judged.where(F.col("reason").isNull())
-            counts = only_words(count_per_batch(timely, "msg_value", "created_at", self.interval))
+        unfit = messages.where(reason.isNotNull()).withColumn("reason", reason)
+        timely = messages.where(reason.isNull())
+        counts = only_words(count_per_batch(timely, "msg_value", "created_at", self.interval))
+        with alongside(self.spark, lambda: self.set_aside.write(batch_id, unfit)):
             self.counts.write(batch_id, counts.withColumnRenamed("batch_start", "window_start"))
-            self.set_aside.write(batch_id, judged.where(F.col("reason").isNotNull()))
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -153,14 +153,14 @@ class LatestValueWordCount(StreamJob):
         paired = newest.join(old.toDF(*_SENDER, "old_offset", "old_value"), _SENDER, "left")
         is_newer = F.col("old_offset").isNull() | (F.col("msg_offset") > F.col("old_offset"))
         with cached(paired.where(is_newer)) as changes:
-            self.values.write(batch_id, changes)
             added, removed = split_words(F.col("msg_value")), split_words(F.col("old_value"))
             differences = (
                 explode_both(changes, added, removed, ["topic"])
                 .groupBy("topic", "word")
                 .agg(F.sum(F.when(F.col("in_first"), 1).otherwise(-1)).alias("n"))
             )
-            self._counts.write(batch_id, differences.where(F.col("n") != 0))
+            with alongside(self.spark, lambda: self.values.write(batch_id, changes)):
+                self._counts.write(batch_id, differences.where(F.col("n") != 0))
 
     def result(self) -> DataFrame:
         """The occurrences `n` of each word in each topic's current values."""
