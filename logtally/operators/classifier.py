@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from logtally.functions.text import non_empty_words
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
-from logtally.sinks.folders import write_table
 
 # Logarithms are summed in whole units. Such sums don't depend on the order of their terms, so equal
 # texts always score equally.
@@ -47,11 +46,13 @@ class NaiveBayes:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
+        """The model that `save` wrote."""
         return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> "NaiveBayes":
         """Write the model to a new folder and return it as saved."""
-        return NaiveBayes(write_table(self.counts, path))
+        self.counts.write.parquet(path)
+        return self.load(self.counts.sparkSession, path)
 
     def predict(self, rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
         """The `predicted` label for each of `rows`, which `keys` tell apart.

@@ -14,7 +14,6 @@ from logtally.operators.groups import batch_seconds
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges, messages_in_ranges
 from logtally.operators.ordered import (
     COUNTER_SLICES,
-    MICROSECOND_SLICES,
     OFFSET_SLICES,
     exact_percentiles,
     highest,
@@ -60,12 +59,10 @@ def continuity_faults(ranges: DataFrame) -> DataFrame:
 def outages(ranges: DataFrame, groups: DataFrame) -> DataFrame:
     """The pauses between a group's batches in which at least one batch was due."""
     resumed, stopped = F.col("resumed_at"), F.col("stopped_at")
+    times = ranges.select("group_name", F.col("batch_time").alias("resumed_at"))
+    sliced = with_even_slices(times.withColumn("micros", epoch_micros(resumed)), "micros", "slice")
     pauses = with_preceding(
-        ranges.select("group_name", F.col("batch_time").alias("resumed_at")).distinct(),
-        ["group_name"],
-        epoch_micros(resumed),
-        MICROSECOND_SLICES,
-        stopped_at=highest(resumed),
+        sliced.distinct(), ["group_name"], F.col("micros"), ["slice"], stopped_at=highest(resumed)
     )
     intervals = floor_divide(micros_between(stopped, resumed), batch_seconds() * MICROS_PER_SECOND)
     return (
@@ -214,10 +211,11 @@ def read_delays(ranges: DataFrame, log: DataFrame) -> DataFrame:
     taken = epoch_micros(F.col("batch_time")).alias("taken")
     done = ranges.where(_is_done()).select(*READER, "from_offset", "until_offset", taken)
     appends = log.select(*MESSAGE, epoch_micros(F.col("appended_at")).alias("appended"))
+    # The keys include those of both earlier shuffles, so the copies for each group stay in place.
     delays = (
-        join_ranges(done, appends, least="taken")
-        .groupBy("group_name", *MESSAGE, "cell")
-        .agg(F.min(F.col("taken") - F.col("appended")).alias("delay"))
+        join_ranges(done, appends.distinct(), least="taken")
+        .groupBy("group_name", *appends.columns, "cell")
+        .agg((F.min("taken") - F.col("appended")).alias("delay"))
     )
     percentiles = exact_percentiles(
         delays, ["group_name"], "delay", _DELAY_SLICE_BITS, median_us=50, p99_us=99, max_us=100

@@ -99,15 +99,15 @@ def count_in_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
 
 def messages_in_ranges(ranges: DataFrame, log: DataFrame, *columns: str) -> DataFrame:
     """The distinct messages that lie in a range, with the given `columns` of either table."""
-    return join_ranges(ranges, log).select(*MESSAGE, "cell", *columns).distinct().drop("cell")
+    return join_ranges(ranges, log).select(*MESSAGE, *columns).distinct()
 
 
 def join_ranges(ranges: DataFrame, log: DataFrame, least: str | None = None) -> DataFrame:
     """One row per range and row of the log in it, with the columns of both. Repeated rows stay.
 
-    The offsets are cut into cells as wide as a typical range, and the ranges into a piece per cell,
-    which makes this an equi-join. Grouping the result by its `cell` too reuses the join's shuffle.
-    Of pieces that differ only in the column `least`, just the one with its lowest value is joined.
+    The offsets are cut into cells as wide as a typical range, and the ranges into a piece for each
+    `cell`. That makes this an equi-join in which a hot partition has many keys. Of pieces that
+    differ only in the column `least`, just the one with its lowest value is joined.
     """
     start, until, offset = F.col("from_offset"), F.col("until_offset"), F.col("msg_offset")
     ranges = materialize(ranges.where(start < until))

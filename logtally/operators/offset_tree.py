@@ -160,6 +160,21 @@ def corrected_tree(nodes: DataFrame, checked: DataFrame) -> DataFrame:
     return untouched.unionByName(changes.where(F.col("node_data").isNotNull()))
 
 
+def mark_deleted_topics(nodes: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add the `topic` that each node lies at or below, and whether that topic is `deleted`.
+
+    `topics` are those that still exist. One with a slash in its name lies deeper in the tree, and
+    keeps the whole branch that leads to it.
+    """
+    branch = F.nullif(F.regexp_extract("node_path", rf"\A{ROOT_PATH}/([^/]+)", 1), F.lit(""))
+    living = topics.groupBy(F.substring_index("topic", "/", 1).alias("topic")).agg(
+        F.lit(False).alias("deleted")
+    )
+    marked = nodes.withColumn("topic", branch).join(living, "topic", "left")
+    deleted = F.coalesce("deleted", F.col("topic").isNotNull()).alias("deleted")
+    return marked.select(*nodes.columns, "topic", deleted)
+
+
 def upsert_outcomes(before: DataFrame, after: DataFrame, written: DataFrame) -> DataFrame:
     """The tree `after` an upsert, each node marked `created`, `updated` or `kept`.
 

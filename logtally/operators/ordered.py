@@ -23,7 +23,6 @@ Slices = Sequence[int | str]
 # Slice widths, in bits of the position, for the kinds of position that the library orders by.
 OFFSET_SLICES = (16,)
 COUNTER_SLICES = (12,)
-MICROSECOND_SLICES = (24,)
 
 _EVEN_SLICES_PER_CORE = 4
 _MOST_EVEN_SLICES = 2**14

@@ -36,7 +36,8 @@ class Lookup:
     def join(self, rows: DataFrame, spread: Column | None, how: str = "inner") -> DataFrame:
         """`rows` joined to the table.
 
-        `spread` is anything that varies among a key's rows, or None if no key can be hot.
+        `spread` is anything that varies among a key's rows. It is None for keys so narrow that only
+        copies of one row can make them hot, which Spark's own skew join splits.
         """
         if self._fits:
             return rows.join(F.broadcast(self._table), self._keys, how)

@@ -6,13 +6,16 @@ They are computed when the stream has caught up, so a late message corrects ever
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.functions.clock import MINUTE
+from logtally.keys import PARTITION
 from logtally.operators import history
 from logtally.operators.counting import leaders
-from logtally.operators.log import with_commit_record
+from logtally.operators.log import planned_ranges, with_commit_record
+from logtally.operators.offset_tree import starts_for
 from logtally.session import work_folder
 from logtally.settings import LOG_BATCH_SECONDS, LONG_PREVIEW, SHORT_PREVIEW
 from logtally.sinks.folders import write_table
 from logtally.sources.log import FileLog
+from logtally.sources.tables import read_table
 from logtally.streaming.per_batch import BatchLedger, BatchWordCount
 
 
@@ -36,6 +39,12 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None =
     return with_commit_record(_ranges(spark, data_dir, output).drop("null_values"))
 
 
+def planned_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken chain of ranges from the stored offsets on, with idle partitions' empty ones."""
+    ranges, nodes = _ranges(spark, data_dir), read_table(spark, data_dir, "offset_nodes")
+    return planned_ranges(ranges, starts_for(ranges.select(*PARTITION).distinct(), nodes))
+
+
 def batch_top_words(spark: SparkSession, data_dir: str, limit: int = LONG_PREVIEW) -> DataFrame:
     """The most frequent words of each five-second batch."""
     counts = history.only_words(_counts(spark, data_dir, LOG_BATCH_SECONDS))

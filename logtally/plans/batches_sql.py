@@ -1,6 +1,6 @@
 """The results of `batches`, stated in DuckDB's SQL."""
 
-from logtally.plans.shared_sql import LOG_WORDS, MESSAGES, batch_counts, batch_of
+from logtally.plans.shared_sql import LOG_WORDS, MESSAGES, STARTS, batch_counts, batch_of
 
 BATCH_RECORD_COUNTS_SQL = f"""
 WITH {MESSAGES}
@@ -23,6 +23,20 @@ SELECT {batch_of("appended_at", 5)} AS batch_start, topic, partition_no,
 FROM messages GROUP BY batch_start, topic, partition_no
 """
 
+PLANNED_BATCH_RANGES_SQL = f"""
+WITH {STARTS},
+ends AS (
+    SELECT topic, partition_no, {batch_of("appended_at", 5)} AS batch, max(msg_offset) + 1 AS reach
+    FROM log_messages GROUP BY ALL
+),
+asked AS (SELECT *, unnest((SELECT list(DISTINCT batch) FROM ends)) AS batch_start FROM starts)
+SELECT batch_start, topic, partition_no,
+    greatest(start_offset, max(reach) FILTER (batch < batch_start)) AS from_offset,
+    greatest(start_offset, max(reach) FILTER (batch <= batch_start)) AS until_offset
+FROM asked JOIN ends USING (topic, partition_no)
+GROUP BY batch_start, topic, partition_no, start_offset
+"""
+
 BATCH_TOP_WORDS_SQL = f"""
 WITH {LOG_WORDS}, {batch_counts(5)}
 SELECT batch_start,

@@ -42,6 +42,21 @@ def stored_offset_check(spark: SparkSession, data_dir: str, output: str | None =
     return checked
 
 
+def prune_offset_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a copy of the store without the branches of topics that the log no longer has.
+
+    Otherwise a topic that is created again would be read from its predecessor's offsets.
+    """
+    nodes, listing, messages = read_tables(
+        spark, data_dir, "offset_nodes", "topic_partitions", "log_messages"
+    )
+    topics = listing.select("topic").union(messages.select("topic"))
+    marked = materialize(offset_tree.mark_deleted_topics(nodes, topics))
+    kept = marked.where("NOT deleted").select(*nodes.columns)
+    write_table(kept, output or work_folder(spark, "prune_offset_store"))
+    return marked
+
+
 def parse_offset_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -59,6 +59,17 @@ LEFT JOIN (SELECT *, true AS listed FROM topic_partitions) USING (topic, partiti
 WHERE usable
 """
 
+PRUNE_OFFSET_STORE_SQL = """
+WITH topics AS (SELECT topic AS name FROM topic_partitions UNION SELECT topic FROM log_messages)
+SELECT *,
+    topic IS NOT NULL AND topic NOT IN (SELECT split_part(name, '/', 1) FROM topics) AS deleted
+FROM (
+    SELECT *, CASE WHEN starts_with(node_path, '/offsets/')
+        THEN nullif(split_part(node_path, '/', 3), '') END AS topic
+    FROM offset_nodes
+)
+"""
+
 PARSE_OFFSET_RECORDS_SQL = """
 WITH checked AS (
     SELECT DISTINCT commit_id, group_name, string_split(record_text, ',') AS f,

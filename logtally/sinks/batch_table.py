@@ -18,9 +18,10 @@ from logtally.sources.tables import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# Every 16 batches are merged into one folder, every 16 of those into one, and so on. A reader
-# opens few folders, and a row is rewritten only a logarithmic number of times.
+# Every 16 batches are merged into one folder, every 16 of those into one, and those once more. A
+# reader opens few folders, and no batch ever has to rewrite a long history.
 FAN_IN = 16
+_WIDEST_SPAN = FAN_IN**3
 
 
 class BatchTable:
@@ -71,7 +72,7 @@ class BatchTable:
     def _compact(self, batch_id: int) -> None:
         """Merge batches before `batch_id`; a job that has reached it won't do them again."""
         span = 1
-        while batch_id and batch_id % (span * FAN_IN) == 0:
+        while batch_id and batch_id % (span * FAN_IN) == 0 and span < _WIDEST_SPAN:
             span *= FAN_IN
         if span > 1:
             parts = [part for part in _parts(self._root, batch_id) if part.first >= batch_id - span]

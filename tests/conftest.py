@@ -3,10 +3,10 @@ import os
 import pytest
 
 from logtally.operators.spreading import BROADCAST_LIMIT_SETTING
-from logtally.session import SHARED_FOLDER_SETTING, build_session, overridden
-from logtally.sources.tables import BATCH_BYTES_SETTING
+from logtally.session import SHARED_FOLDER_SETTING, build_session
+from logtally.sources.tables import BATCH_BYTES_SETTING, SCHEMAS
 from tests.awkward import write_awkward_tables
-from tests.support import Inbox
+from tests.support import Inbox, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,20 +25,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def strained_spark(spark):
-    """The session as large data would drive it: no broadcasts, and a batch for every file.
+    """A session that acts as with large data: no broadcasts, and a batch for every file.
 
     Its time zone is one with an odd offset and summer time, on which no result may depend.
     """
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        BATCH_BYTES_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Australia/Lord_Howe",
-    }
-    with overridden(spark, settings):
-        yield spark
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +56,11 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
 @pytest.fixture
 def folder(tmp_path):
     """A path for a job's checkpoint and tables that doesn't exist yet."""

@@ -1,5 +1,6 @@
 """Every ready-made query against the DuckDB statement that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -26,17 +27,49 @@ WITHOUT_SQL = {
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-def statement_of(name: str) -> str:
+def compare(name: str, spark, data_dir: str) -> int:
+    """Run a query, check it against its statement if it has one, and return its number of rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in WITHOUT_SQL:
+        return len(result.collect())
     statements = import_module(f"{QUERIES[name].__module__}_sql")
-    return getattr(statements, f"{name.upper()}_SQL")
+    return assert_matches_sql(result, getattr(statements, f"{name.upper()}_SQL"), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, strained_spark, small_dir, awkward_dir, empty_dir):
+    """Those of the selected tests, run side by side, as a small query leaves most cores idle."""
+    inputs = {
+        test_sample_tables: (spark, small_dir),
+        test_awkward_tables_in_several_batches_without_broadcasts: (strained_spark, awkward_dir),
+        test_empty_tables: (spark, empty_dir),
+    }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            test: pool.submit(compare, test.callspec.params["name"], *inputs[test.function])
+            for test in request.session.items
+            if test.function in inputs
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def comparison(request, comparisons):
+    return comparisons[request.node]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), statement_of(name), small_dir)
+def test_sample_tables(comparison, name):
+    comparison.result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_in_several_batches_without_broadcasts(strained_spark, awkward_dir, name):
-    result = QUERIES[name](strained_spark, awkward_dir)
-    assert assert_matches_sql(result, statement_of(name), awkward_dir) > 0
+def test_awkward_tables_in_several_batches_without_broadcasts(comparison, name):
+    assert comparison.result() > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(comparison, name):
+    # The whole log still has a vocabulary, and the clock still strikes until it has been quiet.
+    least = {"approx_distinct_words": 1, "wall_clock_word_count": 2}.get(name)
+    assert comparison.result() >= least if least else comparison.result() == 0
