@@ -25,7 +25,7 @@ class Lookup:
         self._keys = list(keys)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self.row_count, size = _rows_and_bytes(table)
-        self._fits = size <= int(limit)
+        self.is_broadcast = size <= int(limit)
 
     def by(self, keys: Sequence[str]) -> "Lookup":
         """The same table under other keys, without measuring it again."""
@@ -39,7 +39,7 @@ class Lookup:
         `spread` is anything that varies among a key's rows. It is None for keys so narrow that only
         copies of one row can make them hot, which Spark's own skew join splits.
         """
-        if self._fits:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
         # The hints keep Spark from broadcasting after all, on an estimate that is too low.
         table = self._table.hint("merge")

@@ -6,7 +6,7 @@ carries the time of its original, the bits are laid out by that time, and a batc
 periods that it touches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, interval_no
 from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
+from logtally.operators.repeats import blocks_with_repeats, drop_repeats
 from logtally.operators.spreading import Lookup
 from logtally.session import alongside, cached
 from logtally.sinks.period_table import PeriodTable
 from logtally.sources.log import MessageLog
 
+Filter = Callable[[DataFrame], DataFrame]
+
 _PERIOD_SECONDS = 10 * MINUTE
 _SCHEMA = (
     "topic string, partition_no int, block bigint, mask bigint, batch_id bigint, period bigint"
@@ -41,24 +44,29 @@ class SeenOffsets:
         self._table = PeriodTable(log.spark, path, _SCHEMA)
 
     @contextmanager
-    def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[Delivery]:
-        """The messages among `rows` that no earlier batch had. They are recorded during the block.
+    def first_deliveries(
+        self, batch: DataFrame, batch_id: int, wanted: Filter | None = None
+    ) -> Iterator[Delivery]:
+        """The `wanted` messages of a batch that no earlier one had, recorded during the block.
 
         A batch that is done again ignores what it recorded itself, so it gets the same messages. Of
         a log that never repeats nothing is recorded; its rows are cached to be fetched only once.
         """
+        spark, rows = self._log.spark, wanted(batch) if wanted else batch
         if not self._log.repeats:
             with cached(rows):
                 yield Delivery(rows, offset_blocks(rows))
             return
         period = interval_no(F.col("appended_at"), _PERIOD_SECONDS)
-        blocks = offset_blocks(rows.withColumn("period", period), by=["period"])
+        blocks = blocks_with_repeats(rows.withColumn("period", period), by=["period"])
         record = blocks.withColumn("batch_id", F.lit(batch_id))
-        with cached(blocks), alongside(self._log.spark, lambda: self._table.append(record)):
-            delivery = Delivery(rows.distinct(), blocks)
-            yield self._without_repeats(delivery, batch_id) if batch_id else delivery
+        # A batch that few tasks read is small, and shuffling it gives the idle cores a share.
+        is_small = batch.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        with cached(blocks), alongside(spark, lambda: self._table.append(record)):
+            delivery = Delivery(rows.distinct() if is_small else drop_repeats(rows, blocks), blocks)
+            yield self._unseen(delivery, batch_id) if batch_id else delivery
 
-    def _without_repeats(self, delivery: Delivery, batch_id: int) -> Delivery:
+    def _unseen(self, delivery: Delivery, batch_id: int) -> Delivery:
         """Masks are compared first, so the texts meet only the few blocks that hold a repeat."""
         messages, blocks = delivery
         repeats = Lookup(

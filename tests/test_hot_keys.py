@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logtally.operators import ordered
 from logtally.operators.counting import count_words, leaders
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges, messages_in_ranges
+from logtally.operators.repeats import blocks_with_repeats, drop_repeats
 from logtally.operators.spreading import BROADCAST_LIMIT_SETTING, Lookup, expand
 from logtally.plans import log as log_plans
 from logtally.session import overridden
@@ -110,6 +111,22 @@ def test_only_the_least_of_equal_ranges_meets_the_log(spark):
     assert rows_of(join_ranges(ranges, log, least="id"), "msg_offset", "id") == [(1, 5), (199, 5)]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_repeats_are_dropped_however_often_they_come(request, session):
+    copies = dict.fromkeys(range(-64, 320), 1) | {-1: 2, 0: 2, 63: 2, 70: 3, 130: 4, 200: 999}
+    rows = [message(offset, str(offset)) for offset in Counter(copies).elements()]
+    log = frame(request.getfixturevalue(session), "log_messages", rows)
+    blocks = blocks_with_repeats(log)
+    marked = blocks.select("block", F.bit_count("repeated"))
+    assert rows_of(marked) == [(-1, 1), (0, 2), (1, 64), (2, 64), (3, 64), (4, 0)]
+    assert rows_of(drop_repeats(log, blocks)) == sorted(set(rows))
+
+
+def test_a_log_without_repeats_is_not_shuffled(spark, capsys):
+    log = frame(spark, "log_messages", map(message, range(100)))
+    assert "Exchange" not in plan_of(drop_repeats(log, blocks_with_repeats(log)), capsys)
+
+
 def test_a_count_reads_one_column_and_shuffles_only_partial_sums(spark, small_dir, capsys):
     plan = plan_of(count_words(read_table(spark, small_dir, "socket_lines"), "line_text"), capsys)
     assert "ReadSchema: struct<line_text:string>" in plan

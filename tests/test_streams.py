@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtally.plans import streams
+from logtally.session import overridden
+from logtally.sources.log import FileLog
 from logtally.sources.tables import stream_table
 from logtally.streaming.archive import MessageArchive
 from logtally.streaming.lines import LineWordCount
@@ -65,6 +67,16 @@ def test_a_batch_that_is_done_again_counts_once(inbox, folder, job_type, columns
     assert rows_of(job_type(inbox.log, folder).run().result(), *columns) == expected
 
 
+def test_batches_that_all_cores_read_drop_repeats_within_and_between_them(spark, inbox, folder):
+    files = spark.sparkContext.defaultParallelism
+    for first in range(2 * files):
+        inbox.deliver(*(message(n, "a", second=400 * n) for n in (first, first + 1)))
+    job = BatchWordCount(FileLog(spark, inbox.log.path, max_files=files), folder)
+    with overridden(spark, {"spark.sql.files.minPartitionNum": str(2 * files)}):
+        counts = job.run().result()
+    assert rows_of(counts) == [(at(400 * n), "a", 1) for n in range(2 * files + 1)]
+
+
 def test_the_archive_is_a_plain_table_with_a_folder_per_day(spark, inbox, folder):
     inbox.deliver(message(0, "a\nb"), message(1, None, second=12 * 3600, key=""))
     path = MessageArchive(inbox.log, folder).run().path("messages")
