@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtally.cli.arguments import add_command
 from logtally.keys import MESSAGE
 from logtally.operators.classifier import NaiveBayes
-from logtally.operators.log import distinct_messages
+from logtally.operators.repeats import distinct_messages
 from logtally.operators.sketches import CountMin
 from logtally.sinks.folders import require_new, write_table
 from logtally.sinks.word_totals import ShardedTotals

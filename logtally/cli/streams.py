@@ -82,6 +82,8 @@ def count_topics(spark: SparkSession, args: Namespace) -> None:
 
     Progress is saved under the group's name, so a group that starts again goes on where it stopped.
     """
+    if args.reset == "largest" and not args.source.startswith(_KAFKA):
+        raise ValueError("Files are always read from the oldest; --reset largest needs Kafka.")
     topics = parse_topics(args.topics)
     members = spark.createDataFrame(
         [(args.group, topic) for topic in topics], "group_name string, topic string"

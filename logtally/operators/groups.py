@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.offsets import resets_to_earliest, split_topics
-from logtally.keys import PARTITION, READER
+from logtally.keys import MESSAGE, PARTITION, READER
 from logtally.operators.counting import count_words
 from logtally.operators.graph import connected_components
 from logtally.operators.log import partition_bounds, partition_sizes
 from logtally.operators.offset_ranges import Backlog, messages_in_ranges
 from logtally.operators.offset_sets import block_of, count_messages
 from logtally.operators.offset_tree import starts_for
+from logtally.operators.repeats import distinct_messages
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 from logtally.settings import LOG_BATCH_SECONDS
@@ -147,22 +148,34 @@ def count_unread_words(readers: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def mark_needed(log: DataFrame, groups: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add `keep_from`, the position of the partition's slowest subscriber, and `needed`."""
-    readers = positions(groups, offsets, log.select(*PARTITION).distinct())
-    slowest = readers.groupBy(*PARTITION).agg(F.min("next_offset").alias("keep_from"))
-    offset = F.col("msg_offset")
-    marked = Lookup(materialize(slowest), PARTITION).join(log, block_of(offset), "left")
-    return marked.fillna({"keep_from": 0}).withColumn("needed", offset >= F.col("keep_from"))
-
-
-def trim_summary(marked: DataFrame) -> DataFrame:
-    """Per partition, how many messages of `mark_needed` are `dropped` and how many `kept`."""
-    counts = count_messages(marked, [*PARTITION, "keep_from", "needed"])
-    kept = F.sum(F.when(F.col("needed"), F.col("messages")).otherwise(0))
-    return counts.groupBy(*PARTITION, "keep_from").agg(
-        (F.sum("messages") - kept).alias("dropped"), kept.alias("kept")
-    )
+class Retention:
+    """What a log must keep: each partition from the position of its slowest subscriber on."""
+
+    def __init__(self, log: DataFrame, groups: DataFrame, offsets: DataFrame) -> None:
+        self._log = log
+        readers = positions(groups, offsets, log.select(*PARTITION).distinct())
+        slowest = readers.groupBy(*PARTITION).agg(F.min("next_offset").alias("keep_from"))
+        self._slowest = Lookup(materialize(slowest), PARTITION)
+
+    def kept(self) -> DataFrame:
+        """The messages that are still needed, each once and unchanged."""
+        content = [name for name in self._log.columns if name not in MESSAGE]
+        return distinct_messages(
+            self._log, *content, wanted=lambda log: self._marked(log).where("needed")
+        )
+
+    def summary(self) -> DataFrame:
+        """Per partition its `keep_from`, and how many messages are `dropped` and `kept`."""
+        counts = count_messages(self._marked(self._log), [*PARTITION, "keep_from", "needed"])
+        kept = F.sum(F.when(F.col("needed"), F.col("messages")).otherwise(0))
+        return counts.groupBy(*PARTITION, "keep_from").agg(
+            (F.sum("messages") - kept).alias("dropped"), kept.alias("kept")
+        )
+
+    def _marked(self, log: DataFrame) -> DataFrame:
+        offset = F.col("msg_offset")
+        marked = self._slowest.join(log, block_of(offset), "left").fillna({"keep_from": 0})
+        return marked.withColumn("needed", offset >= F.col("keep_from"))
 
 
 def linked_sets(groups: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A log may repeat rows. Rows with the same partition and offset are copies of one message.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.aggregates import best_of
@@ -13,15 +13,11 @@ from logtally.functions.text import decode_utf8, is_utf8
 from logtally.keys import MESSAGE, PARTITION
 from logtally.operators.offset_sets import BLOCK_SIZE, bits_from, last_offset_in, offset_blocks
 from logtally.operators.ordered import COUNTER_SLICES, highest, with_preceding
+from logtally.operators.repeats import distinct_messages
 from logtally.operators.timeline import Timeline
 from logtally.session import materialize
 
 
-def distinct_messages(log: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each message once, with its partition, its offset and only the given further columns."""
-    return log.select(*MESSAGE, *columns).distinct()
-
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Raw keys and values as text. Bad bytes are replaced and flagged, never fatal."""
     key, value = F.col("key_bytes"), F.col("value_bytes")

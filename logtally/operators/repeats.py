@@ -4,13 +4,27 @@
 are repeated, and only those are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.keys import MESSAGE
 from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
-from logtally.operators.spreading import Lookup
+from logtally.operators.spreading import Lookup, is_large
+from logtally.session import materialize
+
+Filter = Callable[[DataFrame], DataFrame]
+
+
+def distinct_messages(
+    log: DataFrame, *columns: str | Column, wanted: Filter | None = None
+) -> DataFrame:
+    """Each `wanted` message of a stored log once, with its place and the given further columns."""
+    rows = (wanted(log) if wanted else log).select(*MESSAGE, *columns)
+    if not is_large(log):
+        return rows.distinct()
+    return drop_repeats(rows, materialize(blocks_with_repeats(rows).where("repeated != 0")))
 
 
 def blocks_with_repeats(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

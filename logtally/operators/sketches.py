@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import micros_between
 from logtally.functions.text import split_words
-from logtally.operators.log import distinct_messages
+from logtally.operators.repeats import distinct_messages
+from logtally.session import materialize, overridden
 
 # 2**13 registers give a standard error of 1.2% in at most 8 kB.
 _REGISTER_BITS = 13
 # A KLL sketch of this size is right to 0.3 percentage points of rank with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 1000
+# Beyond 128 groups a task would sort its input instead of keeping their sketches in memory. This
+# many of the sketches here fit in about 100 MB.
+_SKETCHES_PER_TASK = 4096
+
+
+def _sketch_per_topic(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    limit = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_PER_TASK)}
+    with overridden(rows.sparkSession, limit):
+        return materialize(rows.groupBy("topic").agg(*aggregates))
 
 
 def vocabulary_sizes(messages: DataFrame) -> DataFrame:
@@ -22,16 +32,10 @@ def vocabulary_sizes(messages: DataFrame) -> DataFrame:
     The row with a null topic covers the whole log and is the union of the topics' sketches.
     """
     word = F.col("word")
-    # Spark sorts the input of sketches once a task has many groups. That is cheap for words whose
-    # messages are in order already. Hashes keep the rows small, and the empty word in the sketch.
-    hashes = (
-        messages.sortWithinPartitions("topic")
-        .select("topic", F.explode_outer(split_words(F.col("msg_value"))).alias("word"))
-        .select("topic", F.when(word.isNotNull(), F.xxhash64(word)).alias("hash"))
-    )
-    topics = hashes.groupBy("topic").agg(
-        F.count("hash").alias("n"), F.hll_sketch_agg("hash", _REGISTER_BITS).alias("sketch")
-    )
+    words = messages.select("topic", F.explode_outer(split_words(F.col("msg_value"))).alias("word"))
+    # The sketch would ignore the empty word, but not its hash.
+    sketch = F.hll_sketch_agg(F.when(word.isNotNull(), F.xxhash64(word)), _REGISTER_BITS)
+    topics = _sketch_per_topic(words, F.count(word).alias("n"), sketch.alias("sketch"))
     whole = topics.agg(
         F.zeroifnull(F.sum("n")).alias("n"), F.hll_union_agg("sketch").alias("sketch")
     )
@@ -45,13 +49,10 @@ def vocabulary_sizes(messages: DataFrame) -> DataFrame:
 def append_delay_quantiles(log: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per topic and percent (`pct`), one of the delays from sender to log at about that rank."""
     delay = micros_between(F.col("created_at"), F.col("appended_at")).alias("delay")
-    topics = (
-        distinct_messages(log.where(F.col("created_at").isNotNull()), delay)
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("messages"),
-            F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+    topics = _sketch_per_topic(
+        distinct_messages(log.where(F.col("created_at").isNotNull()), delay),
+        F.count("*").alias("messages"),
+        F.kll_sketch_agg_bigint("delay", _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     ranks = F.lit([percent / 100 for percent in percents])
     quantiles = F.arrays_zip(

@@ -58,6 +58,14 @@ def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
     return table.agg(F.count("*"), F.zeroifnull(F.sum(row_size))).first()
 
 
+def is_large(scan: DataFrame) -> bool:
+    """Whether reading an input takes more tasks than there are cores.
+
+    A smaller one is cheap to shuffle, and gains from being spread evenly.
+    """
+    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
 def deal_out(rows: DataFrame) -> DataFrame:
     """Give every core an equal number of rows, ahead of a step that makes much of each."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -82,7 +82,6 @@ def group_resume_word_count(
 def consumed_log_trim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the log without the messages that all subscribers have passed; the old one stays."""
     settings, messages = read_tables(spark, data_dir, "consumer_groups", "log_messages")
-    marked = groups.mark_needed(messages, settings, _committed(spark, data_dir))
-    kept = marked.where("needed").select(*messages.columns).distinct()
-    write_table(kept, output or work_folder(spark, "consumed_log_trim"))
-    return groups.trim_summary(marked)
+    retention = groups.Retention(messages, settings, _committed(spark, data_dir))
+    write_table(retention.kept(), output or work_folder(spark, "consumed_log_trim"))
+    return retention.summary()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.functions.clock import MINUTE
 from logtally.operators import forecast, log, pacing, sketches
 from logtally.operators.offset_tree import Resume, stored_starts
+from logtally.operators.repeats import distinct_messages
 from logtally.settings import LOG_BATCH_SECONDS, MAX_RATE
 from logtally.sources.tables import read_table, read_tables
 
@@ -17,7 +18,7 @@ def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages at or after the stored offsets."""
     messages, nodes = read_tables(spark, data_dir, "log_messages", "offset_nodes")
-    return log.distinct_messages(Resume(stored_starts(nodes))(messages), "msg_key", "msg_value")
+    return distinct_messages(messages, "msg_key", "msg_value", wanted=Resume(stored_starts(nodes)))
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.keys import MESSAGE
 from logtally.operators.classifier import NaiveBayes
-from logtally.operators.log import distinct_messages
+from logtally.operators.repeats import distinct_messages
 from logtally.operators.themes import theme_mix
 from logtally.session import work_folder
 from logtally.sources.tables import read_table, read_texts
@@ -20,9 +20,9 @@ def topic_family_classifier(
 
     A topic's family is its name up to the first dot. Every fifth offset is kept out of training.
     """
-    log = read_table(spark, data_dir, "log_messages").where(F.trim("msg_value") != "")
+    log = distinct_messages(read_table(spark, data_dir, "log_messages"), "msg_value")
     family = F.substring_index("topic", ".", 1)
-    messages = distinct_messages(log, "msg_value").withColumn("family", family)
+    messages = log.where(F.trim("msg_value") != "").withColumn("family", family)
     held_out = F.col("msg_offset") % _HOLD_OUT_EVERY == 0
     model = NaiveBayes.fit(messages.where(~held_out), "msg_value", "family")
     saved = model.save(output or work_folder(spark, "topic_family_classifier"))

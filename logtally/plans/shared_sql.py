@@ -14,6 +14,7 @@ def words_of(text: str) -> str:
 
 
 def non_empty_words_of(text: str) -> str:
+    """The list of non-empty pieces between spaces."""
     return f"list_filter(string_split({text}, ' '), lambda piece: piece <> '')"
 
 
@@ -24,6 +25,7 @@ def lines_of(text: str) -> str:
 
 
 def batch_of(time: str, seconds: int) -> str:
+    """The start of the clock-aligned interval that holds a time."""
     return f"time_bucket(INTERVAL {seconds} SECOND, {time}, TIMESTAMP '1970-01-01')"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import history, sketches, vocabulary
 from logtally.operators.counting import count_words
-from logtally.operators.log import distinct_messages
+from logtally.operators.repeats import distinct_messages
 from logtally.session import work_folder
 from logtally.settings import LOG_BATCH_SECONDS
 from logtally.sinks.folders import write_table

@@ -43,6 +43,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table `name`."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -62,6 +63,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of `names`."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -73,6 +75,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name` as a stream of its files."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 

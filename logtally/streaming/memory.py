@@ -6,7 +6,7 @@ carries the time of its original, the bits are laid out by that time, and a batc
 periods that it touches.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, interval_no
 from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
-from logtally.operators.repeats import blocks_with_repeats, drop_repeats
-from logtally.operators.spreading import Lookup
+from logtally.operators.repeats import Filter, blocks_with_repeats, drop_repeats
+from logtally.operators.spreading import Lookup, is_large
 from logtally.session import alongside, cached
 from logtally.sinks.period_table import PeriodTable
 from logtally.sources.log import MessageLog
 
-Filter = Callable[[DataFrame], DataFrame]
-
 _PERIOD_SECONDS = 10 * MINUTE
 _SCHEMA = (
     "topic string, partition_no int, block bigint, mask bigint, batch_id bigint, period bigint"
@@ -60,10 +58,9 @@ class SeenOffsets:
         period = interval_no(F.col("appended_at"), _PERIOD_SECONDS)
         blocks = blocks_with_repeats(rows.withColumn("period", period), by=["period"])
         record = blocks.withColumn("batch_id", F.lit(batch_id))
-        # A batch that few tasks read is small, and shuffling it gives the idle cores a share.
-        is_small = batch.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
         with cached(blocks), alongside(spark, lambda: self._table.append(record)):
-            delivery = Delivery(rows.distinct() if is_small else drop_repeats(rows, blocks), blocks)
+            messages = drop_repeats(rows, blocks) if is_large(batch) else rows.distinct()
+            delivery = Delivery(messages, blocks)
             yield self._unseen(delivery, batch_id) if batch_id else delivery
 
     def _unseen(self, delivery: Delivery, batch_id: int) -> Delivery:

@@ -87,6 +87,7 @@ class CountFeed(Consumer):
             draft.rename(published)
 
     def follow_counts(self) -> DataFrame:
+        """The stream of the published counts (`word`, `n`)."""
         batches = f"{escape_glob(self._feed().path)}/*"
         return self.spark.readStream.schema("word string, n bigint").parquet(batches)
 
@@ -132,6 +133,11 @@ class RunningWordCount:
         """The totals as they are now; later batches don't show in the returned DataFrame."""
         return self.state.result()
 
+    def beside(self, earlier: DataFrame, name: str) -> DataFrame:
+        """Each word's total in an `earlier` result, as the column `name`, and its `total` now."""
+        then = earlier.withColumnRenamed("total", name)
+        return then.join(self.result(), "word", "right").fillna({name: 0})
+
 
 class HeavyWordCount(LogJob):
     """Tracks the most frequent words; of the words it carries only a `summary` of fixed size."""

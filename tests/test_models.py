@@ -112,3 +112,9 @@ def test_planted_themes_are_found_and_mixed(spark, tmp_path):
     assert all(mixes[f"{stem}/{n}"][stem] > 0.9 for stem in planted for n in range(30))
     assert min(mixes["both"]["sea"], mixes["both"]["farm"]) > 0.3
     assert mixes["blank"] == mixes["missing"] == {None: 1}
+
+
+@pytest.mark.parametrize("files", [1, 12])
+def test_equal_texts_have_a_single_theme(spark, tmp_path, files):
+    data = data_folder(tmp_path, text_files=[(str(n), at(0), "same words") for n in range(files)])
+    assert rows_of(models.file_themes(spark, data), "theme", "share") == [(0, 1)] * files

@@ -5,7 +5,9 @@ from importlib import import_module
 
 import pytest
 
+from logtally.operators.spreading import is_large
 from logtally.plans.catalog import all_queries
+from logtally.sources.tables import read_table
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -73,3 +75,12 @@ def test_empty_tables(comparison, name):
     # The whole log still has a vocabulary, and the clock still strikes until it has been quiet.
     least = {"approx_distinct_words": 1, "wall_clock_word_count": 2}.get(name)
     assert comparison.result() >= least if least else comparison.result() == 0
+
+
+@pytest.mark.parametrize("name", ["resume_messages", "partition_skew", "direct_word_count"])
+def test_a_log_so_large_that_only_its_repeats_are_shuffled(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.files.minPartitionNum", 2 * spark.sparkContext.defaultParallelism)
+    assert is_large(read_table(session, awkward_dir, "log_messages"))
+    assert compare(name, session, awkward_dir) > 0

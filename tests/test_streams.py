@@ -67,8 +67,8 @@ def test_a_batch_that_is_done_again_counts_once(inbox, folder, job_type, columns
     assert rows_of(job_type(inbox.log, folder).run().result(), *columns) == expected
 
 
-def test_batches_that_all_cores_read_drop_repeats_within_and_between_them(spark, inbox, folder):
-    files = spark.sparkContext.defaultParallelism
+def test_large_batches_drop_repeats_within_and_between_them(spark, inbox, folder):
+    files = spark.sparkContext.defaultParallelism + 1
     for first in range(2 * files):
         inbox.deliver(*(message(n, "a", second=400 * n) for n in (first, first + 1)))
     job = BatchWordCount(FileLog(spark, inbox.log.path, max_files=files), folder)
