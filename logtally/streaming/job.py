@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -38,6 +39,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.interval = interval
+        # Held by a batch or by `stop`, so that the one never cuts into the other.
+        self._turn = threading.Lock()
+        self._last_handled: int | None = None
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -55,7 +59,7 @@ class StreamJob(ABC):
         """Read what is there and end or, with `follow`, look for more every `interval` seconds."""
         writer = (
             self.source()
-            .writeStream.foreachBatch(self.on_batch)
+            .writeStream.foreachBatch(self._handle_unless_stopping)
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
         )
@@ -63,6 +67,13 @@ class StreamJob(ABC):
             return writer.trigger(processingTime=f"{self.interval} seconds").start()
         return writer.trigger(availableNow=True).start()
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop what `start` returned, once the batch at hand is finished and checkpointed."""
+        with self._turn:
+            while query.isActive and not self._is_checkpointed():
+                time.sleep(_STOP_SECONDS)
+            query.stop()
+
     def run(self, follow: bool = False, until: StopCondition | None = None) -> Self:
         """Start, wait for the end, a failure or `until` to hold, and leave nothing running."""
         run_jobs([self], follow, until)
@@ -76,6 +87,19 @@ class StreamJob(ABC):
         """A table inside the job's folder."""
         return BatchTable(self.spark, self.path(name), schema, merge)
 
+    def _handle_unless_stopping(self, rows: DataFrame, batch_id: int) -> None:
+        if not self._turn.acquire(blocking=False):
+            raise InterruptedError(f"The job is stopping; batch {batch_id} awaits its next start.")
+        try:
+            self.on_batch(rows, batch_id)
+            self._last_handled = batch_id
+        finally:
+            self._turn.release()
+
+    def _is_checkpointed(self) -> bool:
+        commit = Folder(self.spark, self.path(f"checkpoint/commits/{self._last_handled}"))
+        return self._last_handled is None or commit.exists()
+
 
 class LogJob(StreamJob):
     """A job whose `process` gets every message of a log in exactly one batch.
@@ -115,7 +139,7 @@ def run_jobs(
         queries = []
         for job in jobs:
             queries.append(job.start(follow))
-            running.callback(_stop_between_batches, queries[-1])
+            running.callback(job.stop, queries[-1])
         while queries and not (until and until()):
             queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
 
@@ -124,16 +148,3 @@ def after(seconds: float) -> StopCondition:
     """An `until` that holds once that many seconds have passed."""
     deadline = time.monotonic() + seconds
     return lambda: time.monotonic() >= deadline
-
-
-def _stop_between_batches(query: StreamingQuery) -> None:
-    """Let the batch at hand finish, so that stopping leaves no work to be done again."""
-    done = _last_batch_id(query)
-    while query.isActive and query.status["isTriggerActive"] and _last_batch_id(query) == done:
-        time.sleep(_STOP_SECONDS)
-    query.stop()
-
-
-def _last_batch_id(query: StreamingQuery) -> int | None:
-    progress = query.lastProgress
-    return progress.batchId if progress else None
