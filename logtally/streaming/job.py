@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.filesystem import Folder
 from logtally.keys import MESSAGE
 from logtally.settings import LOG_BATCH_SECONDS
 from logtally.sinks.batch_table import BatchTable, Merge
@@ -70,9 +71,11 @@ class StreamJob(ABC):
     def stop(self, query: StreamingQuery) -> None:
         """Stop what `start` returned, once the batch at hand is finished and checkpointed."""
         with self._turn:
-            while query.isActive and not self._is_checkpointed():
-                time.sleep(_STOP_SECONDS)
-            query.stop()
+            try:
+                while query.isActive and not self._is_checkpointed():
+                    time.sleep(_STOP_SECONDS)
+            finally:
+                query.stop()
 
     def run(self, follow: bool = False, until: StopCondition | None = None) -> Self:
         """Start, wait for the end, a failure or `until` to hold, and leave nothing running."""
