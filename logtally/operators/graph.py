@@ -56,26 +56,27 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     always sum to 1. The edges are partitioned once, and only the scores move between iterations.
     """
     edges = materialize(edges)
-    nodes = materialize(_nodes(edges))
+    # The ids are fixed by being saved; computed again, they could differ.
+    nodes = materialize(_nodes(edges).withColumn("id", F.monotonically_increasing_id()))
     node_count, edge_count = nodes.agg(F.count("*"), F.sum("out_degree")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    blank = nodes.select("node", "parts", F.lit(0.0).alias("inflow"))
+    blank = nodes.select("id", "parts", F.lit(0.0).alias("inflow"))
     scores = blank.withColumn("score", F.lit(1 / node_count))
     tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edge_count // _EDGES_PER_TASK)
-    with cached(_shares(edges, nodes).repartition(tasks, "source", "part")) as shares:
+    with cached(_shares(edges, nodes).repartition(tasks, "id", "part")) as shares:
         for _ in range(iterations):
             passed_on = Observation()
             inflows = materialize(
                 _passed_on(scores, shares)
                 .unionByName(blank, allowMissingColumns=True)
-                .groupBy("node")
+                .groupBy("id")
                 .agg(F.max("parts").alias("parts"), (damping * F.sum("inflow")).alias("inflow"))
                 .observe(passed_on, F.sum("inflow").alias("total"))
             )
             rest = 1 - passed_on.get["total"]
             scores = inflows.withColumn("score", F.col("inflow") + rest / node_count)
-    return scores.select("node", "score")
+    return nodes.join(scores, "id").select("node", "score")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -91,21 +92,20 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge with its `part` and the `share` of its source's score that it carries."""
-    sources = nodes.where(F.col("parts") > 0).withColumnRenamed("node", "source")
-    part = F.pmod(F.hash("target"), "parts") + 1
+    """Each edge from `id` to `target_id`, its `part`, and the `share` of the score it carries."""
+    by_node = Lookup(nodes.select("node", "id", "parts", "out_weight"), ["node"])
+    incoming = by_node.join(edges.withColumnRenamed("target", "node"), spread=F.col("source"))
+    outgoing = incoming.select("source", "id", "weight").toDF("node", "target_id", "weight")
+    part = F.pmod(F.hash("target_id"), "parts") + 1
     share = F.col("weight") / F.col("out_weight")
-    return (
-        Lookup(sources, ["source"])
-        .join(edges, spread=F.col("target"))
-        .select("source", part.alias("part"), "target", share.alias("share"))
-    )
+    joined = by_node.join(outgoing, spread=F.col("target_id"))
+    return joined.select("id", part.alias("part"), "target_id", share.alias("share"))
 
 
 def _passed_on(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    """One row per edge with the `inflow` that it carries to its target `node`."""
+    """One row per edge with the `id` of its target and the `inflow` that it carries there."""
     parts = F.explode(F.sequence(F.lit(1), "parts")).alias("part")
-    senders = scores.where(F.col("parts") > 0).select(F.col("node").alias("source"), parts, "score")
-    return shares.join(senders.hint("shuffle_hash"), ["source", "part"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
+    senders = scores.where(F.col("parts") > 0).select("id", parts, "score")
+    return shares.join(senders.hint("shuffle_hash"), ["id", "part"]).select(
+        F.col("target_id").alias("id"), (F.col("score") * F.col("share")).alias("inflow")
     )

@@ -6,6 +6,7 @@ named after the batches that it covers, and counts from the moment Spark marks i
 take the last complete attempt: a failed write is invisible, and a repeated one replaces the first.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -173,7 +174,8 @@ def _parts(root: Folder, before: int | None = None) -> list[_Part]:
 
 def _spans(root: Folder) -> list[tuple[int, int]]:
     """The first and last batch of each folder, in order and with wider ones first."""
-    spans = [tuple(map(int, name.split("-"))) for name in root.names()]
+    names = (re.fullmatch(r"(\d{10})-(\d{10})", name) for name in root.names())
+    spans = [(int(name[1]), int(name[2])) for name in names if name]
     return sorted(spans, key=lambda span: (span[0], -span[1]))
 
 

@@ -13,7 +13,7 @@ from logtally.functions.clock import as_utc
 from logtally.functions.text import decode_utf8
 from logtally.keys import MESSAGE, PARTITION
 from logtally.settings import MAX_RATE
-from logtally.sources.tables import SCHEMAS, stream_parquet, table_path
+from logtally.sources.tables import SCHEMAS, empty_table, stream_parquet, table_path
 
 # The connector's names for the reset policies, and its offset that means "the oldest one".
 _KAFKA_START = {"smallest": "earliest", "largest": "latest"}
@@ -117,12 +117,15 @@ class KafkaLog(MessageLog):
     repeats: ClassVar[bool] = False
 
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options(interval, starts))
-        return decode_kafka_records(reader.load())
+        return decode_kafka_records(self.connect(self.options(interval, starts)))
+
+    def connect(self, options: dict[str, str]) -> DataFrame:
+        """The connector's own stream. Override this to add options, such as those for security."""
+        return self.spark.readStream.format("kafka").options(**options).load()
 
     def partitions(self) -> DataFrame:
         if self.listing is None:
-            return self.spark.createDataFrame([], SCHEMAS["topic_partitions"])
+            return empty_table(self.spark, SCHEMAS["topic_partitions"])
         return self.listing.where(F.col("topic").isin(list(self.topics))).select(*PARTITION)
 
     def options(self, interval: int, starts: DataFrame | None = None) -> dict[str, str]:

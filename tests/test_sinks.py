@@ -63,6 +63,7 @@ def test_a_snapshot_table_shows_its_latest_version(spark, folder):
 def test_the_last_write_of_a_key_wins_even_with_null(spark, folder):
     table = KeyedTable(spark, folder, COUNTS, ["word"])
     table.upsert(counts(spark, a=9, b=9, c=9))
+    Path(folder, "notes.txt").touch()
     table.upsert(counts(spark, a=1, b=None))
     assert mapping_of(table.read()) == {"a": 1, "b": None, "c": 9}
 
