@@ -58,7 +58,8 @@ class NaiveBayes:
         """The `predicted` label for each of `rows`, which `keys` tell apart.
 
         Words that training never saw are ignored, ties go to the lower label, and a model without
-        labels predicts null.
+        labels predicts null. Two numbers per label are fetched to build the query, so labels should
+        be in the hundreds at most; words and texts can be any number.
         """
         labels = (
             self.counts.groupBy("label")

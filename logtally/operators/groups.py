@@ -125,8 +125,8 @@ def never_read(groups: DataFrame, ranges: DataFrame, log: DataFrame) -> DataFram
 def count_unread_words(readers: DataFrame, log: DataFrame) -> DataFrame:
     """Each group's word counts over the messages at or after its `positions`.
 
-    The positions cut every partition into stretches. Each stretch is counted once and its counts go
-    to the groups that read it, so no text is copied or split once per group.
+    The positions cut every partition into stretches, at most one per subscriber. Each is counted
+    once and its counts go to the groups that read it, so no text is copied or split per group.
     """
     readers = readers.withColumn("next_offset", F.greatest("next_offset", "first_offset"))
     readers = readers.where(F.col("next_offset") < F.col("end_offset"))

@@ -1,6 +1,7 @@
 """The shape of a message log: its messages, bounds, holes, balance and seek points.
 
-A log may repeat rows. Rows with the same partition and offset are copies of one message.
+A log may repeat rows. Rows with the same partition and offset are copies of one message. No window
+here runs over messages: one over a partition has at most a row per interval of time.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -123,6 +123,7 @@ class HeavyWords:
             .orderBy(n.desc())
             .limit(self.counters + 1)
         )
+        # This window has only the rows that the limit left.
         whole = Window.partitionBy()
         cut = F.when(F.count(n).over(whole) > self.counters, F.min(n).over(whole)).otherwise(0)
         kept = best.select(word, (n - cut).alias("n")).where(n > 0)

@@ -23,7 +23,10 @@ def spell_pieces(messages: DataFrame, idle_seconds: int) -> DataFrame:
 
 
 def join_spells(pieces: DataFrame, idle_seconds: int) -> DataFrame:
-    """Join a word's pieces that overlap or lie at most `idle_seconds` apart."""
+    """Join a word's pieces that overlap or lie at most `idle_seconds` apart.
+
+    How many pieces a word has depends on the time that they span, not on how frequent it is.
+    """
     in_order = Window.partitionBy("word").orderBy("first_seen")
     reach = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("breaks", F.col("first_seen") > reach + duration(idle_seconds))

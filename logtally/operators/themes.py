@@ -22,8 +22,8 @@ from logtally.session import materialize
 
 # Words are hashed for clustering, which bounds the centres at this many numbers each.
 _FEATURES = 2**15
-# Clustering ignores words that are too rare to be in one in this many texts of an average theme.
-_RAREST = 6
+# Clustering ignores words that fewer texts hold than this share of an average theme's.
+_RAREST = 1 / 6
 _CLUSTERS_PER_THEME = 3
 _ITERATIONS = 5
 _SEED = 1
@@ -61,13 +61,14 @@ def theme_mix(rows: DataFrame, text: str, key: str, themes: int) -> DataFrame:
 
 
 def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
+    """Add the one `theme` that each text is closest to, by its hashed word `counts`."""
     has_words = F.col("has_words")
     text_count = texts.where(has_words).count()
     if not text_count:
         return texts.withColumn("theme", F.lit(None).cast("int"))
     # A vector of zeros has no direction, so each gets one tiny entry besides its words.
     padded = texts.withColumn("padding", F.lit(1e-6))
-    min_texts = max(text_count // (_RAREST * themes), 2)
+    min_texts = max(int(_RAREST * text_count / themes), 2)
     clustering = KMeans(
         k=_CLUSTERS_PER_THEME * themes,
         distanceMeasure="cosine",
@@ -124,6 +125,7 @@ def _profiles(clustered: DataFrame) -> DataFrame:
 
 
 def _key_words(profiles: DataFrame) -> DataFrame:
+    """Each theme's few words with the highest `excess`, as one text."""
     best = leaders(profiles, ["theme"], "excess", _KEY_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("key_words"))

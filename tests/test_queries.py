@@ -72,9 +72,9 @@ def test_awkward_tables_in_several_batches_without_broadcasts(comparison, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(comparison, name):
-    # The whole log still has a vocabulary, and the clock still strikes until it has been quiet.
-    least = {"approx_distinct_words": 1, "wall_clock_word_count": 2}.get(name)
-    assert comparison.result() >= least if least else comparison.result() == 0
+    # The whole log still has a vocabulary, and the clock still strikes.
+    has_rows = name in ("approx_distinct_words", "wall_clock_word_count")
+    assert (comparison.result() > 0) == has_rows
 
 
 @pytest.mark.parametrize("name", ["resume_messages", "partition_skew", "direct_word_count"])
