@@ -18,27 +18,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond", 2014): chains of any length take few
     passes, and the number of links never grows.
     """
-    edges = links.select(
+    ordered = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other")
-    ).where(F.col("node") != F.col("other"))
-    while True:
+    )
+    edges = materialize(ordered.where(F.col("node") != F.col("other")).distinct())
+    while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            return edges.toDF("node", "component")
+    return edges.toDF("node", "component")
+
+
+def _lowest_neighbours(edges: DataFrame, key: str) -> Lookup:
+    """The `lowest` neighbour of each node. The centre of a star may be in most of the edges."""
+    lowest = edges.groupBy("node").agg(F.min("other")).toDF(key, "lowest")
+    return Lookup(materialize(lowest), [key])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own lowest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
-    moved = edges.join(lowest, "other", "left")
+    moved = _lowest_neighbours(edges, "other").join(edges, spread=F.col("node"), how="left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    tied = _lowest_neighbours(edges, "node").join(edges, spread=F.col("other"))
     upper = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return edges.join(lowest, "node").select(upper, "lowest").toDF("node", "other").distinct()
+    return tied.select(upper, "lowest").toDF("node", "other").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.logtally.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -52,12 +53,23 @@ class Lookup:
 
 
 def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
-    """The size of a flat table in memory: eight bytes a field, and the texts on top."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_size = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(table.columns) + 1)
+    row_size = _bytes_of(F.struct("*"), table.schema)
     return table.agg(F.count("*"), F.zeroifnull(F.sum(row_size))).first()
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The size of a value in memory: eight bytes a field, and the texts on top."""
+    field = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[part.name], part.dataType) for part in kind), field)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, field, lambda total, size: total + size), field)
+    if isinstance(kind, StringType | BinaryType):
+        return field + F.zeroifnull(F.octet_length(value))
+    return field
+
+
 def is_large(scan: DataFrame) -> bool:
     """Whether reading an input takes more tasks than there are cores.
 
