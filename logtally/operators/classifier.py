@@ -68,7 +68,8 @@ class NaiveBayes:
         )
         if not labels:
             return rows.select(*keys, F.lit(None).cast("string").alias("predicted"))
-        words = rows.select(*keys, F.explode_outer(non_empty_words(F.col(text))).alias("word"))
+        uses = rows.select(*keys, F.explode_outer(non_empty_words(F.col(text))).alias("word"))
+        words = materialize(uses.groupBy(*keys, "word").agg(F.count("*").alias("uses")))
         passes = [self._best(words, keys, some) for some in batched(labels, _LABELS_PER_PASS)]
         winners = reduce(DataFrame.unionByName, passes)
         if len(passes) > 1:
@@ -87,8 +88,8 @@ class NaiveBayes:
         vocabulary = weights.row_count
         costs = []
         for column, label in columns.items():
-            word_costs = F.sum(_log(label.occurrences + vocabulary) - F.col(column))
-            cost = F.zeroifnull(word_costs) - _log(label.texts)
+            word_cost = _log(label.occurrences + vocabulary) - F.col(column)
+            cost = F.zeroifnull(F.sum(F.col("uses") * word_cost)) - _log(label.texts)
             costs.append(F.struct(cost.alias("cost"), F.lit(label.label).alias("label")))
         weighted = weights.join(words, spread=F.struct(*keys), how="left")
         return weighted.groupBy(*keys).agg(F.array_min(F.array(*costs)).alias("best"))

@@ -1,4 +1,9 @@
-"""Forecasting how many messages each topic will get per interval."""
+"""Forecasting how many messages each topic will get per interval.
+
+`volumes` holds `messages` by `topic` and `interval_no`; missing intervals are silent.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,54 +13,78 @@ from logtally.keys import MESSAGE
 from logtally.operators.offset_sets import count_messages
 from logtally.session import materialize
 
+# The share of its weight that an interval keeps with each step into the past; 1 forgets nothing.
+DECAYS = (1.0, 0.9, 0.8, 0.7)
 # A slope counts only as far as it stands out from the noise by more than two standard errors, and
 # then only for four fifths, as trends tend to flatten.
 _SIGNIFICANCE = 2.0
 _DAMPING = 0.8
+_CELL = ["topic", "interval_no"]
 
 
-def forecast_volumes(volumes: DataFrame, first: int, horizon: int, history: int) -> DataFrame:
+def forecast_volumes(
+    volumes: DataFrame, first: int, horizon: int, decays: Sequence[float]
+) -> DataFrame:
     """A `forecast` for `horizon` intervals from number `first` on, for each topic seen before.
 
-    `volumes` holds `messages` by `topic` and `interval_no`; missing intervals are silent. The model
-    is a least-squares line through the last `history` intervals with a cautious slope, so a steady
-    topic gets its mean and a single burst doesn't start a trend.
+    The model is a weighted least-squares line through all earlier intervals, once for each `decay`
+    of the weights. Its slope is cautious, so a steady topic gets its mean and a single burst
+    doesn't start a trend.
     """
-    if history < 3:
-        raise ValueError(f"A trend needs at least 3 intervals of history, got {history}.")
-    interval = F.col("interval_no")
-    centred = interval - (first - (history + 1) / 2)
-    spread = history * (history**2 - 1) / 12
-    n = F.when(interval >= first - history, F.col("messages")).otherwise(0).cast("double")
+    age, decay, n = F.col("age"), F.col("decay"), F.col("messages").cast("double")
+    weight, each_decay = F.pow(decay, age - 1), F.explode(F.lit(list(decays)))
+    past = volumes.withColumn("age", first - F.col("interval_no")).where(age > 0)
+    ages = volumes.sparkSession.range(1, (past.agg(F.max(age)).first()[0] or 0) + 1).toDF("age")
+    total, centre = F.sum(weight), F.sum(weight * age) / F.sum(weight)
+    weightings = (
+        ages.withColumn("decay", each_decay)
+        .groupBy(decay)
+        .agg(
+            total.alias("total"),
+            centre.alias("centre"),
+            (F.sum(weight * age * age) / total - centre * centre).alias("spread"),
+            (total * total / F.sum(weight * weight)).alias("samples"),
+        )
+    )
+    share, spread, samples = weight / F.col("total"), F.col("spread"), F.col("samples")
     lines = (
-        volumes.where(interval < first)
-        .groupBy("topic")
+        past.withColumn("decay", each_decay)
+        .join(F.broadcast(weightings), "decay")
+        .groupBy("topic", decay, "centre", spread, samples)
         .agg(
-            (F.sum(n) / history).alias("mean"),
-            (F.sum(n * centred) / spread).alias("slope"),
-            F.sum(n * n).alias("squares"),
+            F.sum(share * n).alias("mean"),
+            F.try_divide(F.sum(share * n * (F.col("centre") - age)), spread).alias("slope"),
+            F.sum(share * n * n).alias("square"),
         )
     )
-    mean, slope = F.col("mean"), F.col("slope")
-    explained = slope * slope * spread
-    residual = (F.col("squares") - history * mean * mean - explained) / (history - 2)
+    mean, slope, ahead = F.col("mean"), F.zeroifnull("slope"), F.col("ahead")
+    explained = slope * slope * spread * samples
+    residual = F.try_divide(samples * (F.col("square") - mean * mean) - explained, samples - 2)
     # Counts of independent arrivals vary at least as much as their mean.
     noise = F.greatest(residual, mean)
     trust = F.greatest(1 - F.try_divide(_SIGNIFICANCE**2 * noise, explained), F.lit(0.0))
-    coming = F.sequence(F.lit(first), F.lit(first + horizon - 1))
-    ahead = lines.withColumn("interval_no", F.explode(coming))
-    forecast = F.greatest(mean + _DAMPING * trust * slope * centred, F.lit(0.0))
-    return ahead.select("topic", interval, forecast.alias("forecast"))
+    forecast = F.greatest(mean + _DAMPING * trust * slope * (F.col("centre") + ahead), F.lit(0.0))
+    coming = lines.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+    number = ahead.cast("bigint") + first
+    return coming.select("topic", number.alias("interval_no"), decay, forecast.alias("forecast"))
+
+
+def best_decay(volumes: DataFrame, first: int, horizon: int) -> float:
+    """The one of `DECAYS` that best forecasts the `horizon` intervals before number `first`."""
+    trials = forecast_volumes(volumes, first - horizon, horizon, DECAYS)
+    error = F.round(F.avg(F.abs(F.col("forecast") - F.zeroifnull("messages"))), 6)
+    errors = trials.join(volumes, _CELL, "left").groupBy("decay").agg(error.alias("error"))
+    best = errors.orderBy("error", F.desc("decay")).first()
+    return best.decay if best else DECAYS[0]
 
 
-def backtest_volumes(log: DataFrame, seconds: int, horizon: int, history: int) -> DataFrame:
+def backtest_volumes(log: DataFrame, seconds: int, horizon: int) -> DataFrame:
     """Forecast the log's last `horizon` intervals from the earlier ones, beside their `actual`."""
     timed = log.select(*MESSAGE, interval_no(F.col("appended_at"), seconds).alias("interval_no"))
-    keys = ["topic", "interval_no"]
-    volumes = materialize(count_messages(timed, keys))
-    last = volumes.agg(F.max("interval_no")).first()[0] or 0
-    forecasts = forecast_volumes(volumes, last - horizon + 1, horizon, history)
-    return forecasts.join(volumes, keys, "left").select(
+    volumes = materialize(count_messages(timed, _CELL))
+    first = (volumes.agg(F.max("interval_no")).first()[0] or 0) - horizon + 1
+    forecasts = forecast_volumes(volumes, first, horizon, [best_decay(volumes, first, horizon)])
+    return forecasts.join(volumes, _CELL, "left").select(
         "topic",
         interval_start(F.col("interval_no"), seconds).alias("interval_start"),
         F.coalesce("messages", F.lit(0)).alias("actual"),

@@ -1,91 +1,130 @@
 """Themes of a set of texts, found from their words alone.
 
-Texts are clustered by the direction of their TF-IDF vectors (spherical k-means). Asked for just one
-cluster per theme, k-means easily splits one theme and lumps two others, so it is asked for more and
-the closest are joined. The words that a theme uses more often than all texts do are its own, and a
-text's mix is how its use of such words divides among the themes.
+Texts are clustered by the direction of their TF-IDF vectors (spherical k-means) until none moves.
+Weights and centres are tables over the exact vocabulary, so no word is hashed or left out.
+
+From a random start k-means lumps small themes together, because a text is closer to a mixed centre
+than to any single text. So the start is found in the leading singular directions of the weights,
+where the texts of a theme lie close together: more clusters than themes are formed there, and the
+closest are joined.
+
+The words that a theme uses more often than all texts do are its own, and a text's mix is how its
+use of such words divides among the themes.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import letter_runs
-from logtally.operators.counting import leaders
+from logtally.operators.counting import count_words, leaders
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
-# Words are hashed for clustering, which bounds the centres at this many numbers each.
-_FEATURES = 2**15
-# Clustering ignores words that fewer texts hold than this share of an average theme's.
-_RAREST = 1 / 6
+_DIRECTIONS_PER_THEME = 2
+_POWER_STEPS = 4
 _CLUSTERS_PER_THEME = 3
-_ITERATIONS = 5
 _SEED = 1
+# Differences below this are rounding. A text moves only for more, so the search must end.
+_ROUNDING = 1e-9
 _KEY_WORDS = 8
 # A word is a theme's own as far as its count there is above the expected one by more than this many
 # standard deviations.
 _SIGNIFICANCE = 2
 
 
-def theme_mix(rows: DataFrame, text: str, key: str, themes: int) -> DataFrame:
+def theme_mix(
+    rows: DataFrame, text: str, key: str, themes: int, tolerance: float = 0.0
+) -> DataFrame:
     """One row per text and `theme` that it has a `share` in, with the theme's `key_words`.
 
     `key` tells the texts apart, and the shares of a text sum to 1. At most `themes` are found. A
-    text without words has one row, with a null theme.
+    text without words has one row, with a null theme. The search ends when a pass moves no more
+    than the share `tolerance` of the texts.
     """
-    words = rows.select(key, letter_runs(F.lower(text)).alias("words"))
-    texts = words.withColumn("has_words", F.size("words") > 0)
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES)
-    clustered = _with_theme(materialize(hashing.transform(texts)), themes)
-    profiles = materialize(_profiles(clustered))
-    occurrences = clustered.select(key, F.explode("words").alias("word"))
-    own_words = profiles.where(F.col("weight") > 0).select("word", "theme", "weight")
-    votes = Lookup(own_words, ["word"]).join(occurrences, spread=F.col(key)).drop("word")
+    terms = _terms(rows.select(F.col(key).alias("text"), F.lower(text).alias("body")))
+    wordless = rows.select(F.col(key).alias("text")).join(terms, "text", "left_anti")
+    members = _settled(terms, _first_themes(terms, themes), themes, tolerance)
+    profiles = materialize(_profiles(Lookup(members, ["text"]).join(terms, F.col("word"))))
+    own_words = Lookup(profiles.where(F.col("vote") > 0).drop("excess"), ["word"])
+    votes = own_words.join(terms, F.col("text")).select("text", "theme", F.col("vote") * F.col("n"))
     # Its cluster gives a text one more vote, so a text of common words has a mix too.
-    cluster_votes = clustered.select(key, "theme", F.lit(1.0).alias("weight"))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(key))
+    clusters = members.unionByName(wordless, allowMissingColumns=True)
+    share = F.col("vote") / F.sum("vote").over(Window.partitionBy("text"))
     return (
-        votes.unionByName(cluster_votes)
-        .groupBy(key, "theme")
-        .agg(F.sum("weight").alias("weight"))
+        clusters.withColumn("vote", F.lit(1.0))
+        .union(votes)
+        .groupBy("text", "theme")
+        .agg(F.sum("vote").alias("vote"))
         .withColumn("share", share)
-        .join(_key_words(profiles), "theme", "left")
-        .select(key, "theme", "share", "key_words")
+        .join(F.broadcast(_key_words(profiles)), "theme", "left")
+        .select(F.col("text").alias(key), "theme", "share", "key_words")
     )
 
 
-def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
-    """Add the one `theme` that each text is closest to, by its hashed word `counts`."""
-    has_words = F.col("has_words")
-    text_count = texts.where(has_words).count()
-    if not text_count:
-        return texts.withColumn("theme", F.lit(None).cast("int"))
-    # A vector of zeros has no direction, so each gets one tiny entry besides its words.
-    padded = texts.withColumn("padding", F.lit(1e-6))
-    min_texts = max(int(_RAREST * text_count / themes), 2)
-    clustering = KMeans(
-        k=_CLUSTERS_PER_THEME * themes,
-        distanceMeasure="cosine",
-        initSteps=1,
-        maxIter=_ITERATIONS,
-        seed=_SEED,
-    )
-    stages = [
-        IDF(inputCol="counts", outputCol="weighted", minDocFreq=min_texts),
-        VectorAssembler(inputCols=["weighted", "padding"], outputCol="features"),
-        clustering,
-    ]
-    model = Pipeline(stages=stages).fit(padded.where(has_words))
-    clusters = model.stages[-1]
-    theme_of = _join_clusters(clusters.clusterCenters(), clusters.summary.clusterSizes, themes)
-    theme = F.when(has_words, F.lit(theme_of)[F.col("prediction")]).alias("theme")
-    return model.transform(padded).select(*texts.columns, theme)
+def _terms(texts: DataFrame) -> DataFrame:
+    """Per `text` and `word` its count `n` and its TF-IDF `weight`; a text has the length 1."""
+    counts = materialize(count_words(texts, "body", ["text"], letter_runs))
+    rarity = F.log((texts.count() + 1) / F.count("*")).alias("rarity")
+    rarities = Lookup(materialize(counts.groupBy("word").agg(rarity)), ["word"])
+    weight = (1 + F.log("n")) * F.col("rarity")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("text")))
+    weighted = rarities.join(counts, spread=F.col("text"))
+    return materialize(weighted.select("text", "word", "n", (weight / length).alias("weight")))
+
+
+def _weighted_sums(weight: Column, width: int) -> Column:
+    return F.array(*(F.sum(weight * F.col("vector")[place]) for place in range(width)))
+
+
+def _carry(terms: DataFrame, vectors: DataFrame, target: str, width: int) -> DataFrame:
+    """Multiply by the weights: from a `vector` per text to one per word, or the other way."""
+    joined = Lookup(vectors, vectors.drop("vector").columns).join(terms, spread=F.col(target))
+    sums = _weighted_sums(F.col("weight"), width).alias("vector")
+    return materialize(joined.groupBy(target).agg(sums))
+
+
+def _products(vectors: DataFrame, width: int) -> np.ndarray:
+    """The inner products between the `width` columns that the vectors form."""
+    rows = vectors.select(F.posexplode("vector").alias("place", "value"), "vector")
+    products = np.zeros((width, width))
+    for place, sums in rows.groupBy("place").agg(_weighted_sums(F.col("value"), width)).collect():
+        products[place] = sums
+    return products
+
+
+def _first_themes(terms: DataFrame, themes: int) -> DataFrame:
+    """A `theme` for each `text`, from its place in the leading directions (subspace iteration)."""
+    width, texts = _DIRECTIONS_PER_THEME * themes, terms.select("text").distinct()
+    if terms.isEmpty():
+        return texts.withColumn("theme", F.lit(0))
+    noise = F.array(*(F.hash("text", F.lit(place)) / 2**31 for place in range(width)))
+    points = texts.withColumn("vector", noise)
+    for _ in range(_POWER_STEPS):
+        directions = _carry(terms, points, "word", width)
+        squares, axes = np.linalg.eigh(_products(directions, width))
+        lengths = np.sqrt(np.where(squares > _ROUNDING * squares.max(), squares, np.inf))
+        basis = terms.sparkSession.createDataFrame([[(axes / lengths).T.tolist()]])
+        points = _carry(terms, directions, "text", width).withColumn("basis", basis.scalar())
+        points = points.select("text", F.transform("basis", _along).alias("vector"))
+    # A vector of zeros has no direction, so each gets one tiny entry more.
+    padded = array_to_vector(F.array_append("vector", _ROUNDING))
+    features = materialize(points.select("text", padded.alias("features")))
+    clustering = KMeans(k=_CLUSTERS_PER_THEME * themes, distanceMeasure="cosine", seed=_SEED)
+    model = clustering.fit(features)
+    theme_of = _join_clusters(model.clusterCenters(), model.summary.clusterSizes, themes)
+    theme = F.lit(theme_of)[F.col("prediction")].alias("theme")
+    return materialize(model.transform(features).select("text", theme))
+
+
+def _along(axis: Column) -> Column:
+    """The inner product of `vector` and `axis`."""
+    terms = F.zip_with("vector", axis, lambda one, other: one * other)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def _join_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], themes: int) -> list[int]:
@@ -105,22 +144,37 @@ def _join_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], themes:
     return theme_of.tolist()
 
 
-def _profiles(clustered: DataFrame) -> DataFrame:
-    """Per theme and word the `excess` over its expected count, and the `weight` of one use."""
-    counts = materialize(
-        clustered.select("theme", F.explode("words").alias("word"))
-        .groupBy("theme", "word")
-        .agg(F.count("*").alias("n"))
-    )
+def _settled(terms: DataFrame, members: DataFrame, themes: int, tolerance: float) -> DataFrame:
+    """Move each `text` to the `theme` with the closest centre until hardly any moves."""
+    theme, moving = F.col("theme"), 1.0
+    flags = F.array(*((theme == place).cast("double") for place in range(themes)))
+    while moving > tolerance:
+        centres = _carry(terms, members.select("text", flags.alias("vector")), "word", themes)
+        lengths = F.lit(np.sqrt(_products(centres, themes).diagonal()).tolist())
+        cosines = F.zip_with("vector", lengths, lambda dot, length: F.try_divide(dot, length))
+        scored = _carry(terms, centres, "text", themes).select("text", cosines.alias("cosines"))
+        best = F.array_max("cosines")
+        moves = best > F.col("cosines")[theme] + _ROUNDING
+        chosen = F.when(moves, F.array_position("cosines", best).cast("int") - 1).otherwise(theme)
+        paired = scored.join(members, "text")
+        moved = materialize(paired.select("text", chosen.alias("theme"), moves.alias("moved")))
+        moving = moved.agg(F.avg(F.col("moved").cast("int"))).first()[0] or 0.0
+        members = moved.drop("moved")
+    return members
+
+
+def _profiles(terms: DataFrame) -> DataFrame:
+    """Per theme and word the `excess` over its expected count, and the `vote` of one use."""
+    counts = materialize(terms.groupBy("theme", "word").agg(F.sum("n").alias("n")))
     theme_sizes = counts.groupBy("theme").agg(F.sum("n").alias("theme_n"))
     in_all_themes = F.sum("n").over(Window.partitionBy("word"))
     expected = F.col("theme_n") / counts.agg(F.sum("n")).scalar() * F.col("word_n")
     excess = F.col("n") - expected
-    weight = (excess - _SIGNIFICANCE * F.sqrt(expected)) / F.col("n")
+    vote = (excess - _SIGNIFICANCE * F.sqrt(expected)) / F.col("n")
     return (
         counts.withColumn("word_n", in_all_themes)
-        .join(theme_sizes, "theme")
-        .select("theme", "word", excess.alias("excess"), weight.alias("weight"))
+        .join(F.broadcast(theme_sizes), "theme")
+        .select("theme", "word", excess.alias("excess"), vote.alias("vote"))
     )
 
 

@@ -56,7 +56,7 @@ def approx_append_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def topic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's messages in the last five minutes, forecast from the ten before."""
+    """Each topic's messages in the last five minutes, forecast from all earlier ones."""
     messages = read_table(spark, data_dir, "log_messages")
-    tested = forecast.backtest_volumes(messages, MINUTE, horizon=5, history=10)
+    tested = forecast.backtest_volumes(messages, MINUTE, horizon=5)
     return tested.withColumnRenamed("interval_start", "minute_start")

@@ -10,7 +10,16 @@ import pytest
 from logtally.operators.classifier import NaiveBayes
 from logtally.operators.forecast import forecast_volumes
 from logtally.plans import log, models
-from tests.support import at, data_folder, frame, mapping_of, messages_in, plain_words, rows_of
+from tests.support import (
+    at,
+    data_folder,
+    frame,
+    mapping_of,
+    message,
+    messages_in,
+    plain_words,
+    rows_of,
+)
 
 LABELLED = "label string, text string"
 
@@ -88,9 +97,34 @@ def test_a_forecast_follows_trends_but_neither_bursts_nor_the_future(spark):
     }
     rows = [(topic, no, n) for topic in series for no, n in enumerate(series[topic]) if n]
     volumes = frame(spark, "topic string, interval_no bigint, messages bigint", rows)
-    forecast = mapping_of(forecast_volumes(volumes, 10, horizon=1, history=10), "topic", "forecast")
+    forecast = mapping_of(forecast_volumes(volumes, 10, 1, decays=[1.0]), "topic", "forecast")
     assert 950 < forecast.pop("rising") < 1100
-    assert forecast == {"steady": 50, "burst": 20, "dying": 0}
+    assert forecast == pytest.approx({"steady": 50, "burst": 20, "dying": 0}, abs=1e-9)
+
+
+def test_a_forecast_learns_from_the_oldest_minute_and_not_from_the_tested_ones(spark, tmp_path):
+    def forecast(name: str, sizes: list[int]) -> list[float]:
+        minutes = [minute for minute, size in enumerate(sizes) for _ in range(size)]
+        messages = [message(offset, second=60 * minute) for offset, minute in enumerate(minutes)]
+        data = data_folder(tmp_path / name, log_messages=messages)
+        return [row[-1] for row in rows_of(log.topic_volume_forecast(spark, data))]
+
+    assert forecast("late rush", [5] * 25 + [900] * 5) == pytest.approx([5] * 5)
+    assert min(forecast("early rush", [9000] + [5] * 29)) > 5.1
+
+
+def test_themes_of_under_two_percent_come_out_apart(spark, tmp_path):
+    random, sizes = Random(7), [38, 38, *[320] * 6]
+
+    def text(theme: int) -> str:
+        stems = random.choices([f"t{theme}w", "common"], k=60)
+        return " ".join(f"{stem}{random.randrange(150)}" for stem in stems)
+
+    files = [(f"{t}/{n}", at(0), text(t)) for t, size in enumerate(sizes) for n in range(size)]
+    mixes = models.file_themes(spark, data_folder(tmp_path, text_files=files))
+    leading = Counter((path[0], theme) for path, theme, *_ in mixes.where("share > 0.5").collect())
+    assert sorted(leading.values()) == sizes
+    assert len({theme for _, theme in leading}) == len(sizes)
 
 
 def test_planted_themes_are_found_and_mixed(spark, tmp_path):
