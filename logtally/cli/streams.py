@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 from logtally import settings
 from logtally.cli.arguments import add_choice, add_command, not_negative, positive
 from logtally.operators.counting import word_ones
-from logtally.session import overridden, shared_folder
+from logtally.session import SHARED_FOLDER_SETTING, shared_folder
 from logtally.sinks.folders import require_new, write_table
-from logtally.sinks.offset_store import OffsetStore
+from logtally.sinks.offset_store import GroupStore, OffsetStore, Store
 from logtally.sources.lines import open_lines
 from logtally.sources.log import FileLog, KafkaLog, MessageLog, WireLog, parse_topics
 from logtally.sources.tables import SCHEMAS, stream_parquet
 from logtally.sources.text_files import stream_whole_files
 from logtally.streaming.archive import MessageArchive
 from logtally.streaming.consumer import Commit, DirectWordCount
+from logtally.streaming.groups import PacedWordCount
+from logtally.streaming.history import RunningChanges, RunningSnapshots
 from logtally.streaming.job import StopCondition, StreamJob, after
 from logtally.streaming.lines import LineWordCount, WallClockWordCount
 from logtally.streaming.per_batch import (
@@ -41,11 +43,13 @@ _LOG_JOBS = {
     "archive": MessageArchive,
     "batch-counts": BatchWordCount,
     "batch-ranges": BatchLedger,
+    "changes": RunningChanges,
     "event-time": EventTimeWordCount,
     "expiring": ExpiringWordCount,
     "heavy-words": HeavyWordCount,
     "latest-value": LatestValueWordCount,
     "resend-free": ResendFreeWordCount,
+    "snapshots": RunningSnapshots,
 }
 
 _KAFKA = "kafka://"
@@ -84,7 +88,10 @@ def count_topics(spark: SparkSession, args: Namespace) -> None:
     """
     if args.reset == "largest" and not args.source.startswith(_KAFKA):
         raise ValueError("Files are always read from the oldest; --reset largest needs Kafka.")
+    if not args.folder and not spark.conf.get(SHARED_FOLDER_SETTING, None):
+        raise ValueError(f"Name a place for the progress: --folder or {SHARED_FOLDER_SETTING}.")
     topics = parse_topics(args.topics)
+    spark.conf.set("spark.sql.files.minPartitionNum", args.threads * len(topics))
     members = spark.createDataFrame(
         [(args.group, topic) for topic in topics], "group_name string, topic string"
     )
@@ -92,27 +99,34 @@ def count_topics(spark: SparkSession, args: Namespace) -> None:
         spark, args, topics, group=args.group, threads=args.threads, reset_policy=args.reset
     )
     folder = args.folder or f"{shared_folder(spark)}/group-{quote(args.group, safe='')}"
-    job = SubscribedWordCount(log, members, folder, args.interval, args.preview)
-    with overridden(spark, {"spark.sql.files.minPartitionNum": str(args.threads * len(topics))}):
-        _run(spark, job, args)
+    _run(spark, SubscribedWordCount(log, members, folder, args.interval, args.preview), args)
 
 
 def count_log(spark: SparkSession, args: Namespace) -> None:
     """Resume a log from stored offsets, count the words of each batch and store the new offsets."""
-    log, store = _open_log(spark, args, _topics(args)), OffsetStore(spark, args.store)
+    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
     job = DirectWordCount(log, store, args.folder, args.interval, args.commit, args.preview)
     _run(spark, job, args)
 
 
 def total_log(spark: SparkSession, args: Namespace) -> None:
     """Resume a log from stored offsets and keep each word's total over all history."""
-    log, store = _open_log(spark, args, _topics(args)), OffsetStore(spark, args.store)
+    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
     job = RunningWordCount(
         log, store, args.folder, args.interval, args.commit, **_state_options(args)
     )
     _run(spark, job, args)
 
 
+def count_group(spark: SparkSession, args: Namespace) -> None:
+    """Resume a consumer group from its own offsets, and count batches that cap every partition."""
+    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
+    job = PacedWordCount(
+        log, store, args.folder, args.interval, args.commit, args.max_rate, args.preview
+    )
+    _run(spark, job, args)
+
+
 def follow_log(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs over a log that need no offset store."""
     interval = {"interval": args.interval} if args.interval else {}
@@ -165,6 +179,9 @@ def add_commands(commands) -> None:
     _add_consumer_arguments(parser, settings.SHORT_PREVIEW)
     _add_state_options(parser)
 
+    parser = add_command(commands, "count-group", count_group)
+    _add_consumer_arguments(parser, settings.LONG_PREVIEW, group="group")
+
     parser = add_command(commands, "follow-log", follow_log)
     add_choice(parser, "job", _LOG_JOBS)
     parser.add_argument("source", help=_LOG_HELP)
@@ -185,8 +202,9 @@ def _add_line_arguments(parser: ArgumentParser) -> None:
     _add_stream_options(parser, settings.LINE_BATCH_SECONDS, settings.SHORT_PREVIEW)
 
 
-def _add_consumer_arguments(parser: ArgumentParser, preview: int) -> None:
+def _add_consumer_arguments(parser: ArgumentParser, preview: int, group: str = "--group") -> None:
     parser.add_argument("source", help=_LOG_HELP)
+    parser.add_argument(group, help="the consumer group, in a store that is keyed by group")
     parser.add_argument("topics", help=_TOPICS_HELP)
     parser.add_argument("store", help="the folder of the offset store; it is created if missing")
     parser.add_argument("folder", help=_FOLDER_HELP)
@@ -216,12 +234,20 @@ def _add_stream_options(parser: ArgumentParser, interval: int | None, preview: i
 def _add_log_options(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("the log").add_argument
     add("--raw", action="store_true", help="the files hold keys and values as undecoded bytes")
-    add("--listing", metavar="PATH", help="Parquet table of Kafka's partitions, needed to seek")
+    add("--listing", metavar="PATH", help="Parquet table of the files' partitions, idle ones too")
+    add(
+        "--client",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a setting of Kafka's client, such as security.protocol SSL; may be repeated",
+    )
     add(
         "--max-rate",
         type=not_negative,
         default=settings.MAX_RATE,
-        help="the most messages from Kafka per partition and second, 0 for any (%(default)s)",
+        help="the most messages per partition and second, 0 for any (%(default)s)",
     )
 
 
@@ -239,21 +265,27 @@ def _topics(args: Namespace) -> list[str] | None:
     return None if args.topics == _ALL_TOPICS else parse_topics(args.topics)
 
 
+def _open_store(spark: SparkSession, args: Namespace) -> Store:
+    if args.group is None:
+        return OffsetStore(spark, args.store)
+    return GroupStore(spark, args.store, args.group)
+
+
 def _open_log(
     spark: SparkSession, args: Namespace, topics: list[str] | None, **kafka_settings
 ) -> MessageLog:
     if not args.source.startswith(_KAFKA):
-        return (WireLog if args.raw else FileLog)(spark, args.source, topics, args.max_files)
-    if topics is None:
-        raise ValueError("Name the topics to read from Kafka.")
-    listing = None
-    if args.listing:
-        listing = spark.read.schema(SCHEMAS["topic_partitions"]).parquet(args.listing)
-    servers = args.source.removeprefix(_KAFKA)
-    return KafkaLog(spark, servers, topics, listing, max_rate=args.max_rate, **kafka_settings)
+        reader = spark.read.schema(SCHEMAS["topic_partitions"])
+        listing = reader.parquet(args.listing) if args.listing else None
+        files = WireLog if args.raw else FileLog
+        return files(spark, args.source, topics, args.max_files, listing)
+    if topics is None or args.listing:
+        raise ValueError("Name the topics to read from Kafka; it lists their partitions itself.")
+    kafka_settings |= {"max_rate": args.max_rate, "client": dict(args.client)}
+    return KafkaLog(spark, args.source.removeprefix(_KAFKA), topics, **kafka_settings)
 
 
-def _run(spark: SparkSession, job: StreamJob | RunningWordCount, args: Namespace) -> None:
+def _run(spark: SparkSession, job: StreamJob, args: Namespace) -> None:
     if args.save:
         require_new(spark, args.save)
     with _stop_requests(args.stop_after) as requested:

@@ -28,6 +28,11 @@ class Folder:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getLen()
+
     def names(self) -> list[str]:
         """The names of the visible children in order; none if the folder is missing."""
         system, path = self._resolve()
@@ -46,11 +51,6 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def rename(self, target: "Folder") -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
-            raise OSError(f"Could not rename {self.path} to {target.path}.")
-
     def _resolve(self):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

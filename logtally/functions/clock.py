@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # Lengths of time, in seconds.
 MINUTE = 60
-DAY = 24 * 60 * MINUTE
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 MICROS_PER_SECOND = 1_000_000
 

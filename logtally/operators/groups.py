@@ -38,6 +38,13 @@ def subscriptions(groups: DataFrame, *settings: str) -> DataFrame:
     return groups.select("group_name", F.explode(topics).alias("topic"), *settings)
 
 
+def topic_sets(members: DataFrame) -> DataFrame:
+    """From `subscriptions`, each group's `topics` and a `topic_set` that equal sets share."""
+    topics = F.sort_array(F.collect_set("topic")).alias("topics")
+    digest = F.unhex(F.md5(F.to_json("topics")))
+    return members.groupBy("group_name").agg(topics).withColumn("topic_set", digest)
+
+
 def check_subscriptions(groups: DataFrame, listing: DataFrame) -> DataFrame:
     """`topic_mentions` checked against the listing, where misspelt topics show as not `listed`."""
     sizes = listing.groupBy("topic").agg(F.count("*").alias("partition_count"))
@@ -56,7 +63,7 @@ def start_offsets(
     groups: DataFrame, listing: DataFrame, offsets: DataFrame, log: DataFrame
 ) -> DataFrame:
     """Where each reader starts: at its commit if the log still reaches it, else by its policy."""
-    bounds = listing.join(partition_bounds(log), PARTITION, "left").fillna(0)
+    bounds = listing.distinct().join(partition_bounds(log), PARTITION, "left").fillna(0)
     readers = _readers(groups, bounds, "reset_policy").join(offsets, READER, "left")
     committed, first, end = F.col("next_offset"), F.col("first_offset"), F.col("end_offset")
     usable, earliest = committed.between(first, end), resets_to_earliest(F.col("reset_policy"))
@@ -77,10 +84,15 @@ def own_offsets(
 ) -> DataFrame:
     """Each reader's `next_offset` for a store of its own, on leaving the shared tree `nodes`.
 
-    Its `origin` is the reader's `commit`, else the `shared` node, else `new` with 0. `shift` is how
-    many offsets a restart from the shared node would have skipped or, if negative, repeated.
+    A group reads every partition that it has committed, and every listed, stored or committed
+    partition of its topics. The `origin` is its `commit`, else the `shared` node, else `new` with
+    offset 0. `shift` is how many offsets a restart from the shared node would have skipped or, if
+    negative, repeated.
     """
-    readers = _readers(groups, starts_for(listing, nodes)).join(offsets, READER, "left")
+    known = listing.unionByName(offsets.select(*PARTITION)).distinct()
+    starts = materialize(starts_for(known, nodes, "full"))
+    subscribed = _readers(groups, starts.select(*PARTITION)).join(offsets, READER, "full")
+    readers = Lookup(starts, PARTITION).join(subscribed, spread=F.col("group_name"))
     own, shared = F.col("next_offset"), F.col("start_offset")
     origin = (
         F.when(own.isNotNull(), "commit")
@@ -123,28 +135,45 @@ def never_read(groups: DataFrame, ranges: DataFrame, log: DataFrame) -> DataFram
 
 
 def count_unread_words(readers: DataFrame, log: DataFrame) -> DataFrame:
-    """Each group's word counts over the messages at or after its `positions`.
+    """Each group's word counts over the messages at or after its `positions`."""
+    start, end = F.greatest("next_offset", "first_offset"), F.col("end_offset")
+    unread = readers.withColumns({"from_offset": start, "until_offset": end})
+    return count_words_between(unread, log)
+
 
-    The positions cut every partition into stretches, at most one per subscriber. Each is counted
-    once and its counts go to the groups that read it, so no text is copied or split per group.
+def count_words_between(readers: DataFrame, log: DataFrame) -> DataFrame:
+    """Each group's word counts over its readers' ranges from `from_offset` to `until_offset`.
+
+    The ends of the ranges cut every partition into stretches, each of which is counted once. Summed
+    from the back, they give what lies after each cut, and a range is the difference of two such
+    sums. So no text is copied or split per group, and a reader meets two rows per word at most.
     """
-    readers = readers.withColumn("next_offset", F.greatest("next_offset", "first_offset"))
-    readers = readers.where(F.col("next_offset") < F.col("end_offset"))
-    following = F.lead("stretch").over(Window.partitionBy(*PARTITION).orderBy("stretch"))
-    stretches = (
-        readers.select(*PARTITION, F.col("next_offset").alias("stretch"), "end_offset")
+    start, until, cut_no = F.col("from_offset"), F.col("until_offset"), F.col("cut_no")
+    signed_ends = F.stack(F.lit(2), start, F.lit(1), until, F.lit(-1))
+    ends = readers.where(start < until).select(*READER, signed_ends.alias("from_offset", "sign"))
+    in_order = Window.partitionBy(*PARTITION).orderBy(start)
+    stretches = materialize(
+        ends.select(*PARTITION, start)
         .distinct()
-        .withColumn("from_offset", F.col("stretch"))
-        .withColumn("until_offset", F.coalesce(following, "end_offset"))
+        .withColumn("cut_no", F.row_number().over(in_order))
+        .withColumn("until_offset", F.lead(start).over(in_order))
+        .where(until.isNotNull())
+    )
+    cuts = Lookup(stretches, [*PARTITION, "from_offset"]).join(ends, spread=F.col("group_name"))
+    messages = messages_in_ranges(stretches, log, "cut_no", "msg_value")
+    backwards = Window.partitionBy(*PARTITION, "word").orderBy(cut_no.desc())
+    after_cuts = (
+        count_words(messages, "msg_value", by=[*PARTITION, "cut_no"])
+        .withColumn("n", F.sum("n").over(backwards))
+        .withColumn("since", F.lead(cut_no, default=0).over(backwards) + 1)
+        .select(*PARTITION, F.explode(F.sequence("since", cut_no)).alias("cut_no"), "word", "n")
     )
-    messages = messages_in_ranges(stretches, log, "stretch", "msg_value")
-    counts = count_words(messages, "msg_value", by=[*PARTITION, "stretch"])
     return (
-        Lookup(readers.select(*READER, "next_offset"), PARTITION)
-        .join(counts, spread=F.col("word"))
-        .where(F.col("stretch") >= F.col("next_offset"))
+        Lookup(cuts.select(*READER, cut_no, "sign"), [*PARTITION, "cut_no"])
+        .join(after_cuts, spread=F.col("word"))
         .groupBy("group_name", "word")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
+        .where(F.col("n") > 0)
     )
 
 
@@ -180,10 +209,10 @@ class Retention:
 
 def linked_sets(groups: DataFrame) -> DataFrame:
     """For each group the set that chains of shared topics tie it to, named by its first group."""
-    members = subscriptions(groups)
+    members, group = subscriptions(groups), F.col("group_name")
     # Linking every subscriber to the topic's first one connects them without listing their pairs.
-    firsts = members.groupBy("topic").agg(F.min("group_name").alias("first"))
-    links = members.join(firsts, "topic").select("group_name", "first")
+    firsts = materialize(members.groupBy("topic").agg(F.min("group_name").alias("first")))
+    links = Lookup(firsts, ["topic"]).join(members, group).select(group, "first")
     components = connected_components(links).toDF("group_name", "set_name")
     owned = firsts.groupBy(F.col("first").alias("group_name")).agg(F.count("*").alias("topics"))
     named = (
@@ -197,4 +226,4 @@ def linked_sets(groups: DataFrame) -> DataFrame:
         .groupBy("set_name")
         .agg(F.count("*").alias("group_count"), F.sum("topics").alias("topic_count"))
     )
-    return named.join(sizes, "set_name").select("group_name", *sizes.columns)
+    return Lookup(materialize(sizes), ["set_name"]).join(named, group).select(group, *sizes.columns)

@@ -72,32 +72,6 @@ def with_commit_record(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("record_text", record)
 
 
-def planned_ranges(ranges: DataFrame, starts: DataFrame) -> DataFrame:
-    """`ranges_per_batch` as a consumer plans them, from each partition's `start_offset` on.
-
-    Every partition has a range in every batch, from where its last one ended to the end of the log
-    at that time. So a range spans the holes before its messages, and an idle partition's is empty.
-    """
-    timeline, spread, tick = Timeline(ranges), F.struct(*PARTITION), F.col("tick")
-    active = timeline.locate(ranges, spread).select(*PARTITION, tick, "until_offset")
-    opening = starts.select(*PARTITION, F.lit(-1), "start_offset")
-    in_order = Window.partitionBy(*PARTITION).orderBy(tick)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    moves = active.union(opening).withColumns(
-        {
-            "old_end": F.max("until_offset").over(earlier),
-            "new_end": F.max("until_offset").over(in_order),
-            "next_move": F.lead(tick, default=timeline.length).over(in_order),
-        }
-    )
-    moving = ("old_end", "new_end", tick, tick + 1)
-    resting = ("new_end", "new_end", tick + 1, "next_move")
-    phases = F.stack(F.lit(2), *moving, *resting)
-    spans = moves.select(*PARTITION, phases.alias("from_offset", "until_offset", "first", "end"))
-    repeated = timeline.repeat(spans.where(F.col("first") >= 0), "first", "end", spread)
-    return repeated.select("batch_start", *PARTITION, "from_offset", "until_offset")
-
-
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The ranges between two neighbouring messages of a partition in which offsets are missing.
 
@@ -135,7 +109,7 @@ def seek_offsets(log: DataFrame, seconds: int) -> DataFrame:
         .groupBy(*PARTITION, "batch_start")
         .agg(F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("end"))
     )
-    timeline, spread = Timeline(spans), F.struct(*PARTITION)
+    timeline, spread = Timeline.of(spans), F.struct(*PARTITION)
     active = timeline.locate(spans, spread).select(*PARTITION, "tick", "first")
     ends = spans.groupBy(*PARTITION).agg(
         F.lit(timeline.length).alias("tick"), F.max("end").alias("first")

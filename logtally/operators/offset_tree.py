@@ -135,7 +135,7 @@ def check_offsets(nodes: DataFrame, listing: DataFrame, bounds: DataFrame) -> Da
     know the partition.
     """
     offset, first, end = F.col("next_offset"), F.col("first_offset"), F.col("end_offset")
-    known = listing.join(bounds, PARTITION, "full").withColumn("known", F.lit(True))
+    known = listing.distinct().join(bounds, PARTITION, "full").withColumn("known", F.lit(True))
     status = (
         F.when(F.col("known").isNull(), "unknown")
         .when(first.isNull(), "empty")

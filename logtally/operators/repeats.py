@@ -1,18 +1,12 @@
-"""Dropping repeated messages without sending the other texts over the network.
+"""Reading each message of a stored log once, although its rows may repeat."""
 
-`distinct` shuffles every text to remove a few. Here a pass over the offsets finds the messages that
-are repeated, and only those are shuffled.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.clock import interval_no, interval_start
 from logtally.keys import MESSAGE
-from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
-from logtally.operators.spreading import Lookup, is_large
-from logtally.session import materialize
 
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -20,39 +14,23 @@ Filter = Callable[[DataFrame], DataFrame]
 def distinct_messages(
     log: DataFrame, *columns: str | Column, wanted: Filter | None = None
 ) -> DataFrame:
-    """Each `wanted` message of a stored log once, with its place and the given further columns."""
-    rows = (wanted(log) if wanted else log).select(*MESSAGE, *columns)
-    if not is_large(log):
-        return rows.distinct()
-    return drop_repeats(rows, materialize(blocks_with_repeats(rows).where("repeated != 0")))
-
-
-def blocks_with_repeats(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`offset_blocks` with a second mask, `repeated`, that has at least the repeated offsets.
+    """Each `wanted` message of a stored log once, with its place and the given further columns.
 
-    An exclusive or loses the offsets that come an even number of times. If one surplus row for each
-    of them explains the block's size they are all of its repeats; else the whole block is marked.
+    The texts are read once and shuffled once. The key includes the offset, so no partition or
+    sender is hot, and many copies of one message shrink to one in the task that reads them.
     """
-    mask, rows = F.col("mask"), F.col("rows")
-    blocks = offset_blocks(log, by, odd=F.bit_xor(bit_of(F.col("msg_offset"))), rows=F.count("*"))
-    even = mask.bitwiseXOR(F.col("odd"))
-    repeated = F.when(rows == F.bit_count(mask) + F.bit_count(even), even).otherwise(mask)
-    return blocks.withColumn("repeated", repeated).drop("odd", "rows")
+    rows = wanted(_from_first(log, wanted)) if wanted else log
+    return rows.select(*MESSAGE, *columns).distinct()
 
 
-def drop_repeats(log: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The distinct rows of a log, given its `blocks_with_repeats`.
+def _from_first(log: DataFrame, wanted: Filter) -> DataFrame:
+    """The log from the lowest offset and the earliest time of the wanted messages on.
 
-    If the repeats are too many to tell every task about them, all rows are shuffled after all.
+    A pass without the texts finds the two bounds. They reach the scan, which skips the files and
+    pages that lie before them, whether the log is laid out by partition or by time.
     """
-    affected = blocks.where(F.col("repeated") != 0).groupBy(*BLOCK)
-    repeats = Lookup(affected.agg(F.bit_or("repeated").alias("repeated")), BLOCK)
-    if not repeats.row_count:
-        return log
-    if not repeats.is_broadcast:
-        return log.distinct()
-    offset = F.col("msg_offset")
-    marked = repeats.join(log.withColumn("block", block_of(offset)), None, "left")
-    is_repeated = F.zeroifnull("repeated").bitwiseAND(bit_of(offset)) != 0
-    singles = marked.where(~is_repeated).select(*log.columns)
-    return singles.union(marked.where(is_repeated).select(*log.columns).distinct())
+    offset, time = F.col("msg_offset"), F.col("appended_at")
+    lowest, second = wanted(log).agg(F.min(offset), interval_no(F.min(time), 1)).first()
+    if lowest is None:
+        return log.limit(0)
+    return log.where((offset >= lowest) & (time >= interval_start(F.lit(second), 1)))

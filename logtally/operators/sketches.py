@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import micros_between
 from logtally.functions.text import split_words
 from logtally.operators.repeats import distinct_messages
-from logtally.session import materialize, overridden
+from logtally.session import materialize, with_settings
 
 # 2**13 registers give a standard error of 1.2% in at most 8 kB.
 _REGISTER_BITS = 13
@@ -22,8 +22,7 @@ _SKETCHES_PER_TASK = 4096
 
 def _sketch_per_topic(rows: DataFrame, *aggregates: Column) -> DataFrame:
     limit = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_PER_TASK)}
-    with overridden(rows.sparkSession, limit):
-        return materialize(rows.groupBy("topic").agg(*aggregates))
+    return materialize(with_settings(rows, limit).groupBy("topic").agg(*aggregates))
 
 
 def vocabulary_sizes(messages: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from logtally.session import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.logtally.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-_SALTS_PER_CORE = 4
+_SALTS_PER_TASK = 4
 _EXPAND_STEP = 2**16
 
 
@@ -17,8 +19,8 @@ class Lookup:
     """A table to be joined to many rows, of which one key may hold a large share.
 
     The table is measured once. If it is within the session's `spark.logtally.maxBroadcastBytes`,
-    it is broadcast and the rows stay where they are. Beyond that the rows are salted, and each
-    key's entries are copied to the salts that it really uses.
+    it is broadcast and the rows stay where they are. Beyond that both are shuffled: the keys that
+    measure hot are salted, and only their entries are copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -43,14 +45,37 @@ class Lookup:
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
         # The hints keep Spark from broadcasting after all, on an estimate that is too low.
-        table = self._table.hint("merge")
         if spread is None:
-            return rows.join(table, self._keys, how)
-        salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
-        copies = salted.select(*self._keys, "_salt").distinct().join(table, self._keys)
+            return rows.join(self._table.hint("merge"), self._keys, how)
+        hot, salts = F.broadcast(self._hot_keys(rows)), F.coalesce("_salts", F.lit(1))
+        own_salt = F.pmod(F.xxhash64(spread), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        salted, copies = (
+            side.join(hot, self._keys, "left").withColumn("_salt", salt).drop("_salts")
+            for side, salt in ((rows, own_salt), (self._table, every_salt))
+        )
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys with more than one share of the joined rows, and their number of `_salts`.
+
+        There are a few shares for each task, which bounds these keys whatever the data.
+        """
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shares = _SALTS_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
+        is_entry = F.col("_is_entry")
+        load = F.count_if(~is_entry) * F.greatest(F.count_if(is_entry), F.lit(1.0))
+        loads = (
+            rows.select(*self._keys, F.lit(False).alias("_is_entry"))
+            .union(self._table.select(*self._keys, F.lit(True)))
+            .groupBy(*self._keys)
+            .agg(load.alias("_load"))
+            .where(F.col("_load") > 0)
+        )
+        salts = F.ceil(F.col("_load") * shares / loads.agg(F.sum("_load")).scalar())
+        return materialize(loads.select(*self._keys, salts.alias("_salts")).where("_salts > 1"))
+
 
 def _rows_and_bytes(table: DataFrame) -> tuple[int, int]:
     row_size = _bytes_of(F.struct("*"), table.schema)
@@ -70,14 +95,6 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return field
 
 
-def is_large(scan: DataFrame) -> bool:
-    """Whether reading an input takes more tasks than there are cores.
-
-    A smaller one is cheap to shuffle, and gains from being spread evenly.
-    """
-    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
-
-
 def deal_out(rows: DataFrame) -> DataFrame:
     """Give every core an equal number of rows, ahead of a step that makes much of each."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

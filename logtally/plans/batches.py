@@ -1,37 +1,40 @@
 """Views over time of a streamed log, derived from the per-batch tables that a job keeps.
 
-They are computed when the stream has caught up, so a late message corrects every row it affects.
+A late message corrects every row that it affects. Given the same `output` again, a job goes on from
+its checkpoint and reads only the files that were added to the log since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE
 from logtally.keys import PARTITION
 from logtally.operators import history
+from logtally.operators.batch_ranges import uncapped_ranges
 from logtally.operators.counting import leaders
-from logtally.operators.log import planned_ranges, with_commit_record
+from logtally.operators.log import with_commit_record
 from logtally.operators.offset_tree import starts_for
 from logtally.session import work_folder
 from logtally.settings import LOG_BATCH_SECONDS, LONG_PREVIEW, SHORT_PREVIEW
-from logtally.sinks.folders import write_table
 from logtally.sources.log import FileLog
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_tables
+from logtally.streaming.history import RunningChanges, RunningSnapshots
 from logtally.streaming.per_batch import BatchLedger, BatchWordCount
 
 
-def _counts(spark: SparkSession, data_dir: str, seconds: int) -> DataFrame:
-    folder = work_folder(spark, "batch_word_count")
+def _counts(spark: SparkSession, data_dir: str, output: str | None, seconds: int) -> DataFrame:
+    folder = output or work_folder(spark, "batch_word_count")
     return BatchWordCount(FileLog.in_folder(spark, data_dir), folder, seconds).run().counts.read()
 
 
-def _ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _ranges(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     folder = output or work_folder(spark, "batch_ledger")
     return BatchLedger(FileLog.in_folder(spark, data_dir), folder).run().result()
 
 
-def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_record_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages of each five-second batch, and how many batches before it were empty."""
-    return history.batch_sizes(_ranges(spark, data_dir), LOG_BATCH_SECONDS)
+    return history.batch_sizes(_ranges(spark, data_dir, output), LOG_BATCH_SECONDS)
 
 
 def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,15 +42,27 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None =
     return with_commit_record(_ranges(spark, data_dir, output).drop("null_values"))
 
 
-def planned_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken chain of ranges from the stored offsets on, with idle partitions' empty ones."""
-    ranges, nodes = _ranges(spark, data_dir), read_table(spark, data_dir, "offset_nodes")
-    return planned_ranges(ranges, starts_for(ranges.select(*PARTITION).distinct(), nodes))
+def planned_batch_ranges(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The unbroken chain of ranges from the stored offsets on, with idle partitions' empty ones.
+
+    Every partition that is listed, stored or has a message gets a range in every five-second batch.
+    Silent batches count too, unless the silence lasts for more than an hour.
+    """
+    listing, nodes = read_tables(spark, data_dir, "topic_partitions", "offset_nodes")
+    arrivals = _ranges(spark, data_dir, output).withColumnRenamed("until_offset", "end_offset")
+    partitions = listing.unionByName(arrivals.select(*PARTITION)).distinct()
+    starts = starts_for(partitions, nodes, "full").withColumn("next_offset", F.col("start_offset"))
+    ranges = uncapped_ranges(arrivals, starts, PARTITION, LOG_BATCH_SECONDS)
+    return ranges.select("batch_start", *PARTITION, "from_offset", "until_offset")
 
 
-def batch_top_words(spark: SparkSession, data_dir: str, limit: int = LONG_PREVIEW) -> DataFrame:
+def batch_top_words(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = LONG_PREVIEW
+) -> DataFrame:
     """The most frequent words of each five-second batch."""
-    counts = history.only_words(_counts(spark, data_dir, LOG_BATCH_SECONDS))
+    counts = history.only_words(_counts(spark, data_dir, output, LOG_BATCH_SECONDS))
     return leaders(counts, ["batch_start"], "n", limit)
 
 
@@ -55,31 +70,32 @@ def running_count_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the running totals of just the words that each five-second batch changes."""
-    counts = history.only_words(_counts(spark, data_dir, LOG_BATCH_SECONDS))
     output = output or work_folder(spark, "running_count_changes")
-    return write_table(history.running_totals(counts), output)
+    return RunningChanges(FileLog.in_folder(spark, data_dir), output).run().result()
 
 
 def running_count_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the complete state after every minute, each snapshot in a folder of its own."""
-    snapshots = history.snapshots(_counts(spark, data_dir, MINUTE))
     output = output or work_folder(spark, "running_count_snapshots")
-    return write_table(snapshots, output, partition_by=["batch_start"])
+    return RunningSnapshots(FileLog.in_folder(spark, data_dir), output, MINUTE).run().result()
 
 
-def running_top_words(spark: SparkSession, data_dir: str, limit: int = SHORT_PREVIEW) -> DataFrame:
+def running_top_words(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = SHORT_PREVIEW
+) -> DataFrame:
     """The leading words of the running count after every five-second batch."""
-    counts = _counts(spark, data_dir, LOG_BATCH_SECONDS)
+    counts = _counts(spark, data_dir, output, LOG_BATCH_SECONDS)
     return history.running_leaders(counts, LOG_BATCH_SECONDS, limit)
 
 
-def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words of the last five minutes, once every minute."""
-    return history.sliding_counts(_counts(spark, data_dir, MINUTE), MINUTE, 5 * MINUTE)
+    return history.sliding_counts(_counts(spark, data_dir, output, MINUTE), MINUTE, 5 * MINUTE)
 
 
-def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The words that one minute has more often than the five minutes before it together."""
-    return history.trending(_counts(spark, data_dir, MINUTE), MINUTE, look_back=5, min_count=5)
+    counts = _counts(spark, data_dir, output, MINUTE)
+    return history.trending(counts, MINUTE, look_back=5, min_count=5)

@@ -1,6 +1,6 @@
 """The results of `batches`, stated in DuckDB's SQL."""
 
-from logtally.plans.shared_sql import LOG_WORDS, MESSAGES, STARTS, batch_counts, batch_of
+from logtally.plans.shared_sql import LOG_WORDS, MESSAGES, STORED_STARTS, batch_counts, batch_of
 
 BATCH_RECORD_COUNTS_SQL = f"""
 WITH {MESSAGES}
@@ -24,16 +24,31 @@ FROM messages GROUP BY batch_start, topic, partition_no
 """
 
 PLANNED_BATCH_RANGES_SQL = f"""
-WITH {STARTS},
+WITH {STORED_STARTS},
 ends AS (
     SELECT topic, partition_no, {batch_of("appended_at", 5)} AS batch, max(msg_offset) + 1 AS reach
     FROM log_messages GROUP BY ALL
 ),
-asked AS (SELECT *, unnest((SELECT list(DISTINCT batch) FROM ends)) AS batch_start FROM starts)
+gaps AS (
+    SELECT batch, lead(batch) OVER (ORDER BY batch) - INTERVAL 5 SECOND AS last_silent
+    FROM (SELECT DISTINCT batch FROM ends)
+),
+batches AS (
+    SELECT unnest(generate_series(
+        batch, if(last_silent <= batch + INTERVAL 1 HOUR, last_silent, batch), INTERVAL 5 SECOND
+    )) AS batch
+    FROM gaps
+),
+asked AS (
+    SELECT topic, partition_no, coalesce(stored, 0) AS start_offset,
+        unnest((SELECT list(batch) FROM batches)) AS batch_start
+    FROM (FROM topic_partitions UNION SELECT topic, partition_no FROM ends)
+    FULL JOIN stored_starts USING (topic, partition_no)
+)
 SELECT batch_start, topic, partition_no,
     greatest(start_offset, max(reach) FILTER (batch < batch_start)) AS from_offset,
     greatest(start_offset, max(reach) FILTER (batch <= batch_start)) AS until_offset
-FROM asked JOIN ends USING (topic, partition_no)
+FROM asked LEFT JOIN ends USING (topic, partition_no)
 GROUP BY batch_start, topic, partition_no, start_offset
 """
 

@@ -8,10 +8,13 @@ from logtally.operators import groups
 from logtally.operators.commits import committed_offsets
 from logtally.operators.log import partition_bounds
 from logtally.session import materialize, work_folder
+from logtally.settings import MAX_RATE
 from logtally.sinks.batch_table import BatchTable
 from logtally.sinks.folders import write_table
-from logtally.sinks.offset_store import group_offset_store
-from logtally.sources.tables import read_table, read_tables
+from logtally.sinks.offset_store import ManyGroupStore, group_offset_store
+from logtally.sources.log import FileLog
+from logtally.sources.tables import ALL_FILES, read_table, read_tables, table_path
+from logtally.streaming.groups import PacedWordCount
 
 
 def _committed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,23 @@ def group_resume_word_count(
     return counted
 
 
+def group_consumer_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rate: int = MAX_RATE
+) -> DataFrame:
+    """Run all groups over the log under a cap per partition, and list the ranges that they took.
+
+    The job counts each group's words per batch and keeps the store `offsets` in `output`, which
+    begins as the groups' commits. It cuts its own batches, so it takes all waiting files at once.
+    """
+    output = output or work_folder(spark, "group_consumer_ledger")
+    settings, listing = read_tables(spark, data_dir, "consumer_groups", "topic_partitions")
+    log = FileLog(spark, table_path(data_dir, "log_messages"), None, ALL_FILES, listing)
+    store = ManyGroupStore(spark, f"{output}/offsets", groups.subscriptions(settings))
+    if not store.table.next_batch_id():
+        store.table.upsert(_committed(spark, data_dir))
+    return PacedWordCount(log, store, output, max_rate=max_rate).run().result().drop("finished")
+
+
 def consumed_log_trim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the log without the messages that all subscribers have passed; the old one stays."""
     settings, messages = read_tables(spark, data_dir, "consumer_groups", "log_messages")

@@ -1,6 +1,14 @@
 """The results of `groups`, stated in DuckDB's SQL."""
 
-from logtally.plans.shared_sql import BOUNDS, COMMITS, LOG_WORDS, MESSAGES, SUBSCRIPTIONS
+from logtally.plans.shared_sql import (
+    BOUNDS,
+    COMMITS,
+    LOG_WORDS,
+    MESSAGES,
+    STORED_STARTS,
+    SUBSCRIPTIONS,
+    batch_of,
+)
 
 GROUP_SUBSCRIPTIONS_SQL = f"""
 WITH {SUBSCRIPTIONS}
@@ -28,13 +36,17 @@ FROM readers
 """
 
 SPLIT_OFFSET_STORE_SQL = f"""
-WITH {SUBSCRIPTIONS}, {COMMITS},
+WITH {SUBSCRIPTIONS}, {COMMITS}, {STORED_STARTS},
+known AS (
+    FROM topic_partitions
+    UNION SELECT topic, partition_no FROM latest
+    UNION SELECT topic, partition_no FROM stored_starts
+),
 readers AS (
-    SELECT group_name, topic, partition_no, next_offset AS own,
-        CASE WHEN regexp_full_match(node_data, '[0-9]{{1,18}}') THEN node_data::BIGINT END AS shared
-    FROM subscriptions JOIN topic_partitions USING (topic)
-    LEFT JOIN latest USING (group_name, topic, partition_no)
-    LEFT JOIN offset_nodes ON node_path = '/offsets/' || topic || '/' || partition_no
+    SELECT group_name, topic, partition_no, next_offset AS own, stored AS shared
+    FROM subscriptions JOIN known USING (topic)
+    FULL JOIN latest USING (group_name, topic, partition_no)
+    LEFT JOIN stored_starts USING (topic, partition_no)
 )
 SELECT group_name, topic, partition_no, coalesce(own, shared, 0) AS next_offset,
     CASE WHEN own IS NOT NULL THEN 'commit' WHEN shared IS NOT NULL THEN 'shared' ELSE 'new' END
@@ -101,3 +113,39 @@ SELECT topic, partition_no, keep_from, count(*) FILTER (msg_offset < keep_from)
     count(*) FILTER (msg_offset >= keep_from) AS kept
 FROM slowest JOIN messages USING (topic, partition_no) GROUP BY ALL
 """
+
+GROUP_CONSUMER_LEDGER_SQL = f"""
+WITH RECURSIVE {SUBSCRIPTIONS}, {COMMITS}, {MESSAGES}, {BOUNDS},
+span AS (SELECT {batch_of("min(appended_at)", 5)} AS origin FROM log_messages),
+arrivals AS MATERIALIZED (
+    SELECT topic, partition_no, max(msg_offset) + 1 AS reach,
+        date_diff('second', (FROM span), {batch_of("appended_at", 5)}) // 5 AS batch_no
+    FROM log_messages GROUP BY ALL
+),
+ranges AS (
+    SELECT group_name, -1::BIGINT AS batch_no, topic, partition_no, end_offset,
+        NULL::BIGINT AS reach, NULL::BIGINT AS from_offset,
+        greatest(coalesce(next_offset, 0), first_offset) AS until_offset
+    FROM subscriptions
+    JOIN (FROM topic_partitions UNION SELECT topic, partition_no FROM bounds) USING (topic)
+    LEFT JOIN bounds USING (topic, partition_no)
+    LEFT JOIN latest USING (group_name, topic, partition_no)
+    UNION ALL
+    SELECT group_name, r.batch_no + 1, r.topic, r.partition_no, end_offset,
+        greatest(r.reach, a.reach), until_offset,
+        least(greatest(r.reach, a.reach, until_offset), until_offset + 15000)
+    FROM ranges r LEFT JOIN arrivals a
+        ON a.topic = r.topic AND a.partition_no = r.partition_no AND a.batch_no = r.batch_no + 1
+    QUALIFY r.batch_no < (SELECT max(batch_no) FROM arrivals)
+        OR bool_or(until_offset < end_offset) OVER (PARTITION BY group_name)
+),
+sizes AS (
+    SELECT group_name, batch_no, topic, partition_no, count(*) AS messages
+    FROM ranges JOIN messages USING (topic, partition_no)
+    WHERE from_offset < until_offset AND msg_offset >= from_offset AND msg_offset < until_offset
+    GROUP BY ALL
+)
+SELECT group_name, batch_no, (FROM span) + to_seconds(5 * (batch_no + 1)) AS batch_time, topic,
+    partition_no, from_offset, until_offset, coalesce(messages, 0) AS messages
+FROM ranges LEFT JOIN sizes USING (group_name, batch_no, topic, partition_no) WHERE batch_no >= 0
+"""

@@ -1,14 +1,19 @@
 """Audits and repairs from the ledger of ranges that earlier consumer runs set out to read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logtally.keys import READER
 from logtally.operators import ledger
 from logtally.operators.commits import valid_commits
+from logtally.operators.groups import count_words_between
 from logtally.session import materialize, work_folder
 from logtally.sinks.batch_table import SnapshotTable
 from logtally.sinks.folders import write_table
-from logtally.sinks.offset_store import group_offset_store
+from logtally.sinks.offset_store import ManyGroupStore, group_offset_store
+from logtally.sources.log import FileLog
 from logtally.sources.tables import read_table, read_tables
+from logtally.streaming.groups import GroupRunningCount
 
 
 def _ranges_and_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -41,6 +46,26 @@ def ledger_recovery_offsets(
     return offsets
 
 
+def running_count_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rebuild each group's lost totals and offsets from the ledger and the log, and count on.
+
+    The offsets are those of `ledger_recovery_offsets`, in the store `offsets`, and the first state
+    is what the group had counted below them. A later run in `output` only reads new messages.
+    """
+    output = output or work_folder(spark, "running_count_recovery")
+    ranges, messages = _ranges_and_log(spark, data_dir)
+    readers = materialize(ranges.groupBy(*READER).agg(F.min("from_offset").alias("from_offset")))
+    store = ManyGroupStore(spark, f"{output}/offsets", readers.select(*READER))
+    job = GroupRunningCount(FileLog.in_folder(spark, data_dir), store, output)
+    if not job.has_state():
+        safe = ledger_recovery_offsets(spark, data_dir, f"{output}/offsets")
+        done = readers.join(safe.withColumnRenamed("safe_offset", "until_offset"), READER)
+        job.restore(count_words_between(done, messages))
+    return job.run().result()
+
+
 def commit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges that were finished but never committed, or committed but never finished."""
     ranges, records = read_tables(spark, data_dir, "batch_ranges", "offset_commits")

@@ -150,3 +150,26 @@ SELECT group_name, batch_no, max(batch_time) AS batch_time, count(*) AS partitio
     max(behind) AS max_lag
 FROM lags GROUP BY group_name, batch_no
 """
+
+RUNNING_COUNT_RECOVERY_SQL = f"""
+WITH {LOG_WORDS},
+lowest AS (
+    SELECT group_name, topic, partition_no, min(from_offset) AS low FROM batch_ranges GROUP BY ALL
+),
+candidates AS (
+    FROM lowest UNION SELECT group_name, topic, partition_no, until_offset FROM batch_ranges
+),
+readers AS (
+    SELECT group_name, topic, partition_no, l.low, min(c.low) AS safe
+    FROM lowest l JOIN candidates c USING (group_name, topic, partition_no)
+    WHERE c.low >= l.low AND NOT EXISTS (
+        FROM batch_ranges r
+        WHERE r.group_name = l.group_name AND r.topic = l.topic AND r.partition_no = l.partition_no
+            AND finished AND from_offset <= c.low AND c.low < until_offset
+    )
+    GROUP BY ALL
+)
+SELECT group_name, word, count(*) FILTER (msg_offset < safe) AS restored,
+    count(*) FILTER (msg_offset >= safe) AS added, count(*) AS total
+FROM readers JOIN log_words USING (topic, partition_no) WHERE msg_offset >= low GROUP BY ALL
+"""

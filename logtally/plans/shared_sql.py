@@ -57,6 +57,14 @@ starts AS (
     FROM bounds LEFT JOIN offset_nodes ON node_path = '/offsets/' || topic || '/' || partition_no
 )"""
 
+STORED_STARTS = """
+stored_starts AS (
+    SELECT regexp_extract(node_path, '(?s)^/offsets/(.*)/[^/]+$', 1) AS topic,
+        try_cast(string_split(node_path, '/')[-1] AS INTEGER) AS partition_no,
+        CASE WHEN regexp_full_match(node_data, '[0-9]{1,18}') THEN node_data::BIGINT END AS stored
+    FROM offset_nodes WHERE node_path = '/offsets/' || topic || '/' || partition_no
+)"""
+
 UNREAD_WORDS = f"""{MESSAGES}, {STARTS},
 unread AS (
     SELECT * FROM messages JOIN starts USING (topic, partition_no) WHERE msg_offset >= start_offset

@@ -1,6 +1,6 @@
 """The Spark session and the shared folder in which jobs keep their working data."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -41,15 +41,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session can do without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    """The folder that `spark.checkpoint.dir` names; it is the same in the next process.
+
+    Only a local session can do without the setting, and then works in its warehouse.
+    """
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/logtally"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,9 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them, in partitions that suit their size."""
-    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with overridden(rows.sparkSession, resizable):
-        rows.persist()
+    # This is only ever switched on, so threads that share the session can't disturb each other.
+    rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    rows.persist()
     try:
         yield rows
     finally:
@@ -83,17 +83,12 @@ def alongside(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T
         result.result()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session with further `settings`, which no other query sees."""
+    spark, view = rows.sparkSession, f"logtally_{uuid.uuid4().hex}"
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)

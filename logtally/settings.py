@@ -8,6 +8,9 @@ SUBSCRIPTION_BATCH_SECONDS = 60
 # Intake cap of a live log, in messages per partition and second.
 MAX_RATE = 3000
 
+# The consumer group of a job that names none.
+DEFAULT_GROUP = "default"
+
 # Rows shown after each batch.
 SHORT_PREVIEW = 10
 LONG_PREVIEW = 100

@@ -4,10 +4,15 @@ Plain Parquet has no transactions: an overwrite that fails half-way leaves neith
 the new. So a write here never touches existing files. It goes to a new folder `FIRST-LAST/ATTEMPT`,
 named after the batches that it covers, and counts from the moment Spark marks it complete. Readers
 take the last complete attempt: a failed write is invisible, and a repeated one replaces the first.
+
+A batch's folder lies inside the folders of the wider spans that hold it, so that no listing grows
+with the age of the job.
 """
 
+import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.filesystem import Folder
+from logtally.sinks.layouts import Layout
 from logtally.sources.tables import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -22,23 +28,33 @@ Merge = Callable[[DataFrame], DataFrame]
 # Every 16 batches are merged into one folder, every 16 of those into one, and those once more. A
 # reader opens few folders, and no batch ever has to rewrite a long history.
 FAN_IN = 16
-_WIDEST_SPAN = FAN_IN**3
+WIDEST_SPAN = FAN_IN**3
 
 
 class BatchTable:
     """The rows of all batches written so far.
 
     `merge` reduces rows from several batches to one per key. It must not care how its input was
-    grouped into batches, and the rows of a single batch must be merged already.
+    grouped into batches, and the rows of a single batch must be merged already. A table that each
+    batch reads should be merged whole after every `rewrite_every` batches, which keeps the number
+    of its folders constant: `FAN_IN` suits a small table and `WIDEST_SPAN` a large one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge | None = None,
+        rewrite_every: int | None = None,
+        layout: Layout | None = None,
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
         self._schema = schema
         self._merge = merge
+        self._rewrite_every = rewrite_every or math.inf
+        self._layout = layout or Layout()
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Save the table's columns of `rows` in place of any earlier attempt; returns the copy."""
@@ -51,45 +67,45 @@ class BatchTable:
 
         Later writes don't show in the returned DataFrame.
         """
-        return self._merged(_parts(self._root, before), matching)
+        return self._merged(list(_parts(self._root, before)), matching)
+
+    def read_since(self, batch_id: int) -> DataFrame:
+        """The rows of the batches from `batch_id` on, and of those that were merged with them."""
+        return self._merged(list(takewhile(lambda part: part.last >= batch_id, _parts(self._root))))
 
     def has(self, batch_id: int) -> bool:
         """Whether a write of the batch was completed."""
-        return _complete_attempt(_span_folder(self._root, batch_id, batch_id)) is not None
+        folder = _span_folder(self._root, batch_id, batch_id)
+        return _complete_attempt(folder, folder.names()) is not None
 
     def next_batch_id(self) -> int:
         """The batch after the last one written."""
-        parts = _parts(self._root)
-        return parts[-1].last + 1 if parts else 0
+        return next((part.last + 1 for part in _parts(self._root)), 0)
 
     def _save(self, first: int, last: int, rows: DataFrame) -> DataFrame:
         folder = _span_folder(self._root, first, last)
-        attempt = max(map(int, folder.names()), default=0) + 1
+        attempt = max(map(int, filter(str.isdecimal, folder.names())), default=0) + 1
         path = (folder / f"{attempt:04d}").path
-        writer = rows.to(StructType.fromDDL(self._schema)).write
+        writer = self._layout.writer(rows.to(StructType.fromDDL(self._schema)), first < last)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self._scan([path])
+        return self._merged([_Part(first, last, path)])
 
     def _compact(self, batch_id: int) -> None:
         """Merge batches before `batch_id`; a job that has reached it won't do them again."""
         span = 1
-        while batch_id and batch_id % (span * FAN_IN) == 0 and span < _WIDEST_SPAN:
+        while batch_id and batch_id % (span * FAN_IN) == 0 and span < WIDEST_SPAN:
             span *= FAN_IN
         if span > 1:
-            parts = [part for part in _parts(self._root, batch_id) if part.first >= batch_id - span]
+            first = 0 if span >= self._rewrite_every else batch_id - span
+            parts = list(takewhile(lambda part: part.first >= first, _parts(self._root, batch_id)))
             if len(parts) > 1:
-                self._save(batch_id - span, batch_id - 1, self._merged(parts))
+                self._save(first, batch_id - 1, self._merged(parts))
 
     def _merged(self, parts: Sequence["_Part"], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan([part.path for part in parts])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+        if not parts:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._layout.read(self._spark, self._schema, [part.path for part in parts], matching)
+        return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
 
 class SnapshotTable(BatchTable):
@@ -105,9 +121,18 @@ class SnapshotTable(BatchTable):
 class KeyedTable:
     """One row per key, where the last write wins. It expects one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        rewrite_every: int | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         self._keys = list(keys)
-        self._versions = BatchTable(spark, path, f"{schema}, version bigint", self._newest)
+        versioned = f"{schema}, version bigint"
+        self._versions = BatchTable(spark, path, versioned, self._newest, rewrite_every, layout)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, one per key; returns them as saved."""
@@ -142,16 +167,28 @@ def summing(*keys: str) -> Merge:
     return merge
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The merge for a table in which no two batches have the same key."""
+    return rows
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that neither a reader nor a repeat of its last batch needs."""
     root = Folder(spark, path)
-    current = _parts(root)
+    current = list(_parts(root))
     if not current:
         return []
-    latest = current[-1].last
-    needed = {(part.first, part.last) for part in [*current, *_parts(root, before=latest)]}
-    old = [(first, last) for first, last in _spans(root) if last < latest]
-    return [_span_folder(root, *span).path for span in old if span not in needed]
+    latest = current[0].last
+    needed = [part.path for part in [*current, *_parts(root, before=latest)]]
+
+    def unneeded(folder: Folder) -> Iterator[str]:
+        for _, last, span in _spans(folder, folder.names()):
+            if last < latest and not any(path.startswith(f"{span.path}/") for path in needed):
+                yield span.path
+            else:
+                yield from unneeded(span)
+
+    return sorted(unneeded(root))
 
 
 class _Part(NamedTuple):
@@ -160,31 +197,41 @@ class _Part(NamedTuple):
     path: str
 
 
-def _parts(root: Folder, before: int | None = None) -> list[_Part]:
-    """The widest complete folders that cover each batch once, oldest first."""
-    parts: list[_Part] = []
-    for first, last in _spans(root):
-        covered = parts and last <= parts[-1].last
-        if covered or (before is not None and last >= before):
+def _parts(root: Folder, before: int | None = None) -> Iterator[_Part]:
+    """The widest complete folders that cover each batch once, newest first."""
+    uncovered, waiting = math.inf if before is None else before, _spans(root, root.names())
+    while waiting:
+        first, last, folder = waiting.pop()
+        if first >= uncovered:
             continue
-        if path := _complete_attempt(_span_folder(root, first, last)):
-            parts.append(_Part(first, last, path))
-    return parts
+        names = folder.names()
+        if last < uncovered and (path := _complete_attempt(folder, names)):
+            yield _Part(first, last, path)
+            uncovered = first
+        else:
+            waiting += _spans(folder, names)
 
 
-def _spans(root: Folder) -> list[tuple[int, int]]:
-    """The first and last batch of each folder, in order and with wider ones first."""
-    names = (re.fullmatch(r"(\d{10})-(\d{10})", name) for name in root.names())
-    spans = [(int(name[1]), int(name[2])) for name in names if name]
-    return sorted(spans, key=lambda span: (span[0], -span[1]))
+def _spans(folder: Folder, names: Sequence[str]) -> list[tuple[int, int, Folder]]:
+    """The first and last batch of each span in a folder: older ones first, then narrower ones."""
+    matches = (re.fullmatch(r"(\d{10})-(\d{10})", name) for name in names)
+    spans = [(int(match[1]), int(match[2]), folder / match[0]) for match in matches if match]
+    return sorted(spans, key=lambda span: (span[1], -span[0]))
 
 
 def _span_folder(root: Folder, first: int, last: int) -> Folder:
-    return root / f"{first:010d}-{last:010d}"
-
-
-def _complete_attempt(folder: Folder) -> str | None:
-    for name in reversed(folder.names()):
-        if (folder / name / "_SUCCESS").exists():
+    """The folder of a span. Spans from batch 0 hold no others, so a young table is flat."""
+    spans, width = [(first, last)], FAN_IN
+    while width <= last:
+        start = last - last % width
+        if not first or width > last - first + 1:
+            spans.append((start, start + width - 1))
+        width *= FAN_IN
+    return root / "/".join(f"{start:010d}-{end:010d}" for start, end in reversed(spans))
+
+
+def _complete_attempt(folder: Folder, names: Sequence[str]) -> str | None:
+    for name in reversed(names):
+        if name.isdecimal() and (folder / name / "_SUCCESS").exists():
             return (folder / name).path
     return None

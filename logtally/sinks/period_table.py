@@ -10,6 +10,8 @@ from logtally.filesystem import Folder
 from logtally.sinks.folders import cluster_for_writing
 from logtally.sources.tables import empty_table
 
+_MOST_NAMED_PERIODS = 256
+
 
 class PeriodTable:
     """A table with a folder for each value of the column `period`, a number or a date."""
@@ -32,11 +34,19 @@ class PeriodTable:
         return self._scan([self._root])
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The part of the table in the periods that occur in `rows`; no other folder is listed."""
+        """A part of the table that holds all the periods that occur in `rows`.
+
+        The few folders of an ordinary batch are opened by name, so the table's age costs nothing.
+        For a backfill over many periods Spark lists and prunes the folders itself.
+        """
         if not self._root.exists():
             return self._scan([])
-        periods = rows.select(F.col(self._period).cast("string")).distinct().collect()
-        return self._scan([self._root / f"{self._period}={period}" for (period,) in periods])
+        periods = rows.select(self._period).distinct()
+        names = periods.limit(_MOST_NAMED_PERIODS + 1).collect()
+        if len(names) > _MOST_NAMED_PERIODS:
+            first, last = periods.agg(F.min(self._period), F.max(self._period)).first()
+            return self.read().where(F.col(self._period).between(first, last))
+        return self._scan([self._root / f"{self._period}={name}" for (name,) in names])
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         paths = [folder.path for folder in folders if folder.exists()]

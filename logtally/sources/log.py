@@ -2,8 +2,9 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,12 @@ from logtally.functions.clock import as_utc
 from logtally.functions.text import decode_utf8
 from logtally.keys import MESSAGE, PARTITION
 from logtally.settings import MAX_RATE
-from logtally.sources.tables import SCHEMAS, empty_table, stream_parquet, table_path
+from logtally.sources.tables import SCHEMAS, stream_parquet, table_path
 
 # The connector's names for the reset policies, and its offset that means "the oldest one".
 _KAFKA_START = {"smallest": "earliest", "largest": "latest"}
 _KAFKA_EARLIEST = -2
+_KAFKA_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 
 def parse_topics(topic_list: str) -> list[str]:
@@ -32,8 +34,11 @@ class MessageLog(ABC):
     """Where a streaming job gets its messages from."""
 
     spark: SparkSession
+    topics: Sequence[str] | None
     # Whether a message can be delivered more than once, so that jobs must remember what they saw.
     repeats: ClassVar[bool]
+    # Whether a message carries both the sender's time and the log's.
+    has_two_clocks: ClassVar[bool]
 
     @abstractmethod
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
@@ -44,8 +49,16 @@ class MessageLog(ABC):
         """
 
     @abstractmethod
+    def first_offsets(self) -> DataFrame:
+        """The partitions known at this moment, each with its lowest offset, if it has one."""
+
     def partitions(self) -> DataFrame:
         """The partitions known at this moment."""
+        return self.first_offsets().select(*PARTITION)
+
+    def subscribed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `topic` is read."""
+        return rows if self.topics is None else rows.where(F.col("topic").isin(list(self.topics)))
 
 
 @dataclass(frozen=True)
@@ -53,14 +66,16 @@ class FileLog(MessageLog):
     """Fetched messages in Parquet files, in any order and possibly repeated.
 
     `topics` of None reads all of them. `max_files` caps the intake per batch; without it the cap
-    is a number of bytes that suits the cluster.
+    is a number of bytes that suits the cluster. A `listing` adds partitions without messages.
     """
 
     spark: SparkSession
     path: str
     topics: Sequence[str] | None = None
     max_files: int | None = None
+    listing: DataFrame | None = None
     repeats: ClassVar[bool] = True
+    has_two_clocks: ClassVar[bool] = True
     table: ClassVar[str] = "log_messages"
 
     @classmethod
@@ -70,20 +85,21 @@ class FileLog(MessageLog):
 
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
         rows = stream_parquet(self.spark, self.path, SCHEMAS[self.table], self.max_files)
-        return self._subscribed(rows)
-
-    def partitions(self) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
-        return self._subscribed(rows).select(*PARTITION).distinct()
+        return self.subscribed(rows)
 
-    def _subscribed(self, rows: DataFrame) -> DataFrame:
-        return rows if self.topics is None else rows.where(F.col("topic").isin(list(self.topics)))
+    def first_offsets(self) -> DataFrame:
+        rows = self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path).select(*MESSAGE)
+        if self.listing is not None:
+            rows = rows.unionByName(self.listing, allowMissingColumns=True)
+        first = F.min("msg_offset").alias("first_offset")
+        return self.subscribed(rows).groupBy(*PARTITION).agg(first)
 
 
 class WireLog(FileLog):
     """A `FileLog` of records whose keys and values are still bytes; they are decoded as UTF-8."""
 
     table = "wire_records"
+    has_two_clocks = False
 
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
         records = super().stream(interval, starts)
@@ -100,62 +116,81 @@ class WireLog(FileLog):
 class KafkaLog(MessageLog):
     """Topics of a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    `listing` holds every partition of the topics. The connector can only seek if it is told all of
-    them, so without a listing a resumed job reads from the oldest message and discards up to its
-    start. `max_rate` is in messages per partition and second, and 0 lifts it. `threads` is the
-    least number of reading tasks per topic.
+    The partitions are learned from the brokers at every start, which fails if they can't be asked.
+    `max_rate` is in messages per partition and second, and 0 lifts it. `threads` is the least
+    number of reading tasks per topic. `client` holds further settings of Kafka's client, such as
+    those for security.
     """
 
     spark: SparkSession
     servers: str
     topics: Sequence[str]
-    listing: DataFrame | None = None
     group: str | None = None
     reset_policy: str = "smallest"
     max_rate: int = MAX_RATE
     threads: int | None = None
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
     repeats: ClassVar[bool] = False
+    has_two_clocks: ClassVar[bool] = False
 
     def stream(self, interval: int, starts: DataFrame | None = None) -> DataFrame:
         return decode_kafka_records(self.connect(self.options(interval, starts)))
 
     def connect(self, options: dict[str, str]) -> DataFrame:
-        """The connector's own stream. Override this to add options, such as those for security."""
+        """The connector's own stream."""
         return self.spark.readStream.format("kafka").options(**options).load()
 
-    def partitions(self) -> DataFrame:
-        if self.listing is None:
-            return empty_table(self.spark, SCHEMAS["topic_partitions"])
-        return self.listing.where(F.col("topic").isin(list(self.topics))).select(*PARTITION)
+    def describe(self) -> list[tuple[str, int, int]]:
+        """The topic, number and lowest offset of each partition, through the connector's client."""
+        kafka = self.spark._jvm.org.apache.kafka
+        settings = {"key.deserializer": _KAFKA_BYTES, "value.deserializer": _KAFKA_BYTES}
+        try:
+            consumer = kafka.clients.consumer.KafkaConsumer(settings | self._client())
+        except TypeError:
+            raise ValueError("Spark's Kafka connector is not on the class path.") from None
+        with closing(consumer):
+            partitions = [
+                kafka.common.TopicPartition(topic, info.partition())
+                for topic in self.topics
+                for info in consumer.partitionsFor(topic)
+            ]
+            firsts = consumer.beginningOffsets(partitions)
+            return [(known.topic(), known.partition(), firsts[known]) for known in partitions]
+
+    def first_offsets(self) -> DataFrame:
+        schema = f"{SCHEMAS['topic_partitions']}, first_offset bigint"
+        described = self.describe()
+        if unknown := set(self.topics) - {topic for topic, _, _ in described}:
+            raise ValueError(f"Kafka has no partitions of {', '.join(sorted(unknown))}.")
+        return self.spark.createDataFrame(described, schema)
 
     def options(self, interval: int, starts: DataFrame | None = None) -> dict[str, str]:
         """The connector's options. A checkpoint overrides `starts`, which overrides the policy."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.topics),
-            "startingOffsets": self._starting_offsets(starts),
-        }
+        partitions = self.partitions()
+        options = {f"kafka.{name}": value for name, value in self._client().items()}
+        options["subscribe"] = ",".join(self.topics)
+        options["startingOffsets"] = (
+            _KAFKA_START[self.reset_policy] if starts is None else _as_json(partitions, starts)
+        )
         if self.group:
             options["groupIdPrefix"] = self.group
         if self.threads:
             options["minPartitions"] = str(self.threads * len(self.topics))
         if self.max_rate:
             # The connector caps a batch as a whole and shares the cap out by backlog.
-            partitions = max(self.partitions().count(), len(self.topics))
-            options["maxOffsetsPerTrigger"] = str(self.max_rate * interval * partitions)
+            options["maxOffsetsPerTrigger"] = str(self.max_rate * interval * partitions.count())
         return options
 
-    def _starting_offsets(self, starts: DataFrame | None) -> str:
-        if starts is None:
-            return _KAFKA_START[self.reset_policy]
-        if self.listing is None:
-            return _KAFKA_START["smallest"]
-        # The option is one JSON text with an entry for each subscribed partition.
-        offsets: dict[str, dict[int, int]] = {}
-        for row in self.partitions().join(starts, PARTITION, "left").toLocalIterator():
-            start = row.start_offset or _KAFKA_EARLIEST
-            offsets.setdefault(row.topic, {})[row.partition_no] = start
-        return json.dumps(offsets, sort_keys=True)
+    def _client(self) -> dict[str, str]:
+        return {"bootstrap.servers": self.servers, **self.client}
+
+
+def _as_json(partitions: DataFrame, starts: DataFrame) -> str:
+    """The text in which the connector takes a start for each partition; 0 is its oldest message."""
+    offsets: dict[str, dict[int, int]] = {}
+    for row in partitions.join(starts, PARTITION, "left").toLocalIterator():
+        offsets.setdefault(row.topic, {})[row.partition_no] = row.start_offset or _KAFKA_EARLIEST
+    return json.dumps(offsets, sort_keys=True)
 
 
 def decode_kafka_records(records: DataFrame) -> DataFrame:

@@ -36,10 +36,14 @@ SCHEMAS = {
 }
 
 BATCH_BYTES_SETTING = "spark.logtally.maxBatchBytes"
+# A cap on the files of a batch that no folder reaches.
+ALL_FILES = 2**31 - 1
 # A batch of this size per core fits in the cache, and a failure costs little work.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 # By default a stream skips files that are a week older than the newest, such as restored ones.
 _ANY_FILE_AGE = "36500d"
+# The size of a row group that Parquet writes by default.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,11 +59,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of long texts, ready to be cut up on all cores.
 
-    A single file may be one row group, which only one task can read, so its rows are dealt out. A
-    folder of files is left where it is.
+    Spark splits a scan between row groups. A table that is a single file no larger than one row
+    group would be left to one task, so its rows are dealt out; nothing larger is ever shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    return deal_out(rows) if Folder(spark, table_path(data_dir, name)).is_file() else rows
+    rows, file = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name))
+    return deal_out(rows) if file.is_file() and file.size() <= _ROW_GROUP_BYTES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

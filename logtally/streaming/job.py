@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.filesystem import Folder
 from logtally.keys import MESSAGE
 from logtally.settings import LOG_BATCH_SECONDS
-from logtally.sinks.batch_table import BatchTable, Merge
+from logtally.sinks.batch_table import WIDEST_SPAN, BatchTable, Merge
+from logtally.sinks.layouts import Bucketed
 from logtally.sources.log import MessageLog
 from logtally.streaming.memory import SeenOffsets
 
@@ -90,6 +91,10 @@ class StreamJob(ABC):
         """A table inside the job's folder."""
         return BatchTable(self.spark, self.path(name), schema, merge)
 
+    def state_table(self, name: str, schema: str, merge: Merge, *keys: str) -> BatchTable:
+        """A table inside the job's folder in which every batch looks up some values of `keys`."""
+        return BatchTable(self.spark, self.path(name), schema, merge, WIDEST_SPAN, Bucketed(*keys))
+
     def _handle_unless_stopping(self, rows: DataFrame, batch_id: int) -> None:
         if not self._turn.acquire(blocking=False):
             raise InterruptedError(f"The job is stopping; batch {batch_id} awaits its next start.")
@@ -117,7 +122,7 @@ class LogJob(StreamJob):
     def __init__(self, log: MessageLog, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(log.spark, folder, interval)
         self.log = log
-        self._seen = SeenOffsets(log, self.path("seen"))
+        self._seen = SeenOffsets(log, self.path("seen"), interval)
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:

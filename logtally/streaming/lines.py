@@ -43,7 +43,8 @@ class LineWordCount(StreamJob):
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
         counts = only_words(count_per_batch(rows, "line_text", "received_at", self.interval))
-        show_leaders(self.counts.write(batch_id, counts), f"Batch {batch_id}", self._preview)
+        saved = self.counts.write(batch_id, counts)
+        show_leaders(saved, f"Delivery {batch_id}", self._preview, per=["batch_start"])
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import MINUTE, interval_no
+from logtally.functions.clock import MINUTE, batch_start, interval_no
 from logtally.operators.offset_sets import BLOCK, bit_of, block_of, offset_blocks
-from logtally.operators.repeats import Filter, blocks_with_repeats, drop_repeats
-from logtally.operators.spreading import Lookup, is_large
+from logtally.operators.repeats import Filter
+from logtally.operators.spreading import Lookup
 from logtally.session import alongside, cached
 from logtally.sinks.period_table import PeriodTable
 from logtally.sources.log import MessageLog
@@ -28,17 +28,19 @@ _SCHEMA = (
 
 
 class Delivery(NamedTuple):
-    """Distinct messages, and the `offset_blocks` of just those."""
+    """What `arrived` in a batch, its new `messages`, and their `offset_blocks` by `batch_start`."""
 
+    arrived: DataFrame
     messages: DataFrame
     blocks: DataFrame
 
 
 class SeenOffsets:
-    """The offsets that a job has taken from a log so far."""
+    """The offsets that a job with batches of `interval` seconds has taken from a log so far."""
 
-    def __init__(self, log: MessageLog, path: str) -> None:
+    def __init__(self, log: MessageLog, path: str, interval: int = _PERIOD_SECONDS) -> None:
         self._log = log
+        self._interval = interval
         self._table = PeriodTable(log.spark, path, _SCHEMA)
 
     @contextmanager
@@ -51,21 +53,23 @@ class SeenOffsets:
         a log that never repeats nothing is recorded; its rows are cached to be fetched only once.
         """
         spark, rows = self._log.spark, wanted(batch) if wanted else batch
+        timed = rows.select("*", batch_start("appended_at", self._interval))
         if not self._log.repeats:
-            with cached(rows):
-                yield Delivery(rows, offset_blocks(rows))
+            with cached(batch):
+                yield Delivery(batch, rows, offset_blocks(timed, ["batch_start"]))
             return
         period = interval_no(F.col("appended_at"), _PERIOD_SECONDS)
-        blocks = blocks_with_repeats(rows.withColumn("period", period), by=["period"])
-        record = blocks.withColumn("batch_id", F.lit(batch_id))
+        blocks = offset_blocks(timed.withColumn("period", period), ["period", "batch_start"])
+        record = blocks.groupBy("period", *BLOCK).agg(
+            F.bit_or("mask").alias("mask"), F.lit(batch_id).alias("batch_id")
+        )
         with cached(blocks), alongside(spark, lambda: self._table.append(record)):
-            messages = drop_repeats(rows, blocks) if is_large(batch) else rows.distinct()
-            delivery = Delivery(messages, blocks)
+            delivery = Delivery(batch, rows.distinct(), blocks)
             yield self._unseen(delivery, batch_id) if batch_id else delivery
 
     def _unseen(self, delivery: Delivery, batch_id: int) -> Delivery:
         """Masks are compared first, so the texts meet only the few blocks that hold a repeat."""
-        messages, blocks = delivery
+        arrived, messages, blocks = delivery
         repeats = Lookup(
             self._table.read_periods_of(blocks)
             .where(F.col("batch_id") < batch_id)
@@ -85,4 +89,4 @@ class SeenOffsets:
 
         offset = F.col("msg_offset")
         singles = messages.withColumns({"block": block_of(offset), "mask": bit_of(offset)})
-        return Delivery(unseen(singles).select(*messages.columns), unseen(blocks))
+        return Delivery(arrived, unseen(singles).select(*messages.columns), unseen(blocks))

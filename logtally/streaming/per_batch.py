@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import MINUTE, duration
+from logtally.operators.groups import topic_sets
 from logtally.operators.history import BATCH_COUNTS, count_per_batch, only_words
 from logtally.operators.log import merge_ranges_per_batch, ranges_per_batch
 from logtally.operators.spreading import Lookup
-from logtally.session import alongside
+from logtally.session import alongside, materialize
 from logtally.settings import LOG_BATCH_SECONDS, SHORT_PREVIEW, SUBSCRIPTION_BATCH_SECONDS
 from logtally.sinks.batch_table import summing
 from logtally.sinks.console import show_leaders
@@ -61,7 +62,8 @@ class BatchLedger(LogJob):
 class SubscribedWordCount(LogJob):
     """Counts, per interval, the words of the topics of each group in `subscriptions`.
 
-    The log is read and counted once, by topic. Only the counts are copied to the subscribers.
+    The subscribed topics are read and counted once. Their counts are added up once for each
+    distinct set of topics and then copied to its groups, both after the last shuffle.
     """
 
     def __init__(
@@ -73,17 +75,28 @@ class SubscribedWordCount(LogJob):
         preview: int = SHORT_PREVIEW,
     ) -> None:
         super().__init__(log, folder, interval)
-        members = subscriptions.select("group_name", "topic").distinct()
-        self._subscribers = Lookup(members, ["topic"])
+        sets = materialize(topic_sets(subscriptions))
+        members = sets.select("topic_set", F.explode("topics").alias("topic")).distinct()
+        self._sets_of_topic = Lookup(materialize(members), ["topic"])
+        self._groups_of_set = Lookup(sets.drop("topics"), ["topic_set"])
         self._preview = preview
-        self._add_up = summing("group_name", "batch_start", "word")
-        self.counts = self.table("counts", f"group_name string, {BATCH_COUNTS}", self._add_up)
+        self.counts = self.table(
+            "counts",
+            f"group_name string, {BATCH_COUNTS}",
+            summing("group_name", "batch_start", "word"),
+        )
+
+    def on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super().on_batch(self._sets_of_topic.join(rows, F.col("msg_offset"), "semi"), batch_id)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         by_topic = count_per_batch(messages, "msg_value", "appended_at", self.interval, ["topic"])
-        by_group = self._subscribers.join(only_words(by_topic), spread=F.col("word")).drop("topic")
-        saved = self.counts.write(batch_id, self._add_up(by_group))
-        show_leaders(saved, f"Batch {batch_id}", self._preview)
+        cell = ["batch_start", "word"]
+        spread, gathered = F.struct(*cell), only_words(by_topic).repartition(*cell)
+        shares = self._sets_of_topic.join(gathered, spread)
+        by_set = shares.groupBy("topic_set", *cell).agg(F.sum("n").alias("n"))
+        saved = self.counts.write(batch_id, self._groups_of_set.join(by_set, spread))
+        show_leaders(saved, f"Delivery {batch_id}", self._preview, ["batch_start", "group_name"])
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -94,7 +107,7 @@ class EventTimeWordCount(LogJob):
 
     A message is judged against its own append time, from which it may differ by `tolerance`
     seconds. A watermark follows the fastest clock, so with one a single sender that runs ahead
-    would make everybody else late.
+    would make everybody else late. A log with only one of the two clocks is refused.
     """
 
     columns = ("msg_key", "msg_value", "created_at")
@@ -102,6 +115,8 @@ class EventTimeWordCount(LogJob):
     def __init__(
         self, log: MessageLog, folder: str, interval: int = MINUTE, tolerance: int = 2 * MINUTE
     ) -> None:
+        if not log.has_two_clocks:
+            raise ValueError("Counting by event time needs both the sender's time and the log's.")
         super().__init__(log, folder, interval)
         self._tolerance = tolerance
         self.counts = self.table(

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import DAY, MINUTE, duration, epoch_micros, interval_no
+from logtally.functions.clock import MINUTE, duration, epoch_micros
 from logtally.functions.text import split_words
 from logtally.keys import MESSAGE, PARTITION
 from logtally.operators.counting import explode_both
 from logtally.operators.spells import SPELLS, join_spells, spell_pieces
 from logtally.session import alongside, cached
 from logtally.settings import LOG_BATCH_SECONDS
-from logtally.sinks.batch_table import KeyedTable, SnapshotTable, summing
-from logtally.sinks.period_table import PeriodTable
+from logtally.sinks.batch_table import WIDEST_SPAN, KeyedTable, SnapshotTable, summing, unchanged
+from logtally.sinks.layouts import Bucketed
 from logtally.sources.log import MessageLog
 from logtally.streaming.job import LogJob, StreamJob
 
@@ -67,9 +67,7 @@ class ResendFreeWordCount(LogJob):
         self.totals = self.table(
             "totals", "word string, total bigint, resent bigint", summing("word")
         )
-        self._digests = PeriodTable(
-            self.spark, self.path("digests"), "digest binary, batch_id bigint, period bigint"
-        )
+        self._digests = self.state_table("digests", "digest binary", unchanged, "digest")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         with cached(_distinct_contents(messages)) as contents:
@@ -80,9 +78,8 @@ class ResendFreeWordCount(LogJob):
                 .groupBy("word")
                 .agg(F.sum(first).alias("total"), F.sum(F.col("copies") - first).alias("resent"))
             )
-            timed = contents.where(F.col("period").isNotNull())
-            record = timed.withColumn("batch_id", F.lit(batch_id))
-            with alongside(self.spark, lambda: self._digests.append(record)):
+            record = marked.where("is_new AND is_timed")
+            with alongside(self.spark, lambda: self._digests.write(batch_id, record)):
                 self.totals.write(batch_id, totals)
 
     def result(self) -> DataFrame:
@@ -90,21 +87,13 @@ class ResendFreeWordCount(LogJob):
 
     def _mark_new(self, contents: DataFrame, batch_id: int) -> DataFrame:
         """Add `is_new`, whether no earlier batch had the same content."""
-        known = (
-            self._digests.read_periods_of(contents)
-            .where(F.col("batch_id") < batch_id)
-            .join(contents, "digest", "left_semi")
-            .groupBy("digest")
-            .agg(F.lit(False).alias("is_new"))
-        )
+        asked = contents.where("is_timed").select("digest")
+        known = self._digests.read(batch_id, matching=asked).withColumn("is_new", F.lit(False))
         return contents.join(known, "digest", "left").fillna({"is_new": True})
 
 
 def _distinct_contents(messages: DataFrame) -> DataFrame:
-    """One row per set of `copies`, with the SHA-256 `digest` by which later batches know it.
-
-    Copies share the sender's time, so digests are kept and looked up by its day, the `period`.
-    """
+    """One row per set of `copies`, with the SHA-256 `digest` by which later batches know it."""
     created = F.col("created_at")
     own_offset = F.when(created.isNull(), F.col("msg_offset")).alias("own_offset")
     content = F.struct(*_SENDER, "msg_value", "own_offset", epoch_micros(created).alias("micros"))
@@ -113,7 +102,7 @@ def _distinct_contents(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .select(
             F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
-            interval_no(created, DAY).alias("period"),
+            created.isNotNull().alias("is_timed"),
             "msg_value",
             "copies",
         )
@@ -135,6 +124,8 @@ class LatestValueWordCount(StreamJob):
             self.path("values"),
             "topic string, partition_no int, msg_key string, msg_offset bigint, msg_value string",
             _SENDER,
+            WIDEST_SPAN,
+            Bucketed(*_SENDER),
         )
         self._counts = self.table(
             "counts", "topic string, word string, n bigint", summing("topic", "word")

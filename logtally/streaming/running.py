@@ -1,24 +1,20 @@
-"""Word totals over all history, held in Spark's state store."""
+"""Word totals over all history."""
 
-import uuid
 from collections.abc import Callable
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from logtally.filesystem import Folder, escape_glob
-from logtally.operators.counting import count_words
+from logtally.operators.counting import count_words, leaders
 from logtally.operators.sketches import HeavyWords
-from logtally.session import overridden
+from logtally.session import with_settings
 from logtally.settings import LOG_BATCH_SECONDS, SHORT_PREVIEW
-from logtally.sinks.batch_table import KeyedTable, SnapshotTable
+from logtally.sinks.batch_table import KeyedTable, SnapshotTable, summing
 from logtally.sinks.console import show_leaders
-from logtally.sinks.offset_store import OffsetStore
+from logtally.sinks.offset_store import Store
 from logtally.sources.log import MessageLog
 from logtally.streaming.consumer import Commit, Consumer
-from logtally.streaming.job import LogJob, StopCondition, StreamJob, run_jobs
+from logtally.streaming.job import LogJob, StreamJob
 
 _TOTALS = "word string, total bigint"
 # State that never expires belongs on disk, and a batch should upload only what it changed.
@@ -31,7 +27,7 @@ _STATE_SETTINGS = {
 
 
 class RunningTotals(StreamJob):
-    """Adds a stream of counts (`word`, `n`) to totals that never expire.
+    """Adds a stream of counts (`word`, `n`) to totals in Spark's state store; they never expire.
 
     Each batch emits the words that it changed or, with `complete`, every word. The state is
     hashed by word into `partitions`, one per core by default; the first start fixes that number.
@@ -60,12 +56,9 @@ class RunningTotals(StreamJob):
             self.totals = KeyedTable(self.spark, self.path("totals"), _TOTALS, ["word"])
 
     def source(self) -> DataFrame:
-        return self._counts.groupBy("word").agg(self._keep("n").alias("total"))
-
-    def start(self, follow: bool = False) -> StreamingQuery:
-        partitions = {"spark.sql.shuffle.partitions": str(self._partitions)}
-        with overridden(self.spark, _STATE_SETTINGS | partitions):
-            return super().start(follow)
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._partitions)}
+        counts = with_settings(self._counts, settings)
+        return counts.groupBy("word").agg(self._keep("n").alias("total"))
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
         saved = self.totals.write(batch_id, rows)
@@ -75,39 +68,19 @@ class RunningTotals(StreamJob):
         return self.totals.read()
 
 
-class CountFeed(Consumer):
-    """A consumer that publishes each batch's word counts, once, for another stream to follow."""
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        published = self._feed() / f"{batch_id:010d}"
-        if not published.exists():
-            draft = Folder(self.spark, self.path(f"drafts/{uuid.uuid4().hex}"))
-            count_words(messages, "msg_value").write.parquet(draft.path)
-            self._feed().create()
-            draft.rename(published)
-
-    def follow_counts(self) -> DataFrame:
-        """The stream of the published counts (`word`, `n`)."""
-        batches = f"{escape_glob(self._feed().path)}/*"
-        return self.spark.readStream.schema("word string, n bigint").parquet(batches)
-
-    def _feed(self) -> Folder:
-        return Folder(self.spark, self.path("feed"))
-
-
-class RunningWordCount:
+class RunningWordCount(Consumer):
     """Resumes a log from stored offsets and keeps each word's total over all history.
 
-    Two queries share `folder`. The `intake` drops repeats, publishes each batch's counts and only
-    then stores its offsets; the `state` adds every published batch to the totals exactly once. So
-    whenever the job stops, totals and offsets come back together, and the state holds one row per
-    word and none per message.
+    A batch adds its counts to the table `totals` under its own number, and only then stores its
+    offsets. So whenever the job stops, totals and offsets come back together, and the cost of a
+    batch follows its own words. With `complete`, each batch also writes all totals to `snapshots`.
+    `partitions` hashes the words of a batch to that many tasks.
     """
 
     def __init__(
         self,
         log: MessageLog,
-        store: OffsetStore,
+        store: Store,
         folder: str,
         interval: int = LOG_BATCH_SECONDS,
         commit: Commit = Commit.AFTER_WORK,
@@ -115,23 +88,27 @@ class RunningWordCount:
         partitions: int | None = None,
         preview: int = SHORT_PREVIEW,
     ) -> None:
-        self.intake = CountFeed(log, store, f"{folder}/intake", interval, commit)
-        self.state = RunningTotals(
-            self.intake.follow_counts(), f"{folder}/state", interval, complete, partitions, preview
-        )
-
-    def run(self, follow: bool = False, until: StopCondition | None = None) -> Self:
-        """Count what is there and end or, with `follow`, go on until `until` holds."""
-        if follow:
-            run_jobs([self.intake, self.state], follow, until)
-        else:
-            self.intake.run(until=until)
-        self.state.run()
-        return self
+        super().__init__(log, store, folder, interval, commit)
+        self._complete = complete
+        self._partitions = partitions
+        self._preview = preview
+        self.totals = self.state_table("totals", _TOTALS, summing("word"), "word")
+        self.snapshots = SnapshotTable(self.spark, self.path("snapshots"), _TOTALS)
+
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        counts = count_words(messages, "msg_value").withColumnRenamed("n", "total")
+        if self._partitions:
+            counts = counts.repartition(self._partitions, "word")
+        shown = self.totals.write(batch_id, counts)
+        if self._complete:
+            shown = self.snapshots.write(batch_id, self.totals.read())
+        elif self._preview and batch_id:
+            busiest = leaders(shown, (), "total", self._preview)
+            shown = self.totals.read(matching=busiest.select("word"))
+        show_leaders(shown, f"Totals after batch {batch_id}", self._preview, by="total")
 
     def result(self) -> DataFrame:
-        """The totals as they are now; later batches don't show in the returned DataFrame."""
-        return self.state.result()
+        return self.totals.read()
 
     def beside(self, earlier: DataFrame, name: str) -> DataFrame:
         """Each word's total in an `earlier` result, as the column `name`, and its `total` now."""

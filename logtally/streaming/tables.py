@@ -6,6 +6,7 @@ from logtally.operators.commits import latest_commits, merge_latest_commits
 from logtally.operators.files import file_word_stats, merge_file_word_stats
 from logtally.session import cached
 from logtally.settings import LOG_BATCH_SECONDS
+from logtally.sinks.batch_table import unchanged
 from logtally.streaming.job import StreamJob
 
 
@@ -42,7 +43,7 @@ class IncrementalFileCount(StreamJob):
     def __init__(self, files: DataFrame, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
         super().__init__(files.sparkSession, folder, interval)
         self._files = files
-        self.counted = self.table("counted", "file_path string", merge=lambda paths: paths)
+        self.counted = self.state_table("counted", "file_path string", unchanged, "file_path")
         self.counts = self.table(
             "counts",
             "word string, n bigint, file_count bigint, first_day date, last_day date",

@@ -50,9 +50,12 @@ BYTE_PIECES = [
 ]
 
 
-def write_awkward_tables(folder: Path, seed: int = 0) -> None:
+def write_awkward_tables(folder: Path, seed: int = 0, one_hour: bool = False) -> None:
     random = Random(seed)
     log = [message for place in PARTITIONS for message in _partition(random, *place)]
+    if one_hour:
+        hour = timedelta(hours=1)
+        log = [m._replace(appended_at=at(0) + (m.appended_at - at(0)) % hour) for m in log]
     offsets = {place: [m.msg_offset for m in log if m[:2] == place] for place in PARTITIONS}
     tables = {
         "log_messages": _with_repeats(random, log),

@@ -2,7 +2,8 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -113,6 +114,22 @@ def plan_of(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block, then put the earlier ones back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def table_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
 
@@ -142,12 +159,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         cursor = database.execute(sql)
         assert result.columns == [column[0] for column in cursor.description]
-        expected, actual = _bag(cursor.fetchall()), _bag(result.collect())
+        expected, actual = bag_of(cursor.fetchall()), bag_of(result.collect())
     assert actual - expected == expected - actual
     return actual.total()
 
 
-def _bag(rows: Iterable[Sequence]) -> Counter:
+def bag_of(rows: Iterable[Sequence]) -> Counter:
+    """The rows in no order, with fractions rounded."""
     return Counter(
         tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in rows
     )

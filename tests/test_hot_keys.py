@@ -8,15 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators import ordered
+from logtally.operators import groups, ordered
 from logtally.operators.counting import count_words, leaders
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges, messages_in_ranges
-from logtally.operators.repeats import blocks_with_repeats, drop_repeats
+from logtally.operators.repeats import distinct_messages
 from logtally.operators.spreading import BROADCAST_LIMIT_SETTING, Lookup, expand
 from logtally.plans import log as log_plans
-from logtally.session import overridden
 from logtally.sources.tables import read_table
-from tests.support import frame, message, plan_of, rows_of
+from tests.support import data_folder, frame, message, overridden, plan_of, rows_of
 
 RANGES = "id int, topic string, partition_no int, from_offset bigint, until_offset bigint"
 
@@ -33,7 +32,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, capsys, limit, strat
     rows = frame(spark, "key int, id int", [(0, 1), (0, 2), (1, 3), (2, 4), (None, 5)])
     with overridden(spark, {BROADCAST_LIMIT_SETTING: limit}):
         joined = Lookup(table, ["key"]).join(rows, F.col("id"), "left")
-    assert set(re.findall(r"\w+Join", plan_of(joined, capsys))) == {strategy}
+    plan = plan_of(joined, capsys)
+    assert re.search(r"\w+Join", plan)[0] == strategy
+    assert bool(re.search(r"BroadcastExchange\nInput.*label", plan)) == ("Broadcast" in strategy)
     matched = [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
     assert rows_of(joined, "id", "label") == [*matched, (3, None), (4, None), (5, None)]
 
@@ -44,6 +45,17 @@ def test_a_salted_lookup_spreads_a_single_key(strained_spark):
     assert largest_task_share(Lookup(table, ["key"]).join(rows, F.col("id"))) < 0.5
 
 
+def test_only_hot_keys_are_salted(strained_spark):
+    table = strained_spark.range(500).toDF("key")
+    rows = strained_spark.range(3000).withColumn("key", F.expr("greatest(id % 750 - 250, 0)"))
+    joined = Lookup(table, ["key"]).join(rows, F.col("id"))
+    with overridden(strained_spark, {"spark.sql.adaptive.enabled": "false"}):
+        places = joined.select("key", F.spark_partition_id()).collect()
+    tasks = Counter(key for key, _ in set(places))
+    assert (len(places), [key for key in tasks if tasks[key] > 1]) == (3000, [0])
+    assert max(Counter(places).values()) < 500
+
+
 def test_one_long_run_is_expanded_in_full(spark):
     runs = frame(spark, "length bigint", [(0,), (1,), (300_000,)])
     numbers = expand(runs, "number", F.col("length")).groupBy("length")
@@ -116,15 +128,40 @@ def test_repeats_are_dropped_however_often_they_come(request, session):
     copies = dict.fromkeys(range(-64, 320), 1) | {-1: 2, 0: 2, 63: 2, 70: 3, 130: 4, 200: 999}
     rows = [message(offset, str(offset)) for offset in Counter(copies).elements()]
     log = frame(request.getfixturevalue(session), "log_messages", rows)
-    blocks = blocks_with_repeats(log)
-    marked = blocks.select("block", F.bit_count("repeated"))
-    assert rows_of(marked) == [(-1, 1), (0, 2), (1, 64), (2, 64), (3, 64), (4, 0)]
-    assert rows_of(drop_repeats(log, blocks)) == sorted(set(rows))
+    assert rows_of(distinct_messages(log, *log.columns[3:])) == sorted(set(rows))
+
+
+def test_a_resumed_read_skips_the_past_and_shuffles_the_rest_once(spark, tmp_path, capsys):
+    log = [message(offset, "text", second=offset) for offset in range(60)]
+    data = data_folder(tmp_path, log_messages=log, offset_nodes=[("/offsets/news/0", "58")])
+    unread = log_plans.resume_messages(spark, data)
+    plan = plan_of(unread, capsys)
+    assert "GreaterThanOrEqual(msg_offset,58)" in plan
+    assert "GreaterThanOrEqual(appended_at,2025-03-01T12:00:58)" in plan
+    assert plan.count("log_messages.parquet") == plan.count("hashpartitioning") == 1
+    assert rows_of(unread, "msg_offset") == [(58,), (59,)]
 
 
-def test_a_log_without_repeats_is_not_shuffled(spark, capsys):
-    log = frame(spark, "log_messages", map(message, range(100)))
-    assert "Exchange" not in plan_of(drop_repeats(log, blocks_with_repeats(log)), capsys)
+def test_one_giant_set_of_groups_is_spread(strained_spark):
+    chained = [(f"g{n:04d}", f"popular,own{n}", None, None, None) for n in range(2000)]
+    linked = groups.linked_sets(frame(strained_spark, "consumer_groups", chained))
+    assert rows_of(linked.drop("group_name").distinct()) == [("g0000", 2000, 2001)]
+    assert largest_task_share(linked) < 0.4
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_many_groups_at_different_offsets_of_one_partition(request, session):
+    spark, random = request.getfixturevalue(session), Random(4)
+    words = random.choices("abcdefgh", k=300)
+    spans = {f"g{n}": (random.randrange(-9, 310), random.randrange(310)) for n in range(200)}
+    log = frame(spark, "log_messages", [message(*entry) for entry in enumerate(words)] * 2)
+    ranges = [(name, 0, None, "news", 0, *span, None) for name, span in spans.items()]
+    counts = groups.count_words_between(frame(spark, "batch_ranges", ranges), log)
+    expected = Counter(
+        (name, word) for name, (low, high) in spans.items() for word in words[max(low, 0) : high]
+    )
+    assert rows_of(counts) == sorted((*key, n) for key, n in expected.items())
+    assert largest_task_share(counts) < 0.4
 
 
 def test_a_count_reads_one_column_and_shuffles_only_partial_sums(spark, small_dir, capsys):

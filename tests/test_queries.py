@@ -5,9 +5,10 @@ from importlib import import_module
 
 import pytest
 
-from logtally.operators.spreading import is_large
 from logtally.plans.catalog import all_queries
-from logtally.sources.tables import read_table
+from logtally.session import materialize
+from tests.awkward import write_awkward_tables
+from tests.signatures import SIGNATURES
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
@@ -27,13 +28,19 @@ WITHOUT_SQL = {
     "wire_word_count",
 }
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
+# This has rows for every five seconds, so it gets awkward tables that don't span decades.
+BY_THE_CLOCK = {"group_consumer_ledger"}
 
 
 def compare(name: str, spark, data_dir: str) -> int:
-    """Run a query, check it against its statement if it has one, and return its number of rows."""
-    result = QUERIES[name](spark, data_dir)
+    """Check a query's columns, its key and any statement of it; returns its number of rows."""
+    result, columns = materialize(QUERIES[name](spark, data_dir)), SIGNATURES[name].split(", ")
+    assert result.dtypes == [tuple(column.lstrip("*").split()) for column in columns]
+    key = [column.lstrip("*").split()[0] for column in columns if column.startswith("*")]
+    keys = result.select(*key).collect()
+    assert len(keys) == len(set(keys))
     if name in WITHOUT_SQL:
-        return len(result.collect())
+        return len(keys)
     statements = import_module(f"{QUERIES[name].__module__}_sql")
     return assert_matches_sql(result, getattr(statements, f"{name.upper()}_SQL"), data_dir)
 
@@ -65,7 +72,7 @@ def test_sample_tables(comparison, name):
     comparison.result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in BY_THE_CLOCK])
 def test_awkward_tables_in_several_batches_without_broadcasts(comparison, name):
     assert comparison.result() > 0
 
@@ -78,9 +85,14 @@ def test_empty_tables(comparison, name):
 
 
 @pytest.mark.parametrize("name", ["resume_messages", "partition_skew", "direct_word_count"])
-def test_a_log_so_large_that_only_its_repeats_are_shuffled(spark, awkward_dir, name):
+def test_a_log_in_more_splits_than_cores(spark, awkward_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", 1)
     session.conf.set("spark.sql.files.minPartitionNum", 2 * spark.sparkContext.defaultParallelism)
-    assert is_large(read_table(session, awkward_dir, "log_messages"))
     assert compare(name, session, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", BY_THE_CLOCK)
+def test_awkward_tables_of_one_hour_without_broadcasts(strained_spark, tmp_path, name):
+    write_awkward_tables(tmp_path, one_hour=True)
+    assert compare(name, strained_spark, str(tmp_path)) > 0

@@ -2,7 +2,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from logtally.session import SHARED_FOLDER_SETTING, alongside, materialize, shared_folder
+from logtally.session import (
+    SHARED_FOLDER_SETTING,
+    alongside,
+    materialize,
+    shared_folder,
+    with_settings,
+)
 from tests.support import rows_of
 
 
@@ -12,8 +18,9 @@ def test_steps_are_saved_in_the_shared_folder(spark):
     assert {spark.conf.get(SHARED_FOLDER_SETTING) in file for file in saved.inputFiles()} == {True}
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -21,3 +28,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failure_alongside_is_not_lost(spark):
     with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
         pass
+
+
+def test_the_settings_of_one_query_reach_no_other(strained_spark):
+    name, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    rows = with_settings(strained_spark.range(2), {name: "3"})
+    assert (rows.sparkSession.conf.get(name), strained_spark.conf.get(name)) == ("3", "8")
+    assert rows.sparkSession.conf.get(zone) == strained_spark.conf.get(zone)
+    assert rows_of(rows) == [(0,), (1,)]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from logtally.filesystem import Folder
 from logtally.sinks import batch_table
 from logtally.sinks.batch_table import BatchTable, KeyedTable, SnapshotTable, summing
+from logtally.sinks.layouts import Bucketed
 from logtally.sinks.offset_store import OffsetStore
 from logtally.sinks.word_totals import ShardedTotals, WordState
-from tests.support import frame, mapping_of, plan_of, rows_of
+from tests.support import frame, mapping_of, overridden, plan_of, rows_of
 
 COUNTS = "word string, n bigint"
 OFFSETS = "topic string, partition_no int, next_offset bigint"
@@ -48,9 +49,56 @@ def test_merged_batches_are_read_in_place_of_their_parts(spark, folder, monkeypa
     now, before_last = table.read(), table.read(before=6)
     assert (mapping_of(now), mapping_of(before_last)) == ({"a": 1111111}, {"a": 111111})
     in_use = {Path(file).parts[-3] for file in now.inputFiles() + before_last.inputFiles()}
-    superseded = {Path(path).name for path in batch_table.superseded_folders(spark, folder)}
+
+    def written_in(*paths):
+        return {mark.parts[-3] for path in paths for mark in Path(path).rglob("_SUCCESS")}
+
     assert len(in_use) == 3
-    assert superseded == set(Folder(spark, folder).names()) - in_use
+    assert written_in(*batch_table.superseded_folders(spark, folder)) == written_in(folder) - in_use
+
+
+def test_a_batch_lists_few_folders_after_an_hour_and_after_a_week(spark, folder, monkeypatch):
+    root, store, listed = Folder(spark, folder), OffsetStore(spark, folder), []
+    list_names, first = Folder.names, 0
+
+    def counted_names(listed_folder):
+        names = list_names(listed_folder)
+        listed[-1] += len(names)
+        return names
+
+    monkeypatch.setattr(Folder, "names", counted_names)
+    for age in (720 + 9, 7 * 24 * 720 + 9):
+        # These folders stand for batches that changed nothing, and for their merges.
+        spans = [(n, n) for n in range(first, age) if n < 2000 or n > age - 2000 or n % 256 == 0]
+        for span in spans + [(0, n) for n, _ in spans if (n + 1) % batch_table.FAN_IN == 0]:
+            attempt = Path(batch_table._span_folder(root, *span).path, "0001")
+            attempt.mkdir(parents=True)
+            (attempt / "_SUCCESS").touch()
+        listed.append(0)
+        store.advance(frame(spark, OFFSETS, [("t", 0, age)]))
+        first = age + 1
+    assert max(listed) < 300
+    assert rows_of(store.nodes())[-1] == ("/offsets/t/0", str(age))
+
+
+def test_a_small_table_is_merged_whole(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN_IN", 2)
+    table = BatchTable(spark, folder, COUNTS, summing("word"), rewrite_every=2)
+    for batch_id in [0, 1, 2, 3, 4, 5, 6, 6]:
+        table.write(batch_id, counts(spark, a=10**batch_id))
+    assert mapping_of(table.read()) == {"a": 1111111}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_look_up_reads_a_small_part_of_a_large_state(spark, folder):
+    table = BatchTable(spark, folder, COUNTS, layout=Bucketed("word"))
+    word = F.sha2(F.col("id").cast("string"), 512).alias("word")
+    table.write(0, spark.range(500_000, numPartitions=1).select(word, F.col("id").alias("n")))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=spark.range(12).select(word))
+        assert sorted(row.n for row in found.collect()) == list(range(12))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 12 <= scan.metrics().apply("numOutputRows").value() < 125_000
 
 
 def test_a_snapshot_table_shows_its_latest_version(spark, folder):

@@ -37,23 +37,41 @@ def test_topic_lists_are_neither_trimmed_nor_repeated():
         parse_topics(",")
 
 
+def kafka_with(spark, partitions, topics=("a", "b"), **settings) -> KafkaLog:
+    """A log whose brokers would answer with these partitions."""
+
+    class DescribedKafka(KafkaLog):
+        def describe(self):
+            return [(*partition, 0) for partition in partitions]
+
+    return DescribedKafka(spark, "broker.invalid:9092", topics, **settings)
+
+
 def test_kafka_is_told_each_start_and_the_cap_for_all_partitions(spark):
-    listing = frame(spark, "topic_partitions", [("a", 0), ("a", 1), ("b", 0), ("other", 0)])
     starts = frame(spark, STARTS, [("a", 0, 2**40), ("a", 1, 0), ("gone", 0, 5)])
-    options = KafkaLog(spark, "broker.invalid:9092", ["a", "b"], listing).options(5, starts)
+    log = kafka_with(spark, [("a", 0), ("a", 1), ("b", 0)], client={"security.protocol": "SSL"})
+    options = log.options(5, starts)
     offsets = json.loads(options.pop("startingOffsets"))
     assert offsets == {"a": {"0": 2**40, "1": -2}, "b": {"0": -2}}
     assert options == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "a,b",
         "maxOffsetsPerTrigger": str(3 * 15_000),
     }
 
 
+def test_kafka_is_not_read_without_knowing_its_partitions(spark):
+    with pytest.raises(ValueError, match="no partitions of b"):
+        kafka_with(spark, [("a", 0)]).options(5)
+    with pytest.raises(ValueError, match="connector"):
+        KafkaLog(spark, "broker.invalid:9092", ["a"]).options(5)
+
+
 @pytest.mark.parametrize("policy, start", [("smallest", "earliest"), ("largest", "latest")])
 def test_a_new_kafka_group_starts_by_its_policy(spark, policy, start):
     settings = {"group": "g", "reset_policy": policy, "max_rate": 0, "threads": 3}
-    options = KafkaLog(spark, "broker.invalid:9092", ["a", "b"], **settings).options(60)
+    options = kafka_with(spark, [("a", 0), ("b", 0)], **settings).options(60)
     assert (options["startingOffsets"], options["minPartitions"]) == (start, "6")
     assert options["groupIdPrefix"] == "g"
     assert "maxOffsetsPerTrigger" not in options

@@ -1,5 +1,6 @@
 """Streaming jobs without an offset store: late and repeated input, side tables and restarts."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtally.plans import streams
-from logtally.session import overridden
 from logtally.sources.log import FileLog
 from logtally.sources.tables import stream_table
 from logtally.streaming.archive import MessageArchive
 from logtally.streaming.lines import LineWordCount
-from logtally.streaming.per_batch import BatchLedger, BatchWordCount, EventTimeWordCount
+from logtally.streaming.per_batch import (
+    BatchLedger,
+    BatchWordCount,
+    EventTimeWordCount,
+    SubscribedWordCount,
+)
 from logtally.streaming.revisions import (
     ExpiringWordCount,
     LatestValueWordCount,
@@ -23,10 +28,13 @@ from logtally.streaming.tables import IncrementalFileCount
 from tests.support import (
     at,
     data_folder,
+    frame,
     mapping_of,
     message,
     messages_in,
+    overridden,
     plain_count,
+    plan_of,
     rows_of,
     table_rows,
 )
@@ -77,6 +85,13 @@ def test_large_batches_drop_repeats_within_and_between_them(spark, inbox, folder
     assert rows_of(counts) == [(at(400 * n), "a", 1) for n in range(2 * files + 1)]
 
 
+def test_a_backfill_over_many_periods_is_told_from_its_repeat(inbox, folder):
+    backfill = [message(n, "a", second=600 * n) for n in range(300)]
+    inbox.deliver(*backfill[:3])
+    inbox.deliver(*backfill)
+    assert set(rows_of(BatchWordCount(inbox.log, folder).run().result(), "n")) == {(1,)}
+
+
 def test_the_archive_is_a_plain_table_with_a_folder_per_day(spark, inbox, folder):
     inbox.deliver(message(0, "a\nb"), message(1, None, second=12 * 3600, key=""))
     path = MessageArchive(inbox.log, folder).run().path("messages")
@@ -112,13 +127,34 @@ def test_an_older_message_does_not_bring_a_deleted_key_back(inbox, folder):
 
 def test_a_batch_of_lines_shows_its_ten_leading_words(spark, tmp_path, folder, capsys):
     line = " ".join(f"word{n:02d}" for n in [*range(15), 14])
-    data = data_folder(tmp_path, socket_lines=[(0, at(0), line)])
+    data = data_folder(tmp_path, socket_lines=[(0, at(0), line), (1, at(1), "next")])
     LineWordCount(stream_table(spark, data, "socket_lines"), folder).run()
-    shown = capsys.readouterr().out
-    assert [n for n in range(15) if f"word{n:02d}" in shown] == [*range(9), 14]
+    _, first, second = capsys.readouterr().out.splitlines()
+    assert [n for n in range(15) if f"word{n:02d}" in first] == [*range(9), 14]
+    assert second == f"{at(1)} (next,1)"
     assert not spark.streams.active
 
 
+def test_many_groups_on_one_topic_add_nothing_to_the_shuffle(spark, inbox, folder, capsys):
+    members = [(f"g{n:03d}", "news") for n in range(200)] + [("g000", "sport")]
+    inbox.deliver(message(0, "a b"), message(0, "a", topic="sport"), message(0, "x", topic="other"))
+    subscriptions = frame(spark, "group_name string, topic string", members)
+    job = SubscribedWordCount(inbox.log, subscriptions, folder)
+    write, plans = job.counts.write, []
+
+    def explain_and_write(batch_id, rows):
+        plans.append(plan_of(rows, capsys))
+        return write(batch_id, rows)
+
+    job.counts.write = explain_and_write
+    counts = rows_of(job.run().result(), "group_name", "word", "n")
+    assert counts[:3] == [("g000", "a", 2), ("g000", "b", 1), ("g001", "a", 1)]
+    assert len(counts) == 400
+    assert not re.search(r"hashpartitioning\(.*(group_name|topic_set)", plans[0])
+    _, *shown = capsys.readouterr().out.splitlines()
+    assert (len(shown), shown[-1]) == (200, f"{at(0)} g199 (a,1) (b,1)")
+
+
 @pytest.mark.parametrize("complete, emitted", [(False, False), (True, True)])
 def test_unchanged_totals_are_emitted_only_on_request(
     spark, tmp_path, folder, capsys, complete, emitted
