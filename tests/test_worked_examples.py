@@ -225,6 +225,9 @@ EXPECTED = {
         *[(at(15), 1, "a", 4), (at(15), 2, "b", 4), (at(15), 3, "", 1), (at(15), 4, ACCENT, 1)],
     ],
     "shared_offset_conflicts": [("news", 0, 2, 4, 3, 6, 5, "h")],
+    "sliding_word_count": [
+        (at(start), at(start + 300), "a", 2 if start == 0 else 1) for start in range(-240, 300, 60)
+    ],
     "split_offset_store": [
         *[("g", "news", 0, 3, "commit", 0), ("g", "news", 1, 0, "new", 0)],
         *[("h", "news", 0, 9, "commit", -6), ("h", "news", 1, 1, "commit", -1)],
@@ -237,6 +240,7 @@ EXPECTED = {
         *[("news", 1, "a", 4, 4, 4.0), ("news", 2, "b", 3, 4, 2.25)],
         *[("news", 3, ACCENT, 1, 1, 1.0), ("shop", 1, "b", 1, 4, 0.25)],
     ],
+    "trending_words": [(at(300), "b", 5, 0), (at(360), "a", 6, 5)],
     "unread_partitions": [
         ("g", "news", 1, 1, at(15), True),
         *[("h", "news", 0, 4, at(0), False), ("h", "news", 1, 1, at(15), False)],
