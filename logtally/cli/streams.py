@@ -18,7 +18,7 @@ from logtally.sinks.offset_store import GroupStore, OffsetStore, Store
 from logtally.sources.lines import open_lines
 from logtally.sources.log import FileLog, KafkaLog, MessageLog, WireLog, parse_topics
 from logtally.sources.tables import SCHEMAS, stream_parquet
-from logtally.sources.text_files import stream_whole_files
+from logtally.sources.text_files import stream_file_lines
 from logtally.streaming.archive import MessageArchive
 from logtally.streaming.consumer import Commit, DirectWordCount
 from logtally.streaming.groups import PacedWordCount
@@ -142,8 +142,8 @@ def follow_commits(spark: SparkSession, args: Namespace) -> None:
 
 def count_new_files(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of word counts current as text files arrive, reading each file once."""
-    files = stream_whole_files(spark, args.input, args.max_files)
-    job = IncrementalFileCount(files, args.folder, args.interval)
+    lines = stream_file_lines(spark, args.input, args.max_files)
+    job = IncrementalFileCount(lines, args.folder, args.interval)
     _run(spark, job, args)
 
 

@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.pairs import INT32_DIGITS, pair_count, pair_word, unwrap_int32
-from logtally.functions.text import split_lines, without_byte_order_mark, words_of_lines
-from logtally.operators.counting import reduce_by_word
+from logtally.functions.text import split_lines, without_byte_order_mark
+from logtally.operators.counting import count_words
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
+def lines_of_files(files: DataFrame, *keep: str) -> DataFrame:
     """One row per line of each `file_text`, with its `line_no` counted from 1."""
     lines = split_lines(without_byte_order_mark(F.col("file_text")))
-    numbered = files.select("file_path", F.posexplode(lines).alias("line_no", "line_text"))
+    numbered = files.select("file_path", *keep, F.posexplode(lines).alias("line_no", "line_text"))
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
 
-def file_word_stats(files: DataFrame) -> DataFrame:
+def file_word_stats(lines: DataFrame) -> DataFrame:
     """Per word its occurrences, the files that hold it and the days on which they changed."""
-    texts = files.select(
-        without_byte_order_mark(F.col("file_text")).alias("text"),
-        F.col("modified_at").cast("date").alias("day"),
+    dated = lines.withColumn("day", F.col("modified_at").cast("date"))
+    return (
+        count_words(dated, "line_text", by=["file_path", "day"])
+        .groupBy("word")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("file_count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
     )
-    stats = reduce_by_word(
-        texts, "text", splitter=words_of_lines, first_day=F.min("day"), last_day=F.max("day")
-    )
-    return stats.withColumnRenamed("holders", "file_count")
 
 
 def merge_file_word_stats(stats: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Text files on any Hadoop path, as lines or as whole files."""
+"""The lines of text files on any Hadoop path."""
 
 from collections.abc import Sequence
 
@@ -34,16 +34,14 @@ def read_runs(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return lines.select(folder.alias("run_id"), decode_utf8(F.col("value")).alias("line_text"))
 
 
-def stream_whole_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The files that arrive below `path`, each once, as rows shaped like the table `text_files`."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, **file_intake(spark, max_files))
-        .load(path)
-    )
-    return files.select(
-        F.col("path").alias("file_path"),
-        as_utc(F.col("modificationTime")).alias("modified_at"),
-        decode_utf8(F.col("content")).alias("file_text"),
+def stream_file_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The lines of the files that arrive below `path`, with their `file_path` and `modified_at`.
+
+    A large file is split over tasks, but never over batches.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, **file_intake(spark, max_files))
+    return reader.text(path).select(
+        "_metadata.file_path",
+        as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        decode_utf8(F.col("value")).alias("line_text"),
     )

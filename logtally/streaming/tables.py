@@ -1,9 +1,11 @@
-"""Jobs that keep one keyed table current from a stream of commits or of whole files."""
+"""Jobs that keep one keyed table current from a stream of commits or of files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtally.operators.commits import latest_commits, merge_latest_commits
 from logtally.operators.files import file_word_stats, merge_file_word_stats
+from logtally.operators.spreading import Lookup
 from logtally.session import cached
 from logtally.settings import LOG_BATCH_SECONDS
 from logtally.sinks.batch_table import unchanged
@@ -36,13 +38,13 @@ class GroupOffsets(StreamJob):
 class IncrementalFileCount(StreamJob):
     """Keeps the word `counts` of a growing set of files, and the paths that it has `counted`.
 
-    The checkpoint keeps old input from being read again; the paths guard against a file that is
-    delivered a second time.
+    `lines` has each `line_text` with its `file_path` and `modified_at`. The checkpoint keeps old
+    input from being read again; the paths guard against a file that is delivered a second time.
     """
 
-    def __init__(self, files: DataFrame, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
-        super().__init__(files.sparkSession, folder, interval)
-        self._files = files
+    def __init__(self, lines: DataFrame, folder: str, interval: int = LOG_BATCH_SECONDS) -> None:
+        super().__init__(lines.sparkSession, folder, interval)
+        self._lines = lines
         self.counted = self.state_table("counted", "file_path string", unchanged, "file_path")
         self.counts = self.table(
             "counts",
@@ -51,14 +53,14 @@ class IncrementalFileCount(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        return self._files
+        return self._lines
 
     def on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows) as files:
-            known = self.counted.read(before=batch_id, matching=files.select("file_path"))
-            new = files.join(known, "file_path", "left_anti")
+        with cached(rows.select("file_path").distinct()) as paths:
+            known = Lookup(self.counted.read(before=batch_id, matching=paths), ["file_path"])
+            new = known.join(rows, F.col("line_text"), "left_anti")
             self.counts.write(batch_id, file_word_stats(new))
-            self.counted.write(batch_id, new)
+            self.counted.write(batch_id, known.join(paths, None, "left_anti"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logtally.operators.files import lines_of_files
 from logtally.plans import streams
 from logtally.sources.log import FileLog
 from logtally.sources.tables import stream_table
@@ -172,7 +173,7 @@ def test_a_file_that_is_delivered_twice_counts_once(spark, tmp_path, folder):
     first, copy = ("one", at(0), "a a\nb"), ("two", at(86_400), "a a\nb")
     for files in ([first], [first, copy], []):
         arrivals = stream_table(spark, data_folder(tmp_path, text_files=files), "text_files")
-        job = IncrementalFileCount(arrivals, folder).run()
+        job = IncrementalFileCount(lines_of_files(arrivals, "modified_at"), folder).run()
     days = (at(0).date(), at(86_400).date())
     assert rows_of(job.result()) == [("a", 4, 2, *days), ("b", 2, 2, *days)]
 
