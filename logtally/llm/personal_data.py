@@ -5,6 +5,9 @@ around them are patterns, such as "write to _". Patterns and the values that the
 graph, on which the two are scored in turn (after Agichtein and Gravano, "Snowball", 2000): a
 pattern is trusted if most of its values are, and a value is trusted if a trusted pattern surrounds
 it. This discovers identifiers of forms that no rule describes.
+
+Words such as "of" or "the" stand next to everything, seeds included. So a pattern takes part only
+if one of its words is specific: over the whole corpus, a fair share of its uses is beside a value.
 """
 
 from collections.abc import Callable
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.documents import document_key, join_findings, let
+from logtally.operators.counting import count_words
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
@@ -77,19 +81,25 @@ _RULES = {
 }
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, rounds: int = 4) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_confidence: float = 0.7, rounds: int = 4, min_specificity: float = 0.01
+) -> DataFrame:
     """Every `row` of `docs` as a struct, with the `spans` of personal data in its whole text.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `confidence`. Spans
     are ordered by kind, as in `SEED_KINDS` with `DISCOVERED_KIND` last, and then by start. Seeds
     are the leftmost matches of each kind that pass its check, and may overlap those of other kinds;
-    discovered spans overlap nothing. Trust spreads over at most `rounds` patterns from a seed.
+    discovered spans overlap nothing. Trust spreads over at most `rounds` patterns from a seed,
+    each of which needs `min_confidence` and a word of `min_specificity`.
 
     Null and empty texts have no spans. A value counts once for a pattern however often rows or
     passages repeat. Repeated rows get repeated results, and an empty table gives an empty one.
     """
     mentions = materialize(_mentions(docs))
-    trusted = _bootstrap(mentions, min_confidence, rounds).join(mentions, spread=F.col("document"))
+    edges = materialize(_specific_edges(mentions, docs, min_specificity))
+    seeds = mentions.where("seed").select("value").distinct().withColumn("confidence", F.lit(1.0))
+    values = _bootstrap(edges, materialize(seeds), min_confidence, rounds)
+    trusted = values.join(mentions, spread=F.col("document"))
     order = F.array_position(F.lit(list(_RULES)), F.col("kind")).alias("order")
     span = F.struct(order, F.struct("kind", "start", "end", "confidence").alias("span"))
     found = trusted.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("found"))
@@ -180,11 +190,13 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
 def _patterns() -> Column:
     """The word before a value, the two before it, the two around it and the two after it."""
-    before, after = (
-        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
-    )
+    before, after = _words(F.lower("before")), _words(F.lower("after"))
     words = {place: F.try_element_at(before, F.lit(place)) for place in (-2, -1)}
     words |= {0: F.lit("_")} | {place: F.try_element_at(after, F.lit(place)) for place in (1, 2)}
     shapes = [(-1, 0), (-2, -1, 0), (-1, 0, 1), (0, 1, 2)]
@@ -193,17 +205,41 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*(F.concat(*parts) for parts in spaced)))
 
 
-def _bootstrap(mentions: DataFrame, min_confidence: float, rounds: int) -> Lookup:
+def _specific_edges(mentions: DataFrame, docs: DataFrame, min_specificity: float) -> DataFrame:
+    """The distinct pairs of a `value` and a `pattern` that has a specific word.
+
+    A word's specificity is the pattern's share of its uses, where each value counts as one use.
+    """
+    pairs = mentions.select("value", F.explode("patterns").alias("pattern"))
+    edges = materialize(pairs.groupBy("value", "pattern").count())
+    cues = (
+        edges.groupBy("pattern")
+        .agg(F.count("*").alias("values"), F.sum(F.col("count") - 1).alias("repeats"))
+        .withColumn("word", F.explode(_words(F.col("pattern"))))
+    )
+    uses = (
+        count_words(docs.select(F.lower("text").alias("text")), "text", splitter=_words)
+        .join(cues.select("word").distinct(), "word", "semi")
+        .transform(materialize)
+    )
+    specific = (
+        Lookup(uses, ["word"])
+        .join(cues, spread=F.col("pattern"))
+        .where(F.col("values") >= min_specificity * (F.col("n") - F.col("repeats")))
+        .select("pattern")
+        .distinct()
+    )
+    return Lookup(materialize(specific), ["pattern"]).join(edges.drop("count"), F.col("value"))
+
+
+def _bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float, rounds: int) -> Lookup:
     """The `confidence` of every trusted `value`: 1 for a seed, else that of its best pattern.
 
     A pattern's confidence is the mean over its distinct values and one imagined stranger, so a
     pattern that was seen with few values earns little.
     """
-    edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
-    seeds = materialize(
-        mentions.where("seed").select("value", F.lit(1.0).alias("confidence")).distinct()
-    )
-    values, trust = Lookup(seeds, ["value"]), seeds.count()
+    values = Lookup(seeds, ["value"])
+    trust = values.row_count
     for _ in range(rounds):
         scored = (
             values.join(edges, spread=F.col("pattern"), how="left")

@@ -6,7 +6,7 @@ import re
 
 from logtally.llm.personal_data import SEED_KINDS, find_personal_data, redact
 from logtally.llm.queries import personal_data_spans
-from tests.llm.support import ODD_ROWS, documents, in_order, sample_rows
+from tests.llm.support import ODD_ROWS, documents, in_order, prose, sample_rows
 from tests.support import rows_of
 
 PLAIN_PATTERNS = {
@@ -53,8 +53,8 @@ def test_the_sample_matches_plain_expressions(spark, medium_dir, assert_native):
         counts = [sum(seed[0] == kind for seed in seeds) for kind in SEED_KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     result = personal_data_spans(spark, medium_dir)
-    found = [(*row[:-1], re.sub(",?identifier.*", "", row[-1])) for row in rows_of(result)]
-    assert found == in_order(expected)
+    # The sample's identifiers stand among random words, so there is no pattern to be learned.
+    assert rows_of(result) == in_order(expected)
     assert_native(result)
 
 
@@ -80,6 +80,13 @@ def test_trust_spreads_from_seeds_over_patterns_round_by_round(spark):
     assert last == first | {"K-90210": "identifier"}
 
 
+def test_a_common_word_vouches_for_nothing_but_a_cue_does_however_often_it_repeats(any_spark):
+    texts = [f"of {prose(n, 1)} " * 200 + f"of name{n}@example.org" for n in range(30)]
+    texts += [f"Login: name{n}@example.org" for n in range(30)] + ["Login: a@example.org"] * 4000
+    found = values_found(any_spark, [*texts, "a total of 1234567", "Login: jo_1234"])
+    assert [value for value, kind in found.items() if kind == "identifier"] == ["jo_1234"]
+
+
 def test_very_long_words_and_numbers(spark):
     address = "x@y" + ".z" * 50_000
     texts = ["a" * 300_000 + " @", "7" * 300_000 + ".", "1 " * 100_000, address]
