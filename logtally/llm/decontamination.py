@@ -2,8 +2,8 @@
 
 Documents and items are turned into templates in which such words are typed placeholders. Windows of
 the templates are joined by their hashes, and the windows that line up are checked for consistency:
-where the item repeats a filler, the document must repeat one too. Only built-in functions are used,
-and only matching windows are shuffled as long as the benchmark measures small enough to broadcast.
+where the item repeats a filler, the document must repeat one too. Only built-in functions are used.
+The windows pass a filter of bounded size first, so few are shuffled even for a large benchmark.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from logtally.llm.documents import (
     document_key,
     pattern_windows,
     rolling_windows,
+    sieve,
     text_or_empty,
     window_of,
     without,
@@ -72,7 +73,8 @@ def find_leaks(
     windows = rolling_windows(readings, "reading", F.lit(widths)).select(
         "document", "position", "window_hash", window_of("words").alias("words")
     )
-    matches = Lookup(index, ["window_hash"]).join(windows, spread=F.col("document"))
+    candidates = materialize(sieve(windows, index))
+    matches = Lookup(index, ["window_hash"]).join(candidates, spread=F.col("document"))
 
     pair = ["document", "item_id", "item_hash", "item_tokens"]
     places = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)

@@ -6,9 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.offset_sets import bit_of
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
+_SIEVE_CELLS = 2**21
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even where `body` uses it in a loop."""
@@ -67,3 +70,17 @@ def pattern_windows(patterns: DataFrame, tokens: str, width: int) -> DataFrame:
     widths = F.array(F.least(F.lit(width), F.size(tokens)))
     windows = rolling_windows(patterns, tokens, widths)
     return windows.where(F.col("position") + F.col("width") <= F.size(tokens))
+
+
+def sieve(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `windows` whose `window_hash` is in `wanted`, and a few others, without a shuffle.
+
+    This is a Bloom filter kept as a table of 64-bit cells. It has two million cells at most, so it
+    can always be broadcast. With ten million hashes, one in a hundred other windows gets through.
+    """
+    hashed = F.col("window_hash")
+    first, second, third = (bit_of(F.shiftright(hashed, places)) for places in (32, 40, 48))
+    cell, bits = hashed.bitwiseAND(_SIEVE_CELLS - 1), first.bitwiseOR(second).bitwiseOR(third)
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("known"))
+    joined = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return joined.where(F.col("known").bitwiseAND(bits) == bits).select(*windows.columns)

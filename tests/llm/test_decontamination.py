@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from logtally.llm.decontamination import drop_contaminated, find_leaks
+from logtally.llm.documents import sieve
 from logtally.llm.queries import contaminated_documents
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import frame, rows_of
@@ -72,6 +75,13 @@ def test_odd_rows_on_both_sides(any_spark):
     assert rows_of(kept) == rows_of(documents(any_spark, ODD_ROWS))
 
 
+def test_the_sieve_keeps_every_wanted_window_and_few_others(spark):
+    windows = spark.range(2_000_000).select("id", F.xxhash64("id").alias("window_hash"))
+    is_wanted = F.col("id") % 2 == 0
+    passed = dict(rows_of(sieve(windows, windows.where(is_wanted)).groupBy(is_wanted).count()))
+    assert passed[True] == 1_000_000 and passed[False] < 1000
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])).count() == 1
