@@ -33,7 +33,7 @@ def keep_bitmaps(
     group, order = [*_KEY, "slice"], [F.desc("doc_id"), F.asc("line_no")]
     ranged = (
         occurrences.join(crowded, _KEY, "left")
-        .withColumn("slice", F.when(F.col("crowd").isNotNull(), F.col("doc_id")))
+        .withColumn("slice", F.when(F.col("crowd").isNotNull(), F.xxhash64("doc_id", "version")))
         .repartitionByRange(*group)
         .sortWithinPartitions(*group, *order)
     )
