@@ -55,10 +55,10 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn the values of `lang` from a random sample of passages of the documents' `text`.
 
-    A language's reference is at most `passages_per_language` distinct passages of 128 characters.
-    Many languages share `max_passages`, which bounds the model; more languages than that raise a
-    ValueError. Rows without a language or without a letter teach nothing, and an empty table gives
-    a model without languages.
+    A language's reference is at most `passages_per_language` distinct passages of 128 characters,
+    and fewer if its characters take several bytes. Many languages share `max_passages`, which
+    bounds the model; more languages than that raise a ValueError. Rows without a language or
+    without a letter teach nothing, and an empty table gives a model without languages.
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
@@ -68,6 +68,10 @@ def learn_languages(
     wanted = min(passages_per_language, max_passages // max(len(sizes), 1))
     passages = F.regexp_extract_all(_letters(F.col("text")), F.lit(f".{{1,{_PASSAGE_CHARS}}}"), 0)
     by_lot = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
+
+    def learn(drawn: pa.Table) -> pa.Table:
+        return _learn(drawn, max_bytes=wanted * _PASSAGE_CHARS)
+
     automata = (
         labelled.join(F.broadcast(spark.createDataFrame(sizes)), "lang")
         .where(F.pmod(F.xxhash64("doc_id", "text"), "count") < wanted)
@@ -76,7 +80,7 @@ def learn_languages(
         .withColumn("lot", F.row_number().over(by_lot))
         .where(F.col("lot") <= wanted)
         .groupBy("lang")
-        .applyInArrow(_learn, _AUTOMATON)
+        .applyInArrow(learn, _AUTOMATON)
     )
     return LanguageModel(spark.sparkContext.broadcast(automata.toArrow().sort_by("lang")))
 
@@ -101,9 +105,9 @@ def _letters(text: Column) -> Column:
     return F.when(text.rlike(r"\p{L}"), F.regexp_replace(spaced, gaps, " "))
 
 
-def _learn(passages: pa.Table) -> pa.Table:
+def _learn(passages: pa.Table, max_bytes: int) -> pa.Table:
     """One language's automaton as a list of edges. No text holds the byte between the passages."""
-    reference = "\n".join(sorted(passages["passage"].to_pylist())).encode()
+    reference = "\n".join(passages.sort_by("lot")["passage"].to_pylist()).encode()[:max_bytes]
     states = _suffix_automaton(reference)
     edges = [(source, *edge) for source, edges in enumerate(states) for edge in edges.items()]
     sources, symbols, targets = np.array(edges, np.int32).T

@@ -83,7 +83,7 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 
 def test_the_model_is_bounded(spark):
-    rows = [(n, prose(n, 500), f"lang{n % 3}") for n in range(30)]
+    rows = [(n, prose(n, 500, SYLLABLES[lang]), lang) for n in range(10) for lang in SYLLABLES]
     assert sum(model_of(spark, rows, max_passages=6).automata.value["size"].to_pylist()) < 6 * 129
     with pytest.raises(ValueError, match="more than 2 languages"):
         model_of(spark, rows, max_passages=2)
