@@ -1,6 +1,6 @@
 """Consumers that serve many groups with one pass over the log, each from its own offsets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import interval_no
@@ -22,6 +22,12 @@ from logtally.streaming.memory import Delivery
 
 _BATCH = ["group_name", "batch_no"]
 _RANGE = [*_BATCH, *PARTITION, "from_offset", "until_offset"]
+_ONLY_STORED = "only stored"
+
+
+def _raised_start() -> Column:
+    """A reader's `start_offset`, else 0, but no lower than its partition's `first_offset`."""
+    return F.greatest(F.zeroifnull("start_offset"), "first_offset")
 
 
 class PacedWordCount(Consumer):
@@ -30,7 +36,8 @@ class PacedWordCount(Consumer):
     A range has at most `max_rate` offsets for each second of the interval; 0 lifts the cap. Batches
     follow the clock without a break from the log's first message on, and a group that is behind
     gets further ones until it has caught up. A start below a partition's first offset is raised to
-    it. A message that comes after its range was taken counts in its group's next batch.
+    it. A partition that only the store knows gets no range until its first message, and a message
+    that comes after its range was taken counts in its group's next batch.
     """
 
     works_by_ranges = True
@@ -53,15 +60,16 @@ class PacedWordCount(Consumer):
         )
 
     def stored_starts(self) -> DataFrame:
-        firsts = materialize(self.log.first_offsets())
+        firsts = materialize(self.log.first_offsets().withColumn("exists", F.lit(True)))
         stored = self.log.subscribed(self.store.starts(firsts.select(*PARTITION)))
         paired = Lookup(firsts, PARTITION).join(stored, F.col("group_name"), "left")
-        return paired.withColumn("start_offset", F.greatest("start_offset", "first_offset"))
+        origin = F.when(F.col("exists"), F.col("origin")).otherwise(_ONLY_STORED)
+        return paired.withColumns({"start_offset": _raised_start(), "origin": origin})
 
     def plan(self, new: Delivery, batch_id: int) -> DataFrame:
-        arrivals, positions = self.store.readers(arrivals_of(new.blocks)), self.positions(batch_id)
-        readers = positions.unionByName(arrivals.select(*READER), allowMissingColumns=True)
-        clocks = materialize(self._clocks(readers, new.arrived))
+        arrivals = self.store.readers(arrivals_of(new.blocks))
+        positions = self._openings(new.arrived, batch_id)
+        clocks = materialize(self._clocks(positions, new.arrived))
         ranges = materialize(capped_ranges(arrivals, positions, clocks, self.interval, self._cap))
         sizes = (
             count_in_ranges(self._taken(ranges, new.messages, batch_id), new.messages)
@@ -76,6 +84,17 @@ class PacedWordCount(Consumer):
         saved = self.counts.write(batch_id, counts)
         show_leaders(saved, f"Delivery {batch_id}", self._preview, per=_BATCH)
 
+    def _openings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The `positions` on the partitions that the log has shown up to this batch."""
+        positions, starts = self.positions(batch_id), self.starts.read()
+        if not batch_id:
+            absent = starts.where(F.col("origin") == _ONLY_STORED)
+            positions = positions.join(absent, READER, "left_anti")
+        joining = self.store.readers(partition_bounds(arrived)).join(positions, READER, "left_anti")
+        started = joining.join(starts, READER, "left").withColumn("next_offset", _raised_start())
+        everyone = positions.unionByName(started, allowMissingColumns=True)
+        return materialize(everyone.select(*positions.columns))
+
     def _clocks(self, readers: DataFrame, arrived: DataFrame) -> DataFrame:
         """Each group's next batch, and how many it takes to pass the last time that arrived."""
         interval = interval_no(F.col("appended_at"), self.interval)
@@ -133,8 +152,8 @@ class GroupRunningCount(Consumer):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         bounds = materialize(partition_bounds(messages))
         readers = self.store.readers(bounds).join(self.starts.read(), READER, "left")
-        start = F.greatest(F.zeroifnull("start_offset"), "first_offset")
-        unread = readers.withColumns({"from_offset": start, "until_offset": F.col("end_offset")})
+        start, end = _raised_start(), F.col("end_offset")
+        unread = readers.withColumns({"from_offset": start, "until_offset": end})
         self._add(batch_id + 1, count_words_between(unread, messages), "added")
 
     def result(self) -> DataFrame:

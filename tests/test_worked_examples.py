@@ -90,7 +90,7 @@ OWN_TABLES = {
     },
     "group_consumer_ledger": {
         "log_messages": [message(5, "a"), message(6, None, 5), message(30_010, "b", 5)],
-        "offset_commits": [commit(1, "h", "news,0,30010")],
+        "offset_commits": [commit(1, "h", "news,0,30010"), commit(2, "h", "news,7,1")],
     },
     "group_subscriptions": {"topic_partitions": [("news", 0), ("news", 2)]},
     "message_read_delay": {
