@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 from itertools import batched, chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logtally.llm.tokens import load_tokenizer, read_vocabulary
+from logtally.llm.tokens import Encoder, load_tokenizer, read_vocabulary
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
 BEGIN, END, ROLE, ROLE_END = "<s>", "</s>", "[INST]", "[/INST]"
 
 _TURN = re.compile("(.*?)".join(map(re.escape, (BEGIN + ROLE, ROLE_END, END))), re.DOTALL)
-_ROWS_PER_BATCH = 128
+_CHARS_PER_BATCH = 2**21
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -44,6 +45,8 @@ _READ_BACK = pa.struct(
     }
 )
 
+Turns = Sequence[tuple[str, str]]
+
 
 def format_conversations(
     turns: DataFrame,
@@ -129,30 +132,33 @@ class ChatTemplate:
         tokenizer.post_processor = None
         return tokenizer
 
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self.tokenizer)
+
     @cached_property
     def _needs_escape(self) -> re.Pattern:
         added = self.tokenizer.get_added_tokens_decoder().values()
         controls = (re.escape(token.content) for token in added if token.special)
         return re.compile("|".join([r"\\", *controls]))
 
-    def encode(self, turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
-        """The rendered text of (role, text) pairs, its token ids and their loss mask."""
+    def encode(self, conversations: Sequence[Turns]) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """For conversations of (role, text) pairs their texts, token ids and loss masks."""
         rendered, spans, length = [], [], 0
-        for role, text in turns:
-            head, body = BEGIN + ROLE + self._escape(role) + ROLE_END, self._escape(text) + END
-            rendered += [head, body]
-            length += len(head) + len(body)
-            if role == "assistant":
-                spans.append((length - len(body), length - self._untrained_tail))
-        text = "".join(rendered)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+        for turns in conversations:
+            text, trained = self._render(turns, length)
+            rendered.append(text)
+            spans += trained
+            length += len(text)
+        texts = pa.array(rendered, pa.string())
+        ids, bounds, (token_starts, token_ends) = self._encoder.encode_with_offsets(texts)
         starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-        firsts = np.searchsorted(offsets[:, 1], starts, "right")
-        mask = np.zeros(len(offsets), bool)
-        for first, beyond in zip(firsts, np.searchsorted(offsets[:, 0], ends, "left")):
+        firsts = np.searchsorted(token_ends, starts, "right")
+        mask = np.zeros(len(ids), bool)
+        for first, beyond in zip(firsts, np.searchsorted(token_starts, ends, "left")):
             mask[first:beyond] = True
-        return text, np.array(encoding.ids, np.int32), mask
+        per_text = partial(pa.ListArray.from_arrays, bounds)
+        return texts, per_text(ids.astype(np.int32)), per_text(mask)
 
     def parse(self, text: str) -> list[tuple[str, str]]:
         """The (role, text) pairs of a rendered conversation."""
@@ -162,6 +168,17 @@ class ChatTemplate:
         """The unescaped text of token ids."""
         return _unescape(self.tokenizer.decode(ids.to_numpy().tolist(), skip_special_tokens=False))
 
+    def _render(self, turns: Turns, start: int) -> tuple[str, list[tuple[int, int]]]:
+        """The text of a conversation, and the spans to train on if it begins at `start`."""
+        pieces, spans, end = [], [], start
+        for role, text in turns:
+            head, body = BEGIN + ROLE + self._escape(role) + ROLE_END, self._escape(text) + END
+            pieces += [head, body]
+            end += len(head) + len(body)
+            if role == "assistant":
+                spans.append((end - len(body), end - self._untrained_tail))
+        return "".join(pieces), spans
+
     def _escape(self, text: str) -> str:
         return self._needs_escape.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
 
@@ -170,14 +187,35 @@ def _unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text)
 
 
+class _Part(NamedTuple):
+    conv_id: int | None
+    part: int
+    whole: bool
+    turns: Turns
+
+
 def _format(
     template: ChatTemplate, max_turns: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     parts = (
-        (conv_id, section * 2**32 + number, whole, *template.encode([row[-2:] for row in part]))
+        _Part(conv_id, section * 2**32 + number, whole, [row[-2:] for row in part])
         for (conv_id, section, whole), turns in groupby(rows, key=lambda row: row[:3])
         for number, part in enumerate(batched(turns, max_turns))
     )
-    for some in batched(parts, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*some))), schema=_FORMATTED)
+    for some in _by_size(parts):
+        *places, turns = map(list, zip(*some))
+        yield pa.record_batch([*places, *template.encode(turns)], schema=_FORMATTED)
+
+
+def _by_size(parts: Iterator[_Part]) -> Iterator[list[_Part]]:
+    """Runs of parts that are about `_CHARS_PER_BATCH` long when rendered."""
+    some, size, marks = [], 0, len(BEGIN + ROLE + ROLE_END + END)
+    for part in parts:
+        some.append(part)
+        size += sum(marks + len(role) + len(text) for role, text in part.turns)
+        if size >= _CHARS_PER_BATCH:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some

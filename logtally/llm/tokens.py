@@ -89,6 +89,21 @@ class Encoder:
         ids = self._encode_words(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)]
 
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`encode`, and two rows with each token's start and end in code points of all texts."""
+        if self._by_words:
+            ids, bounds = self.encode(texts)
+            begun = starts_of(text_bytes(texts)[0] & 0xC0 != 0x80)
+            edges = starts_of(self._token_bytes[ids])
+            return ids, bounds, np.stack([begun[edges[:-1] + 1] - 1, begun[edges[1:]]])
+        ids, offsets, start = [], [], 0
+        for text in texts.fill_null("").to_pylist():
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, _ID))
+            offsets.append(np.array(encoding.offsets, np.int64).reshape(-1, 2) + start)
+            start += len(text)
+        return np.concatenate(ids), starts_of(list(map(len, ids))), np.concatenate(offsets).T
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words go to the tokenizer joined where that is safe; their bytes tell their ids apart."""
         data, bounds = text_bytes(words)

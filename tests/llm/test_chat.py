@@ -1,6 +1,7 @@
 """The conversations here are made up for the tests."""
 
 import hashlib
+import os
 from collections import defaultdict
 
 import pyarrow as pa
@@ -10,12 +11,13 @@ from hypothesis import strategies as st
 
 from logtally.llm.chat import END, ChatTemplate, format_conversations
 from logtally.llm.queries import conversation_digests, read_corpus_table
-from logtally.llm.tokens import read_vocabulary
+from logtally.llm.tokens import Encoder, read_vocabulary
 from tests.llm.support import in_order, prose, sample_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
 FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<|endoftext|>", *"\\<[/s> \n😀é", "INST]"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+TURNS = st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | TEXTS, TEXTS))
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +25,11 @@ def template():
     return ChatTemplate(read_vocabulary())
 
 
+@pytest.fixture(scope="module")
+def encoder(template):
+    return Encoder(template.tokenizer)
+
+
 def turns_of(spark, rows):
     turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
     return with_clashing_columns(turns.repartition(3))
@@ -42,20 +49,34 @@ def plain_digests(rows):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | TEXTS, TEXTS)))
-def test_any_conversation_makes_the_round_trip(template, turns):
-    text, ids, mask = template.encode(turns)
-    assert template.parse(text) == turns
-    assert (ids == template.tokenizer.token_to_id(END)).sum() == len(turns)
-    said = "".join(text for role, text in turns if role == "assistant")
-    assert template.decode(pa.array(ids[mask])) == said
+@given(conversations=st.lists(TURNS, min_size=1, max_size=3))
+def test_any_conversation_makes_the_round_trip(template, conversations):
+    for turns, text, ids, mask in zip(conversations, *template.encode(conversations), strict=True):
+        assert template.parse(text.as_py()) == turns
+        assert ids.as_py() == template.tokenizer.encode(text.as_py()).ids
+        assert ids.as_py().count(template.tokenizer.token_to_id(END)) == len(turns)
+        said = "".join(text for role, text in turns if role == "assistant")
+        assert template.decode(ids.values.filter(mask.values)) == said
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(text=TEXTS)
+def test_offsets_are_those_that_the_tokenizer_reports(template, encoder, text):
+    *_, offsets = encoder.encode_with_offsets(pa.array([text]))
+    assert list(zip(*offsets)) == template.tokenizer.encode(text).offsets
 
 
 def test_the_closing_mark_can_be_trained_on():
     template = ChatTemplate(read_vocabulary(), train_on_end=True)
-    text, ids, mask = template.encode([("user", "a</s>"), ("assistant", " yes ")])
-    assert text == r"<s>[INST]user[/INST]a<\/s></s><s>[INST]assistant[/INST] yes </s>"
-    assert template.decode(pa.array(ids[mask])) == " yes </s>"
+    (text,), ids, mask = template.encode([[("user", "a</s>"), ("assistant", " yes ")]])
+    assert text.as_py() == r"<s>[INST]user[/INST]a<\/s></s><s>[INST]assistant[/INST] yes </s>"
+    assert template.decode(ids.values.filter(mask.values)) == " yes </s>"
+
+
+def test_a_vocabulary_that_changes_the_text_is_aligned_too():
+    template = ChatTemplate(read_vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"))
+    _, ids, mask = template.encode([[("user", "A  b")], [("assistant", "Three"), ("user", "4")]])
+    assert ids.values.filter(mask.values).to_pylist() == template.tokenizer.encode("three").ids
 
 
 def test_the_sample_makes_the_round_trip(spark, medium_dir):
