@@ -28,6 +28,7 @@ from logtally.sources.tables import empty_table
 _ENTRIES_PER_CELL = 32
 _FEWEST_CENTROIDS, _MOST_CENTROIDS = 8, 1024
 _LLOYD_STEPS = 12
+_SHARDS_PER_CORE, _SMALLEST_SHARD = 3, 128
 _QUERIES_PER_LANE = 2**12
 _BLOCK_ROWS = 256
 
@@ -100,8 +101,13 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def build_index(
     vectors: DataFrame, sample_size: int = 2**15, shard_size: int = 2**13
 ) -> MultiIndex:
-    """Index all the `usable_vectors`; the centroids are fitted on at most `sample_size`."""
+    """Index all the `usable_vectors`; the centroids are fitted on at most `sample_size`.
+
+    Shards hold about `shard_size` entries, or fewer if cores would otherwise stay idle.
+    """
     count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shards = _SHARDS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    shard_size = min(shard_size, max(count // shards + 1, _SMALLEST_SHARD))
     lot = F.xxhash64("vec_id")
     drawn = vectors.where(F.pmod(lot, F.lit(count // sample_size + 1)) == 0)
     sample = drawn.orderBy(lot).limit(sample_size).toArrow()["vector"]
