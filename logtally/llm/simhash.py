@@ -12,36 +12,48 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.arrays import starts_of
 from logtally.llm.documents import document_key, lower_ascii, text_or_empty, without
 from logtally.operators.graph import connected_components
-from logtally.operators.spreading import Lookup
+from logtally.operators.spreading import Lookup, expand
 from logtally.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SUBTRIE = ["mask", "prefix"]
-_HASHES_PER_STEP = 2**15
 _PAIRS_PER_STEP = 2**16
 
 
 def fingerprint_texts(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Each row's `document` and `fingerprint`: the bits set in most XXH64 hashes of its shingles.
+    """Each distinct `document` with its number of `rows` and its `fingerprint`.
 
-    Words are parted by ASCII white space, with A to Z in lower case. A text with fewer words than a
-    shingle is one shingle, and a text without words has the fingerprint zero.
+    That has the bits which are set in most XXH64 hashes of the shingles. Words are parted by ASCII
+    white space, with A to Z in lower case. A text with fewer words than a shingle is one shingle,
+    and a text without words has the fingerprint zero. The bits are counted in the task that reads
+    the text, so only 64 counters per document are shuffled.
     """
-    split = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0)
-    count = F.size("words")
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.greatest(count - (shingle_words - 1), F.lit(1))),
-        lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))),
+    words = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0).alias("words")
+    position = F.col("position")
+    shingle = F.concat_ws(" ", *(F.get("words", position + step) for step in range(shingle_words)))
+    hashed = F.when(position.isNull(), 0).otherwise(F.xxhash64(shingle))
+    opens = F.zeroifnull(position) == 0
+
+    def majority(bit: int) -> Column:
+        votes = F.sum(F.shiftright("hash", bit).bitwiseAND(1))
+        return F.shiftleft((2 * votes > F.count("*")).cast("bigint"), bit)
+
+    fingerprint = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(64)))
+    return (
+        docs.select(document_key(), words)
+        .select("document.*", "words", F.posexplode_outer("words").alias("position", "word"))
+        .where(opens | (position + shingle_words <= F.size("words")))
+        .select("doc_id", "version", opens.alias("opens"), hashed.alias("hash"))
+        .groupBy("doc_id", "version")
+        .agg(F.count_if("opens").alias("rows"), fingerprint.alias("fingerprint"))
+        .select(F.struct("doc_id", "version").alias("document"), "rows", "fingerprint")
     )
-    hashes = F.when(count > 0, shingles).otherwise(F.array(F.lit(0).cast("bigint")))
-    fingerprint = F.arrow_udf(_majority_bits, "bigint")(hashes).alias("fingerprint")
-    return docs.select(document_key(), split.alias("words")).select("document", fingerprint)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -52,7 +64,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     any other. Texts of any length count whole. Repeated rows get repeated results, a null id names
     a component only if it has no other, and an empty table gives an empty result.
     """
-    return _classes(docs, shingle_words, max_distance).drop("document")
+    classes = _classes(docs, shingle_words, max_distance).drop("document")
+    return expand(classes, "copy", F.col("rows")).drop("rows", "copy")
 
 
 def drop_near_duplicates(
@@ -63,10 +76,9 @@ def drop_near_duplicates(
     An original that comes several times with the same id and text is returned once.
     """
     classes = _classes(docs, shingle_words, max_distance)
-    copies = materialize(classes.groupBy("document", "is_original").count())
-    single = F.col("is_original") & (F.col("count") == 1)
-    kept = without(docs, copies.where(~single))
-    repeated = Lookup(copies.where(F.col("is_original") & ~single), ["document"])
+    surplus = materialize(classes.where(~F.col("is_original") | (F.col("rows") > 1)))
+    kept = without(docs, surplus)
+    repeated = Lookup(surplus.where("is_original").select("document"), ["document"])
     if not repeated.row_count:
         return kept
     rows = repeated.join(docs.select(F.struct("*").alias("row"), document_key()), None, "semi")
@@ -88,14 +100,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_leaves: int =
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = materialize(fingerprint_texts(docs, shingle_words))
     precedence = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
-    )
+    first, rows = F.min(precedence).alias("first"), F.sum("rows").alias("rows")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, rows))
     links = hamming_links(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
     root = F.coalesce("root", "fingerprint")
     rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
-    shared = rooted.groupBy("root").agg(F.min("first").alias("original"), F.sum("n").alias("rows"))
+    shared = rooted.groupBy("root").agg(F.min("first").alias("original"), rows)
     originals = shared.where(F.col("rows") > 1).select("root", "original.document")
     members = Lookup(materialize(originals.toDF("root", "original")), ["root"]).join(
         rooted, spread=F.col("fingerprint")
@@ -106,6 +117,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     original = F.coalesce("original", "document")
     return classed.select(
         "document",
+        "rows",
         "document.doc_id",
         "fingerprint",
         original["doc_id"].alias("component_id"),
@@ -113,22 +125,6 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    """The bitwise majority of each list of hashes; no list is empty."""
-    values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
-    starts = starts_of(sizes)
-    votes = np.zeros((64, len(sizes)), np.int64)
-    for start in range(0, len(values), _HASHES_PER_STEP):
-        step = values[start : start + _HASHES_PER_STEP]
-        first = np.searchsorted(starts, start, "right") - 1
-        lists = slice(first, np.searchsorted(starts, start + len(step)))
-        cuts = np.maximum(starts[lists] - start, 0)
-        for bit in range(64):
-            votes[bit, lists] += np.add.reduceat((step >> bit) & 1, cuts)
-    majority = (2 * votes > sizes).astype(np.int64)
-    return pa.array(np.bitwise_or.reduce(majority << np.arange(64)[:, None]))
-
-
 def _wider_masks(mask: int, blocks: int) -> list[int]:
     """A signed 64-bit `mask` extended by each of the blocks into which its clear bits are dealt."""
     clear = [bit for bit in (*(2**place for place in range(63)), -(2**63)) if not mask & bit]
