@@ -3,21 +3,27 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from logtally.cli.arguments import add_command, positive
 from logtally.operators.commits import last_writes, rejected_commits
 from logtally.operators.offset_tree import list_offsets
 from logtally.settings import LONG_PREVIEW
 from logtally.sinks.batch_table import superseded_folders
-from logtally.sinks.offset_store import OffsetStore
+from logtally.sinks.offset_store import open_store
 from logtally.sources.tables import SCHEMAS
 
 _STORE_HELP = "the folder of the offset store"
+_GROUP_HELP = "the consumer group, in a store that is keyed by group"
 
 
 def show_offsets(spark: SparkSession, args: Namespace) -> None:
     """Show the next offset of each partition in an offset store."""
-    offsets = list_offsets(OffsetStore(spark, args.store).nodes())
+    store = open_store(spark, args.store, args.group)
+    if args.group is None:
+        offsets = list_offsets(store.nodes())
+    else:
+        offsets = store.table.read().where(F.col("group_name") == args.group)
     if args.topic is not None:
         offsets = offsets.where(offsets.topic == args.topic)
     offsets.orderBy("topic", "partition_no").show(args.rows, truncate=False)
@@ -26,7 +32,7 @@ def show_offsets(spark: SparkSession, args: Namespace) -> None:
 def load_offsets(spark: SparkSession, args: Namespace) -> None:
     """Take a Parquet dump of an offset tree (node_path, node_data) into an offset store."""
     dump = spark.read.schema(SCHEMAS["offset_nodes"]).parquet(args.dump)
-    OffsetStore(spark, args.store).load(dump)
+    open_store(spark, args.store).load(dump)
 
 
 def set_offsets(spark: SparkSession, args: Namespace) -> None:
@@ -34,7 +40,8 @@ def set_offsets(spark: SparkSession, args: Namespace) -> None:
     records = spark.createDataFrame(enumerate(args.records), "commit_id bigint, record_text string")
     if rejected := rejected_commits(records).first():
         raise ValueError(f"Bad {rejected.problem} in the record {rejected.record_text!r}.")
-    OffsetStore(spark, args.store).set_offsets(last_writes(records))
+    store = open_store(spark, args.store, args.group)
+    store.set_offsets(store.readers(last_writes(records)))
 
 
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
@@ -49,6 +56,7 @@ def list_superseded(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     parser = add_command(commands, "show-offsets", show_offsets)
     parser.add_argument("store", help=_STORE_HELP)
+    parser.add_argument("--group", help=_GROUP_HELP)
     parser.add_argument("--topic", help="show only this topic")
     parser.add_argument("--rows", type=positive, default=LONG_PREVIEW, help="the most rows shown")
 
@@ -59,6 +67,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "set-offsets", set_offsets)
     parser.add_argument("store", help=_STORE_HELP)
     parser.add_argument("records", nargs="+", metavar="TOPIC,PARTITION,OFFSET")
+    parser.add_argument("--group", help=_GROUP_HELP)
 
     parser = add_command(commands, "list-superseded", list_superseded)
     parser.add_argument("table", help="such as FOLDER/counts, or the folder of an offset store")

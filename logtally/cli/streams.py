@@ -14,7 +14,7 @@ from logtally.cli.arguments import add_choice, add_command, not_negative, positi
 from logtally.operators.counting import word_ones
 from logtally.session import SHARED_FOLDER_SETTING, shared_folder
 from logtally.sinks.folders import require_new, write_table
-from logtally.sinks.offset_store import GroupStore, OffsetStore, Store
+from logtally.sinks.offset_store import open_store
 from logtally.sources.lines import open_lines
 from logtally.sources.log import FileLog, KafkaLog, MessageLog, WireLog, parse_topics
 from logtally.sources.tables import SCHEMAS, stream_parquet
@@ -104,14 +104,14 @@ def count_topics(spark: SparkSession, args: Namespace) -> None:
 
 def count_log(spark: SparkSession, args: Namespace) -> None:
     """Resume a log from stored offsets, count the words of each batch and store the new offsets."""
-    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
+    log, store = _open_log(spark, args, _topics(args)), open_store(spark, args.store, args.group)
     job = DirectWordCount(log, store, args.folder, args.interval, args.commit, args.preview)
     _run(spark, job, args)
 
 
 def total_log(spark: SparkSession, args: Namespace) -> None:
     """Resume a log from stored offsets and keep each word's total over all history."""
-    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
+    log, store = _open_log(spark, args, _topics(args)), open_store(spark, args.store, args.group)
     job = RunningWordCount(
         log, store, args.folder, args.interval, args.commit, **_state_options(args)
     )
@@ -120,7 +120,7 @@ def total_log(spark: SparkSession, args: Namespace) -> None:
 
 def count_group(spark: SparkSession, args: Namespace) -> None:
     """Resume a consumer group from its own offsets, and count batches that cap every partition."""
-    log, store = _open_log(spark, args, _topics(args)), _open_store(spark, args)
+    log, store = _open_log(spark, args, _topics(args)), open_store(spark, args.store, args.group)
     job = PacedWordCount(
         log, store, args.folder, args.interval, args.commit, args.max_rate, args.preview
     )
@@ -265,12 +265,6 @@ def _topics(args: Namespace) -> list[str] | None:
     return None if args.topics == _ALL_TOPICS else parse_topics(args.topics)
 
 
-def _open_store(spark: SparkSession, args: Namespace) -> Store:
-    if args.group is None:
-        return OffsetStore(spark, args.store)
-    return GroupStore(spark, args.store, args.group)
-
-
 def _open_log(
     spark: SparkSession, args: Namespace, topics: list[str] | None, **kafka_settings
 ) -> MessageLog:

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +52,20 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def claim(self) -> bool:
+        """Create an empty file at this path. Of all callers, only the first gets true."""
+        system, path = self._resolve()
+        system.mkdirs(path.getParent())
+        if system.getUri().getScheme() == "file":
+            # Hadoop's own way to create a local file first looks and then acts.
+            return system.pathToFile(path).createNewFile()
+        try:
+            return system.createNewFile(path)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+
     def _resolve(self):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

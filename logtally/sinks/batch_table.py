@@ -12,7 +12,7 @@ with the age of the job.
 import math
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,21 @@ class BatchTable:
             self._compact(batch_id)
         return self._save(batch_id, batch_id, rows)
 
+    def append(self, rows_of: Callable[[int], DataFrame]) -> DataFrame:
+        """Write `rows_of` the first batch number that no other writer has claimed.
+
+        They are written again if a merge of that batch began before they were complete.
+        """
+
+        def marker(batch_id: int) -> Folder:
+            return _span_folder(self._root, batch_id, batch_id) / "_CLAIMED"
+
+        while True:
+            batch_id = next(free for free in count(self.next_batch_id()) if marker(free).claim())
+            saved = self.write(batch_id, rows_of(batch_id))
+            if not marker(batch_id - batch_id % FAN_IN + FAN_IN).exists():
+                return saved
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, or the table as batch `before` found it, or only the keys in `matching`.
 
@@ -119,7 +134,7 @@ class SnapshotTable(BatchTable):
 
 
 class KeyedTable:
-    """One row per key, where the last write wins. It expects one writer at a time."""
+    """One row per key, where the last write wins."""
 
     def __init__(
         self,
@@ -135,8 +150,9 @@ class KeyedTable:
         self._versions = BatchTable(spark, path, versioned, self._newest, rewrite_every, layout)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace `rows`, one per key; returns them as saved."""
-        return self.write(self.next_batch_id(), rows)
+        """Insert or replace `rows`, one per key, also beside other writers; returns the copy."""
+        saved = self._versions.append(lambda batch_id: rows.withColumn("version", F.lit(batch_id)))
+        return saved.drop("version")
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The upsert of a numbered batch, in place of any earlier attempt at it."""
@@ -172,6 +188,12 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def saved_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a table was last written with; none if it is new."""
+    latest = next(_parts(Folder(spark, path)), None)
+    return spark.read.parquet(latest.path).columns if latest else []
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that neither a reader nor a repeat of its last batch needs."""
     root = Folder(spark, path)

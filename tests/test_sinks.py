@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -116,6 +117,17 @@ def test_the_last_write_of_a_key_wins_even_with_null(spark, folder):
     assert mapping_of(table.read()) == {"a": 1, "b": None, "c": 9}
 
 
+def test_writers_side_by_side_lose_nothing_to_each_other_or_to_a_merge(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN_IN", 4)
+
+    def table():
+        return KeyedTable(spark, folder, COUNTS, ["word"], rewrite_every=4)
+
+    with ThreadPoolExecutor(max_workers=3) as writers:
+        list(writers.map(lambda n: table().upsert(counts(spark, **{str(n): n})), range(18)))
+    assert mapping_of(table().read()) == {str(n): n for n in range(18)}
+
+
 def test_offsets_are_bootstrapped_advanced_and_set(spark, folder):
     store = OffsetStore(spark, folder)
     store.load(frame(spark, "offset_nodes", [("/offsets/t/0", "50"), ("/offsets/t/1", "junk")]))
