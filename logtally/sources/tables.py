@@ -57,13 +57,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of long texts, ready to be cut up on all cores.
+    """A table of long texts, ready to be cut up on all cores."""
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def on_all_cores(scan: DataFrame, path: str) -> DataFrame:
+    """The `scan` of the table at `path`, with work for every core.
 
     Spark splits a scan between row groups. A table that is a single file no larger than one row
     group would be left to one task, so its rows are dealt out; nothing larger is ever shuffled.
     """
-    rows, file = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name))
-    return deal_out(rows) if file.is_file() and file.size() <= _ROW_GROUP_BYTES else rows
+    file = Folder(scan.sparkSession, path)
+    return deal_out(scan) if file.is_file() and file.size() <= _ROW_GROUP_BYTES else scan
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
