@@ -17,7 +17,7 @@ from logtally.llm.packing import pack
 from logtally.llm.quality import score_quality
 from logtally.llm.simhash import near_duplicates
 from logtally.llm.tokens import token_pieces
-from logtally.sources.tables import table_path
+from logtally.sources.tables import on_all_cores, table_path
 
 _DIGESTS = pa.schema(
     {
@@ -33,7 +33,9 @@ _DIGESTS = pa.schema(
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    return on_all_cores(rows, path) if name == "documents" else rows
 
 
 def is_held_out() -> Column:
@@ -126,8 +128,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and hash their turns and their text under the mask.
 
-    A whole conversation is hashed where it was formatted. Only the parts of very long ones are
-    shuffled again, to pass through one hash in order and one at a time.
+    A whole conversation is hashed where it was formatted, so only its digests are shuffled. The
+    parts of a very long one must pass through one hash, which they do in order and one at a time.
     """
     parts = chat.read_back(chat.format_conversations(turns))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
