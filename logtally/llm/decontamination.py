@@ -73,7 +73,7 @@ def find_leaks(
     windows = rolling_windows(readings, "reading", F.lit(widths)).select(
         "document", "position", "window_hash", window_of("words").alias("words")
     )
-    candidates = materialize(sieve(windows, index))
+    candidates = materialize(sieve(windows, index, F.col("window_hash")))
     matches = Lookup(index, ["window_hash"]).join(candidates, spread=F.col("document"))
 
     pair = ["document", "item_id", "item_hash", "item_tokens"]

@@ -72,15 +72,16 @@ def pattern_windows(patterns: DataFrame, tokens: str, width: int) -> DataFrame:
     return windows.where(F.col("position") + F.col("width") <= F.size(tokens))
 
 
-def sieve(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `windows` whose `window_hash` is in `wanted`, and a few others, without a shuffle.
+def sieve(
+    rows: DataFrame, wanted: DataFrame, hashed: Column, exempt: Column | bool = False
+) -> DataFrame:
+    """The `rows` that are `exempt` or whose 64-bit `hashed` value is in `wanted`, and a few others.
 
     This is a Bloom filter kept as a table of 64-bit cells. It has two million cells at most, so it
-    can always be broadcast. With ten million hashes, one in a hundred other windows gets through.
+    can always be broadcast. With ten million values, one in a hundred other rows gets through.
     """
-    hashed = F.col("window_hash")
     first, second, third = (bit_of(F.shiftright(hashed, places)) for places in (32, 40, 48))
     cell, bits = hashed.bitwiseAND(_SIEVE_CELLS - 1), first.bitwiseOR(second).bitwiseOR(third)
     cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("known"))
-    joined = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return joined.where(F.col("known").bitwiseAND(bits) == bits).select(*windows.columns)
+    joined = rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    return joined.where((F.col("known").bitwiseAND(bits) == bits) | exempt).select(*rows.columns)

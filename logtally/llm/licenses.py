@@ -17,6 +17,7 @@ from logtally.llm.documents import (
     lower_ascii,
     pattern_windows,
     rolling_windows,
+    sieve,
     text_or_empty,
     window_of,
 )
@@ -126,17 +127,17 @@ def find_licenses(
         window_of("words").alias("window"),
         F.when(opens, F.size("words")).cast("bigint").alias("n_words"),
     )
-    joined = Lookup(grams, ["window_hash"]).join(windows, spread=F.col("document"), how="left")
     # Each row's first window is saved even without a match, to stand for the row in the result.
-    places = F.when(F.col("window") == F.col("gram"), F.col("places")).alias("places")
-    hits = materialize(
-        joined.where(F.col("gram").isNotNull() | F.col("n_words").isNotNull()).select(
-            "document", "position", "n_words", places
-        )
+    is_first = F.col("n_words").isNotNull()
+    hits = materialize(sieve(windows, grams, F.col("window_hash"), exempt=is_first))
+    votes = (
+        Lookup(grams, ["window_hash"])
+        .join(hits, spread=F.col("document"))
+        .where(F.col("window") == F.col("gram"))
+        .select("document", "position", F.inline("places"))
     )
-    votes = hits.select("document", "position", F.inline("places"))
     spans = _verified(_bands(votes, max_drift), catalog, gram_words)
-    rows = hits.where(F.col("n_words").isNotNull()).select("document", "n_words")
+    rows = hits.where(is_first).select("document", "n_words")
     return (
         Lookup(materialize(spans), ["document"])
         .join(rows, spread=None, how="left")

@@ -76,9 +76,9 @@ def test_odd_rows_on_both_sides(any_spark):
 
 
 def test_the_sieve_keeps_every_wanted_window_and_few_others(spark):
-    windows = spark.range(2_000_000).select("id", F.xxhash64("id").alias("window_hash"))
-    is_wanted = F.col("id") % 2 == 0
-    passed = dict(rows_of(sieve(windows, windows.where(is_wanted)).groupBy(is_wanted).count()))
+    windows, is_wanted = spark.range(2_000_000), F.col("id") % 2 == 0
+    sieved = sieve(windows, windows.where(is_wanted), F.xxhash64("id"))
+    passed = dict(rows_of(sieved.groupBy(is_wanted).count()))
     assert passed[True] == 1_000_000 and passed[False] < 1000
 
 
