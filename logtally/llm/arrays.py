@@ -4,9 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-# Working arrays take some ten times the bytes of the texts that they are made from.
-_SLICE_BYTES = 16 * 2**20
+# Working arrays take some twenty times the bytes of the texts that they are made from.
+_SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has a limit.
+
+    A batch is held outside the JVM's heap and again in Python, and may by default have 64 MiB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def starts_of(sizes: np.ndarray) -> np.ndarray:
@@ -22,7 +33,7 @@ def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the bounds between them; null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, texts.offset * 8)
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -35,9 +46,16 @@ def cut_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about equal and moderate size."""
+    """Cut a batch into runs of whole texts of about equal and moderate size.
+
+    After each run its memory goes back to the system. The allocators would keep it, also while the
+    worker waits through later stages.
+    """
     _, bounds = text_bytes(texts)
     count = bounds[-1] // _SLICE_BYTES + 1
     cuts = np.searchsorted(bounds, np.arange(count) * bounds[-1] // count)
     cuts = np.union1d(cuts, [len(texts)]).tolist()
-    return map(slice, cuts[:-1], cuts[1:])
+    for run in map(slice, cuts[:-1], cuts[1:]):
+        yield run
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.arrays import text_bytes, text_slices, unroll
+from logtally.llm.arrays import limit_batches, text_bytes, text_slices, unroll
 
 UNDETERMINED = "und"
 
@@ -87,12 +87,14 @@ def learn_languages(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row, repeated or not, its `doc_id` and the `lang_pred` and `score` of its text."""
+    limit_batches(docs.sparkSession)
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*").withColumnRenamed("lang", "lang_pred")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
     """The rows of `docs`, with all columns, whose text is in a learned language by `min_score`."""
+    limit_batches(docs.sparkSession)
     score = model.predict(F.col("text"))["score"]
     return docs.where((score > 0) & (score >= min_score))
 
@@ -179,16 +181,17 @@ def _count_phrases(automata: pa.Table, data: np.ndarray, bounds: np.ndarray) ->
     text, starts = text[order], starts[order]
     walking = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps = [data[starts[:lanes] + step] for step, lanes in enumerate(walking)]
-    counts = np.zeros((len(bounds) - 1, len(automata)))
-    for language in range(len(automata)):
+
+    def walk(language: int) -> np.ndarray:
         columns, moves = _transitions(automata.slice(language, 1))
         rows, phrases = np.zeros(len(text), np.int32), np.zeros(len(text), np.int32)
         for symbols in steps:
             move = moves.take(rows[: len(symbols)] + columns.take(symbols))
             phrases[: len(symbols)] += move & 1
             rows = move >> 1
-        counts[:, language] = np.bincount(text, phrases, len(counts))
-    return counts
+        return np.bincount(text, phrases, len(bounds) - 1)
+
+    return np.column_stack([walk(language) for language in range(len(automata))])
 
 
 def _predict(automata: pa.Table, texts: pa.Array) -> pa.Array:

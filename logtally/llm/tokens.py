@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from logtally.llm.arrays import cut_texts, starts_of, text_bytes, text_slices, unroll
+from logtally.llm.arrays import cut_texts, limit_batches, starts_of, text_bytes, text_slices, unroll
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 2**18
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -49,6 +50,7 @@ def token_pieces(
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Every
     row is a document, also a repeated one or one without an id. An empty table has no pieces.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
     cut = partial(_cut, read_vocabulary(tokenizer_file), max_tokens, end_id)
@@ -59,7 +61,8 @@ class Encoder:
     """Encodes many texts at once, giving the ids that the tokenizer gives for each alone.
 
     A byte-level tokenizer never merges across a space that follows a visible character. For such
-    a one the texts are cut there into words, and each distinct word is encoded only once.
+    a one the texts are cut there into words, and each distinct word is encoded only once. The words
+    that come first, among which are all frequent ones, are remembered for later calls.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -76,6 +79,8 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -85,8 +90,7 @@ class Encoder:
         cuts = _word_starts(data)
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
-        words = cut_texts(data, word_bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._look_up(cut_texts(data, word_bounds))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)]
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,6 +108,13 @@ class Encoder:
             start += len(text)
         return np.concatenate(ids), starts_of(list(map(len, ids))), np.concatenate(offsets).T
 
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word; those that are not remembered are encoded once each."""
+        known, coded = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
+        self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(coded.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words go to the tokenizer joined where that is safe; their bytes tell their ids apart."""
         data, bounds = text_bytes(words)
