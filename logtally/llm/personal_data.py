@@ -17,8 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.documents import document_key, join_findings, let
-from logtally.operators.counting import count_words
+from logtally.llm.documents import document_key, join_findings, let, sieve
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 
@@ -217,15 +216,12 @@ def _specific_edges(mentions: DataFrame, docs: DataFrame, min_specificity: float
         .agg(F.count("*").alias("values"), F.sum(F.col("count") - 1).alias("repeats"))
         .withColumn("word", F.explode(_words(F.col("pattern"))))
     )
-    uses = (
-        count_words(docs.select(F.lower("text").alias("text")), "text", splitter=_words)
-        .join(cues.select("word").distinct(), "word", "semi")
-        .transform(materialize)
-    )
+    words = docs.select(F.explode_outer(_words(F.lower("text"))).alias("word"))
+    uses = materialize(sieve(words, cues, F.xxhash64("word")).groupBy("word").count())
     specific = (
         Lookup(uses, ["word"])
         .join(cues, spread=F.col("pattern"))
-        .where(F.col("values") >= min_specificity * (F.col("n") - F.col("repeats")))
+        .where(F.col("values") >= min_specificity * (F.col("count") - F.col("repeats")))
         .select("pattern")
         .distinct()
     )
