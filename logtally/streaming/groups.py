@@ -66,6 +66,12 @@ class PacedWordCount(Consumer):
         origin = F.when(F.col("exists"), F.col("origin")).otherwise(_ONLY_STORED)
         return paired.withColumns({"start_offset": _raised_start(), "origin": origin})
 
+    def positions(self, batch_id: int) -> DataFrame:
+        if batch_id:
+            return super().positions(batch_id)
+        absent = self.starts.read().where(F.col("origin") == _ONLY_STORED)
+        return super().positions(batch_id).join(absent, READER, "left_anti")
+
     def plan(self, new: Delivery, batch_id: int) -> DataFrame:
         arrivals = self.store.readers(arrivals_of(new.blocks))
         positions = self._openings(new.arrived, batch_id)
@@ -85,11 +91,8 @@ class PacedWordCount(Consumer):
         show_leaders(saved, f"Delivery {batch_id}", self._preview, per=_BATCH)
 
     def _openings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The `positions` on the partitions that the log has shown up to this batch."""
+        """The `positions`, and the starts on partitions that the log shows for the first time."""
         positions, starts = self.positions(batch_id), self.starts.read()
-        if not batch_id:
-            absent = starts.where(F.col("origin") == _ONLY_STORED)
-            positions = positions.join(absent, READER, "left_anti")
         joining = self.store.readers(partition_bounds(arrived)).join(positions, READER, "left_anti")
         started = joining.join(starts, READER, "left").withColumn("next_offset", _raised_start())
         everyone = positions.unionByName(started, allowMissingColumns=True)
