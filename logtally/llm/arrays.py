@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Working arrays take some twenty times the bytes of the texts that they are made from.
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 

@@ -17,8 +17,9 @@ from logtally.llm.arrays import cut_texts, limit_batches, starts_of, text_bytes,
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
+_BLANKS, _STOPS = " \n", ".,"
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS = 2**17
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -60,9 +61,9 @@ def token_pieces(
 class Encoder:
     """Encodes many texts at once, giving the ids that the tokenizer gives for each alone.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. For such
-    a one the texts are cut there into words, and each distinct word is encoded only once. The words
-    that come first, among which are all frequent ones, are remembered for later calls.
+    A byte-level tokenizer never merges across the end of a word. For such a one the texts are cut
+    into words, and each distinct word is encoded only once. The words that come first, among which
+    are all frequent ones, are remembered for later calls.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -73,7 +74,8 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(token.content.isascii() for token in added)
+            and all(set(token.content).isdisjoint(_BLANKS + _STOPS) for token in added)
             and not any(token.lstrip or token.rstrip for token in added)
         )
         vocabulary = tokenizer.get_vocab()
@@ -137,14 +139,18 @@ class Encoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes and their end: is it a space after a visible character?
+    """For each place in UTF-8 bytes and their end: is it sure to lie between two tokens?
 
-    Only printable ASCII and U+00C0 to U+07FF are taken as visible; fewer cuts are always safe.
+    So is a space or line feed after a visible character, and a full stop or comma after a small
+    letter. Only printable ASCII and U+00C0 to U+07FF are taken as visible; fewer cuts are safe.
     """
+    before, after = data[:-1], data[1:]
+    visible = (before > 0x20) & (before < 0x7F)
+    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    letter = (before >= ord("a")) & (before <= ord("z"))
+    blank, stop = ((after == ord(one)) | (after == ord(other)) for one, other in (_BLANKS, _STOPS))
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:] = (data > 0x20) & (data < 0x7F)
-    starts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    starts &= np.append(data == 0x20, False)
+    starts[1:-1] = visible & blank | letter & stop
     return starts
 
 

@@ -24,7 +24,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c'sañ語😀1.", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\u3000\x1c'sañ語😀1.,", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
