@@ -24,7 +24,8 @@ readers AS (
         coalesce(first_offset, 0) AS low, coalesce(end_offset, 0) AS high,
         CASE WHEN next_offset BETWEEN low AND high THEN 'committed'
             WHEN lower(reset_policy) = 'smallest' THEN 'earliest' ELSE 'latest' END AS origin
-    FROM subscriptions JOIN consumer_groups USING (group_name) JOIN topic_partitions USING (topic)
+    FROM subscriptions JOIN consumer_groups USING (group_name)
+    JOIN (SELECT DISTINCT * FROM topic_partitions) USING (topic)
     LEFT JOIN bounds USING (topic, partition_no)
     LEFT JOIN latest USING (group_name, topic, partition_no)
 )

@@ -55,7 +55,7 @@ SELECT topic, partition_no, next_offset,
         WHEN 'past_end' THEN end_offset ELSE next_offset END AS corrected_offset
 FROM stored
 LEFT JOIN bounds USING (topic, partition_no)
-LEFT JOIN (SELECT *, true AS listed FROM topic_partitions) USING (topic, partition_no)
+LEFT JOIN (SELECT DISTINCT *, true AS listed FROM topic_partitions) USING (topic, partition_no)
 WHERE usable
 """
 
