@@ -58,9 +58,10 @@ def find_leaks(
 
     An item has leaked if matching windows of `window` tokens cover `min_tokens` of its tokens, or
     `min_share` of a shorter item; case and punctuation don't matter. Windows with other fillers
-    count if at least half their tokens are no slots and the fillers of all windows that line up
-    correspond one to one, to the degree `min_consistency`. The rows give `covered_tokens`, their
-    share as `coverage`, and whether the item was `reparameterised`.
+    count if all that line up hold between them half a window of tokens that are no slots, and their
+    fillers correspond one to one, to the degree `min_consistency`. Lists repeat values by chance,
+    so failing that the span is judged again without the windows that are mostly slots. The rows
+    give `covered_tokens`, their share as `coverage`, and whether the item was `reparameterised`.
 
     Texts of any length are searched whole. Null and empty texts match nothing, nor do items of
     under five tokens. Items with the same words are reported under their smallest id, repeated
@@ -74,20 +75,29 @@ def find_leaks(
         "document", "position", "window_hash", window_of("words").alias("words")
     )
     candidates = materialize(sieve(windows, index, F.col("window_hash")))
-    matches = Lookup(index, ["window_hash"]).join(candidates, spread=F.col("document"))
+    matches = _matches(candidates, index)
 
     pair = ["document", "item_id", "item_hash", "item_tokens"]
     places = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
     fillers = F.filter(
         F.arrays_zip("kinds", "item_words", "words"), lambda slot: slot["kinds"].startswith(_SLOT)
     )
-    lined_up = matches.groupBy(*pair, F.col("position") - F.col("item_position")).agg(
+    slots = F.filter(places, lambda _, at: F.col("kinds")[at].startswith(_SLOT))
+    is_wordy = 2 * F.size(slots) <= F.col("width")
+    lined_up = matches.groupBy(*pair, "width", "diagonal").agg(
         _union(places).alias("matched"),
-        _union(F.when(F.col("words") == F.col("item_words"), places)).alias("verbatim"),
+        _union(slots).alias("slots"),
         _union(fillers).alias("fillers"),
+        _union(F.when(is_wordy, places)).alias("wordy"),
+        _union(F.when(is_wordy, fillers)).alias("wordy_fillers"),
+        _union(F.when(F.col("words") == F.col("item_words"), places)).alias("verbatim"),
+    )
+    has_wording = 2 * (F.size("matched") - F.size("slots")) >= F.col("width")
+    accepted = (
+        F.when(has_wording & (_consistency(F.col("fillers")) >= min_consistency), F.col("matched"))
+        .when(_consistency(F.col("wordy_fillers")) >= min_consistency, F.col("wordy"))
+        .otherwise(F.col("verbatim"))
     )
-    consistent = _consistency(F.col("fillers")) >= min_consistency
-    accepted = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
     covered, size = F.col("covered_tokens"), F.col("item_tokens")
     return (
         lined_up.groupBy(*pair)
@@ -149,7 +159,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         )
         .withColumn("reading", F.explode("readings"))
     )
-    slots = F.size(F.filter("kinds", lambda token: token.startswith(_SLOT)))
     return (
         pattern_windows(items, "reading", window)
         .select(
@@ -159,10 +168,31 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             window_of("reading").alias("kinds"),
         )
         .distinct()
-        .where(2 * slots <= F.col("width"))
     )
 
 
+def _matches(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs of equal windows, each on a `diagonal`: where its item starts in the document.
+
+    A window of nothing but slots fits everywhere in any row of numbers and proves nothing alone.
+    So it is looked for only at its own place on the diagonals that other windows have found.
+    """
+    is_bare = F.forall("kinds", lambda token: token.startswith(_SLOT))
+    anchors = materialize(
+        Lookup(index.where(~is_bare), ["window_hash"])
+        .join(candidates, spread=F.col("document"))
+        .withColumn("diagonal", F.col("position") - F.col("item_position"))
+    )
+    diagonals = anchors.select("document", "item_hash", "diagonal").distinct()
+    extensions = (
+        Lookup(index.where(is_bare), ["item_hash"])
+        .join(diagonals, spread=F.col("document"))
+        .withColumn("position", F.col("diagonal") + F.col("item_position"))
+        .join(candidates.hint("merge"), ["document", "position", "window_hash"])
+    )
+    return anchors.unionByName(extensions)
+
+
 def _union(arrays: Column) -> Column:
     """The distinct elements of a group's arrays. A group is one item in one document."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -64,6 +64,34 @@ def test_a_row_of_numbers_matches_only_itself(spark):
     assert rows_of(leaks, "document.doc_id") == [(0,)]
 
 
+def test_a_question_dense_in_slots_is_caught_with_other_fillers(any_spark):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    items = benchmark(any_spark, [(1, race.format("Anna", 5, 20, "Tom", 8, 35))])
+    texts = [race.format("Ravi", 7, 31, "Maria", 9, 44), race.format("Li", 7, 7, "Li", 7, 7)]
+    docs = documents(any_spark, enumerate(texts))
+    leaks = find_leaks(docs, items)
+    assert rows_of(leaks, "document.doc_id", "covered_tokens", "reparameterised") == [(0, 18, True)]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(1,)]
+
+
+def test_a_row_of_other_numbers_counts_only_in_line_with_its_question(any_spark):
+    row, other = (" ".join(map(str, range(first, first + 20))) for first in (0, 100))
+    question = "What is the median of {}?"
+    rows = [(None, question.format(other)), (1, other), (2, f"a table of {other}")]
+    rows += [(3, f"0 1 2 3 4 5 6 7 {other}")]
+    items = benchmark(any_spark, [(1, question.format(row))])
+    leaks = find_leaks(documents(any_spark, rows), items)
+    assert rows_of(leaks, "document.doc_id", "covered_tokens") == [(None, 25)]
+
+
+def test_chance_repeats_in_a_row_of_numbers_do_not_hide_the_question(spark):
+    question = "{} rolls a die and asks {} to work out the mean of these throws: {}"
+    item = question.format("Anna", "Tom", "1 2 3 4 1 2 3 4 1 2 3 4")
+    text = question.format("Ravi", "Li", "6 5 4 3 3 3 5 6 4 6 6 5")
+    leaks = find_leaks(documents(spark, [(0, text)]), benchmark(spark, [(1, item)]))
+    assert rows_of(leaks, "document.doc_id", "covered_tokens") == [(0, 19)]
+
+
 def test_odd_rows_on_both_sides(any_spark):
     items = [(5, ORIGINAL), (4, ORIGINAL), (None, SHORT), (6, None), (7, ""), (8, "the same row")]
     dirty = [(1, prose(1, 60_000) + " " + ORIGINAL), (2, SHORT), (2, SHORT), (None, SHORT)]
