@@ -8,6 +8,7 @@ it. This discovers identifiers of forms that no rule describes.
 
 Words such as "of" or "the" stand next to everything, seeds included. So a pattern takes part only
 if one of its words is specific: over the whole corpus, a fair share of its uses is beside a value.
+Copies of a line don't count against a word, just as copies of a value don't count for it.
 """
 
 from collections.abc import Callable
@@ -204,24 +205,48 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*(F.concat(*parts) for parts in spaced)))
 
 
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct line as a document of its own, with its number of `copies`."""
+    lines = docs.select(F.explode(F.split("text", r"[\r\n]")).alias("text"))
+    return lines.groupBy("text").agg(F.count("*").alias("copies")).withColumn("doc_id", F.lit(0))
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    """Each pair of a `value` and a `pattern` around it, with its `count`."""
+    pairs = mentions.select("value", F.explode("patterns").alias("pattern"))
+    return pairs.groupBy("value", "pattern").count()
+
+
 def _specific_edges(mentions: DataFrame, docs: DataFrame, min_specificity: float) -> DataFrame:
     """The distinct pairs of a `value` and a `pattern` that has a specific word.
 
-    A word's specificity is the pattern's share of its uses, where each value counts as one use.
+    A word's specificity is the pattern's share of its uses in distinct lines, where each value
+    counts as one use. Only whole texts show the repeats of a pattern that spans a line end, so
+    their count is taken where it is lower.
     """
-    pairs = mentions.select("value", F.explode("patterns").alias("pattern"))
-    edges = materialize(pairs.groupBy("value", "pattern").count())
-    cues = (
+    lines = materialize(_distinct_lines(docs))
+    edges = materialize(_edges(mentions))
+    repeats = F.sum(F.col("count") - 1)
+    in_lines = _edges(_mentions(lines)).groupBy("pattern").agg(repeats.alias("line_repeats"))
+    cues = materialize(
         edges.groupBy("pattern")
-        .agg(F.count("*").alias("values"), F.sum(F.col("count") - 1).alias("repeats"))
+        .agg(F.count("*").alias("values"), repeats.alias("repeats"))
+        .join(in_lines.hint("merge"), "pattern", "left")
         .withColumn("word", F.explode(_words(F.col("pattern"))))
     )
-    words = docs.select(F.explode_outer(_words(F.lower("text"))).alias("word"))
-    uses = materialize(sieve(words, cues, F.xxhash64("word")).groupBy("word").count())
+    words = lines.select("copies", F.explode_outer(_words(F.lower("text"))).alias("word"))
+    uses = materialize(
+        sieve(words, cues, F.xxhash64("word"))
+        .groupBy("word")
+        .agg(F.sum("copies").alias("uses"), F.count("*").alias("line_uses"))
+    )
+    distinct_uses = F.least(
+        F.col("line_uses") - F.zeroifnull("line_repeats"), F.col("uses") - F.col("repeats")
+    )
     specific = (
         Lookup(uses, ["word"])
         .join(cues, spread=F.col("pattern"))
-        .where(F.col("values") >= min_specificity * (F.col("count") - F.col("repeats")))
+        .where(F.col("values") >= min_specificity * distinct_uses)
         .select("pattern")
         .distinct()
     )

@@ -87,6 +87,15 @@ def test_a_common_word_vouches_for_nothing_but_a_cue_does_however_often_it_repea
     assert [value for value, kind in found.items() if kind == "identifier"] == ["jo_1234"]
 
 
+def test_copies_of_a_line_neither_silence_a_cue_nor_make_one_of_a_common_word(any_spark):
+    texts = [f"Login: name{n}@example.org" for n in range(30)]
+    texts += [f"{prose(n, 5)}\nYou need a login to read on" for n in range(4000)]
+    texts += [f"of {prose(n, 1)} " * 200 + f"of name{n}@example.org" for n in range(30)]
+    texts += [f"{prose(n, 5)}\nin care of a@example.org" for n in range(4000)]
+    found = values_found(any_spark, [*texts, "a total of 1234567", "Login: jo_1234"])
+    assert [value for value, kind in found.items() if kind == "identifier"] == ["jo_1234"]
+
+
 def test_very_long_words_and_numbers(spark):
     address = "x@y" + ".z" * 50_000
     texts = ["a" * 300_000 + " @", "7" * 300_000 + ".", "1 " * 100_000, address]
