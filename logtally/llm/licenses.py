@@ -46,7 +46,7 @@ NAMES = (
     Template("mit", "MIT License", 1.0),
 )
 
-# Versions and restrictions, and the opening words of the notices that public licences prescribe.
+# Versions and restrictions, and the notices that public licences prescribe, openings first.
 NOTICES = (
     Template("gpl-2.0", "General Public License, version 2", 1.0),
     Template("gpl-3.0", "General Public License, version 3", 1.0),
@@ -94,6 +94,144 @@ NOTICES = (
     Template(
         "public-domain", "This is free and unencumbered software released into the public domain"
     ),
+    # The rest of each notice by paragraph, since a document may hold one without the others.
+    Template(
+        "gpl-notice",
+        "either version 3 of the License, or (at your option) any later version.",
+    ),
+    Template(
+        "gpl-notice",
+        "This program is distributed in the hope that it will be useful, but without any "
+        "warranty; without even the implied warranty of merchantability or fitness for a "
+        "particular purpose. See the GNU General Public License for more details.",
+    ),
+    Template(
+        "gpl-notice",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program. If not, see <https://www.gnu.org/licenses/>.",
+    ),
+    Template(
+        "gpl-notice",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth "
+        "Floor, Boston, MA 02110-1301 USA.",
+    ),
+    Template(
+        "apache-notice",
+        "Unless required by applicable law or agreed to in writing, software distributed under "
+        'the License is distributed on an "as is" basis, without warranties or conditions of any '
+        "kind, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
+    ),
+    Template(
+        "mit-notice",
+        "including without limitation the rights to use, copy, modify, merge, publish, "
+        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to "
+        "whom the Software is furnished to do so, subject to the following conditions:",
+    ),
+    Template(
+        "mit-notice",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+    ),
+    Template(
+        "mit-notice",
+        'The software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a particular "
+        "purpose and noninfringement. In no event shall the authors or copyright holders be "
+        "liable for any claim, damages or other liability, whether in an action of contract, tort "
+        "or otherwise, arising from, out of or in connection with the software or the use or "
+        "other dealings in the software.",
+    ),
+    Template(
+        "bsd-notice",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+    ),
+    Template(
+        "bsd-notice",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
+    ),
+    Template(
+        "bsd-notice",
+        "All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement: This product includes software developed by",
+    ),
+    Template(
+        "bsd-notice",
+        "Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written "
+        "permission.",
+    ),
+    Template(
+        "bsd-notice",
+        'This software is provided by the copyright holders and contributors "as is" and any '
+        "express or implied warranties, including, but not limited to, the implied warranties of "
+        "merchantability and fitness for a particular purpose are disclaimed. In no event shall "
+        "the copyright holder or contributors be liable for any direct, indirect, incidental, "
+        "special, exemplary, or consequential damages (including, but not limited to, procurement "
+        "of substitute goods or services; loss of use, data, or profits; or business "
+        "interruption) however caused and on any theory of liability, whether in contract, strict "
+        "liability, or tort (including negligence or otherwise) arising in any way out of the use "
+        "of this software, even if advised of the possibility of such damage.",
+    ),
+    Template(
+        "isc-notice",
+        "provided that the above copyright notice and this permission notice appear in all "
+        "copies.",
+    ),
+    Template(
+        "isc-notice",
+        'The software is provided "as is" and the author disclaims all warranties with regard to '
+        "this software including all implied warranties of merchantability and fitness. In no "
+        "event shall the author be liable for any special, direct, indirect, or consequential "
+        "damages or any damages whatsoever resulting from loss of use, data or profits, whether "
+        "in an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software.",
+    ),
+    Template(
+        "mpl-notice",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ),
+    Template(
+        "mpl-notice",
+        'This Source Code Form is "Incompatible With Secondary Licenses", as defined by the '
+        "Mozilla Public License, v. 2.0.",
+    ),
+    Template(
+        "cc-notice",
+        "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/",
+    ),
+    Template(
+        "cc-notice",
+        "or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.",
+    ),
+    Template(
+        "public-domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this "
+        "software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means.",
+    ),
+    Template(
+        "public-domain",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law.",
+    ),
+    Template(
+        "public-domain",
+        'The software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a particular "
+        "purpose and noninfringement. In no event shall the authors be liable for any claim, "
+        "damages or other liability, whether in an action of contract, tort or otherwise, arising "
+        "from, out of or in connection with the software or the use or other dealings in the "
+        "software.",
+    ),
 )
 
 
@@ -109,7 +247,8 @@ def find_licenses(
     has a `start` and an exclusive `end` in words from 0, the number of its `template`, its `label`
     and a `score`: one less the edit distance per word. Words count as equal only as part of
     `gram_words` in a row, and at most `max_drift` words may be inserted or left out in one place.
-    Spans are ordered by start, and every occurrence is one.
+    Spans are ordered by start, and every occurrence is one. Licences borrow wording from each
+    other, so a span gives way to one that covers most of it with a higher score.
 
     Texts of any length are scanned whole, in one pass. Null and empty texts have no words and no
     spans. Repeated rows get repeated results, and an empty table gives an empty one.
@@ -219,4 +358,18 @@ def _verified(bands: DataFrame, catalog: DataFrame, gram_words: int) -> DataFram
         .where(F.col("score") >= F.col("min_score"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .withColumn("spans", _best_fits(F.col("spans")))
     )
+
+
+def _best_fits(spans: Column) -> Column:
+    """The `spans` of which no span with a higher score covers more than half."""
+
+    def is_beaten(span: Column) -> Column:
+        def beats(other: Column) -> Column:
+            shared = F.least(span["end"], other["end"]) - F.greatest(span["start"], other["start"])
+            return (other["score"] > span["score"]) & (2 * shared > span["end"] - span["start"])
+
+        return (span["score"] < 1) & F.exists(spans, beats)
+
+    return F.filter(spans, lambda span: ~is_beaten(span))

@@ -63,6 +63,26 @@ def test_every_notice_is_found_inside_a_comment(spark):
         assert (notice.label, 1.0) in [(label, score) for label, _, _, score in spans]
 
 
+def test_a_later_paragraph_alone_earns_the_label_of_its_own_notice(spark):
+    disclaimer = (
+        'The software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a particular "
+        "purpose and noninfringement. In no event shall the {} be liable for any claim, damages or "
+        "other liability, whether in an action of contract, tort or otherwise, arising from, out "
+        "of or in connection with the software or the use or other dealings in the software."
+    )
+    texts = {
+        "mit-notice": disclaimer.format("authors or copyright holders"),
+        "public-domain": disclaimer.format("authors"),
+        "bsd-notice": "1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer.",
+        "mpl-notice": "If a copy of the MPL was not distributed with this program, You can obtain "
+        "one at http://mozilla.org/MPL/2.0/.",
+    }
+    found = spans_in(spark, texts.values(), NOTICES)
+    assert [[span[0] for span in spans] for spans in found] == [[label] for label in texts]
+
+
 def test_no_documents_or_no_templates(spark):
     assert rows_of(find_licenses(documents(spark, []))) == []
     assert rows_of(find_licenses(documents(spark, [(1, "cc by")]), [])) == [(1, 2, [])]
