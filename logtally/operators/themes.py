@@ -29,6 +29,8 @@ _DIRECTIONS_PER_THEME = 2
 _POWER_STEPS = 4
 _CLUSTERS_PER_THEME = 3
 _SEED = 1
+# At most this many words count as common, so that their vectors can be broadcast.
+_COMMON_WORDS = 2**17
 # Differences below this are rounding. A text moves only for more, so the search must end.
 _ROUNDING = 1e-9
 _KEY_WORDS = 8
@@ -67,25 +69,57 @@ def theme_mix(
 
 
 def _terms(texts: DataFrame) -> DataFrame:
-    """Per `text` and `word` its count `n` and its TF-IDF `weight`; a text has the length 1."""
+    """Per `text` and `word` its count `n` and its TF-IDF `weight`; a text has the length 1.
+
+    `text_no` and `word_no` are cheaper keys for the two. Rare words have negative numbers.
+    """
     counts = materialize(count_words(texts, "body", ["text"], letter_runs))
-    rarity = F.log((texts.count() + 1) / F.count("*")).alias("rarity")
-    rarities = Lookup(materialize(counts.groupBy("word").agg(rarity)), ["word"])
-    weight = (1 + F.log("n")) * F.col("rarity")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("text")))
-    weighted = rarities.join(counts, spread=F.col("text"))
-    return materialize(weighted.select("text", "word", "n", (weight / length).alias("weight")))
+    holders, number = F.col("holders"), F.col("number")
+    words = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    words = materialize(words.withColumn("number", F.monotonically_increasing_id()))
+    bar = words.orderBy(holders.desc()).limit(_COMMON_WORDS).agg(F.min(holders)).first()[0]
+    vocabulary = words.select(
+        "word",
+        F.when(holders > (bar or 0), number).otherwise(-1 - number).alias("word_no"),
+        F.log((texts.count() + 1) / holders).alias("rarity"),
+    )
+    weight, of_text = (1 + F.log("n")) * F.col("rarity"), Window.partitionBy("text")
+    length = F.sqrt(F.sum(weight * weight).over(of_text))
+    text_no = F.min("term_no").over(of_text).alias("text_no")
+    return materialize(
+        Lookup(vocabulary, ["word"])
+        .join(counts, spread=F.col("text"))
+        .withColumn("term_no", F.monotonically_increasing_id())
+        .select("text", text_no, "word", "word_no", "n", (weight / length).alias("weight"))
+    )
 
 
 def _weighted_sums(weight: Column, width: int) -> Column:
     return F.array(*(F.sum(weight * F.col("vector")[place]) for place in range(width)))
 
 
-def _carry(terms: DataFrame, vectors: DataFrame, target: str, width: int) -> DataFrame:
-    """Multiply by the weights: from a `vector` per text to one per word, or the other way."""
-    joined = Lookup(vectors, vectors.drop("vector").columns).join(terms, spread=F.col(target))
+def _to_words(terms: DataFrame, vectors: Lookup, width: int) -> DataFrame:
+    """Multiply by the weights: from a `vector` per text to one per `word_no`."""
     sums = _weighted_sums(F.col("weight"), width).alias("vector")
-    return materialize(joined.groupBy(target).agg(sums))
+    return materialize(vectors.join(terms, F.col("word_no")).groupBy("word_no").agg(sums))
+
+
+def _to_texts(terms: DataFrame, vectors: DataFrame, width: int, key: str = "text_no") -> DataFrame:
+    """Multiply by the weights: from a `vector` per `word_no` to one per text.
+
+    If the vectors are too many to broadcast, those of the common words still are, and only the few
+    terms of the rare words are shuffled.
+    """
+    whole, spread = Lookup(vectors, ["word_no"]), F.col(key)
+    if whole.is_broadcast:
+        joined = whole.join(terms, spread)
+    else:
+        common, rare = (
+            Lookup(vectors.where(kind), ["word_no"]).join(terms.where(kind), spread)
+            for kind in (F.col("word_no") >= 0, F.col("word_no") < 0)
+        )
+        joined = common.unionByName(rare)
+    return joined.groupBy(key).agg(_weighted_sums(F.col("weight"), width).alias("vector"))
 
 
 def _products(vectors: DataFrame, width: int) -> np.ndarray:
@@ -99,18 +133,19 @@ def _products(vectors: DataFrame, width: int) -> np.ndarray:
 
 def _first_themes(terms: DataFrame, themes: int) -> DataFrame:
     """A `theme` for each `text`, from its place in the leading directions (subspace iteration)."""
-    width, texts = _DIRECTIONS_PER_THEME * themes, terms.select("text").distinct()
+    width = _DIRECTIONS_PER_THEME * themes
+    texts = materialize(terms.select("text", "text_no").distinct())
     if terms.isEmpty():
         return texts.withColumn("theme", F.lit(0))
     noise = F.array(*(F.hash("text", F.lit(place)) / 2**31 for place in range(width)))
-    points = texts.withColumn("vector", noise)
-    for _ in range(_POWER_STEPS):
-        directions = _carry(terms, points, "word", width)
+    points = texts.select("text_no", noise.alias("vector"))
+    for key in [*["text_no"] * (_POWER_STEPS - 1), "text"]:
+        directions = _to_words(terms, Lookup(materialize(points), ["text_no"]), width)
         squares, axes = np.linalg.eigh(_products(directions, width))
         lengths = np.sqrt(np.where(squares > _ROUNDING * squares.max(), squares, np.inf))
         basis = terms.sparkSession.createDataFrame([[(axes / lengths).T.tolist()]])
-        points = _carry(terms, directions, "text", width).withColumn("basis", basis.scalar())
-        points = points.select("text", F.transform("basis", _along).alias("vector"))
+        points = _to_texts(terms, directions, width, key).withColumn("basis", basis.scalar())
+        points = points.select(key, F.transform("basis", _along).alias("vector"))
     # A vector of zeros has no direction, so each gets one tiny entry more.
     padded = array_to_vector(F.array_append("vector", _ROUNDING))
     features = materialize(points.select("text", padded.alias("features")))
@@ -118,7 +153,7 @@ def _first_themes(terms: DataFrame, themes: int) -> DataFrame:
     model = clustering.fit(features)
     theme_of = _join_clusters(model.clusterCenters(), model.summary.clusterSizes, themes)
     theme = F.lit(theme_of)[F.col("prediction")].alias("theme")
-    return materialize(model.transform(features).select("text", theme))
+    return materialize(model.transform(features).select("text", theme).join(texts, "text"))
 
 
 def _along(axis: Column) -> Column:
@@ -145,22 +180,40 @@ def _join_clusters(centres: Sequence[np.ndarray], sizes: Sequence[int], themes:
 
 
 def _settled(terms: DataFrame, members: DataFrame, themes: int, tolerance: float) -> DataFrame:
-    """Move each `text` to the `theme` with the closest centre until hardly any moves."""
-    theme, moving = F.col("theme"), 1.0
-    flags = F.array(*((theme == place).cast("double") for place in range(themes)))
-    while moving > tolerance:
-        centres = _carry(terms, members.select("text", flags.alias("vector")), "word", themes)
-        lengths = F.lit(np.sqrt(_products(centres, themes).diagonal()).tolist())
-        cosines = F.zip_with("vector", lengths, lambda dot, length: F.try_divide(dot, length))
-        scored = _carry(terms, centres, "text", themes).select("text", cosines.alias("cosines"))
+    """Move each `text` to the `theme` with the closest centre until hardly any moves.
+
+    A centre is the sum of its texts, and each text keeps its inner products (`dots`) with the
+    centres. So a pass only has to add what the texts that have just moved change in them.
+    """
+    theme, chosen, dots = F.col("theme"), F.col("chosen"), F.col("dots")
+    places = range(themes)
+    flags = F.array(*((theme == place).cast("double") for place in places))
+    shift = F.array(*((chosen == place).cast("double") - flags[place] for place in places))
+    shifted = F.array(*(dots[place] + F.zeroifnull(F.col("vector")[place]) for place in places))
+    # The square of a centre's length is the sum of its inner products with its own texts.
+    squares = F.array(*(F.zeroifnull(F.sum(flags[place] * dots[place])) for place in places))
+
+    def dots_with(vectors: Lookup) -> DataFrame:
+        return _to_texts(terms, _to_words(terms, vectors, themes), themes)
+
+    first = dots_with(Lookup(members.select("text_no", flags.alias("vector")), ["text_no"]))
+    scored = materialize(members.drop("text").join(first.toDF("text_no", "dots"), "text_no"))
+    while True:
+        texts, squared_lengths = scored.agg(F.count("*"), squares).first()
+        lengths = F.lit(np.sqrt(squared_lengths).tolist())
+        cosines = F.zip_with(dots, lengths, lambda dot, length: F.try_divide(dot, length))
         best = F.array_max("cosines")
-        moves = best > F.col("cosines")[theme] + _ROUNDING
-        chosen = F.when(moves, F.array_position("cosines", best).cast("int") - 1).otherwise(theme)
-        paired = scored.join(members, "text")
-        moved = materialize(paired.select("text", chosen.alias("theme"), moves.alias("moved")))
-        moving = moved.agg(F.avg(F.col("moved").cast("int"))).first()[0] or 0.0
-        members = moved.drop("moved")
-    return members
+        closest = F.array_position("cosines", best).cast("int") - 1
+        choice = F.when(best > F.col("cosines")[theme] + _ROUNDING, closest).otherwise(theme)
+        choices = scored.withColumn("cosines", cosines).withColumn("chosen", choice)
+        moved = materialize(choices.where(chosen != theme).select("text_no", theme, chosen))
+        moves = Lookup(moved.select("text_no", shift.alias("vector")), ["text_no"])
+        placed = choices.select("text_no", chosen.alias("theme"), dots)
+        if moves.row_count <= tolerance * texts:
+            named = placed.join(members.drop("theme"), "text_no")
+            return materialize(named.select("text", "theme"))
+        changed = placed.join(dots_with(moves), "text_no", "left")
+        scored = materialize(changed.withColumn("dots", shifted).drop("vector"))
 
 
 def _profiles(terms: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
 
+import numpy as np
 import pytest
 
+from logtally.operators import themes
 from logtally.operators.classifier import NaiveBayes
 from logtally.operators.forecast import forecast_volumes
+from logtally.operators.spreading import BROADCAST_LIMIT_SETTING
 from logtally.plans import log, models
 from tests.support import (
     at,
@@ -17,6 +20,7 @@ from tests.support import (
     mapping_of,
     message,
     messages_in,
+    overridden,
     plain_words,
     rows_of,
 )
@@ -152,3 +156,38 @@ def test_planted_themes_are_found_and_mixed(spark, tmp_path):
 def test_equal_texts_have_a_single_theme(spark, tmp_path, files):
     data = data_folder(tmp_path, text_files=[(str(n), at(0), "same words") for n in range(files)])
     assert rows_of(models.file_themes(spark, data), "theme", "share") == [(0, 1)] * files
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "1000"])
+def test_later_passes_handle_only_the_words_of_moved_texts(spark, monkeypatch, broadcast_limit):
+    random = Random(3)
+    bodies = [[f"own{n}", *(f"w{random.randrange(12)}" for _ in range(4))] for n in range(60)]
+    vocabulary = sorted({word for body in bodies for word in body})
+    counts = np.array([[body.count(word) for word in vocabulary] for body in bodies])
+    weights = (counts > 0) * (1 + np.log(counts.clip(1))) * np.log(61 / (counts > 0).sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    start = np.array([0] * 40 + [1] * 15 + [2] * 5)
+    expected, moves = start, []
+    while not moves or moves[-1]:
+        centres = np.eye(3)[expected].T @ weights
+        closest = (weights @ centres.T / np.linalg.norm(centres, axis=1)).argmax(axis=1)
+        moves.append((closest != expected).sum())
+        expected = closest
+    assert len(moves) > 2
+
+    texts = [(n, " ".join(body)) for n, body in enumerate(bodies)]
+    terms = themes._terms(frame(spark, "text int, body string", texts))
+    first = frame(spark, "text int, theme int", enumerate(start.tolist()))
+    members = terms.drop("word", "word_no", "n", "weight").distinct().join(first, "text")
+    materialize, saved = themes.materialize, []
+
+    def save_and_note(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(themes, "materialize", save_and_note)
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert rows_of(themes._settled(terms, members, 3, 0.0)) == list(enumerate(expected))
+    whole, *later = [rows.count() for rows in saved if rows.columns[0].startswith("word")]
+    assert whole == len(vocabulary)
+    assert all(words <= 12 + moved for words, moved in zip(later, moves[:-1], strict=True))
