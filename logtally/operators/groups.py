@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.offsets import resets_to_earliest, split_topics
 from logtally.keys import MESSAGE, PARTITION, READER
-from logtally.operators.counting import count_words
 from logtally.operators.graph import connected_components
 from logtally.operators.log import partition_bounds, partition_sizes
-from logtally.operators.offset_ranges import Backlog, messages_in_ranges
+from logtally.operators.offset_ranges import Backlog, join_ranges
 from logtally.operators.offset_sets import block_of, count_messages
 from logtally.operators.offset_tree import starts_for
+from logtally.operators.packed_counts import count_into_packs, counting_tasks, pack, unpack
 from logtally.operators.repeats import distinct_messages
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
@@ -147,6 +147,7 @@ def count_words_between(readers: DataFrame, log: DataFrame) -> DataFrame:
     The ends of the ranges cut every partition into stretches, each of which is counted once. Summed
     from the back, they give what lies after each cut, and a range is the difference of two such
     sums. So no text is copied or split per group, and a reader meets two rows per word at most.
+    The counts are shuffled as packs, first to their partitions and then to their groups.
     """
     start, until, cut_no = F.col("from_offset"), F.col("until_offset"), F.col("cut_no")
     signed_ends = F.stack(F.lit(2), start, F.lit(1), until, F.lit(-1))
@@ -160,21 +161,27 @@ def count_words_between(readers: DataFrame, log: DataFrame) -> DataFrame:
         .where(until.isNotNull())
     )
     cuts = Lookup(stretches, [*PARTITION, "from_offset"]).join(ends, spread=F.col("group_name"))
-    messages = messages_in_ranges(stretches, log, "cut_no", "msg_value")
-    backwards = Window.partitionBy(*PARTITION, "word").orderBy(cut_no.desc())
+    spark, source, target = log.sparkSession, [*PARTITION, "lane"], ["group_name", "lane"]
+    tasks, lanes = counting_tasks(spark, log.count()), spark.sparkContext.defaultParallelism
+    packs = count_into_packs(join_ranges(stretches, log), ["cut_no"], tasks, lanes)
+    backwards = Window.partitionBy(*source, "word").orderBy(cut_no.desc())
+    # A long stretch has several rows for a word. They get the same sum, and the last one is kept.
     after_cuts = (
-        count_words(messages, "msg_value", by=[*PARTITION, "cut_no"])
+        unpack(packs.repartition(tasks, *source))
         .withColumn("n", F.sum("n").over(backwards))
         .withColumn("since", F.lead(cut_no, default=0).over(backwards) + 1)
-        .select(*PARTITION, F.explode(F.sequence("since", cut_no)).alias("cut_no"), "word", "n")
+        .where(F.col("since") <= cut_no)
+        .select(*source, F.explode(F.sequence("since", cut_no)).alias("cut_no"), "word", "n")
     )
-    return (
+    by_reader = (
         Lookup(cuts.select(*READER, cut_no, "sign"), [*PARTITION, "cut_no"])
         .join(after_cuts, spread=F.col("word"))
-        .groupBy("group_name", "word")
+        .groupBy(*READER, "lane", "word")
         .agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
         .where(F.col("n") > 0)
     )
+    by_group = unpack(pack(by_reader, [*READER, "lane"]).repartition(tasks, *target))
+    return by_group.groupBy(*target, "word").agg(F.sum("n").alias("n")).drop("lane")
 
 
 class Retention:

@@ -23,6 +23,7 @@ from logtally.streaming.memory import Delivery
 _BATCH = ["group_name", "batch_no"]
 _RANGE = [*_BATCH, *PARTITION, "from_offset", "until_offset"]
 _ONLY_STORED = "only stored"
+_TOTALS_PER_TASK = 2**20
 
 
 def _raised_start() -> Column:
@@ -126,12 +127,20 @@ class PacedWordCount(Consumer):
         return taken.where(F.col("from_offset") < F.col("until_offset"))
 
 
+def _merged_totals(totals: DataFrame) -> DataFrame:
+    """A file has each key once, so summing ahead of the shuffle would only fill the memory."""
+    keys, cores = ("group_name", "word"), totals.sparkSession.sparkContext.defaultParallelism
+    return summing(*keys)(totals.repartition(max(cores, totals.count() // _TOTALS_PER_TASK), *keys))
+
+
 class GroupRunningCount(Consumer):
     """Keeps each group's word `totals` over all history, beginning with a restored state.
 
     Each word shows what was `restored`, what has been `added` since, and their `total`.
     """
 
+    drops_copies = True
+
     def __init__(
         self, log: MessageLog, store: Store, folder: str, interval: int = LOG_BATCH_SECONDS
     ) -> None:
@@ -139,7 +148,7 @@ class GroupRunningCount(Consumer):
         self.totals = self.table(
             "totals",
             "group_name string, word string, restored bigint, added bigint, total bigint",
-            summing("group_name", "word"),
+            _merged_totals,
         )
 
     def has_state(self) -> bool:

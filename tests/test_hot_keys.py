@@ -15,7 +15,7 @@ from logtally.operators.repeats import distinct_messages
 from logtally.operators.spreading import BROADCAST_LIMIT_SETTING, Lookup, expand
 from logtally.plans import log as log_plans
 from logtally.sources.tables import read_table
-from tests.support import data_folder, frame, message, overridden, plan_of, rows_of
+from tests.support import data_folder, frame, message, overridden, plain_count, plan_of, rows_of
 
 RANGES = "id int, topic string, partition_no int, from_offset bigint, until_offset bigint"
 
@@ -164,6 +164,23 @@ def test_many_groups_at_different_offsets_of_one_partition(request, session):
     assert largest_task_share(counts) < 0.4
 
 
+def test_the_words_of_ranges_are_shuffled_in_packs(spark, capsys):
+    texts = ["a b", "", " a  a ", None, "   ", "b\tc,1 é", "a"]
+    messages = [message(10_000 * n, text) for n, text in enumerate(texts)]
+    log = frame(spark, "log_messages", [*messages, *messages, message(0, "a z", partition=1)])
+    spans = {"all": (0, 7), "middle": (2, 6), "empty word": (1, 2), "no word": (3, 5)}
+    ranges = [
+        (name, 0, None, "news", partition, 10_000 * low, 10_000 * high, None)
+        for name, (low, high) in spans.items()
+        for partition in (0, 1)
+    ]
+    counts = groups.count_words_between(frame(spark, "batch_ranges", ranges), log)
+    assert not re.search(r"hashpartitioning\(.*word", plan_of(counts, capsys))
+    expected = {name: plain_count(texts[low:high]) for name, (low, high) in spans.items()}
+    expected["all"].update("az")
+    assert rows_of(counts) == sorted((g, *pair) for g in spans for pair in expected[g].items())
+
+
 def test_a_count_reads_one_column_and_shuffles_only_partial_sums(spark, small_dir, capsys):
     plan = plan_of(count_words(read_table(spark, small_dir, "socket_lines"), "line_text"), capsys)
     assert "ReadSchema: struct<line_text:string>" in plan
