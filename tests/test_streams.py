@@ -156,6 +156,26 @@ def test_many_groups_on_one_topic_add_nothing_to_the_shuffle(spark, inbox, folde
     assert (len(shown), shown[-1]) == (200, f"{at(0)} g199 (a,1) (b,1)")
 
 
+def test_subscribed_words_are_shuffled_in_packs(spark, inbox, folder, capsys):
+    busy = [message(10_000 * n, "a  b", partition=n % 2) for n in range(6)]
+    others = message(0, "a", topic="sport"), message(1, "", 60), message(2, None, 120)
+    inbox.deliver(*busy, *busy, *others)
+    inbox.deliver(busy[0], message(3, "b"), message(3, "b"))
+    members = frame(spark, "group_name string, topic string", [("g", "news"), ("g", "sport")])
+    job = SubscribedWordCount(inbox.log, members, folder)
+    write, plans = job.counts.write, []
+
+    def explain_and_write(batch_id, rows):
+        plans.append(plan_of(rows, capsys))
+        return write(batch_id, rows)
+
+    job.counts.write = explain_and_write
+    counts = rows_of(job.run().result(), "batch_start", "word", "n")
+    assert counts == [(at(0), "", 6), (at(0), "a", 7), (at(0), "b", 7), (at(60), "", 1)]
+    assert not re.search(r"hashpartitioning\(.*(word|msg_value)", "".join(plans))
+    assert capsys.readouterr().out.splitlines() == ["Delivery 1", f"{at(0)} g (b,1)"]
+
+
 @pytest.mark.parametrize("complete, emitted", [(False, False), (True, True)])
 def test_unchanged_totals_are_emitted_only_on_request(
     spark, tmp_path, folder, capsys, complete, emitted
