@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import interval_no
-from logtally.keys import PARTITION, READER
+from logtally.keys import MESSAGE, PARTITION, READER
 from logtally.operators.batch_ranges import arrivals_of, capped_ranges
 from logtally.operators.counting import count_words
 from logtally.operators.groups import count_words_between
 from logtally.operators.log import partition_bounds
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges
+from logtally.operators.packed_counts import counting_tasks
 from logtally.operators.spreading import Lookup
 from logtally.session import materialize
 from logtally.settings import LOG_BATCH_SECONDS, MAX_RATE
@@ -24,6 +25,8 @@ _BATCH = ["group_name", "batch_no"]
 _RANGE = [*_BATCH, *PARTITION, "from_offset", "until_offset"]
 _ONLY_STORED = "only stored"
 _TOTALS_PER_TASK = 2**20
+# The most messages of one batch that are counted in a single task.
+_SMALL_BATCH = 2**14
 
 
 def _raised_start() -> Column:
@@ -31,6 +34,23 @@ def _raised_start() -> Column:
     return F.greatest(F.zeroifnull("start_offset"), "first_offset")
 
 
+def _count_batches(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The word counts of each group's batches, whose sizes are the `messages` of their `ranges`.
+
+    A small batch repeats few words, so its texts are smaller than its counts: they are brought
+    together and counted there. A batch that would overload a task is summed where its texts lie.
+    """
+    sizes = ranges.where("messages > 0").groupBy(*_BATCH).agg(F.sum("messages").alias("messages"))
+    total = ranges.agg(F.zeroifnull(F.sum("messages"))).first()[0]
+    large = Lookup(materialize(sizes.where(F.col("messages") > _SMALL_BATCH)), _BATCH)
+    spread, tasks = F.col("msg_offset"), counting_tasks(texts.sparkSession, total)
+    gathered = large.join(texts, spread, "left_anti").repartition(tasks, *_BATCH)
+    counts = count_words(gathered, "msg_value", by=_BATCH)
+    if not large.row_count:
+        return counts
+    return counts.union(count_words(large.join(texts, spread, "semi"), "msg_value", by=_BATCH))
+
+
 class PacedWordCount(Consumer):
     """Delivers each group's word `counts` per batch, under a cap on every single partition.
 
@@ -42,6 +62,7 @@ class PacedWordCount(Consumer):
     """
 
     works_by_ranges = True
+    drops_copies = True
 
     def __init__(
         self,
@@ -83,12 +104,18 @@ class PacedWordCount(Consumer):
             .groupBy(*_BATCH, *PARTITION)
             .agg(F.sum("messages").alias("messages"))
         )
-        return ranges.join(sizes, [*_BATCH, *PARTITION], "left").fillna({"messages": 0})
+        # An empty range can only have late messages, and those count in the first batch.
+        is_idle = (F.col("from_offset") >= F.col("until_offset")) & (F.col("tick") > 0)
+        sized = ranges.where(~is_idle).join(sizes, [*_BATCH, *PARTITION], "left")
+        everything = sized.unionByName(ranges.where(is_idle), allowMissingColumns=True)
+        return everything.fillna({"messages": 0}).drop("tick")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        taken = self._taken(self.ledger.read_since(batch_id), messages, batch_id)
-        counts = count_words(join_ranges(taken, messages), "msg_value", by=_BATCH)
-        saved = self.counts.write(batch_id, counts)
+        ranges = self.ledger.read_since(batch_id)
+        joined = join_ranges(self._taken(ranges, messages, batch_id), messages)
+        # With the `cell` among the columns, copies are dropped where the join has left them.
+        texts = joined.select(*_BATCH, *MESSAGE, "cell", "msg_value").distinct()
+        saved = self.counts.write(batch_id, _count_batches(texts, ranges))
         show_leaders(saved, f"Delivery {batch_id}", self._preview, per=_BATCH)
 
     def _openings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
