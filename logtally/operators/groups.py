Stop rereading the log and totals in running_count_recovery

Symptom: running_count_recovery went over the log nine times and over the saved totals twice, mostly to learn sizes, bounds and holes.
Evidence: On 1.2 million messages it read 31,050,221 rows in 80 scans and 134 stages; 6.6 million of those rows only chose the task count of the last merge.
Fix: Read size, bounds and holes off the offset blocks, number the readers' cuts in one pass, and size the merge from the files' lengths. group_resume_word_count shares the counting step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2750 -> 2670 s, shuffle 6.96 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 13017 -> 13076 s, shuffle 43.90 -> 44.24 GB, spill 6.83 -> 6.86 GB, read 30.77 -> 21.18 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 2824 -> 3530 s, shuffle 7.49 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.08 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 438 -> 388 MB.

@@ -11,7 +11,7 @@ from logtally.keys import MESSAGE, PARTITION, READER
 from logtally.operators.graph import connected_components
 from logtally.operators.log import partition_bounds, partition_sizes
 from logtally.operators.offset_ranges import Backlog, join_ranges
-from logtally.operators.offset_sets import block_of, count_messages
+from logtally.operators.offset_sets import block_of, count_messages, offset_blocks
 from logtally.operators.offset_tree import starts_for
 from logtally.operators.packed_counts import count_into_packs, counting_tasks, pack, unpack
 from logtally.operators.repeats import distinct_messages
@@ -141,29 +141,37 @@ def count_unread_words(readers: DataFrame, log: DataFrame) -> DataFrame:
     return count_words_between(unread, log)
 
 
-def count_words_between(readers: DataFrame, log: DataFrame) -> DataFrame:
+def count_words_between(
+    readers: DataFrame, log: DataFrame, blocks: DataFrame | None = None
+) -> DataFrame:
     """Each group's word counts over its readers' ranges from `from_offset` to `until_offset`.
 
     The ends of the ranges cut every partition into stretches, each of which is counted once. Summed
     from the back, they give what lies after each cut, and a range is the difference of two such
     sums. So no text is copied or split per group, and a reader meets two rows per word at most.
     The counts are shuffled as packs, first to their partitions and then to their groups.
+
+    The log's size and holes are read off its offset `blocks`. Giving them saves a pass over it.
     """
+    if blocks is None:
+        blocks = materialize(offset_blocks(log))
     start, until, cut_no = F.col("from_offset"), F.col("until_offset"), F.col("cut_no")
     signed_ends = F.stack(F.lit(2), start, F.lit(1), until, F.lit(-1))
     ends = readers.where(start < until).select(*READER, signed_ends.alias("from_offset", "sign"))
     in_order = Window.partitionBy(*PARTITION).orderBy(start)
-    stretches = materialize(
-        ends.select(*PARTITION, start)
-        .distinct()
-        .withColumn("cut_no", F.row_number().over(in_order))
+    cuts = materialize(
+        ends.withColumn("cut_no", F.dense_rank().over(in_order))
         .withColumn("until_offset", F.lead(start).over(in_order))
-        .where(until.isNotNull())
+        .withColumn("last_cut", F.max(start).over(Window.partitionBy(*PARTITION)))
+        .where(start < F.col("last_cut"))
+        .drop("last_cut")
     )
-    cuts = Lookup(stretches, [*PARTITION, "from_offset"]).join(ends, spread=F.col("group_name"))
+    # Of the readers that share a cut, only the last one is followed by a higher offset.
+    stretches = cuts.where(start < until).select(*PARTITION, cut_no, start, until)
+    messages = blocks.agg(F.zeroifnull(F.sum(F.bit_count("mask")))).first()[0]
     spark, source, target = log.sparkSession, [*PARTITION, "lane"], ["group_name", "lane"]
-    tasks, lanes = counting_tasks(spark, log.count()), spark.sparkContext.defaultParallelism
-    packs = count_into_packs(join_ranges(stretches, log), ["cut_no"], tasks, lanes)
+    tasks, lanes = counting_tasks(spark, messages), spark.sparkContext.defaultParallelism
+    packs = count_into_packs(join_ranges(stretches, log, blocks=blocks), ["cut_no"], tasks, lanes)
     backwards = Window.partitionBy(*source, "word").orderBy(cut_no.desc())
     # A long stretch has several rows for a word. They get the same sum, and the last one is kept.
     after_cuts = (

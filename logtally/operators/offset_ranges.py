@@ -102,20 +102,25 @@ def messages_in_ranges(ranges: DataFrame, log: DataFrame, *columns: str) -> Data
     return join_ranges(ranges, log).select(*MESSAGE, *columns).distinct()
 
 
-def join_ranges(ranges: DataFrame, log: DataFrame, least: str | None = None) -> DataFrame:
+def join_ranges(
+    ranges: DataFrame, log: DataFrame, least: str | None = None, blocks: DataFrame | None = None
+) -> DataFrame:
     """One row per range and row of the log in it, with the columns of both. Repeated rows stay.
 
     The offsets are cut into cells as wide as a typical range, and the ranges into a piece for each
     `cell`. That makes this an equi-join in which a hot partition has many keys. Of pieces that
-    differ only in the column `least`, just the one with its lowest value is joined.
+    differ only in the column `least`, just the one with its lowest value is joined. Given the log's
+    offset `blocks`, its holes are found there, and only the join reads the log.
     """
     start, until, offset = F.col("from_offset"), F.col("until_offset"), F.col("msg_offset")
+    if blocks is None:
+        blocks = log.withColumn("block", block_of(offset))
     ranges = materialize(ranges.where(start < until))
     magnitude = F.log2(until.cast("decimal(20,0)") - start)
     typical, widest = ranges.agg(F.avg(magnitude), F.max(magnitude)).first()
     bits = min(max(int(typical or 0), BLOCK_BITS), _MAX_CELL_BITS)
     for coarse in reversed(range(bits + _NARROWING_BITS, int(widest or 0), _NARROWING_BITS)):
-        ranges = _without_empty_cells(ranges, log, coarse)
+        ranges = _without_empty_cells(ranges, blocks, coarse)
     pieces = _cut(ranges, bits)
     if least:
         pieces = pieces.groupBy(*pieces.drop(least).columns).agg(F.min(least).alias(least))
@@ -127,9 +132,10 @@ def join_ranges(ranges: DataFrame, log: DataFrame, least: str | None = None) ->
     )
 
 
-def _without_empty_cells(ranges: DataFrame, log: DataFrame, bits: int) -> DataFrame:
+def _without_empty_cells(ranges: DataFrame, blocks: DataFrame, bits: int) -> DataFrame:
     """Leave out the holes, so that the work follows the messages and not the offsets spanned."""
-    occupied = _with_cell(log, bits).select(*_CELL).distinct()
+    cell = F.shiftright("block", bits - BLOCK_BITS).alias("cell")
+    occupied = blocks.select(*PARTITION, cell).distinct()
     return deal_out(materialize(_cut(ranges, bits).join(occupied, _CELL, "left_semi")))
 
 

@@ -56,6 +56,13 @@ def offset_blocks(log: DataFrame, by: Sequence[str] = (), **aggregates: Column)
     )
 
 
+def outer_offsets(blocks: DataFrame) -> DataFrame:
+    """The first and the last `msg_offset` of each block: a shorter log with the same bounds."""
+    block, mask = F.col("block"), F.col("mask")
+    outer = F.array(first_offset_in(block, mask), last_offset_in(block, mask))
+    return blocks.select(*PARTITION, F.explode(outer).alias("msg_offset"))
+
+
 def count_messages(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of distinct `messages` for each value of `by`."""
     return offset_blocks(log, by).groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("messages"))

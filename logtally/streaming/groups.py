@@ -10,9 +10,10 @@ from logtally.operators.counting import count_words
 from logtally.operators.groups import count_words_between
 from logtally.operators.log import partition_bounds
 from logtally.operators.offset_ranges import count_in_ranges, join_ranges
+from logtally.operators.offset_sets import outer_offsets
 from logtally.operators.packed_counts import counting_tasks
 from logtally.operators.spreading import Lookup
-from logtally.session import materialize
+from logtally.session import materialize, stored_bytes
 from logtally.settings import LOG_BATCH_SECONDS, MAX_RATE
 from logtally.sinks.batch_table import summing, unchanged
 from logtally.sinks.console import show_leaders
@@ -24,7 +25,8 @@ from logtally.streaming.memory import Delivery
 _BATCH = ["group_name", "batch_no"]
 _RANGE = [*_BATCH, *PARTITION, "from_offset", "until_offset"]
 _ONLY_STORED = "only stored"
-_TOTALS_PER_TASK = 2**20
+# A saved total takes a few bytes, so a task that merges this much holds up to a million of them.
+_TOTALS_BYTES_PER_TASK = 2**21
 # The most messages of one batch that are counted in a single task.
 _SMALL_BATCH = 2**14
 
@@ -157,7 +159,8 @@ class PacedWordCount(Consumer):
 def _merged_totals(totals: DataFrame) -> DataFrame:
     """A file has each key once, so summing ahead of the shuffle would only fill the memory."""
     keys, cores = ("group_name", "word"), totals.sparkSession.sparkContext.defaultParallelism
-    return summing(*keys)(totals.repartition(max(cores, totals.count() // _TOTALS_PER_TASK), *keys))
+    tasks = max(cores, stored_bytes(totals) // _TOTALS_BYTES_PER_TASK)
+    return summing(*keys)(totals.repartition(tasks, *keys))
 
 
 class GroupRunningCount(Consumer):
@@ -188,12 +191,17 @@ class GroupRunningCount(Consumer):
             raise ValueError(f"The job in {self.folder} has totals already.")
         self._add(0, counts, "restored")
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        bounds = materialize(partition_bounds(messages))
+    def work(self, new: Delivery, batch_id: int) -> None:
+        self.process(new.messages, batch_id, new.blocks)
+
+    def process(self, messages: DataFrame, batch_id: int, blocks: DataFrame | None = None) -> None:
+        # Spark can't prune the columns of a batch, so any pass over it would read the texts too.
+        offsets = messages if blocks is None else outer_offsets(blocks)
+        bounds = materialize(partition_bounds(offsets))
         readers = self.store.readers(bounds).join(self.starts.read(), READER, "left")
         start, end = _raised_start(), F.col("end_offset")
         unread = readers.withColumns({"from_offset": start, "until_offset": end})
-        self._add(batch_id + 1, count_words_between(unread, messages), "added")
+        self._add(batch_id + 1, count_words_between(unread, messages, blocks), "added")
 
     def result(self) -> DataFrame:
         return self.totals.read()
