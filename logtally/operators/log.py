Keep idle ranges out of the counting in group_consumer_ledger

Symptom: group_consumer_ledger saved every planned range, most of them idle, and reread them and the batch for each step that sizes or counts the busy ones.
Evidence: On 1.2 million messages it read 33,493,091 rows in 65 scans and 96 stages and shuffled 385 MB. Its 2.4 million ranges were read in full nine times and the log six times.
Fix: Plan busy and idle ranges apart, so idle ones go straight to the ledger. Size the busy ones from the batch's offset blocks, merged once, and take bounds and times in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1731 -> 1876 s, shuffle 4.07 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.27 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7732 -> 6733 s, shuffle 25.09 -> 23.23 GB, spill 0.00 -> 0.00 GB, read 34.31 -> 22.58 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 780 -> 780 MB; with hot keys, at 1 GB of input CPU 2135 -> 1523 s, shuffle 4.07 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -4,7 +4,7 @@ A log may repeat rows. Rows with the same partition and offset are copies of one
 here runs over messages: one over a partition has at most a row per interval of time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.aggregates import best_of
@@ -30,10 +30,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def partition_bounds(log: DataFrame) -> DataFrame:
+def partition_bounds(log: DataFrame, **aggregates: Column) -> DataFrame:
     """Each partition's lowest offset (`first_offset`) and the one after its last (`end_offset`)."""
     return log.groupBy(*PARTITION).agg(
-        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+        F.min("msg_offset").alias("first_offset"),
+        (F.max("msg_offset") + 1).alias("end_offset"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
 
 

@@ -31,12 +31,15 @@ class Backlog:
     """Says what a log holds at or after given offsets, however many of them are asked for.
 
     The log is reduced once to its `offset_blocks`. An answer is then the rest of the offset's own
-    block plus a running total over the later blocks, so no message is paired with an offset.
+    block plus a running total over the later blocks, so no message is paired with an offset. A
+    caller that has the `blocks` can give them; for ages they need their `oldest_in_block`.
     """
 
-    def __init__(self, log: DataFrame) -> None:
+    def __init__(self, log: DataFrame, blocks: DataFrame | None = None) -> None:
+        if blocks is None:
+            blocks = materialize(offset_blocks(log, oldest_in_block=F.min("appended_at")))
         self._log = log
-        self._blocks = materialize(offset_blocks(log, oldest_in_block=F.min("appended_at")))
+        self._blocks = blocks
 
     def ends(self) -> DataFrame:
         """Each partition's `end_offset`, the one after its last message."""
@@ -58,41 +61,41 @@ class Backlog:
             .agg(F.min("appended_at").alias("oldest_in_own_block"))
         )
         oldest = F.least("oldest_in_own_block", "oldest_after_block").alias("oldest_at")
-        located = self._located(marks, offset).join(in_own_block, [*PARTITION, offset], "left")
-        return located.select(*marks.columns, "backlog", oldest)
+        located = self._located(marks, offset, ages=True)
+        aged = located.join(in_own_block, [*PARTITION, offset], "left")
+        return aged.select(*marks.columns, "backlog", oldest)
 
-    def _located(self, marks: DataFrame, offset: str) -> DataFrame:
+    def _located(self, marks: DataFrame, offset: str, ages: bool = False) -> DataFrame:
         marks = marks.withColumn("block", block_of(F.col(offset)))
+        merged = [F.zeroifnull(F.bit_or("mask")).alias("mask")]
+        folds = {"after_block": total(F.bit_count("mask"))}
+        if ages:
+            merged.append(F.min("oldest_in_block").alias("oldest_in_block"))
+            folds["oldest_after_block"] = lowest(F.col("oldest_in_block"))
         # An offset in a hole or past the end gets an empty block, which carries the totals to it.
-        blocks = (
+        blocks = materialize(
             self._blocks.unionByName(marks.select(*BLOCK), allowMissingColumns=True)
             .groupBy(*BLOCK)
-            .agg(
-                F.zeroifnull(F.bit_or("mask")).alias("mask"),
-                F.min("oldest_in_block").alias("oldest_in_block"),
-            )
-        )
-        totals = with_following(
-            blocks,
-            PARTITION,
-            F.col("block"),
-            COUNTER_SLICES,
-            after_block=total(F.bit_count("mask")),
-            oldest_after_block=lowest(F.col("oldest_in_block")),
+            .agg(*merged)
         )
+        totals = with_following(blocks, PARTITION, F.col("block"), COUNTER_SLICES, **folds)
         in_own_block = F.bit_count(F.col("mask").bitwiseAND(bits_from(F.col(offset))))
         return marks.join(totals, BLOCK).withColumn("backlog", in_own_block + F.col("after_block"))
 
 
-def count_in_ranges(ranges: DataFrame, log: DataFrame) -> DataFrame:
+def count_in_ranges(
+    ranges: DataFrame, log: DataFrame, blocks: DataFrame | None = None
+) -> DataFrame:
     """Add the number of `messages` in each of the distinct `ranges`, whatever their width.
 
-    That is the backlog at a range's start less the backlog at its end.
+    That is the backlog at a range's start less the backlog at its end. Given the log's offset
+    `blocks`, the log itself is not read.
     """
     ranges = materialize(ranges)
     until = F.greatest("from_offset", "until_offset")
     signed_ends = F.stack(F.lit(2), "from_offset", F.lit(1), until, F.lit(-1))
-    ends = Backlog(log).with_size(ranges.select("*", signed_ends.alias("end", "sign")), "end")
+    marks = ranges.select("*", signed_ends.alias("end", "sign"))
+    ends = Backlog(log, blocks).with_size(marks, "end")
     messages = F.sum(F.col("sign") * F.col("backlog"))
     return ends.groupBy(*ranges.columns).agg(messages.alias("messages"))
 

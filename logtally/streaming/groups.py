@@ -1,6 +1,6 @@
 """Consumers that serve many groups with one pass over the log, each from its own offsets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import interval_no
@@ -36,20 +36,28 @@ def _raised_start() -> Column:
     return F.greatest(F.zeroifnull("start_offset"), "first_offset")
 
 
+def _bounds(messages: DataFrame, blocks: DataFrame | None) -> DataFrame:
+    """The `partition_bounds` of a batch's messages, from their offset `blocks` if those are given.
+
+    Spark can't prune the columns of a batch, so any pass over it reads the texts too.
+    """
+    return materialize(partition_bounds(messages if blocks is None else outer_offsets(blocks)))
+
+
 def _count_batches(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """The word counts of each group's batches, whose sizes are the `messages` of their `ranges`.
 
     A small batch repeats few words, so its texts are smaller than its counts: they are brought
     together and counted there. A batch that would overload a task is summed where its texts lie.
     """
-    sizes = ranges.where("messages > 0").groupBy(*_BATCH).agg(F.sum("messages").alias("messages"))
-    total = ranges.agg(F.zeroifnull(F.sum("messages"))).first()[0]
-    large = Lookup(materialize(sizes.where(F.col("messages") > _SMALL_BATCH)), _BATCH)
+    sizes = ranges.groupBy(*_BATCH).agg(F.sum("messages").alias("messages"))
+    total, largest = sizes.agg(F.sum("messages"), F.max("messages")).fillna(0).first()
     spread, tasks = F.col("msg_offset"), counting_tasks(texts.sparkSession, total)
+    if largest <= _SMALL_BATCH:
+        return count_words(texts.repartition(tasks, *_BATCH), "msg_value", by=_BATCH)
+    large = Lookup(materialize(sizes.where(F.col("messages") > _SMALL_BATCH)), _BATCH)
     gathered = large.join(texts, spread, "left_anti").repartition(tasks, *_BATCH)
     counts = count_words(gathered, "msg_value", by=_BATCH)
-    if not large.row_count:
-        return counts
     return counts.union(count_words(large.join(texts, spread, "semi"), "msg_value", by=_BATCH))
 
 
@@ -98,23 +106,27 @@ class PacedWordCount(Consumer):
 
     def plan(self, new: Delivery, batch_id: int) -> DataFrame:
         arrivals = self.store.readers(arrivals_of(new.blocks))
-        positions = self._openings(new.arrived, batch_id)
-        clocks = materialize(self._clocks(positions, new.arrived))
-        ranges = materialize(capped_ranges(arrivals, positions, clocks, self.interval, self._cap))
-        sizes = (
-            count_in_ranges(self._taken(ranges, new.messages, batch_id), new.messages)
-            .groupBy(*_BATCH, *PARTITION)
-            .agg(F.sum("messages").alias("messages"))
-        )
-        # An empty range can only have late messages, and those count in the first batch.
-        is_idle = (F.col("from_offset") >= F.col("until_offset")) & (F.col("tick") > 0)
-        sized = ranges.where(~is_idle).join(sizes, [*_BATCH, *PARTITION], "left")
-        everything = sized.unionByName(ranges.where(is_idle), allowMissingColumns=True)
-        return everything.fillna({"messages": 0}).drop("tick")
-
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        ranges = self.ledger.read_since(batch_id)
-        joined = join_ranges(self._taken(ranges, messages, batch_id), messages)
+        times = {"first_at": F.min("appended_at"), "last_at": F.max("appended_at")}
+        arrived = materialize(partition_bounds(new.arrived, **times))
+        positions = self._openings(arrived, batch_id)
+        clocks = materialize(self._clocks(positions, arrived))
+        busy, idle = capped_ranges(arrivals, positions, clocks, self.interval, self._cap)
+        taken = self._taken(busy, new.messages, new.blocks, batch_id)
+        sized = count_in_ranges(taken, new.messages, new.blocks)
+        if batch_id:
+            # The range of a reader's late messages has no time; they count in its first batch.
+            with_late = F.sum("messages").over(Window.partitionBy(*_BATCH, *PARTITION))
+            sized = sized.withColumn("messages", with_late).where(F.col("batch_time").isNotNull())
+        return sized.unionByName(idle.withColumn("messages", F.lit(0)))
+
+    def work(self, new: Delivery, batch_id: int) -> None:
+        self.process(new.messages, batch_id, new.blocks)
+
+    def process(self, messages: DataFrame, batch_id: int, blocks: DataFrame | None = None) -> None:
+        # Idle ranges lie in files of their own, which the scan skips.
+        ranges = self.ledger.read_since(batch_id).where("messages > 0")
+        taken = self._taken(ranges.select(*_RANGE), messages, blocks, batch_id)
+        joined = join_ranges(taken, messages, blocks=blocks)
         # With the `cell` among the columns, copies are dropped where the join has left them.
         texts = joined.select(*_BATCH, *MESSAGE, "cell", "msg_value").distinct()
         saved = self.counts.write(batch_id, _count_batches(texts, ranges))
@@ -123,15 +135,15 @@ class PacedWordCount(Consumer):
     def _openings(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The `positions`, and the starts on partitions that the log shows for the first time."""
         positions, starts = self.positions(batch_id), self.starts.read()
-        joining = self.store.readers(partition_bounds(arrived)).join(positions, READER, "left_anti")
+        joining = self.store.readers(arrived).join(positions, READER, "left_anti")
         started = joining.join(starts, READER, "left").withColumn("next_offset", _raised_start())
         everyone = positions.unionByName(started, allowMissingColumns=True)
         return materialize(everyone.select(*positions.columns))
 
     def _clocks(self, readers: DataFrame, arrived: DataFrame) -> DataFrame:
         """Each group's next batch, and how many it takes to pass the last time that arrived."""
-        interval = interval_no(F.col("appended_at"), self.interval)
-        first, last = map(F.lit, arrived.agg(F.min(interval), F.max(interval)).first())
+        span = (interval_no(time, self.interval) for time in (F.min("first_at"), F.max("last_at")))
+        first, last = map(F.lit, arrived.agg(*span).first())
         following = F.coalesce(interval_no(F.max("batch_time"), self.interval), first)
         return readers.groupBy("group_name").agg(
             F.zeroifnull(F.max("batch_no") + 1).alias("batch_no"),
@@ -139,21 +151,23 @@ class PacedWordCount(Consumer):
             F.zeroifnull(last - following + 1).alias("batches"),
         )
 
-    def _taken(self, ranges: DataFrame, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The non-empty `ranges`, and for each reader one that holds its late messages."""
-        taken = ranges.select(*_RANGE)
-        if batch_id:
-            readers = self.positions(batch_id).join(self.starts.read(), READER, "left")
-            bounds = Lookup(materialize(partition_bounds(messages)), PARTITION)
-            late = bounds.join(readers, spread=F.col("group_name")).withColumns(
-                {
-                    "batch_no": F.col("batch_no") + 1,
-                    "from_offset": F.greatest("start_offset", "first_offset"),
-                    "until_offset": F.col("next_offset"),
-                }
-            )
-            taken = taken.union(late.select(*_RANGE))
-        return taken.where(F.col("from_offset") < F.col("until_offset"))
+    def _taken(
+        self, ranges: DataFrame, messages: DataFrame, blocks: DataFrame | None, batch_id: int
+    ) -> DataFrame:
+        """The `ranges`, and for each reader one that holds its late messages."""
+        if not batch_id:
+            return ranges
+        readers = self.positions(batch_id).join(self.starts.read(), READER, "left")
+        bounds = Lookup(_bounds(messages, blocks), PARTITION)
+        late = bounds.join(readers, spread=F.col("group_name")).withColumns(
+            {
+                "batch_no": F.col("batch_no") + 1,
+                "from_offset": F.greatest("start_offset", "first_offset"),
+                "until_offset": F.col("next_offset"),
+            }
+        )
+        late = late.select(*_RANGE).where(F.col("from_offset") < F.col("until_offset"))
+        return ranges.unionByName(late, allowMissingColumns=True)
 
 
 def _merged_totals(totals: DataFrame) -> DataFrame:
@@ -195,9 +209,7 @@ class GroupRunningCount(Consumer):
         self.process(new.messages, batch_id, new.blocks)
 
     def process(self, messages: DataFrame, batch_id: int, blocks: DataFrame | None = None) -> None:
-        # Spark can't prune the columns of a batch, so any pass over it would read the texts too.
-        offsets = messages if blocks is None else outer_offsets(blocks)
-        bounds = materialize(partition_bounds(offsets))
+        bounds = _bounds(messages, blocks)
         readers = self.store.readers(bounds).join(self.starts.read(), READER, "left")
         start, end = _raised_start(), F.col("end_offset")
         unread = readers.withColumns({"from_offset": start, "until_offset": end})

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from logtally.operators.groups import count_words_between
 from logtally.session import stored_bytes
 from logtally.sinks.offset_store import GroupStore
-from logtally.streaming.groups import GroupRunningCount
+from logtally.streaming.groups import GroupRunningCount, PacedWordCount
 from tests.support import frame, message, rows_of
 
+RANGE = ["partition_no", "batch_no", "from_offset", "until_offset", "messages"]
 FAR = 2**40
 # Made up for the tests: a copy, a null and an empty text, and a hole too wide to cut into cells.
 LOG = [
@@ -77,3 +78,28 @@ def test_merging_totals_is_planned_without_reading_them(spark, inbox, folder, tm
     merged = job.result()
     assert scheduler.numTotalJobs() == jobs
     assert rows_of(merged) == [("g", "a", 4, 0, 4)]
+
+
+def test_a_paced_count_reads_a_batch_for_its_offsets_bounds_and_words(spark, inbox, folder):
+    log = [*LOG, message(7, "nowhere", second=5, partition=None), message(None, "no offset")]
+    inbox.deliver(*log)
+    meter, store = Meter(spark), GroupStore(spark, f"{folder}/store", "g")
+    job = meter.watch_batches(PacedWordCount(inbox.log, store, folder, max_rate=0)).run()
+    assert rows_of(job.result(), *RANGE) == [
+        *[(None, 0, 0, 7, 0), (None, 1, 7, 8, 0), (None, 2, 8, 8, 0)],
+        *[(0, 0, 63, 66, 3), (0, 1, 66, 66, 0), (0, 2, 66, FAR + 1, 1)],
+    ]
+    counts = rows_of(job.counts.read(), "batch_no", "word", "n")
+    assert counts == [(0, "", 1), (0, "a", 1), (0, "b", 1), (2, "a", 1)]
+    assert meter.rows == 3 * len(log)
+
+
+def test_late_messages_in_an_empty_range_cost_no_further_pass(spark, inbox, folder):
+    first, second = [message(0, "a"), message(2, "b")], [message(1, "late", 10), message(2, "b")]
+    inbox.deliver(*first)
+    inbox.deliver(*second)
+    meter, store = Meter(spark), GroupStore(spark, f"{folder}/store", "g")
+    job = meter.watch_batches(PacedWordCount(inbox.log, store, folder)).run()
+    assert rows_of(job.result(), *RANGE) == [(0, 0, 0, 3, 2), (0, 1, 3, 3, 1), (0, 2, 3, 3, 0)]
+    assert rows_of(job.counts.read(), "batch_no", "word") == [(0, "a"), (0, "b"), (1, "late")]
+    assert meter.rows == 3 * len(first + second)
