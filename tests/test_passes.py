@@ -1,10 +1,12 @@
 """How often the consumers go over a batch and over their own tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators.groups import count_words_between
 from logtally.session import stored_bytes
 from logtally.sinks.offset_store import GroupStore
+from logtally.streaming.consumer import Commit, DirectWordCount
 from logtally.streaming.groups import GroupRunningCount, PacedWordCount
 from tests.support import frame, message, rows_of
 
@@ -103,3 +105,18 @@ def test_late_messages_in_an_empty_range_cost_no_further_pass(spark, inbox, fold
     assert rows_of(job.result(), *RANGE) == [(0, 0, 0, 3, 2), (0, 1, 3, 3, 1), (0, 2, 3, 3, 0)]
     assert rows_of(job.counts.read(), "batch_no", "word") == [(0, "a"), (0, "b"), (1, "late")]
     assert meter.rows == 3 * len(first + second)
+
+
+@pytest.mark.parametrize("commit", Commit)
+def test_positions_and_stored_offsets_share_a_pass_over_the_ledger(spark, inbox, folder, commit):
+    inbox.deliver(*LOG, message(5, "old", partition=1), message(None, "no offset", partition=2))
+    meter, store = Meter(spark), GroupStore(spark, f"{folder}/store", "g")
+    store.set_offsets(spark.sql("SELECT 'g', 'news', 1, 9").toDF(*store.table.read().columns))
+    job = DirectWordCount(inbox.log, store, folder, commit=commit, preview=0)
+    write = job.ledger.write
+    job.ledger.write = lambda batch_id, rows: meter.watch(write(batch_id, rows))
+    assert rows_of(job.run().word_totals()) == [("", 1), ("a", 2), ("b", 1)]
+    stored = rows_of(store.table.read(), "partition_no", "next_offset")
+    assert stored == [(0, FAR + 1), (1, 9), (2, 0)]
+    # The other pass marks the ranges as finished.
+    assert meter.rows == 2 * job.ledger.read().where("finished").count()
